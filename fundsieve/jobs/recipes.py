@@ -13,7 +13,7 @@ from fundsieve.plans.detection import alerts as alerting
 from fundsieve.plans.detection.rules import one_row_per_rule, parse_rules, screen
 from fundsieve.plans.silver.accounts import settle_accounts, type_accounts
 from fundsieve.plans.silver.customers import golden_customers, resolve_entities, type_customers
-from fundsieve.plans.silver.transactions import add_day_and_country_risk, type_transactions
+from fundsieve.plans.silver.transactions import add_day, flag_country_risk, type_transactions
 from fundsieve.plans.silver.velocity import add_velocity, look_up_velocity
 from fundsieve.plans.silver.watchlist import listed_countries, standardize_watchlist
 from fundsieve.plans.star import dimensions, exclusions, facts
@@ -114,19 +114,21 @@ def transactions_typed(build: Build) -> DataFrame:
 
 
 @table()
-def flagged_transactions(build: Build) -> DataFrame:
-    return add_day_and_country_risk(build["transactions_typed"], build["high_risk_countries"])
+def dated_transactions(build: Build) -> DataFrame:
+    return add_day(build["transactions_typed"])
 
 
 @table()
 def silver_transactions(build: Build) -> DataFrame:
-    return add_velocity(build["flagged_transactions"])
+    return flag_country_risk(add_velocity(build["dated_transactions"]), build["high_risk_countries"])
 
 
 @table()
 def transactions(build: Build) -> DataFrame:
     """The silver transactions as later steps read them. A run that does not store them spares the velocity."""
-    return build["silver_transactions" if build.stores("silver_transactions") else "flagged_transactions"]
+    if build.stores("silver_transactions"):
+        return build["silver_transactions"]
+    return flag_country_risk(build["dated_transactions"], build["high_risk_countries"])
 
 
 # Detection

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.sources.scratch import materialize
+
 
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     """Whether the aliased sides agree in all `columns`, with null equal to null."""
@@ -22,6 +24,35 @@ def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
 
 def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `column` occurs in the one-column table `members`. Null is never a member."""
-    listed = members.toDF("_member").distinct()
-    joined = rows.join(listed, F.expr(f"{column} = _member"), "left")
-    return joined.selectExpr("* EXCEPT (_member)", f"_member IS NOT NULL AS {flag}")
+    listed = members.toDF(column).distinct().selectExpr("*", "true AS _is_listed")
+    return look_up(rows, listed, [column], "left").selectExpr("* EXCEPT (_is_listed)", f"_is_listed IS NOT NULL AS {flag}")
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose keys may be skewed to a `table` that was aggregated by those keys.
+
+    Spark splits a skewed partition only between two fresh shuffles, and it would join an aggregate in the
+    partitions that it already has. A further key, derived from the others, makes it shuffle both sides.
+    """
+    own, other = ([f"{side}.{name}" for name in on] for side in ("own", "other"))
+    pairs = zip([*own, f"hash({own[0]})"], [*other, f"hash({other[0]})"], strict=True)
+    joined = rows.alias("own").join(table.alias("other"), F.expr(" AND ".join(f"{a} = {b}" for a, b in pairs)), how)
+    added = [] if how in ("left_semi", "left_anti") else [name for name in table.columns if name not in on]
+    return joined.selectExpr("own.*", *(f"other.{name}" for name in added))
+
+
+def join_in_tiles(probes: DataFrame, index: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
+    """An equi-join for keys that are frequent on both sides, where the work grows with their product.
+
+    A key's `index` rows are dealt into tiles of about `tile_rows`, and its probes visit every tile. No
+    match is lost, and a probe meets only a tile's worth of rows in any one task.
+    """
+    crowded = index.groupBy(*on).agg(F.expr(f"CAST(ceil(count(*) / {tile_rows}) AS INT) AS _tiles"))
+    crowded = materialize(crowded.where("_tiles > 1"), "crowded-keys")
+
+    def tiled(rows: DataFrame, tile: str) -> DataFrame:
+        return rows.join(crowded, list(on), "left").fillna({"_tiles": 1}).selectExpr(*rows.columns, f"{tile} AS _tile")
+
+    dealt = tiled(index, f"pmod(hash({', '.join(index.columns)}), _tiles)")
+    visiting = tiled(probes, "explode(sequence(0, _tiles - 1))")
+    return visiting.join(dealt.hint("merge"), [*on, "_tile"]).drop("_tile")

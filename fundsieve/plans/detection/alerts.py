@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.literals import sql_list
-from fundsieve.operators.joins import flag_members
+from fundsieve.operators.joins import flag_members, look_up
 from fundsieve.plans.detection.rapid_movement import rapid_movement_hits
 from fundsieve.plans.detection.rules import (
     CTR_THRESHOLD,
@@ -66,7 +66,7 @@ def base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: Da
 
 def owner_risk(settled_accounts: DataFrame, customer_risk: DataFrame) -> DataFrame:
     """Each known account's owner and the owner's base risk score."""
-    owned = settled_accounts.join(customer_risk, F.expr("customer_id = customer_id_resolved"))
+    owned = look_up(settled_accounts, customer_risk.withColumnRenamed("customer_id_resolved", "customer_id"), ["customer_id"])
     # The aggregate shows Spark that accounts are unique, so it can drop a lookup that nobody reads.
     return owned.groupBy("account_id").agg(
         F.expr("min(customer_id) AS customer_id"), F.expr("min(customer_base_risk_score) AS customer_base_risk_score")
@@ -96,7 +96,7 @@ def score_alerts(hits: DataFrame, owners: DataFrame) -> DataFrame:
         + {BASE_RISK_WEIGHT} * coalesce(customer_base_risk_score, 0)
         + {VELOCITY_WEIGHT} * txn_count_velocity_7day"""
     identity = "concat_ws(':', length(rule_id), length(account_id), rule_id, account_id, transaction_id)"
-    return hits.join(owners, "account_id", "left").selectExpr(
+    return look_up(hits, owners, ["account_id"], "left").selectExpr(
         f"sha2({identity}, 256) AS alert_id",
         *ALERT_KEY,
         "CAST(alert_date AS DATE) AS alert_date",
@@ -116,5 +116,4 @@ def final_decisions(case_reviews: DataFrame) -> DataFrame:
 
 def with_decisions(rows: DataFrame, case_reviews: DataFrame) -> DataFrame:
     """Add the final decision on each row's transaction; null while the case is open."""
-    decided = rows.join(final_decisions(case_reviews), "transaction_id", "left")
-    return decided.selectExpr(*rows.columns, "disposition", "disposition_date")
+    return look_up(rows, final_decisions(case_reviews), ["transaction_id"], "left")

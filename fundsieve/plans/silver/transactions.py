@@ -35,9 +35,13 @@ def type_transactions(raw_transactions: DataFrame, keep: Sequence[str] = ()) ->
     )
 
 
-def add_day_and_country_risk(typed: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
-    """Add `transaction_date` and `is_high_risk_counterparty_country`."""
-    dated = typed.selectExpr("*", "CAST(transaction_timestamp AS DATE) AS transaction_date")
+def add_day(typed: DataFrame) -> DataFrame:
+    """Add `transaction_date`."""
+    return typed.selectExpr("*", "CAST(transaction_timestamp AS DATE) AS transaction_date")
+
+
+def flag_country_risk(typed: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
+    """Add `is_high_risk_counterparty_country`, which is false without a country."""
     return flag_members(
-        dated, "counterparty_country_standardized", high_risk_countries, "is_high_risk_counterparty_country"
+        typed, "counterparty_country_standardized", high_risk_countries, "is_high_risk_counterparty_country"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.times import DAY, epoch_second
+from fundsieve.operators.joins import look_up
 from fundsieve.operators.trailing import bucket_of, trailing_totals
 from fundsieve.sources.scratch import materialize
 
@@ -58,13 +59,8 @@ def look_up_velocity(rows: DataFrame, time_column: str, transactions: DataFrame,
 
     week = bucket_of("second", WINDOW)
     weeks = moments(sought).selectExpr("account_id", f"explode(array({week}, {week} - {WINDOW})) AS week")
-    instants = (
-        moments(transactions)
-        .selectExpr("*", f"{week} AS week")
-        .join(weeks.distinct(), ["account_id", "week"], "left_semi")
-        .groupBy("account_id", "second")
-        .count()
-    )
+    history = moments(transactions).selectExpr("*", f"{week} AS week")
+    instants = look_up(history, weeks.distinct(), ["account_id", "week"], "left_semi").groupBy("account_id", "second").count()
     # The last aggregate shows Spark that the keys are unique, so it can drop a lookup that nobody reads.
     counts = (
         trailing_totals(instants, ["account_id"], WINDOW, {"window_rows": "count"})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.times import key_of_day, month_end
+from fundsieve.operators.joins import look_up
 from fundsieve.plans.star.dimensions import HISTORY_MONTHS
 from fundsieve.sources.tables import Tables
 
@@ -49,7 +50,7 @@ def ratings_at_alert_time(alerts: DataFrame, settled_accounts: DataFrame, dim_cu
     )
     in_force = "v -> v.effective_date <= alert_date AND (v.end_date IS NULL OR v.end_date > alert_date)"
     return (
-        alerts.join(settled_accounts.join(versions, "customer_id", "left"), "account_id")
+        look_up(alerts, look_up(settled_accounts, versions, ["customer_id"], "left"), ["account_id"])
         .selectExpr("*", f"get(filter(versions, {in_force}), 0) AS version")
         .selectExpr(
             "rule_id",

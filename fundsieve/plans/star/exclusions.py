@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.literals import wall_clock
-from fundsieve.operators.joins import flag_members
+from fundsieve.operators.joins import flag_members, look_up
 from fundsieve.plans.silver.accounts import superseded_accounts
 
 # Why a transaction of a known account cannot be keyed; null if it can.
@@ -32,7 +32,7 @@ def duplicate_accounts(accounts: DataFrame, logged_at: datetime) -> DataFrame:
 
 def orphan_accounts(raw_account: DataFrame, raw_customer: DataFrame, logged_at: datetime) -> DataFrame:
     """Account records that never reach silver, because their customer is missing or unknown."""
-    rows = raw_account.join(raw_customer.select("customer_id").distinct(), "customer_id", "left_anti")
+    rows = look_up(raw_account, raw_customer.select("customer_id").distinct(), ["customer_id"], "left_anti")
     rows = rows.selectExpr("account_id", "customer_id", "load_timestamp")
     return _logged(rows, F.expr("if(customer_id IS NULL, 'no_customer', 'unknown_customer')"), logged_at)
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.operators.joins import flag_members
 from fundsieve.operators.merge import new_rows, upsert
 from fundsieve.operators.ranking import first_per_key
 from fundsieve.sources.tables import Tables
@@ -36,8 +35,11 @@ def keyed_transactions(
     rows = first_per_key(eligible, ["transaction_id"], "load_timestamp").selectExpr(
         "transaction_id AS transaction_key", "account_key", "geo_key", "date_key", "amount_usd", "channel", "direction"
     )
-    rows = flag_members(rows, "transaction_key", structuring_hits.select("transaction_id"), "structuring_flag")
-    return flag_members(rows, "transaction_key", rapid_movement_hits.select("transaction_id"), "rapid_movement_flag")
+    # The rows are already partitioned by their id, so plain joins shuffle the hits only.
+    for flag, hits in (("structuring_flag", structuring_hits), ("rapid_movement_flag", rapid_movement_hits)):
+        flagged = hits.select("transaction_id").distinct().selectExpr("transaction_id AS transaction_key", f"true AS {flag}")
+        rows = rows.join(flagged, "transaction_key", "left").fillna({flag: False})
+    return rows
 
 
 def transaction_changes(stored: DataFrame | None, keyed: DataFrame, as_of: date) -> DataFrame:

@@ -58,5 +58,5 @@ def velocity_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold this quarter's loads into last quarter's silver transactions, and list the restated windows."""
     earlier, today = successive_builds(spark, data_dir)
     earlier.store("silver_transactions")
-    arrivals = today["flagged_transactions"].where(f"NOT {loaded_by(earlier.as_of)}")
+    arrivals = today["transactions"].where(f"NOT {loaded_by(earlier.as_of)}")
     return restated_windows(fold_in_transactions(today.warehouse, arrivals))
