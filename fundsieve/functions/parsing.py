@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fundsieve.functions.literals import sql_list
 
 # The accepted forms. There is no year 0000.
-ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-US_DATE = r"(\d\d)/(\d\d)/((?!0000)\d{4})"
+ISO_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+US_DATE = r"(\d\d)/(\d\d)/((?!0000)\d\d\d\d)"
 TIME_OF_DAY = r"\d\d:\d\d:\d\d"
 PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 TAX_NUMBER = r"\d{3}-\d{2}-\d{4}"

@@ -31,6 +31,11 @@ def month_end(day: date, months_later: int = 0) -> date:
     return date(year, month_index + 1, calendar.monthrange(year, month_index + 1)[1])
 
 
+def month_ends(as_of: date, months_back: int) -> list[date]:
+    """The month ends up to `as_of`, from that of the month `months_back` months before it."""
+    return [end for offset in range(-months_back, 1) if (end := month_end(as_of, offset)) <= as_of]
+
+
 def add_months(day: date, months: int) -> date:
     """The same day of another month, or that month's last day if it is shorter."""
     last = month_end(day, months)

@@ -18,7 +18,7 @@ from fundsieve.plans.silver.velocity import add_velocity, look_up_velocity
 from fundsieve.plans.silver.watchlist import listed_countries, standardize_watchlist
 from fundsieve.plans.star import dimensions, exclusions, facts
 from fundsieve.sources.scratch import materialize
-from fundsieve.sources.warehouse import Warehouse
+from fundsieve.sources.warehouse import Warehouse, storage_months
 
 if TYPE_CHECKING:
     from fundsieve.jobs.build import Build
@@ -50,7 +50,10 @@ Write = Callable[[Warehouse, str, DataFrame, str | None], DataFrame]
 
 @dataclass(frozen=True)
 class Recipe:
-    """`derive` gives the rows that `write` puts into the warehouse; on a first build, the whole table."""
+    """`derive` gives the rows that `write` puts into the warehouse; on a first build, the whole table.
+
+    A table is `always_stored` if its keys must last, or if it is costly and many others derive from it.
+    """
 
     derive: Derive
     write: Write = Warehouse.replace
@@ -88,7 +91,7 @@ def customer_typed(build: Build) -> DataFrame:
     return type_customers(build["raw_customer"])
 
 
-@table()
+@table(always_stored=True)
 def customer_entity_map(build: Build) -> DataFrame:
     return resolve_entities(build["customer_typed"])
 
@@ -98,7 +101,7 @@ def silver_customer(build: Build) -> DataFrame:
     return golden_customers(build["customer_typed"], build["customer_entity_map"], build.as_of)
 
 
-@table()
+@table(always_stored=True)
 def silver_account(build: Build) -> DataFrame:
     return type_accounts(build["raw_account"], build["customer_entity_map"], build.as_of)
 
@@ -221,10 +224,14 @@ def dim_account(build: Build) -> DataFrame:
 
 
 def _merge_transactions(warehouse: Warehouse, name: str, changes: DataFrame, label: str | None) -> DataFrame:
+    """Append the new rows, and rewrite only the months in which a stored row changes."""
     if warehouse.get(name) is None:
         return warehouse.append(name, changes, label)
     changes = materialize(changes, "fact-changes")
-    return warehouse.revise(name, changes, changes.where("updated_on IS NOT NULL"), ["transaction_key"], label)
+    updates = changes.where("updated_on IS NOT NULL")
+    months = storage_months(name, updates)
+    unchanged = warehouse.read_months(name, months).join(updates, "transaction_key", "left_anti")
+    return warehouse.replace_months(name, months, unchanged.unionByName(changes), label)
 
 
 @table(_merge_transactions)

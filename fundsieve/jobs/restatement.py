@@ -3,22 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.plans.silver.velocity import VELOCITY_COLUMNS, WINDOW_DAYS, add_velocity
+from fundsieve.plans.silver.velocity import WINDOW_DAYS, add_velocity
 from fundsieve.sources.scratch import materialize
-from fundsieve.sources.warehouse import Warehouse
+from fundsieve.sources.warehouse import Warehouse, storage_months
 
 _TABLE = "silver_transactions"
-_ROW_KEY = ["account_id", "transaction_timestamp", "transaction_id", "load_timestamp"]
+_IS_AFFECTED = "coalesce(if(transaction_date IS NULL, has_untimed, transaction_date >= since), false)"
 
 
 def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: str | None = None) -> DataFrame:
     """Add `arrivals`, which lack only the velocity columns, and correct the stored rows that they affect.
 
-    Returns the added and recomputed rows, the latter with their former figures as `old_sum` and `old_count`.
+    Those are the rows of the arrivals' accounts from the day of the earliest arrival on; months without
+    any are not rewritten. Returns the added and the recomputed rows, the latter with their former
+    figures as `old_sum` and `old_count`.
     """
     stored = warehouse[_TABLE]
-    recomputed = materialize(_recompute(stored, arrivals), "restated-transactions")
-    warehouse.revise(_TABLE, recomputed.select(stored.columns), recomputed.where("old_count IS NOT NULL"), _ROW_KEY, label)
+    reach = arrivals.groupBy("account_id").agg(
+        F.expr("min(transaction_date) AS since"), F.expr("bool_or(transaction_date IS NULL) AS has_untimed")
+    )
+    reach = materialize(reach, "restated-accounts")
+    touched = stored.join(reach, "account_id")
+    recomputed = materialize(_recompute(touched, arrivals), "restated-transactions")
+
+    months = storage_months(_TABLE, recomputed.where("old_count IS NOT NULL"))
+    unaffected = warehouse.read_months(_TABLE, months).join(reach, "account_id", "left").where(f"NOT {_IS_AFFECTED}")
+    rows = unaffected.select(stored.columns).unionByName(recomputed.select(stored.columns))
+    warehouse.replace_months(_TABLE, months, rows, label)
     return recomputed
 
 
@@ -38,29 +49,20 @@ def restated_windows(recomputed: DataFrame) -> DataFrame:
     )
 
 
-def _recompute(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The figures of the arrivals, and of their accounts' stored rows from the earliest arrival's day on."""
-    reach = arrivals.groupBy("account_id").agg(
-        F.expr("min(transaction_date) AS since"), F.expr("bool_or(transaction_date IS NULL) AS has_untimed")
-    )
-    is_affected = "if(transaction_date IS NULL, has_untimed, coalesce(transaction_date >= since, false))"
-    touched = stored.join(materialize(reach, "restated-accounts"), "account_id").selectExpr(
+def _recompute(touched: DataFrame, arrivals: DataFrame) -> DataFrame:
+    # The week before the first arrival fills the windows. Of earlier rows, only the last active day matters.
+    is_long_before = f"transaction_date < since - {WINDOW_DAYS}"
+    nearby = touched.where(f"{_IS_AFFECTED} OR NOT {is_long_before}").selectExpr(
         *arrivals.columns,
         "rolling_7day_txn_sum AS old_sum",
         "txn_count_velocity_7day AS old_count",
-        f"{is_affected} AS is_affected",
-        f"transaction_date < since - {WINDOW_DAYS} AS is_long_before",
+        f"{_IS_AFFECTED} AS is_affected",
     )
-    # The week before fills the first windows. Of the rest, only the last active day matters.
-    nearby = touched.where("is_affected OR NOT is_long_before").drop("is_long_before")
     last_activity = (
-        touched.where("is_long_before")
+        touched.where(is_long_before)
         .groupBy("account_id")
         .agg(*(F.max(name).alias(name) for name in ("transaction_timestamp", "transaction_date")))
     )
-    history = (
-        nearby.unionByName(arrivals.selectExpr("*", "true AS is_affected"), allowMissingColumns=True)
-        .unionByName(last_activity, allowMissingColumns=True)
-    )
-    enriched = add_velocity(materialize(history, "restated-history"))
-    return enriched.where("is_affected").selectExpr(*arrivals.columns, *VELOCITY_COLUMNS, "old_sum", "old_count")
+    history = nearby.unionByName(arrivals.selectExpr("*", "true AS is_affected"), allowMissingColumns=True)
+    history = materialize(history.unionByName(last_activity, allowMissingColumns=True), "restated-history")
+    return add_velocity(history).where("is_affected").drop("is_affected")

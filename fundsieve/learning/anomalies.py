@@ -24,9 +24,13 @@ _SINGULAR_RATIO = 1e-12
 def score_account_months(transactions: DataFrame) -> DataFrame:
     """Each account month's squared Mahalanobis distance from the mean month; null if that is undefined."""
     months = (
-        transactions.where("transaction_date IS NOT NULL AND amount_usd > 0")
+        transactions.where("amount_usd > 0")
         .groupBy("account_id", F.expr("trunc(transaction_date, 'month') AS month_start"))
-        .agg(F.expr("count(*) AS row_count"), *(F.expr(f"log1p({sql}) AS {name}") for name, sql in FEATURES.items()))
+        .agg(
+            F.expr("count(transaction_date) AS row_count"),
+            *(F.expr(f"log1p({sql}) AS {name}") for name, sql in FEATURES.items()),
+        )
+        .where("row_count > 0")
     )
     months = materialize(months, "account-months")
     return months.selectExpr(

@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundsieve.sources.scratch import materialize
 
@@ -20,9 +22,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str, count: in
 def all_but_first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """The rows that `first_per_key` leaves out, further copies of the first row included.
 
-    Ranking all rows would sort a large key in one task. Instead the rows are numbered, which tells exact
-    copies apart, and the winners' numbers are taken away.
+    Ranking all rows would sort a large key in one task, so the winners are picked and then taken away.
     """
-    numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"), "numbered-rows")
-    winners = first_per_key(numbered, keys, f"{order_by}, _row").select("_row")
-    return numbered.join(winners, "_row", "left_anti").drop("_row")
+    numbered = with_row_ids(rows)
+    winners = first_per_key(numbered, keys, f"{order_by}, row_id").select("row_id")
+    return numbered.join(winners, "row_id", "left_anti").drop("row_id")
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add `row_id`, which tells exact copies apart and is the same in every scan and every retry of one.
+
+    It is the row's place in its Parquet file, so rows must not have been multiplied since they were read.
+    Rows that cannot be traced to a file are written to scratch space first.
+    """
+
+    def numbered(from_files: DataFrame) -> DataFrame:
+        origin = from_files.metadataColumn("_metadata")
+        return from_files.withColumn("row_id", F.struct(F.xxhash64(origin["file_path"]), origin["row_index"]))
+
+    try:
+        return numbered(rows)
+    except AnalysisException:
+        return numbered(materialize(rows, "numbered-rows"))

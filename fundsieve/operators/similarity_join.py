@@ -50,6 +50,7 @@ def similar_names(
     `names` has distinct rows of the `block` columns and a non-empty `name` of upper-case ASCII letters.
     The result has the block columns, `name`, `other_name` and `similarity`. The threshold must exceed 2/3.
     """
+    shuffle_partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = names.groupBy(*block).agg(F.expr(f"count(*) > {small_block} AS is_crowded")).where("is_crowded")
     bitmap = " + ".join(
         f"if(length(replace(name, '{letter}')) <= length(name) - {times}, {1 << bit}L, 0)"
@@ -61,7 +62,8 @@ def similar_names(
         f"{bitmap} AS bitmap",
         f"CAST(conv(hex(rpad(name, {PREFIX_LENGTH})), 16, 10) AS BIGINT) AS initials",
     )
-    described = materialize(described, "described-names")
+    # Signatures multiply the rows, so even a short list of names is worth spreading over all cores.
+    described = materialize(described.repartition(shuffle_partitions, "name"), "described-names")
 
     # A name is indexed for its own length, and probes for all the longer lengths that could match it.
     unaided = _required_overlap(threshold, prefix=0)

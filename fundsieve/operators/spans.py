@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.operators.joins import look_up
+
 
 def aggregate_covering_spans(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], longest: int, aggregates: Mapping[str, str]
@@ -21,13 +23,20 @@ def aggregate_covering_spans(
     holds it. It thus meets each span of its time exactly once, and a running aggregate in order of size
     does the rest. Rows grow by a factor of about log2(longest), and a busy key spreads over its blocks.
     """
-    scales = f"explode(sequence(0, {max(longest, 1).bit_length() - 1})) AS _scale"
+    scale_count = max(longest, 1).bit_length()
+    scales = f"explode(sequence(0, {scale_count - 1})) AS _scale"
     block = [*keys, "_scale", "_block"]
     combined = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
 
+    # Most spans have no point anywhere near them, and need not be cut up.
+    period = f"shiftright(second, {scale_count})"
+    wanted = points.selectExpr(*keys, f"explode(array({period}, {period} - 1)) AS _period").distinct()
+    dated = spans.selectExpr("*", f"shiftright(first_second, {scale_count}) AS _period")
+
     # Of the whole blocks inside a span, only an unpaired one at either end is not part of a longer block.
     pieces = (
-        spans.selectExpr("*", scales)
+        look_up(dated, wanted, wanted.columns)
+        .selectExpr("*", scales)
         .selectExpr(
             "*", "-shiftright(-first_second, _scale) AS _low", "shiftright(last_second + 1, _scale) AS _high"
         )

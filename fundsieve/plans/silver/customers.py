@@ -63,11 +63,15 @@ def resolve_entities(customers: DataFrame) -> DataFrame:
     where a window would sort the group in a single task.
     """
     records = identities(customers)
-    leaders = records.groupBy("name_key", "dob").agg(F.expr("min(customer_id) AS customer_id_resolved"))
+    leaders = (
+        records.groupBy("name_key", "dob")
+        .agg(F.expr("min(customer_id) AS leader_id"), F.expr("max(customer_id) AS last_id"))
+        .where("leader_id < last_id")
+    )
     return (
         records.alias("record")
         .join(leaders.alias("leader"), same_values("record", "leader", ["name_key", "dob"]), "left")
-        .selectExpr("customer_id", "customer_id_resolved")
+        .selectExpr("customer_id", "coalesce(leader_id, customer_id) AS customer_id_resolved")
     )
 
 

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.times import DAY, epoch_second
 from fundsieve.operators.joins import look_up
-from fundsieve.operators.trailing import bucket_of, trailing_totals
+from fundsieve.operators.ranking import with_row_ids
+from fundsieve.operators.trailing import trailing_totals
 from fundsieve.sources.scratch import materialize
 
 WINDOW_DAYS = 7
 WINDOW = WINDOW_DAYS * DAY
-VELOCITY_COLUMNS = ("rolling_7day_txn_sum", "txn_count_velocity_7day", "days_since_last_txn")
 
 # An account with more rows than this is busy, and is spread over many tasks.
-BUSY_ACCOUNT_ROWS = 2_000
+BUSY_ACCOUNT_ROWS = 5_000
 # The most busy accounts whose ids are broadcast. Beyond that, all accounts are treated as busy.
 MAX_BROADCAST_ACCOUNTS = 1_000_000
 
@@ -38,63 +38,67 @@ def add_velocity(
     busy = materialize(counts.where(f"count > {busy_rows}").select("account_id"), "busy-accounts")
     busy_count = busy.count()
     if busy_count == 0:
-        enriched = _velocity_by_window(transactions)
-    elif busy_count > max_broadcast:
-        enriched = _velocity_by_instant(transactions)
-    else:
-        ordinary = _velocity_by_window(transactions.join(F.broadcast(busy), "account_id", "left_anti"))
-        spread = _velocity_by_instant(transactions.join(F.broadcast(busy), "account_id", "left_semi"))
-        enriched = ordinary.unionByName(spread)
-    return enriched.selectExpr(*transactions.columns, *VELOCITY_COLUMNS)
+        return _velocity_by_window(transactions)
+    if busy_count > max_broadcast:
+        return _velocity_by_instant(with_row_ids(transactions))
+    busy_ids, is_busy = F.broadcast(busy.toDF("busy_id")), F.expr("account_id = busy_id")
+    ordinary = _velocity_by_window(transactions.join(busy_ids, is_busy, "left_anti"))
+    return ordinary.unionByName(_velocity_by_instant(with_row_ids(transactions).join(busy_ids, is_busy, "left_semi")))
 
 
 def look_up_velocity(rows: DataFrame, time_column: str, transactions: DataFrame, sought: DataFrame) -> DataFrame:
     """Add `txn_count_velocity_7day` to rows that each have the account and time of a `sought` transaction.
 
-    Only the weeks around the sought transactions are sorted, which is far less work than `add_velocity`.
+    Only the days around the sought transactions are sorted, which is far less work than `add_velocity`.
     """
 
     def moments(of: DataFrame) -> DataFrame:
-        return of.select("account_id", instant("transaction_timestamp").alias("second"))
+        return of.select("account_id", _instant("transaction_timestamp").alias("second"))
 
-    week = bucket_of("second", WINDOW)
-    weeks = moments(sought).selectExpr("account_id", f"explode(array({week}, {week} - {WINDOW})) AS week")
-    history = moments(transactions).selectExpr("*", f"{week} AS week")
-    instants = look_up(history, weeks.distinct(), ["account_id", "week"], "left_semi").groupBy("account_id", "second").count()
+    def period(second: str) -> str:
+        return f"shiftright({second}, {WINDOW.bit_length()})"
+
+    ends = f"array({period('second')}, {period(f'second - {WINDOW}')})"
+    periods = moments(sought).selectExpr("account_id", f"explode({ends}) AS period").distinct()
+    history = moments(transactions).selectExpr("*", f"{period('second')} AS period")
+    instants = look_up(history, periods, periods.columns).groupBy("account_id", "second").count()
     # The last aggregate shows Spark that the keys are unique, so it can drop a lookup that nobody reads.
     counts = (
         trailing_totals(instants, ["account_id"], WINDOW, {"window_rows": "count"})
+        .join(moments(sought).distinct(), ["account_id", "second"])
         .groupBy("account_id", "second")
         .agg(F.expr("max(window_rows) AS txn_count_velocity_7day"))
     )
-    return rows.withColumn("second", instant(time_column)).join(counts, ["account_id", "second"], "left").drop("second")
+    timed = rows.withColumn("second", _instant(time_column))
+    return look_up(timed, counts, ["account_id", "second"], "left").drop("second")
 
 
-def instant(column: str) -> Column:
+def _instant(column: str) -> Column:
     """The second that places a row in its account's history, also if it has no time."""
     return F.coalesce(epoch_second(column), F.lit(_NO_TIME))
 
 
 def _velocity_by_window(transactions: DataFrame) -> DataFrame:
     # RANGE frames allow one sort key, but Spark reuses the finer order that `lag` asks for first.
-    in_order = "PARTITION BY account_id ORDER BY second, transaction_id, load_timestamp"
-    last_week = f"PARTITION BY account_id ORDER BY second RANGE {WINDOW} PRECEDING"
+    by_time = "PARTITION BY account_hash, account_id ORDER BY second"
+    previous_day = f"lag(transaction_date) OVER ({by_time}, transaction_id, load_timestamp)"
+    # Ids tend to start alike, and a hash in front of them lets the sort decide by its first bytes.
+    sort_keys = {"account_hash": F.xxhash64("account_id"), "second": _instant("transaction_timestamp")}
     return (
-        transactions.withColumn("second", instant("transaction_timestamp"))
-        .selectExpr("*", f"datediff(transaction_date, lag(transaction_date) OVER ({in_order})) AS days_since_last_txn")
+        transactions.withColumns(sort_keys)
+        .selectExpr("*", f"datediff(transaction_date, {previous_day}) AS days_since_last_txn")
         .selectExpr(
-            "* EXCEPT (second)",
-            f"sum(amount_usd) OVER ({last_week}) AS rolling_7day_txn_sum",
-            f"count(*) OVER ({last_week}) AS txn_count_velocity_7day",
+            *transactions.columns,
+            f"sum(amount_usd) OVER ({by_time} RANGE {WINDOW} PRECEDING) AS rolling_7day_txn_sum",
+            f"count(*) OVER ({by_time} RANGE {WINDOW} PRECEDING) AS txn_count_velocity_7day",
+            "days_since_last_txn",
         )
     )
 
 
-def _velocity_by_instant(transactions: DataFrame) -> DataFrame:
-    """Compute the figures once per account and second, and join them back to the rows."""
-    # The row number tells exact copies apart. It is written down so that every reader sees the same one.
-    numbering = {"second": instant("transaction_timestamp"), "row_id": F.monotonically_increasing_id()}
-    rows = materialize(transactions.withColumns(numbering), "busy-transactions")
+def _velocity_by_instant(numbered: DataFrame) -> DataFrame:
+    """Compute the figures once per account and second, and join them back to rows that have a `row_id`."""
+    rows = numbered.withColumn("second", _instant("transaction_timestamp"))
 
     # Only the row that opens a day can be more than 0 days after the previous one.
     previous_day = "lag(transaction_date) OVER (PARTITION BY account_id ORDER BY transaction_date)"
@@ -123,7 +127,7 @@ def _velocity_by_instant(transactions: DataFrame) -> DataFrame:
 
     # A flood of rows at one second is a skewed join partition, which Spark splits.
     return rows.join(figures, ["account_id", "second"], "left").selectExpr(
-        *transactions.columns,
+        *(name for name in numbered.columns if name != "row_id"),
         "CAST(if(window_amounts > 0, window_sum, NULL) AS DECIMAL(28, 2)) AS rolling_7day_txn_sum",
         "window_rows AS txn_count_velocity_7day",
         """CASE WHEN row_id = opener_id THEN idle_days

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.times import key_of_day, month_end
+from fundsieve.functions.times import key_of_day, month_ends
 from fundsieve.operators.joins import look_up
 from fundsieve.plans.star.dimensions import HISTORY_MONTHS
 from fundsieve.sources.tables import Tables
@@ -13,13 +13,12 @@ from fundsieve.sources.tables import Tables
 
 def risk_trend(gold: Tables, as_of: date) -> DataFrame:
     """Every current customer at every month end of the monitored history, with alerts and reports so far."""
-    days = (month_end(as_of, offset) for offset in range(-HISTORY_MONTHS, 1))
-    month_ends = [key_of_day(day) for day in days if day <= as_of]
+    ends = [key_of_day(day) for day in month_ends(as_of, HISTORY_MONTHS)]
 
     # One wide row of counts per alerted customer, which is then unfolded into the months.
     counts = [
         F.expr(count)
-        for end in month_ends
+        for end in ends
         for count in (
             f"count_if(date_key div 100 = {end // 100}) AS alerts_{end}",
             f"count_if(date_key <= {end}) AS alerts_by_{end}",
@@ -27,13 +26,13 @@ def risk_trend(gold: Tables, as_of: date) -> DataFrame:
         )
     ]
     alerted = gold["fact_alerts"].join(gold["dim_account"], "account_key").groupBy("customer_key").agg(*counts)
-    months = ", ".join(f"{end}L, alerts_{end}, alerts_by_{end}, sars_by_{end}" for end in month_ends)
+    months = ", ".join(f"{end}L, alerts_{end}, alerts_by_{end}, sars_by_{end}" for end in ends)
     measures = ["alert_count", "cumulative_alert_count", "cumulative_sar_count"]
     return (
         gold["dim_customer"]
         .where("is_current")
         .join(alerted, "customer_key", "left")
-        .selectExpr("*", f"stack({len(month_ends)}, {months}) AS (date_key, {', '.join(measures)})")
+        .selectExpr("*", f"stack({len(ends)}, {months}) AS (date_key, {', '.join(measures)})")
         .selectExpr("customer_id", "date_key", "customer_base_risk_score AS customer_risk_score", *measures)
         .fillna(0, measures)
     )

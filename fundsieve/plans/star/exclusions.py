@@ -92,6 +92,23 @@ def reconcile_transactions(transactions: DataFrame, dim_account: DataFrame, dim_
     )
 
 
+def reconcile_alerts(alerts: DataFrame, dim_account: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Alerts and filed reports by outcome: loaded into the fact, or left out for the first reason that applies."""
+    flagged = alerts.join(dim_account.select("account_id", "account_key"), "account_id", "left")
+    for column in ("alert_date", "disposition_date"):
+        flagged = flag_members(flagged, column, dim_date.select("full_date"), f"has_{column}_key")
+    outcome = """
+        CASE WHEN account_key IS NULL THEN 'orphan_account'
+             WHEN alert_date IS NULL THEN 'no_timestamp'
+             WHEN NOT has_alert_date_key THEN 'outside_calendar'
+             WHEN disposition_date IS NOT NULL AND NOT has_disposition_date_key THEN 'decided_outside_calendar'
+             ELSE 'loaded'
+        END AS outcome"""
+    return flagged.groupBy(F.expr(outcome)).agg(
+        F.expr("count(*) AS alert_count"), F.expr("count_if(disposition = 'sar_filed') AS sar_count")
+    )
+
+
 def _flag_calendar(transactions: DataFrame, dim_date: DataFrame) -> DataFrame:
     return flag_members(transactions, "transaction_date", dim_date.select("full_date"), "is_in_calendar")
 

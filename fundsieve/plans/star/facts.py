@@ -25,12 +25,12 @@ def keyed_transactions(
     transactions: DataFrame, dimensions: Tables, structuring_hits: DataFrame, rapid_movement_hits: DataFrame
 ) -> DataFrame:
     """One fact row per transaction id: its earliest loaded row with a known account, country and day."""
-    places = dimensions["dim_geography"].selectExpr("country AS counterparty_country_standardized", "geo_key")
-    days = dimensions["dim_date"].selectExpr("full_date AS transaction_date", "date_key")
+    # Given `=`, Spark would add null filters, which parse each row's country and time a second time.
+    places = dimensions["dim_geography"].where("country IS NOT NULL")
     eligible = (
-        transactions.join(places, "counterparty_country_standardized")
-        .join(days, "transaction_date")
-        .join(dimensions["dim_account"].selectExpr("account_id", "account_key"), "account_id")
+        transactions.join(places, F.expr("counterparty_country_standardized <=> country"))
+        .join(dimensions["dim_date"], F.expr("transaction_date <=> full_date"))
+        .join(dimensions["dim_account"], "account_id")
     )
     rows = first_per_key(eligible, ["transaction_id"], "load_timestamp").selectExpr(
         "transaction_id AS transaction_key", "account_key", "geo_key", "date_key", "amount_usd", "channel", "direction"

@@ -8,11 +8,13 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.ratios import mean, percent, ratio
-from fundsieve.functions.times import key_of_day
+from fundsieve.functions.times import key_of_day, month_ends
+from fundsieve.plans.star.dimensions import HISTORY_MONTHS
+from fundsieve.plans.star.facts import SERVICE_LEVEL_DAYS
 from fundsieve.sources.tables import Tables
 
 
@@ -203,7 +205,29 @@ def disposition_mix(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _sums(*counts: str) -> list:
+def alert_backlog(alerts: DataFrame, report_date: date) -> DataFrame:
+    """At each month end with a backlog: the alerts raised but not yet decided, and how long they had waited.
+
+    The service-level view sees an alert only once it is decided; this one sees those that still wait.
+    """
+    ends = ", ".join(f"DATE '{day}'" for day in month_ends(report_date, HISTORY_MONTHS))
+    waited = "datediff(month_end, alert_date)"
+    return (
+        alerts.groupBy("alert_date", "disposition_date")
+        .count()
+        .selectExpr("*", f"explode(array({ends})) AS month_end")
+        .where("alert_date <= month_end AND (disposition_date IS NULL OR disposition_date > month_end)")
+        .groupBy("month_end")
+        .agg(
+            F.expr("sum(count) AS waiting_alerts"),
+            F.expr(f"sum(if({waited} > {SERVICE_LEVEL_DAYS}, count, 0)) AS overdue_alerts"),
+            F.expr(f"max({waited}) AS longest_wait_days"),
+        )
+        .orderBy("month_end")
+    )
+
+
+def _sums(*counts: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
 
 

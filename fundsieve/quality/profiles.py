@@ -77,11 +77,11 @@ def active_parties(transactions: DataFrame) -> DataFrame:
             F.expr("counterparty_country_standardized AS country"), F.expr("trunc(transaction_date, 'month') AS month")
         )
         .agg(
-            F.expr("count(*) AS row_count"),
+            F.expr("count(counterparty_country_standardized, transaction_date) AS row_count"),
             F.expr(f"{_sketch('account_id')} AS accounts"),
             F.expr(f"{_sketch('counterparty_id')} AS counterparties"),
         )
-        .where("country IS NOT NULL AND month IS NOT NULL")
+        .where("row_count > 0")
     )
     return (
         monthly.selectExpr("*", "explode(array(left(CAST(month AS STRING), 7), 'all')) AS period_label")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.jobs.recipes import DETECTION
 from fundsieve.plans.detection import rapid_movement, structuring, tuning
-from fundsieve.plans.detection.alerts import DETECTORS
+from fundsieve.plans.detection.alerts import DETECTORS, with_benchmark_decisions
 from fundsieve.plans.detection.rules import (
     CTR_THRESHOLD,
     HIGH_RISK_COUNTRY,
@@ -63,6 +63,18 @@ def alert_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_build(spark, data_dir).store("alerts")["alerts"].drop("country")
 
 
+def alert_benchmark_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts with repeatable stand-in decisions in the industry's usual mix, in place of real ones."""
+    return with_benchmark_decisions(first_build(spark, data_dir)["alert_candidates"].drop("country"))
+
+
+def structuring_deposit_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the structuring rules find among credits: sums that are split on the way in."""
+    build = first_build(spark, data_dir)
+    hits = structuring.structuring_hits(build["transactions_typed"], build.rules, direction="credit")
+    return hits.drop(*evidence_columns(hits))
+
+
 def structuring_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every separate structuring cluster of each account, with its span and total."""
     build = first_build(spark, data_dir)

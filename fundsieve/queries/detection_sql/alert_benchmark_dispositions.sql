@@ -1,0 +1,9 @@
+WITH drawn AS (
+    SELECT *, [CAST('0x' || alert_id[start : start + 7] AS BIGINT) / 2 ** 32 FOR start IN [1, 9, 17]] AS draws
+    FROM rule_engine
+)
+SELECT * EXCLUDE (draws),
+       if(draws[1] >= 0.12, 'false_positive', if(draws[1] >= 0.05, 'true_positive', 'sar_filed')) AS disposition,
+       alert_date + 1 + 30 * (CAST(draws[2] >= 0.90 AS INT) + CAST(draws[2] >= 0.97 AS INT))
+           + CAST(floor(30 * draws[3]) AS INT) AS disposition_date
+FROM drawn

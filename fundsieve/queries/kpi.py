@@ -79,3 +79,8 @@ def kpi_account_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_disposition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of alert outcomes, with the false-positive rate beside the share without a report."""
     return kpis.disposition_mix(first_build(spark, data_dir)["alerts"])
+
+
+def kpi_alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that were still waiting for a decision at each month end."""
+    return kpis.alert_backlog(first_build(spark, data_dir)["alerts"], AS_OF)

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fundsieve.jobs.inventory import silver_inventory
 from fundsieve.jobs.recipes import SILVER
 from fundsieve.jobs.restatement import fold_in_transactions, restated_windows
-from fundsieve.queries.context import first_build, successive_builds
-from fundsieve.sources.tables import loaded_by
+from fundsieve.plans.silver.accounts import type_accounts
+from fundsieve.plans.silver.customers import resolve_entities
+from fundsieve.queries.context import AS_OF, first_build, successive_builds
+from fundsieve.sources.tables import SourceTables, loaded_by
 
 
 def transactions_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def customer_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_entity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer record's resolved id, by normalized name and birth date."""
-    return first_build(spark, data_dir)["customer_entity_map"]
+    return resolve_entities(customer_typed(spark, data_dir))
 
 
 def silver_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def silver_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account records typed and tied to resolved customers, with age and the new-account flag."""
-    return first_build(spark, data_dir)["silver_account"]
+    return type_accounts(SourceTables(spark, data_dir)["raw_account"], customer_entity_map(spark, data_dir), AS_OF)
 
 
 def silver_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

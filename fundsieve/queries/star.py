@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundsieve.jobs.inventory import star_inventory
 from fundsieve.jobs.recipes import DIMENSIONS, EXCLUSION_LOGS, FACTS
 from fundsieve.operators.merge import AUDIT_COLUMNS
-from fundsieve.plans.star.exclusions import reconcile_transactions
+from fundsieve.plans.star.exclusions import reconcile_alerts, reconcile_transactions
 from fundsieve.plans.star.facts import with_business_keys
 from fundsieve.queries.context import first_build, stored_table
 
@@ -86,6 +86,11 @@ def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_transactions(*inputs.values())
 
 
+def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert and filed report accounted for: loaded, or left out for one named reason."""
+    return reconcile_alerts(*first_build(spark, data_dir).fetch("alerts", "dim_account", "dim_date").values())
+
+
 def _stored_fact(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
     build = first_build(spark, data_dir)
     return with_business_keys(build.store(name)[name], build, *keys).drop(*AUDIT_COLUMNS)

@@ -7,15 +7,15 @@ was read from. Nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundsieve.operators.joins import without_matches
 from fundsieve.schemas import SOURCES, STORAGE_MONTH, layer_of
 from fundsieve.sources.files import Folder
 
@@ -30,6 +30,11 @@ class _Commit:
     labels: list[str] = field(default_factory=list)
 
 
+def storage_months(name: str, rows: DataFrame) -> set[str]:
+    """The months of the table `name` that `rows` belong to."""
+    return {f"{_MONTH}={month}" for (month,) in rows.selectExpr(STORAGE_MONTH[name]).distinct().collect()}
+
+
 class Warehouse:
     """The stored tables under one folder.
 
@@ -70,20 +75,15 @@ class Warehouse:
         commit = self._latest(name)
         return self._write(name, rows, label, commit, kept=commit.folders)
 
-    def revise(
-        self, name: str, rows: DataFrame, superseded: DataFrame, on: Sequence[str], label: str | None = None
-    ) -> DataFrame:
-        """Add `rows` to a table stored by month, and drop the rows that equal a `superseded` one in `on`.
+    def read_months(self, name: str, months: Collection[str]) -> DataFrame:
+        """Some `storage_months` of a table that is stored by month."""
+        commit = self._latest(name)
+        return self._read(commit.schema, [folder for folder in commit.folders if basename(folder) in months])
 
-        Only months that lose a row are read and written again.
-        """
+    def replace_months(self, name: str, months: Collection[str], rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Drop some `storage_months` of a table and add `rows`, which may belong to any month."""
         commit = self._latest(name)
-        months = superseded.selectExpr(STORAGE_MONTH[name]).distinct().collect()
-        endings = tuple(f"/{_MONTH}={month}" for (month,) in months)
-        reopened = self._read(commit.schema, [folder for folder in commit.folders if folder.endswith(endings)])
-        kept = [folder for folder in commit.folders if not folder.endswith(endings)]
-        survivors = without_matches(reopened, superseded, on)
-        return self._write(name, survivors.unionByName(rows), label, commit, kept)
+        return self._write(name, rows, label, commit, [kept for kept in commit.folders if basename(kept) not in months])
 
     def _write(
         self, name: str, rows: DataFrame, label: str | None, base: _Commit, kept: list[str] | None
