@@ -1,7 +1,7 @@
 """Dates and times as numbers. Nothing here depends on the session's time zone."""
 
 import calendar
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 
+def utc_now() -> datetime:
+    """The current UTC time, without zone like all stored times."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def epoch_second(column: str) -> Column:
     """Seconds since 1970 of a time without zone. Source times have no smaller unit."""
     return F.expr(f"CAST({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)")

@@ -2,13 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import date
 from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from fundsieve.concurrency import in_parallel
+from fundsieve.functions.times import utc_now
 from fundsieve.jobs.recipes import RECIPES
 from fundsieve.operators.merge import HistoryPolicy
 from fundsieve.plans.detection.rules import Rule, usable_rules
@@ -42,7 +43,7 @@ class Build:
         self.as_of = as_of
         self.run_id = run_id
         self.customer_history = customer_history
-        self.run_time = datetime.now(UTC).replace(tzinfo=None)
+        self.run_time = utc_now()
         self._stored = {name for name, recipe in RECIPES.items() if recipe.always_stored}
         self._results: dict[str, Any] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)

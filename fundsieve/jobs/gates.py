@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.literals import wall_clock
+from fundsieve.functions.times import utc_now
 from fundsieve.jobs.build import Build
 from fundsieve.quality import gold_checks, silver_checks
 from fundsieve.quality.checks import Check, evaluate, named_tables
@@ -29,6 +30,7 @@ def run_gold_gate(build: Build) -> DataFrame:
 
 
 def _record(build: Build, stage: str, checks: Sequence[Check]) -> DataFrame:
-    verdicts = as_audit_rows(measure(build, checks), stage, build.run_time)
+    run_time = utc_now()
+    verdicts = as_audit_rows(measure(build, checks), stage, run_time)
     history = build.warehouse.append("dq_results", verdicts, build.run_id and f"{build.run_id}/{stage}")
-    return history.where((F.col("stage") == stage) & (F.col("run_timestamp") == wall_clock(build.run_time)))
+    return history.where(F.col("run_timestamp") == wall_clock(run_time))

@@ -66,17 +66,23 @@ def star_inventory(tables: Tables) -> DataFrame:
 
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    return _stacked(rows.selectExpr(f"'{name}' AS {name_column}", "count(*) AS row_count") for name, rows in tables.items())
+    """Each table's name and number of rows."""
+    return _stacked(
+        rows.selectExpr(f"'{name}' AS {name_column}", "count(*) AS row_count") for name, rows in tables.items()
+    )
 
 
 def compare_versions(first: Mapping[str, DataFrame], second: Tables) -> DataFrame:
-    """Each table's rows in two versions, and how many rows of the first are gone or differ in the second."""
+    """Each stored table's rows in two versions, and how many of the first are gone or differ in the second."""
 
     def compared(name: str) -> DataFrame:
-        sides = first[name].selectExpr("*", "1 AS in_first", "0 AS in_second").unionByName(
-            second[name].selectExpr("*", "0 AS in_first", "1 AS in_second")
+        before, after = first[name], second[name]
+        sides = before.selectExpr("*", "1 AS in_first", "0 AS in_second").unionByName(
+            after.selectExpr("*", "0 AS in_first", "1 AS in_second")
         )
-        copies = sides.groupBy(*first[name].columns).agg(
+        # Stored files never change. If all of them are still in use, counting is enough.
+        is_intact = set(before.inputFiles()) <= set(after.inputFiles())
+        copies = sides.groupBy([] if is_intact else before.columns).agg(
             F.expr("sum(in_first) AS in_first"), F.expr("sum(in_second) AS in_second")
         )
         return copies.selectExpr(

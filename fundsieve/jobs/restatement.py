@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.plans.silver.velocity import WINDOW_DAYS, add_velocity
 from fundsieve.sources.scratch import materialize
-from fundsieve.sources.warehouse import Warehouse, storage_months
+from fundsieve.sources.warehouse import Warehouse
 
 _TABLE = "silver_transactions"
 _IS_AFFECTED = "coalesce(if(transaction_date IS NULL, has_untimed, transaction_date >= since), false)"
@@ -14,8 +14,8 @@ _IS_AFFECTED = "coalesce(if(transaction_date IS NULL, has_untimed, transaction_d
 def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: str | None = None) -> DataFrame:
     """Add `arrivals`, which lack only the velocity columns, and correct the stored rows that they affect.
 
-    Those are the rows of the arrivals' accounts from the day of the earliest arrival on; months without
-    any are not rewritten. Returns the added and the recomputed rows, the latter with their former
+    Those are the rows of the arrivals' accounts from the day of the earliest arrival on; all others are
+    carried over as they are. Returns the added and the recomputed rows, the latter with their former
     figures as `old_sum` and `old_count`.
     """
     stored = warehouse[_TABLE]
@@ -23,13 +23,9 @@ def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: str |
         F.expr("min(transaction_date) AS since"), F.expr("bool_or(transaction_date IS NULL) AS has_untimed")
     )
     reach = materialize(reach, "restated-accounts")
-    touched = stored.join(reach, "account_id")
-    recomputed = materialize(_recompute(touched, arrivals), "restated-transactions")
-
-    months = storage_months(_TABLE, recomputed.where("old_count IS NOT NULL"))
-    unaffected = warehouse.read_months(_TABLE, months).join(reach, "account_id", "left").where(f"NOT {_IS_AFFECTED}")
-    rows = unaffected.select(stored.columns).unionByName(recomputed.select(stored.columns))
-    warehouse.replace_months(_TABLE, months, rows, label)
+    recomputed = materialize(_recompute(stored.join(reach, "account_id"), arrivals), "restated-transactions")
+    unaffected = stored.join(reach, "account_id", "left").where(f"NOT {_IS_AFFECTED}")
+    warehouse.replace(_TABLE, unaffected.select(stored.columns).union(recomputed.select(stored.columns)), label)
     return recomputed
 
 

@@ -6,11 +6,9 @@ The model is a logistic regression on a few named features, so that each score c
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundsieve.operators.joins import look_up
 from fundsieve.operators.ranking import first_per_key
@@ -28,12 +26,14 @@ FEATURES = {
     "is_at_night": "hour(transaction_timestamp) < 6",
     "is_abroad": "counterparty_country_standardized != 'US'",
     "is_high_risk_country": "is_high_risk_counterparty_country",
-    "owner_base_risk": "customer_base_risk_score",
-    **{f"is_{rule_type}_rule": f"rule_type = '{rule_type}'" for rule_type in (STRUCTURING, RAPID_MOVEMENT, HIGH_RISK_COUNTRY)},
+    "owner_base_risk": "customer_base_risk_score / 50",
+    "is_structuring_rule": f"rule_type = '{STRUCTURING}'",
+    "is_rapid_movement_rule": f"rule_type = '{RAPID_MOVEMENT}'",
+    "is_country_rule": f"rule_type = '{HIGH_RISK_COUNTRY}'",
 }
 
 # The ridge penalty, in all: it counts for less as the training rows grow.
-PENALTY = 3.0
+PENALTY = 1.0
 
 
 def alert_features(alerts: DataFrame, transactions: DataFrame, owner_risk: DataFrame, rules: DataFrame) -> DataFrame:
@@ -73,16 +73,20 @@ def train(examples: DataFrame) -> PipelineModel:
         *(f"0D AS {name}" for name in FEATURES), "CAST(id AS DOUBLE) AS label", "0.001D AS weight"
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LogisticRegression(
-        weightCol="weight", regParam=PENALTY / max(decided.count(), 1), tol=1e-4, probabilityCol="chances"
+    # With so few features, reweighted least squares needs a handful of passes where gradients need dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=PENALTY / max(decided.count(), 1),
+        tol=1e-3,
+        predictionCol="probability",
     )
     return PipelineModel([assembler, regression.fit(assembler.transform(decided.unionByName(prior)))])
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Replace the features of each alert by its `probability` of being confirmed."""
-    kept = [name for name in features.columns if name not in FEATURES]
-    return model.transform(features).select(*kept, vector_to_array(F.col("chances"))[1].alias("probability"))
+    return model.transform(features).drop("features", *FEATURES)
 
 
 def train_and_score(examples: DataFrame, model_dir: str) -> DataFrame:

@@ -51,8 +51,9 @@ def _squared_distance(mean: np.ndarray, covariance: np.ndarray) -> str:
     variances, axes = np.linalg.eigh(np.nan_to_num(covariance))
     if variances[0] <= _SINGULAR_RATIO * variances[-1]:
         return "CAST(NULL AS DOUBLE)"
+    deviations = [f"({name} - {centre:.17e})" for name, centre in zip(FEATURES, mean, strict=True)]
     distances = (
-        " + ".join(f"({name} - {centre:.17e}) * {weight:.17e}" for name, centre, weight in zip(FEATURES, mean, axis, strict=True))
+        " + ".join(f"{deviation} * {weight:.17e}" for deviation, weight in zip(deviations, axis, strict=True))
         for axis in (axes / np.sqrt(variances)).T
     )
     return " + ".join(f"pow({distance}, 2)" for distance in distances)

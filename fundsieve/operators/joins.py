@@ -25,7 +25,8 @@ def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> Da
 def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `column` occurs in the one-column table `members`. Null is never a member."""
     listed = members.toDF(column).distinct().selectExpr("*", "true AS _is_listed")
-    return look_up(rows, listed, [column], "left").selectExpr("* EXCEPT (_is_listed)", f"_is_listed IS NOT NULL AS {flag}")
+    joined = look_up(rows, listed, [column], "left")
+    return joined.selectExpr("* EXCEPT (_is_listed)", f"_is_listed IS NOT NULL AS {flag}")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -50,7 +50,6 @@ def similar_names(
     `names` has distinct rows of the `block` columns and a non-empty `name` of upper-case ASCII letters.
     The result has the block columns, `name`, `other_name` and `similarity`. The threshold must exceed 2/3.
     """
-    shuffle_partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = names.groupBy(*block).agg(F.expr(f"count(*) > {small_block} AS is_crowded")).where("is_crowded")
     bitmap = " + ".join(
         f"if(length(replace(name, '{letter}')) <= length(name) - {times}, {1 << bit}L, 0)"
@@ -63,12 +62,14 @@ def similar_names(
         f"CAST(conv(hex(rpad(name, {PREFIX_LENGTH})), 16, 10) AS BIGINT) AS initials",
     )
     # Signatures multiply the rows, so even a short list of names is worth spreading over all cores.
-    described = materialize(described.repartition(shuffle_partitions, "name"), "described-names")
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    described = materialize(described.repartition(cores, *block, "name"), "described-names")
 
     # A name is indexed for its own length, and probes for all the longer lengths that could match it.
     unaided = _required_overlap(threshold, prefix=0)
     own_radius, widest_radius = (
-        f"CAST(least({2 - unaided}D * {size}, {_WIDEST_RADIUS}) AS INT)" for size in ("size", f"floor(size / {unaided - 1}D)")
+        f"CAST(least({2 - unaided}D * {size}, {_WIDEST_RADIUS}) AS INT)"
+        for size in ("size", f"floor(size / {unaided - 1}D)")
     )
     traits = ["name", "size", "bitmap", "initials"]
     probes = _signatures(described, f"sequence({own_radius}, {widest_radius})").select(*block, "signature", *traits)
@@ -77,7 +78,8 @@ def similar_names(
     )
 
     by_prefix = " ".join(
-        f"WHEN initials ^ other_initials < {256 ** (PREFIX_LENGTH - prefix)} THEN {_required_overlap(threshold, prefix)}D"
+        f"WHEN initials ^ other_initials < {256 ** (PREFIX_LENGTH - prefix)} "
+        f"THEN {_required_overlap(threshold, prefix)}D"
         for prefix in range(PREFIX_LENGTH, -1, -1)
     )
     most_matches = "least(size, (size + other_size - bit_count(bitmap ^ other_bitmap)) div 2)"
@@ -124,6 +126,6 @@ def _required_overlap(threshold: float, prefix: int) -> float:
 def _signatures(described: DataFrame, radii: str) -> DataFrame:
     masks = json.dumps([covering_masks(radius) for radius in range(_WIDEST_RADIUS + 1)])
     masked = f"transform({radii}, radius -> transform(masks[radius], mask -> xxhash64(radius, mask, bitmap & mask)))"
-    return described.withColumn("masks", F.from_json(F.lit(masks), "ARRAY<ARRAY<BIGINT>>")).selectExpr(
-        "*", f"explode(if(is_crowded, array_append(flatten({masked}), xxhash64(left(name, 1))), array(0L))) AS signature"
-    )
+    signatures = f"if(is_crowded, array_append(flatten({masked}), xxhash64(left(name, 1))), array(0L))"
+    with_masks = described.withColumn("masks", F.from_json(F.lit(masks), "ARRAY<ARRAY<BIGINT>>"))
+    return with_masks.selectExpr("*", f"explode({signatures}) AS signature")

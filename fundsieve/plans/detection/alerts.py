@@ -70,7 +70,8 @@ def base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: Da
 
 def owner_risk(settled_accounts: DataFrame, customer_risk: DataFrame) -> DataFrame:
     """Each known account's owner and the owner's base risk score."""
-    owned = look_up(settled_accounts, customer_risk.withColumnRenamed("customer_id_resolved", "customer_id"), ["customer_id"])
+    scores = customer_risk.withColumnRenamed("customer_id_resolved", "customer_id")
+    owned = look_up(settled_accounts, scores, ["customer_id"])
     # The aggregate shows Spark that accounts are unique, so it can drop a lookup that nobody reads.
     return owned.groupBy("account_id").agg(
         F.expr("min(customer_id) AS customer_id"), F.expr("min(customer_base_risk_score) AS customer_base_risk_score")
@@ -129,7 +130,9 @@ def with_benchmark_decisions(candidates: DataFrame) -> DataFrame:
     They are drawn from the digits of the alert id, so an alert gets the same one in every run.
     """
     outcome, pace, day = (f"CAST(conv(substr(alert_id, {at}, 8), 16, 10) AS BIGINT)" for at in (1, 9, 17))
-    outcomes = " ".join(f"WHEN {outcome} < {share} * {2**32} THEN '{name}'" for name, share in BENCHMARK_OUTCOMES.items())
+    outcomes = " ".join(
+        f"WHEN {outcome} < {share} * {2**32} THEN '{name}'" for name, share in BENCHMARK_OUTCOMES.items()
+    )
     delays = " ".join(
         f"WHEN {pace} < {share} * {2**32} THEN {first} + {day} * {last - first + 1} div {2**32}"
         for (first, last), share in BENCHMARK_DAYS.items()

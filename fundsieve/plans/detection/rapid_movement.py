@@ -56,10 +56,9 @@ def rapid_movement_hits(transactions: DataFrame, rules: Sequence[Rule]) -> DataF
     moved = movements(transactions, rules)
     evidence = evidence_columns(transactions)
     own_row = ", ".join(["transaction_timestamp", "transaction_id", "load_timestamp", "amount_usd", *evidence])
-    credits = (
-        _credits(moved).groupBy(*_RULE_AND_ACCOUNT, "second").agg(F.expr("min(struct(size, amount_usd)) AS credit"))
-    )
-    debits = _debits(moved).groupBy(*_RULE_AND_ACCOUNT, "second", "size").agg(F.expr(f"min(struct({own_row})) AS debit"))
+    instant = [*_RULE_AND_ACCOUNT, "second"]
+    credits = _credits(moved).groupBy(*instant).agg(F.expr("min(struct(size, amount_usd)) AS credit"))
+    debits = _debits(moved).groupBy(*instant, "size").agg(F.expr(f"min(struct({own_row})) AS debit"))
     return (
         preceding_minimum(debits, credits, _RULE_AND_ACCOUNT, "window_seconds", "credit")
         .where("size >= credit.size")

@@ -11,7 +11,9 @@ from fundsieve.sources.scratch import materialize
 
 def group_into_cases(alerts: DataFrame, settled_accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each alerted account's case: the alerted accounts it reaches by shared owners and large transfers."""
-    per_account = alerts.groupBy("account_id").agg(F.expr("count(*) AS alerts"), F.expr("max(risk_score) AS risk_score"))
+    per_account = alerts.groupBy("account_id").agg(
+        F.expr("count(*) AS alerts"), F.expr("max(risk_score) AS risk_score")
+    )
     owners = settled_accounts.select("account_id", "customer_id")
     alerted = materialize(per_account.join(owners, "account_id", "left"), "alerted-accounts")
 
@@ -23,9 +25,10 @@ def group_into_cases(alerts: DataFrame, settled_accounts: DataFrame, transaction
         .join(alerted, F.expr("other = account_id"), "left_semi")
     )
     cases = connected_components(alerted, "account_id", by_owner.unionByName(by_transfer))
-    totals = cases.groupBy("component").agg(
+    cases = cases.withColumnRenamed("component", "case_id")
+    totals = cases.groupBy("case_id").agg(
         F.expr("count(*) AS case_accounts"),
         F.expr("sum(alerts) AS case_alerts"),
         F.expr("max(risk_score) AS case_risk_score"),
     )
-    return look_up(cases.select("account_id", "component"), totals, ["component"]).withColumnRenamed("component", "case_id")
+    return look_up(cases.select("account_id", "case_id"), totals, ["case_id"])

@@ -26,15 +26,15 @@ _MAX_CENTS = 10**18
 
 def large_debits(transactions: DataFrame) -> DataFrame:
     """Large payments from an account to another party."""
-    return transactions.where(f"direction = 'debit' AND counterparty_id != account_id AND amount_usd >= {LARGE_TRANSFER}")
+    payments = transactions.where("direction = 'debit' AND counterparty_id != account_id")
+    return payments.where(f"amount_usd >= {LARGE_TRANSFER}")
 
 
 def longest_chains(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
     """Each transfer that follows another, with the length and origin of the longest chain that ends in it.
 
-    Most transfers have one predecessor, and such stretches are skipped in logarithmically many passes.
-    Only at junctions, with several predecessors, must chains be compared; that is repeated until no
-    junction finds a better chain, which takes about as many passes as one chain has junctions.
+    Most transfers have one predecessor. Such stretches are skipped in logarithmically many passes, back to
+    an anchor: a transfer without predecessors, or a junction with several, where chains must be compared.
     """
     transfers = materialize(_internal_transfers(transactions, raw_account), "transfers")
     offered = transfers.selectExpr("*", "1 AS predecessors", "transaction_id AS parent")
@@ -45,25 +45,8 @@ def longest_chains(transactions: DataFrame, raw_account: DataFrame) -> DataFrame
     anchored = transfers.join(stretches, F.expr("transaction_id = node"), "left").selectExpr(
         *transfers.columns, "coalesce(root, transaction_id) AS anchor", "coalesce(hops, 0) AS hops"
     )
-
-    # A chain is (minus its length, its origin), so that the least is the longest with the least origin.
-    def chains(at_junctions: DataFrame) -> DataFrame:
-        return anchored.join(at_junctions.select("anchor", "best"), "anchor", "left").selectExpr(
-            *transfers.columns,
-            "struct(coalesce(best.rank, -1) - hops AS rank, coalesce(best.origin, anchor) AS origin) AS chain",
-        )
-
-    several = followers.where("predecessors > 1")
-    junctions = transfers.join(several, "transaction_id", "left_semi")
-    known = several.selectExpr("transaction_id AS anchor", "struct(-2 AS rank, parent AS origin) AS best", "true AS is_new")
-    while not known.where("is_new").isEmpty():
-        found = _over_predecessors(junctions, chains(known), {"chain": "min"}).selectExpr(
-            "transaction_id AS anchor", "struct(chain.rank - 1 AS rank, chain.origin) AS found"
-        )
-        known = materialize(found.join(known, "anchor").selectExpr("anchor", "found AS best", "found != best AS is_new"), "junctions")
-
     return (
-        chains(known)
+        _with_chains(anchored, _best_chains_at_junctions(anchored, followers.where("predecessors > 1")))
         .where("chain.rank < -1")
         .selectExpr(
             "transaction_id",
@@ -75,13 +58,38 @@ def longest_chains(transactions: DataFrame, raw_account: DataFrame) -> DataFrame
     )
 
 
+def _with_chains(anchored: DataFrame, at_junctions: DataFrame) -> DataFrame:
+    """Add each transfer's best `chain`. Its rank is minus its length, so the least chain is the best."""
+    chain = "struct(coalesce(best.rank, -1) - hops AS rank, coalesce(best.origin, anchor) AS origin) AS chain"
+    return anchored.join(at_junctions, "anchor", "left").selectExpr(*anchored.columns, chain)
+
+
+def _best_chains_at_junctions(anchored: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Let all junctions pick their best predecessor until none improves: a pass per junction on a chain."""
+    choosing = anchored.join(junctions, "transaction_id", "left_semi")
+    known = junctions.selectExpr(
+        "transaction_id AS anchor", "struct(-2 AS rank, parent AS origin) AS best", "true AS has_improved"
+    )
+    while not known.where("has_improved").isEmpty():
+        picked = (
+            _over_predecessors(choosing, _with_chains(anchored, known), {"chain": "min"})
+            .selectExpr("transaction_id AS anchor", "struct(chain.rank - 1 AS rank, chain.origin) AS picked")
+            .join(known, "anchor")
+            .selectExpr("anchor", "picked AS best", "picked != best AS has_improved")
+        )
+        known = materialize(picked, "junctions")
+    return known
+
+
 def _internal_transfers(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
     own_accounts = raw_account.selectExpr("account_id AS counterparty_id").distinct()
     timed = large_debits(transactions).where("transaction_timestamp IS NOT NULL")
+    internal = look_up(timed, own_accounts, ["counterparty_id"], "left_semi")
     edges = ", ".join(f"{edge}L" for edge in _band_edges())
     return (
-        first_per_key(look_up(timed, own_accounts, ["counterparty_id"], "left_semi"), ["transaction_id"], "load_timestamp")
-        .withColumns({"second": epoch_second("transaction_timestamp"), "cents": F.expr("CAST(amount_usd * 100 AS BIGINT)")})
+        first_per_key(internal, ["transaction_id"], "load_timestamp")
+        .withColumn("second", epoch_second("transaction_timestamp"))
+        .selectExpr("*", "CAST(amount_usd * 100 AS BIGINT) AS cents")
         .selectExpr(
             "transaction_id",
             "account_id",
@@ -116,7 +124,11 @@ def _over_predecessors(later: DataFrame, earlier: DataFrame, aggregates: Mapping
         *aggregates,
     )
     departures = later.selectExpr(
-        "transaction_id", "account_id", "band", "second", "stack(2, 'at most', -cents, 'at least', cents) AS (bound, size)"
+        "transaction_id",
+        "account_id",
+        "band",
+        "second",
+        "stack(2, 'at most', -cents, 'at least', cents) AS (bound, size)",
     )
     return (
         aggregate_covering_spans(departures, arrivals, ["account_id", "band", "bound"], LONGEST_PAUSE, aggregates)

@@ -37,7 +37,7 @@ def keyed_transactions(
     )
     # The rows are already partitioned by their id, so plain joins shuffle the hits only.
     for flag, hits in (("structuring_flag", structuring_hits), ("rapid_movement_flag", rapid_movement_hits)):
-        flagged = hits.select("transaction_id").distinct().selectExpr("transaction_id AS transaction_key", f"true AS {flag}")
+        flagged = hits.selectExpr("transaction_id AS transaction_key").distinct().withColumn(flag, F.lit(True))
         rows = rows.join(flagged, "transaction_key", "left").fillna({flag: False})
     return rows
 

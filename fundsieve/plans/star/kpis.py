@@ -257,5 +257,9 @@ def _by_account_age(gold: Tables) -> DataFrame:
         gold["dim_account"]
         .join(_alerts_per(gold, "account_key"), "account_key", "left")
         .groupBy("is_new_account_flag")
-        .agg(F.expr("count(*) AS account_count"), F.expr("count(alert_count) AS alerted_accounts"), *_sums("alert_count"))
+        .agg(
+            F.expr("count(*) AS account_count"),
+            F.expr("count(alert_count) AS alerted_accounts"),
+            *_sums("alert_count"),
+        )
     )

@@ -35,7 +35,8 @@ def _decided_after_calendar(tables: Tables) -> DataFrame:
 
 
 def _unlocated_entries(tables: Tables) -> DataFrame:
-    return tables["silver_watchlist"].join(tables["dim_geography"], F.expr("country_standardized = country"), "left_anti")
+    is_its_country = F.expr("country_standardized = country")
+    return tables["silver_watchlist"].join(tables["dim_geography"], is_its_country, "left_anti")
 
 
 def _unique(name: str, table: str, key: str) -> Check:
@@ -82,7 +83,7 @@ def lookup_dimensions(as_of: date) -> tuple[Check, ...]:
         equal("dim_rule_row_count_match", rows("dim_rule"), rows("raw_rule"), "the rules in bronze"),
         equal("dim_geography_row_count_match", rows("dim_geography"), countries, "the countries in silver"),
         zero("dim_geography_region_populated", rows("dim_geography", "coalesce(region = 'Unmapped', true)")),
-        equal("dim_watchlist_row_count_match", rows("dim_watchlist"), rows("silver_watchlist"), "the entries in silver"),
+        equal("dim_watchlist_row_count_match", rows("dim_watchlist"), rows("silver_watchlist"), "all entries"),
         zero("watchlist_entities_missing_geography", unlocated, only_warn=True),
         equal("watchlist_audit_trail_complete", rows("excluded_watchlist_entities"), unlocated, "the entries left out"),
     )
@@ -122,7 +123,11 @@ FACTS = (
     Check(
         "fact_transactions_row_count_reconciliation",
         "the transactions in silver",
-        {"loaded": rows("fact_transactions"), "logged": rows("excluded_orphan_transactions"), "all": rows("transactions")},
+        {
+            "loaded": rows("fact_transactions"),
+            "logged": rows("excluded_orphan_transactions"),
+            "all": rows("transactions"),
+        },
         passes="{loaded} + {logged} = {all}",
         actual="{loaded} + {logged}",
     ),

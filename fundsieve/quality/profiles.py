@@ -43,14 +43,12 @@ def amount_quantiles(transactions: DataFrame, permilles: Sequence[int] = QUANTIL
     """Estimated amount percentiles per channel and direction. Each is an amount that occurs in its group."""
     group = ["channel", "direction"]
     fractions = ", ".join(f"{permille / 1000}D" for permille in permilles)
+    percentiles = f"percentile_approx(CAST(amount_usd AS DOUBLE), array({fractions}), {QUANTILE_ACCURACY})"
+    labelled = f"map_from_arrays(array({', '.join(map(str, permilles))}), estimates)"
     estimates = (
         transactions.groupBy(*group)
-        .agg(
-            F.expr("count(amount_usd) AS row_count"),
-            F.expr(f"percentile_approx(CAST(amount_usd AS DOUBLE), array({fractions}), {QUANTILE_ACCURACY}) AS estimates"),
-        )
-        .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
-        .selectExpr(*group, f"array({', '.join(map(str, permilles))})[position] AS quantile_permille", "row_count", "estimate")
+        .agg(F.expr("count(amount_usd) AS row_count"), F.expr(f"{percentiles} AS estimates"))
+        .selectExpr(*group, "row_count", f"explode({labelled}) AS (quantile_permille, estimate)")
     )
     estimates = materialize(estimates, "quantiles")
     cell = [*group, "quantile_permille", "row_count"]

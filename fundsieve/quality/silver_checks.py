@@ -80,7 +80,9 @@ COUNTS = (
     ),
     equal("transaction_row_count_match", rows("transactions"), rows("raw_transactions"), "the rows in bronze"),
     equal("watchlist_row_count_match", rows("silver_watchlist"), rows("raw_watchlist"), "the rows in bronze"),
-    equal("customer_entity_map_row_count_match", rows("customer_entity_map"), rows("raw_customer"), "the rows in bronze"),
+    equal(
+        "customer_entity_map_row_count_match", rows("customer_entity_map"), rows("raw_customer"), "the rows in bronze"
+    ),
     Check(
         "customer_dedup_delta",
         "not negative, with one customer per resolved id",
@@ -116,7 +118,9 @@ PARSE_RATES = (
     _mostly_readable("account_open_date_unparseable_pct", "silver_account", "is_open_date_unparseable"),
     at_most("customer_missing_business_type_pct", share("silver_customer", "is_business_type_missing"), 10),
     at_most("customer_ssn_id_format_invalid_pct", share("silver_customer", "NOT is_id_format_valid"), 1, 10),
-    zero("transactions_amount_null_after_cast", rows("transactions", "amount_usd IS NULL AND NOT is_amount_unparseable")),
+    zero(
+        "transactions_amount_null_after_cast", rows("transactions", "amount_usd IS NULL AND NOT is_amount_unparseable")
+    ),
 )
 
 DOMAINS = (

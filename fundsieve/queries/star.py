@@ -21,7 +21,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     build = first_build(spark, data_dir)
     calendar = build["dim_date"].drop(*AUDIT_COLUMNS)
     per_day = build["transactions"].groupBy(F.expr("transaction_date AS full_date")).count()
-    return calendar.join(per_day, "full_date", "left").selectExpr(*calendar.columns, "coalesce(count, 0) AS transaction_rows")
+    counted = calendar.join(per_day, "full_date", "left")
+    return counted.selectExpr(*calendar.columns, "coalesce(count, 0) AS transaction_rows")
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,4 +37,5 @@ def statement(name: str) -> str:
         return table
 
     include(name, None)
-    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

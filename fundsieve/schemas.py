@@ -108,11 +108,8 @@ _LAYERS = {
     "reports": ("kpi_",),
 }
 
-# The largest tables are stored by month (YYYYMM), so that a correction rewrites only the months it touches.
-STORAGE_MONTH = {
-    "silver_transactions": "year(load_timestamp) * 100 + month(load_timestamp)",
-    "fact_transactions": "date_key div 100",
-}
+# Tables that are stored by month (YYYYMM), so that a merge rewrites only the months in which a row changes.
+STORAGE_MONTH = {"fact_transactions": "date_key div 100"}
 
 
 def layer_of(table: str) -> str:

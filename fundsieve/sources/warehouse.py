@@ -21,6 +21,9 @@ from fundsieve.sources.files import Folder
 
 _MONTH = "storage_month"
 
+# Only the latest run or micro-batch is ever retried, so old labels can be forgotten.
+_REMEMBERED_LABELS = 100
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -68,7 +71,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(name, rows, label, self._latest(name), kept=None)
+        return self._write(name, rows, label, self._latest(name), kept=[])
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows`, creating the table if it is missing."""
@@ -80,20 +83,20 @@ class Warehouse:
         commit = self._latest(name)
         return self._read(commit.schema, [folder for folder in commit.folders if basename(folder) in months])
 
-    def replace_months(self, name: str, months: Collection[str], rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace_months(
+        self, name: str, months: Collection[str], rows: DataFrame, label: str | None = None
+    ) -> DataFrame:
         """Drop some `storage_months` of a table and add `rows`, which may belong to any month."""
         commit = self._latest(name)
-        return self._write(name, rows, label, commit, [kept for kept in commit.folders if basename(kept) not in months])
+        kept = [folder for folder in commit.folders if basename(folder) not in months]
+        return self._write(name, rows, label, commit, kept)
 
-    def _write(
-        self, name: str, rows: DataFrame, label: str | None, base: _Commit, kept: list[str] | None
-    ) -> DataFrame:
-        """Commit `rows` beside the `kept` folders of `base`; None starts the table afresh."""
+    def _write(self, name: str, rows: DataFrame, label: str | None, base: _Commit, kept: list[str]) -> DataFrame:
+        """Commit `rows` beside the `kept` folders of `base`."""
         if label in base.labels:
             return self._read(base.schema, base.folders)
-        folders = (kept or []) + self._write_files(name, rows)
-        labels = ([] if kept is None else base.labels) + ([label] if label else [])
-        commit = _Commit(base.number + 1, rows.schema.jsonValue(), folders, labels)
+        labels = [*base.labels, label][-_REMEMBERED_LABELS:] if label else base.labels
+        commit = _Commit(base.number + 1, rows.schema.jsonValue(), kept + self._write_files(name, rows), labels)
         self._publish(name, commit)
         return self._read(commit.schema, commit.folders)
 
@@ -102,7 +105,9 @@ class Warehouse:
         if name not in STORAGE_MONTH:
             rows.write.parquet(path)
             return [path]
-        rows.withColumn(_MONTH, F.expr(STORAGE_MONTH[name])).write.partitionBy(_MONTH).parquet(path)
+        # Rebalancing gives well-sized files, where each task would otherwise write a sliver of every month.
+        by_month = rows.withColumn(_MONTH, F.expr(STORAGE_MONTH[name])).hint("rebalance", _MONTH)
+        by_month.write.partitionBy(_MONTH).parquet(path)
         return [f"{path}/{month}" for month in Folder(self.spark, path).names()]
 
     def _read(self, schema: dict, folders: list[str]) -> DataFrame:

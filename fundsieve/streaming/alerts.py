@@ -65,9 +65,8 @@ def track_structuring(stream: DataFrame, warehouse: Warehouse, rules: Sequence[R
                 F.expr("max(struct(alert_date, cluster_count, transaction_id)) AS latest"),
                 F.expr("min(first_detected_at) AS first_detected_at"),
             )
-            .selectExpr(
-                "rule_id", "account_id", "latest.transaction_id", "latest.alert_date", "latest.cluster_count", "first_detected_at"
-            )
+            .selectExpr("*", "latest.*")
+            .select(alerts.columns)
         )
         warehouse.replace(STRUCTURING_ALERTS, merged, label)
 
@@ -75,7 +74,9 @@ def track_structuring(stream: DataFrame, warehouse: Warehouse, rules: Sequence[R
     run_stream(band, warehouse, STRUCTURING_ALERTS, store_batch, every)
 
 
-def track_rapid_movement(stream: DataFrame, warehouse: Warehouse, rules: Sequence[Rule], every: str | None = None) -> None:
+def track_rapid_movement(
+    stream: DataFrame, warehouse: Warehouse, rules: Sequence[Rule], every: str | None = None
+) -> None:
     """Append an alert for each debit as soon as it pairs with a credit, whichever of the two came first."""
 
     def store_batch(batch: DataFrame, label: str) -> None:

@@ -59,7 +59,8 @@ def track_account_velocity(stream: DataFrame, warehouse: Warehouse, every: str |
 
 def watch_load_quality(stream: DataFrame, warehouse: Warehouse, accounts: DataFrame, every: str | None = None) -> None:
     """Keep each load day's numbers of unreadable, orphaned and late rows, and a verdict on the unreadable."""
-    defects = {
+    counted = {
+        "row_count": "true",
         "bad_amount_rows": "is_amount_unparseable",
         "bad_timestamp_rows": "is_txn_timestamp_unparseable",
         "orphan_rows": "NOT is_known_account",
@@ -72,12 +73,12 @@ def watch_load_quality(stream: DataFrame, warehouse: Warehouse, accounts: DataFr
         days = (
             flag_members(batch, "account_id", accounts.select("account_id"), "is_known_account")
             .groupBy(F.expr("CAST(load_timestamp AS DATE) AS load_date"))
-            .agg(F.expr("count(*) AS row_count"), *(F.expr(f"count_if({sql}) AS {name}") for name, sql in defects.items()))
+            .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()))
         )
         stored = warehouse.get(LOAD_QUALITY)
         if stored is not None:
             both = days.unionByName(stored.drop("check_result"))
-            days = both.groupBy("load_date").agg(*(F.sum(name).alias(name) for name in ("row_count", *defects)))
+            days = both.groupBy("load_date").agg(*(F.sum(name).alias(name) for name in counted))
         warehouse.replace(LOAD_QUALITY, days.selectExpr("*", f"{check_result} AS check_result"), label)
 
     rows = add_day(type_transactions(stream)).select(

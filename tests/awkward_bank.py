@@ -120,8 +120,9 @@ def _transactions(draw: random.Random, prefix: str, count: int) -> list[tuple]:
 
     rows = {}
     for _ in range(count):
-        moment = datetime(2026, 1, 20) + timedelta(hours=12 * draw.randrange(200), seconds=draw.choice([0, 0, 0, 1, -1]))
-        loaded = datetime.combine(moment.date(), datetime.min.time()) + timedelta(days=draw.choice([1, 1, 1, 2, 30, 70]))
+        moment = datetime(2026, 1, 20) + timedelta(hours=12 * draw.randrange(200))
+        moment += timedelta(seconds=draw.choice([0, 0, 0, 1, -1]))
+        loaded = moment.replace(hour=0, minute=0, second=0) + timedelta(days=draw.choice([1, 1, 1, 2, 30, 70]))
         transaction_id = f"{prefix}{draw.randrange(count * 2)}"
         rows[transaction_id, loaded] = (
             transaction_id,
@@ -193,10 +194,8 @@ def _watchlist(draw: random.Random) -> list[tuple]:
 
 def _reviews(draw: random.Random, transaction_ids: list[str]) -> list[tuple]:
     outcomes = ["false_positive"] * 4 + ["true_positive", "sar_filed", "sar_filed", "SAR_FILED"]
-    rows = [
-        (number, draw.choice(transaction_ids), draw.choice(outcomes), date(2026, 1, 1) + timedelta(days=15 * draw.randrange(21)))
-        for number in range(3000)
-    ]
+    days = [date(2026, 1, 1) + timedelta(days=15 * step) for step in range(21)]
+    rows = [(number, draw.choice(transaction_ids), draw.choice(outcomes), draw.choice(days)) for number in range(3000)]
     return _with_repeats(draw, rows)
 
 

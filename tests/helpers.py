@@ -27,8 +27,8 @@ def posting(
     loaded: datetime = datetime(2026, 6, 1),
 ) -> tuple:
     """A row of raw_transactions."""
-    written = time and str(time)
-    return (transaction_id, account, counterparty, None, country, str(amount), "USD", "WIRE", direction, written, "core", loaded)
+    parties = transaction_id, account, counterparty, None, country
+    return *parties, str(amount), "USD", "WIRE", direction, time and str(time), "core", loaded
 
 
 @contextmanager

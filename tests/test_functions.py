@@ -31,7 +31,8 @@ CASES = {
         "7.": Decimal("7.00"),
         "0" * 50 + "1.004" + "9" * 50: Decimal("1.00"),
         "9999999999999999.99": Decimal("9999999999999999.99"),
-        **dict.fromkeys(["9999999999999999.995", "1" * 50, "1e3", "1,000", "$1", "NaN", ".", "-", "\t1", "１", "", None]),
+        **dict.fromkeys(["9999999999999999.995", "1" * 50]),
+        **dict.fromkeys(["1e3", "1,000", "$1", "NaN", ".", "-", "\t1", "１", "", None]),
     },
     parse_yes_no: {" ON ": True, "t": True, "1": True, "No": False, "off": False, "2": None, "": None, None: None},
     standard_country: {

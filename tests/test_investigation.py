@@ -12,7 +12,10 @@ def test_fuzzy_screening_finds_what_comparing_all_names_finds(spark, awkward_dir
         values = awkward_sql.query(f"SELECT {column} FROM {table}")[0].to_pylist()
         return {value.strip(" ").upper() for value in values if value} - {""}
 
-    parties = {"customer": names("raw_customer", "full_name"), "counterparty": names("raw_transactions", "counterparty_name")}
+    parties = {
+        "customer": names("raw_customer", "full_name"),
+        "counterparty": names("raw_transactions", "counterparty_name"),
+    }
     listed_names = names("raw_watchlist", "entity_name")
     expected = Counter(
         (kind, name, listed, distance)

@@ -70,7 +70,8 @@ def test_peer_groups_are_tight(spark, sample_dir):
 def test_anomaly_scores_agree_with_numpy(spark, awkward_dir, awkward_sql):
     months = awkward_sql.query(f"""
         SELECT account_id, CAST(date_trunc('month', transaction_timestamp) AS DATE), count(*),
-               sum(if(direction = 'credit', amount_usd, 0)), sum(if(direction = 'debit', amount_usd, 0)), max(amount_usd)
+               sum(if(direction = 'credit', amount_usd, 0)), sum(if(direction = 'debit', amount_usd, 0)),
+               max(amount_usd)
         FROM ({statement("transactions_typed")}) WHERE amount_usd > 0 AND transaction_timestamp IS NOT NULL
         GROUP BY ALL""")
     rows = [tuple(month.values()) for month in months.to_pylist()]

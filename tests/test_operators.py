@@ -24,7 +24,7 @@ WINDOWS = (1, 2, 7, 10**12)
 
 def test_trailing_totals(spark):
     draw = random.Random(1)
-    rows = [(w, second, draw.choice([None, -3, 5])) for w in (-4, 0, *WINDOWS) for second in draw.sample(range(-30, 30), 35)]
+    rows = [(w, at, draw.choice([None, -3, 5])) for w in (-4, 0, *WINDOWS) for at in draw.sample(range(-30, 30), 35)]
     expected = {
         (w, second): sum(v or 0 for other_w, at, v in rows if other_w == w and second - w <= at <= second)
         for w, second, _ in rows
@@ -41,15 +41,19 @@ def test_preceding_minimum(spark):
         (w, second, min((v for other_w, at, v in values if other_w == w and second - w <= at < second), default=None))
         for w, second in probes
     )
-    frames = spark.createDataFrame(probes, "w long, second long"), spark.createDataFrame(values, "w long, second long, v int")
-    assert bag(preceding_minimum(*frames, ["w"], "w", "v")) == expected
+    probe_rows = spark.createDataFrame(probes, "w long, second long")
+    value_rows = spark.createDataFrame(values, "w long, second long, v int")
+    assert bag(preceding_minimum(probe_rows, value_rows, ["w"], "w", "v")) == expected
 
 
 @pytest.mark.parametrize("longest", [1, 16, 21])
 def test_aggregate_covering_spans(spark, longest):
     draw = random.Random(longest)
     starts = [draw.randrange(-40, 40) for _ in range(120)]
-    spans = [(draw.randrange(2), s, s + draw.randrange(-1, longest), draw.randrange(6), 1, draw.random()) for s in starts]
+    spans = [
+        (draw.randrange(2), start, start + draw.randrange(-1, longest), draw.randrange(6), 1, draw.random())
+        for start in starts
+    ]
     points = [(key, second, size) for key in range(3) for second in range(-45, 65, 1 + key * 8) for size in (0, 3)]
     expected = Counter()
     for key, second, size in points:

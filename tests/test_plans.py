@@ -72,7 +72,8 @@ def test_rule_limits_reach_the_scan_of_stored_silver(spark, sample_dir, capsys):
 
 def test_a_rule_reads_only_the_columns_it_needs(spark, sample_dir, capsys):
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["ctr_threshold_hits"](spark, sample_dir), capsys))
-    assert re.findall(r"(\w+):", read) == ["transaction_id", "account_id", "amount", "transaction_timestamp", "load_timestamp"]
+    columns = re.findall(r"(\w+):", read)
+    assert columns == ["transaction_id", "account_id", "amount", "transaction_timestamp", "load_timestamp"]
 
 
 def test_counting_alerts_does_not_score_them(spark, sample_dir, capsys):

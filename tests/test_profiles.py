@@ -44,7 +44,8 @@ def test_amount_quantiles(spark, data_dir):
 
 def test_active_parties(spark, data_dir):
     exact = SqlTables(data_dir).query(f"""
-        SELECT counterparty_country_standardized, period, count(*), count(DISTINCT account_id), count(DISTINCT counterparty_id)
+        SELECT counterparty_country_standardized, period, count(*),
+               count(DISTINCT account_id), count(DISTINCT counterparty_id)
         FROM (SELECT *, unnest([strftime(transaction_timestamp, '%Y-%m'), 'all']) AS period
               FROM ({statement("transactions_typed")}))
         WHERE counterparty_country_standardized IS NOT NULL AND transaction_timestamp IS NOT NULL

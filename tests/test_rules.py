@@ -42,7 +42,9 @@ def test_thresholds_are_read_strictly(spark):
             ['{"min_amt": "1e3"}', '{"min_amt": " 5"}', '{"min_amt": true}', '{"min_amt": [5]}', '{"min_amt": null}'],
             (None, "missing_parameter"),
         ),
-        **dict.fromkeys(["{}", '{"Min_Amt": 5}', '{"a": {"min_amt": 5}}', '{"min_amt": 1e99}'], (None, "missing_parameter")),
+        **dict.fromkeys(
+            ["{}", '{"Min_Amt": 5}', '{"a": {"min_amt": 5}}', '{"min_amt": 1e99}'], (None, "missing_parameter")
+        ),
         **dict.fromkeys(
             [None, "", "null", "5", '[{"min_amt": 5}]', "{'min_amt': 5}", '{"min_amt": 5', '{"min_amt": 5},{}'],
             (None, "bad_json"),

@@ -19,9 +19,17 @@ JOBS = {
         lambda build: (build.rules, *build.store("high_risk_countries", "owner_risk").values()),
     ),
     "stream_structuring_alerts": (alerts.track_structuring, alerts.STRUCTURING_ALERTS, lambda build: [build.rules]),
-    "stream_rapid_movement_alerts": (alerts.track_rapid_movement, alerts.RAPID_MOVEMENT_ALERTS, lambda build: [build.rules]),
+    "stream_rapid_movement_alerts": (
+        alerts.track_rapid_movement,
+        alerts.RAPID_MOVEMENT_ALERTS,
+        lambda build: [build.rules],
+    ),
     "stream_account_velocity": (monitors.track_account_velocity, monitors.ACCOUNT_VELOCITY, lambda build: []),
-    "stream_load_quality": (monitors.watch_load_quality, monitors.LOAD_QUALITY, lambda build: [build["silver_account"]]),
+    "stream_load_quality": (
+        monitors.watch_load_quality,
+        monitors.LOAD_QUALITY,
+        lambda build: [build["silver_account"]],
+    ),
 }
 
 
