@@ -5,6 +5,8 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
+from fundsieve.jobs.build import Build
+from fundsieve.jobs.live import LIVE_TABLES, live_job
 from fundsieve.jobs.nightly import run_nightly
 from fundsieve.jobs.publishing import register_views
 from fundsieve.plans.star.dimensions import FULL_HISTORY, RATING_HISTORY, RATING_HISTORY_CURRENT_DETAILS
@@ -14,6 +16,7 @@ from fundsieve.schemas import SOURCES
 from fundsieve.session import start_session
 from fundsieve.sources.warehouse import Warehouse
 from fundsieve.streaming.ingest import load_bronze
+from fundsieve.streaming.replay import watch_inbox
 
 _CUSTOMER_HISTORY = {"rating": RATING_HISTORY, "current-details": RATING_HISTORY_CURRENT_DETAILS, "full": FULL_HISTORY}
 
@@ -41,6 +44,13 @@ def _load(arguments: Namespace) -> None:
     load_bronze(Warehouse(start_session(arguments.master), arguments.warehouse), arguments.landing, arguments.every)
 
 
+def _stream(arguments: Namespace) -> None:
+    """Keep a table of alerts or figures current from raw transactions that arrive as Parquet files."""
+    warehouse = Warehouse(start_session(arguments.master), arguments.warehouse)
+    job = live_job(arguments.table, Build(warehouse, warehouse, arguments.as_of), arguments.every)
+    job(watch_inbox(warehouse.spark, arguments.inbox))
+
+
 def _kpis(arguments: Namespace) -> None:
     """Print the first rows of each KPI view over a warehouse."""
     warehouse = Warehouse(start_session(arguments.master), arguments.warehouse)
@@ -74,17 +84,19 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    nightly, load, kpis, query = add(_nightly), add(_load), add(_kpis), add(_query)
-    add(_list)
+    nightly, load, stream, kpis, query, _ = map(add, (_nightly, _load, _stream, _kpis, _query, _list))
     for sub in (nightly, load):
         sub.add_argument("--landing", required=True, help="the folder where CSV extracts land, one folder per feed")
-    for sub in (nightly, load, kpis):
+    for sub in (nightly, load, stream, kpis):
         sub.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    for sub in (nightly, kpis):
+    for sub in (nightly, stream, kpis):
         sub.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting date, YYYY-MM-DD")
+    for sub in (load, stream):
+        sub.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
     nightly.add_argument("--decisions", help="a Parquet export of all the investigators' decisions")
     nightly.add_argument("--customer-history", choices=_CUSTOMER_HISTORY, default="rating")
-    load.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
+    stream.add_argument("table", choices=LIVE_TABLES)
+    stream.add_argument("--inbox", required=True, help="the folder where the Parquet files arrive")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds raw_transactions.parquet and the other tables")
     query.add_argument("--output", help="write the result to this new folder instead of printing its first rows")

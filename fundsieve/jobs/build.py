@@ -14,6 +14,7 @@ from fundsieve.jobs.recipes import RECIPES
 from fundsieve.operators.merge import HistoryPolicy
 from fundsieve.plans.detection.rules import Rule, usable_rules
 from fundsieve.plans.star.dimensions import RATING_HISTORY
+from fundsieve.sources.scratch import materialize
 from fundsieve.sources.tables import Tables
 from fundsieve.sources.warehouse import Warehouse
 
@@ -21,10 +22,9 @@ from fundsieve.sources.warehouse import Warehouse
 class Build:
     """The tables of one run, by name.
 
-    `build["fact_alerts"]` follows the recipes back to the sources. The tables named to `store` are written
-    to the warehouse on the way, and so are the dimensions, whose keys must last. All others stay lazy
-    DataFrames, so a question about one table costs only the columns and joins that it needs. Store a
-    table before reading those that derive from it, or they will compute it again.
+    `build["fact_alerts"]` follows the recipes back to the sources. The tables named to `keep` or `store`
+    are written to the warehouse on the way. The others stay lazy DataFrames, so a question about one table
+    costs only the columns and joins that it needs.
 
     Writes carry the `run_id`, if there is one, and a resumed run does not repeat them.
     """
@@ -63,8 +63,12 @@ class Build:
     def keep(self, *names: str) -> None:
         """Have tables written to the warehouse when they are next needed."""
         for name in set(names) - self._stored:
+            # Lazy tables that were derived without it must be derived again, from what is stored.
+            for derived in RECIPES.keys() - self._stored:
+                self._results.pop(derived, None)
             self._stored.add(name)
-            self._results.pop(name, None)
+            if dimension := RECIPES[name].stored_with:
+                self.keep(dimension)
 
     def store(self, *names: str) -> dict[str, DataFrame]:
         """Write tables to the warehouse now, and return them as stored."""
@@ -84,7 +88,9 @@ class Build:
             return self.sources[name]
         recipe = RECIPES[name]
         rows = recipe.derive(self)
-        return recipe.write(self.warehouse, name, rows, self.run_id) if self.stores(name) else rows
+        if self.stores(name):
+            return recipe.write(self.warehouse, name, rows, self.run_id)
+        return materialize(rows, name) if recipe.shared else rows
 
     def _once(self, name: str, make: Callable[[], Any]) -> Any:
         with self._locks[name]:

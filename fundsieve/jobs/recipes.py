@@ -52,22 +52,25 @@ Write = Callable[[Warehouse, str, DataFrame, str | None], DataFrame]
 class Recipe:
     """`derive` gives the rows that `write` puts into the warehouse; on a first build, the whole table.
 
-    A table is `always_stored` if its keys must last, or if it is costly and many others derive from it.
+    A `shared` table is costly and much used, so even a run that does not store it computes it only once.
+    A run that stores a table also stores the dimension `stored_with`, so that both use the same keys.
     """
 
     derive: Derive
     write: Write = Warehouse.replace
     always_stored: bool = False
+    shared: bool = False
+    stored_with: str | None = None
 
 
 RECIPES: dict[str, Recipe] = {}
 
 
-def table(write: Write = Warehouse.replace, always_stored: bool = False) -> Callable[[Derive], Derive]:
-    """Register a function as the recipe of the table that has its name."""
+def table(**options) -> Callable[[Derive], Derive]:
+    """Register a function as the `Recipe` of the table that has its name."""
 
     def register(derive: Derive) -> Derive:
-        RECIPES[derive.__name__] = Recipe(derive, write, always_stored)
+        RECIPES[derive.__name__] = Recipe(derive, **options)
         return derive
 
     return register
@@ -91,7 +94,7 @@ def customer_typed(build: Build) -> DataFrame:
     return type_customers(build["raw_customer"])
 
 
-@table(always_stored=True)
+@table(shared=True)
 def customer_entity_map(build: Build) -> DataFrame:
     return resolve_entities(build["customer_typed"])
 
@@ -101,12 +104,12 @@ def silver_customer(build: Build) -> DataFrame:
     return golden_customers(build["customer_typed"], build["customer_entity_map"], build.as_of)
 
 
-@table(always_stored=True)
+@table()
 def silver_account(build: Build) -> DataFrame:
     return type_accounts(build["raw_account"], build["customer_entity_map"], build.as_of)
 
 
-@table()
+@table(shared=True)
 def settled_accounts(build: Build) -> DataFrame:
     return settle_accounts(build["silver_account"])
 
@@ -159,14 +162,19 @@ def _hits(rule_type: str, build: Build) -> DataFrame:
 RECIPES.update({name: Recipe(partial(_hits, rule_type)) for rule_type, name in HITS.items()})
 
 
+@table()
+def scored_customers(build: Build) -> DataFrame:
+    return alerting.add_base_risk(*build.fetch("silver_customer", "silver_account", "high_risk_countries").values())
+
+
 @table()
 def customer_base_risk(build: Build) -> DataFrame:
-    return alerting.base_risk(*build.fetch("silver_customer", "silver_account", "high_risk_countries").values())
+    return build["scored_customers"].select("customer_id_resolved", "customer_base_risk_score")
 
 
 @table()
 def owner_risk(build: Build) -> DataFrame:
-    return alerting.owner_risk(build["settled_accounts"], build["customer_base_risk"])
+    return alerting.owner_risk(*build.fetch("settled_accounts", "customer_base_risk").values())
 
 
 @table()
@@ -186,7 +194,7 @@ def alerts(build: Build) -> DataFrame:
 # Dimensions
 
 
-@table(Warehouse.append, always_stored=True)
+@table(write=Warehouse.append, always_stored=True)
 def dim_date(build: Build) -> DataFrame:
     return dimensions.new_calendar_days(build.warehouse.get("dim_date"), build.spark, build.as_of)
 
@@ -202,22 +210,31 @@ def dim_rule(build: Build) -> DataFrame:
     return dimensions.merge_rules(build.warehouse.get("dim_rule"), build["rule_table"], build.as_of)
 
 
-@table(Warehouse.append, always_stored=True)
+@table(write=Warehouse.append, always_stored=True)
 def dim_watchlist(build: Build) -> DataFrame:
     stored = build.warehouse.get("dim_watchlist")
     return dimensions.new_watchlist_entries(stored, build["silver_watchlist"], build["dim_geography"], build.as_of)
 
 
-@table(always_stored=True)
+# Surrogate keys last only once they are written. In a run that does not store the two large dimensions,
+# customers and accounts go by their ids instead, which is all that a report needs to join them.
+
+
+@table(stored_with="dim_account")
 def dim_customer(build: Build) -> DataFrame:
-    stored, risk = build.warehouse.get("dim_customer"), build["customer_base_risk"]
-    return dimensions.version_customers(stored, build["silver_customer"], risk, build.as_of, build.customer_history)
+    if not build.stores("dim_customer"):
+        versions = dimensions.version_customers(None, build["scored_customers"], build.as_of)
+        return versions.withColumn("customer_key", versions["customer_id"])
+    stored = build.warehouse.get("dim_customer")
+    return dimensions.version_customers(stored, build["scored_customers"], build.as_of, build.customer_history)
 
 
-@table(always_stored=True)
+@table(stored_with="dim_customer")
 def dim_account(build: Build) -> DataFrame:
-    stored = build.warehouse.get("dim_account")
-    return dimensions.merge_accounts(stored, build["settled_accounts"], build["dim_customer"], build.as_of)
+    if not build.stores("dim_account"):
+        return build["settled_accounts"].selectExpr("account_id AS account_key", "customer_id AS customer_key", "*")
+    settled, customers = build.fetch("settled_accounts", "dim_customer").values()
+    return dimensions.merge_accounts(build.warehouse.get("dim_account"), settled, customers, build.as_of)
 
 
 # Facts
@@ -234,7 +251,7 @@ def _merge_transactions(warehouse: Warehouse, name: str, changes: DataFrame, lab
     return warehouse.replace_months(name, months, unchanged.unionByName(changes), label)
 
 
-@table(_merge_transactions)
+@table(write=_merge_transactions, stored_with="dim_account")
 def fact_transactions(build: Build) -> DataFrame:
     inputs = build.fetch("dim_date", "dim_geography", "dim_account", "structuring_hits", "rapid_movement_hits")
     keyed = facts.keyed_transactions(
@@ -243,13 +260,13 @@ def fact_transactions(build: Build) -> DataFrame:
     return facts.transaction_changes(build.warehouse.get("fact_transactions"), keyed, build.as_of)
 
 
-@table()
+@table(stored_with="dim_account")
 def fact_alerts(build: Build) -> DataFrame:
     inputs = build.fetch("alerts", "dim_date", "dim_geography", "dim_rule", "dim_account")
     return facts.keyed_alerts(inputs["alerts"], inputs)
 
 
-@table(Warehouse.append)
+@table(write=Warehouse.append, stored_with="dim_account")
 def fact_customer_risk_snapshot(build: Build) -> DataFrame:
     stored = build.warehouse.get("fact_customer_risk_snapshot")
     return facts.new_risk_snapshots(stored, build["fact_alerts"], build, build.as_of)

@@ -38,19 +38,24 @@ def upsert(
     """Insert unknown business keys, and give known ones the incoming values of the `update` columns.
 
     `incoming` has one row per business key. Nothing is deleted. `inserted_on` and `updated_on` record the
-    as-of dates of a row's insertion and of its last real change. With `changes_only`, rows that stay as
-    they are stored are left out.
+    as-of dates of a row's insertion and of its last real change.
+
+    `changes_only` is for large tables whose business key is never null. It leaves out the rows that stay as
+    they are, and joins `incoming` in the partitions that it already has.
     """
     if stored is None:
         return new_rows(None, incoming, on, as_of, key).selectExpr("*", "CAST(NULL AS DATE) AS updated_on")
 
     offered = incoming.selectExpr("*", f"DATE '{as_of}' AS inserted_on")
-    pairs = stored.alias("old").join(offered.alias("new"), same_values("old", "new", on), "full")
+    old, new = stored.alias("old"), offered.alias("new")
     is_new = "old.inserted_on IS NULL"
     differs = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in update)
     is_updated = f"(NOT {is_new} AND new.inserted_on IS NOT NULL AND ({differs}))"
     if changes_only:
-        pairs = pairs.where(f"{is_new} OR {is_updated}")
+        same_key = F.expr(" AND ".join(f"old.{name} = new.{name}" for name in on))
+        pairs = new.join(old, same_key, "left").where(f"{is_new} OR {is_updated}")
+    else:
+        pairs = old.join(new, same_values("old", "new", on), "full")
 
     def merged_value(name: str) -> str:
         takes_new = f"{is_new} OR {is_updated}" if name in update else is_new

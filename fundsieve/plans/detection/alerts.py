@@ -51,8 +51,8 @@ BENCHMARK_OUTCOMES = {"sar_filed": 0.05, "true_positive": 0.12, "false_positive"
 BENCHMARK_DAYS = {(1, 30): 0.90, (31, 60): 0.97, (61, 90): 1.0}
 
 
-def base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
-    """Each resolved customer's score from 0 to 100, as a sum of points that an auditor can retrace."""
+def add_base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
+    """Add `customer_base_risk_score` to golden customers: 0 to 100, as a sum of points that an auditor can retrace."""
     opened_lately = accounts.where("is_new_account_flag").select("customer_id_resolved")
     flagged = flag_members(customers, "country_standardized", high_risk_countries, "in_high_risk_country")
     flagged = flag_members(flagged, "customer_id_resolved", opened_lately, "has_new_account")
@@ -65,7 +65,7 @@ def base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: Da
         "has_new_account": NEW_ACCOUNT_POINTS,
     }
     score = " + ".join(f"if({condition}, {value}, 0)" for condition, value in points.items())
-    return flagged.selectExpr("customer_id_resolved", f"{score} AS customer_base_risk_score")
+    return flagged.selectExpr("*", f"{score} AS customer_base_risk_score")
 
 
 def owner_risk(settled_accounts: DataFrame, customer_risk: DataFrame) -> DataFrame:

@@ -89,14 +89,10 @@ def new_watchlist_entries(
 
 
 def version_customers(
-    stored: DataFrame | None,
-    customers: DataFrame,
-    customer_risk: DataFrame,
-    as_of: date,
-    policy: HistoryPolicy = RATING_HISTORY,
+    stored: DataFrame | None, scored_customers: DataFrame, as_of: date, policy: HistoryPolicy = RATING_HISTORY
 ) -> DataFrame:
     """All versions of all resolved customers, with a new one wherever `policy` sees a change."""
-    incoming = customers.join(customer_risk, "customer_id_resolved").selectExpr(
+    incoming = scored_customers.selectExpr(
         "customer_id_resolved AS customer_id",
         "risk_rating",
         "pep_flag",

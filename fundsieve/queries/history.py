@@ -1,7 +1,10 @@
 """The star schema across runs: earlier quarters are replayed, and today's run is merged into them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundsieve.concurrency import in_parallel
 from fundsieve.jobs.build import Build
 from fundsieve.operators.merge import AUDIT_COLUMNS, HistoryPolicy
 from fundsieve.plans.star.customer_history import ratings_at_alert_time, risk_trend
@@ -29,8 +32,7 @@ def dim_customer_current_details(spark: SparkSession, data_dir: str) -> DataFram
 
 def dim_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts after two runs, with the customer version that each points to."""
-    earlier, today = successive_builds(spark, data_dir)
-    earlier.store("dim_account")
+    today = _store_in_turn(successive_builds(spark, data_dir), "dim_account", ahead=["settled_accounts"])
     return (
         today["dim_account"]
         .join(today["dim_customer"], "customer_key")
@@ -49,11 +51,10 @@ def dim_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact after merging a quarter's new, late and re-sent rows into it."""
-    earlier, today = successive_builds(spark, data_dir)
-    earlier.store("fact_transactions")
-    fact = today.store("fact_transactions")["fact_transactions"]
+    ahead = ["settled_accounts", "screened_transactions"]
+    today = _store_in_turn(successive_builds(spark, data_dir), "fact_transactions", ahead)
     return (
-        with_business_keys(fact, today, "account_key", "geo_key")
+        with_business_keys(today["fact_transactions"], today, "account_key", "geo_key")
         .selectExpr("*", _INSERTED_RUN, "updated_on IS NOT NULL AS flags_changed")
         .drop(*AUDIT_COLUMNS)
     )
@@ -88,8 +89,18 @@ def alert_rating_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_three_quarters(spark: SparkSession, data_dir: str, policy: HistoryPolicy) -> Build:
-    """Today's run, on a warehouse that holds the customer dimension of the two quarters before."""
-    *earlier, today = successive_builds(spark, data_dir, (TWO_QUARTERS_AGO, ONE_QUARTER_AGO), policy)
-    for build in earlier:
-        build.store("dim_customer")
-    return today
+    builds = successive_builds(spark, data_dir, (TWO_QUARTERS_AGO, ONE_QUARTER_AGO), policy)
+    return _store_in_turn(builds, "dim_customer", ahead=["scored_customers"])
+
+
+def _store_in_turn(builds: Sequence[Build], name: str, ahead: Sequence[str]) -> Build:
+    """Let each earlier run merge a table, and return the last run, which merges it when it is first read.
+
+    The tables in `ahead` depend on no other run, so all runs make them at the same time.
+    """
+    for build in builds:
+        build.keep(name)
+    in_parallel(builds[0].spark, lambda build: build.fetch(*ahead), builds)
+    for build in builds[:-1]:
+        build.store(name)
+    return builds[-1]

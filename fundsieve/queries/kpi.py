@@ -17,7 +17,7 @@ def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_alert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly funnel from transactions to alerts to filed reports."""
-    return kpis.alert_funnel(first_build(spark, data_dir))
+    return kpis.alert_funnel(_both_facts(spark, data_dir))
 
 
 def kpi_sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def kpi_structuring_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_geo_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, alerts and the alert rate per counterparty country."""
-    return kpis.geo_risk_summary(first_build(spark, data_dir))
+    return kpis.geo_risk_summary(_both_facts(spark, data_dir))
 
 
 def kpi_geo_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries, transactions, alerts and the alert rate per region."""
-    return kpis.geo_region_summary(first_build(spark, data_dir))
+    return kpis.geo_region_summary(_both_facts(spark, data_dir))
 
 
 def kpi_segment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,23 +57,24 @@ def kpi_segment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_new_account_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per 100 accounts, for new and for established accounts."""
-    return kpis.new_account_alert_rate(first_build(spark, data_dir).fetch("fact_alerts", "dim_account"))
+    return kpis.new_account_alert_rate(first_build(spark, data_dir))
 
 
 def kpi_account_structuring_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active account, whether any of its transactions is flagged for structuring."""
-    return kpis.account_structuring_flag(first_build(spark, data_dir).fetch("fact_transactions", "dim_account"))
+    build = first_build(spark, data_dir)
+    build.keep("dim_account")
+    return kpis.account_structuring_flag(build)
 
 
 def kpi_alert_pep_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alert, whether its customer is politically exposed."""
-    gold = first_build(spark, data_dir).fetch("fact_alerts", "dim_rule", "dim_account", "dim_customer")
-    return kpis.alert_pep_flag(gold)
+    return kpis.alert_pep_flag(first_build(spark, data_dir))
 
 
 def kpi_account_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of accounts with any alert, for new and for established accounts."""
-    return kpis.account_alert_rate(first_build(spark, data_dir).fetch("fact_alerts", "dim_account"))
+    return kpis.account_alert_rate(first_build(spark, data_dir))
 
 
 def kpi_disposition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,7 @@ def kpi_disposition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that were still waiting for a decision at each month end."""
     return kpis.alert_backlog(first_build(spark, data_dir)["alerts"], AS_OF)
+
+
+def _both_facts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return first_build(spark, data_dir).fetch("fact_transactions", "fact_alerts", "dim_date", "dim_geography")

@@ -71,7 +71,7 @@ def dq_silver_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gold_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every silver source, gold table and hit table holds rows."""
-    return _verdicts(spark, data_dir, gold_checks.POPULATION, shared=HITS.values())
+    return _verdicts(spark, data_dir, gold_checks.POPULATION, stored=HITS.values())
 
 
 def dq_gold_reference_dims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +81,21 @@ def dq_gold_reference_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gold_party_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the customer and account dimensions agree with silver and the log of duplicate accounts."""
-    return _verdicts(spark, data_dir, gold_checks.PARTY_DIMENSIONS, shared=["silver_account"])
+    return _verdicts(spark, data_dir, gold_checks.PARTY_DIMENSIONS, stored=["silver_account", "dim_account"])
 
 
 def dq_gold_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the facts and logs together account for all transactions and alerts."""
-    return _verdicts(spark, data_dir, gold_checks.FACTS, shared=HITS.values())
+    return _verdicts(spark, data_dir, gold_checks.FACTS, stored=HITS.values())
 
 
 def dq_gold_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether alert outcomes lie in their usual bands, and scores, dates and flags within their bounds."""
-    return _verdicts(spark, data_dir, gold_checks.BUSINESS, shared=HITS.values())
+    return _verdicts(spark, data_dir, gold_checks.BUSINESS, stored=HITS.values())
 
 
-def _verdicts(spark: SparkSession, data_dir: str, checks: Sequence[Check], shared: Iterable[str] = ()) -> DataFrame:
-    """Evaluate checks on a first build, storing the `shared` tables that several of them derive from."""
+def _verdicts(spark: SparkSession, data_dir: str, checks: Sequence[Check], stored: Iterable[str] = ()) -> DataFrame:
+    """Evaluate checks on a first build, writing only the `stored` tables, which several of them read."""
     build = first_build(spark, data_dir)
-    build.keep(*shared)
+    build.keep(*stored)
     return measure(build, checks).drop("expected_value")

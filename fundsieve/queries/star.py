@@ -32,23 +32,22 @@ def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account after settling conflicting records, with its owner."""
-    build = first_build(spark, data_dir)
-    return with_business_keys(build["dim_account"], build, "customer_key").drop(*AUDIT_COLUMNS)
+    return _stored_with_ids(spark, data_dir, "dim_account", "customer_key")
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transaction fact with its detection flags, showing the account and country behind its keys."""
-    return _stored_fact(spark, data_dir, "fact_transactions", "account_key", "geo_key")
+    return _stored_with_ids(spark, data_dir, "fact_transactions", "account_key", "geo_key")
 
 
 def fact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alert fact with its service-level measures, showing the ids and country behind its keys."""
-    return _stored_fact(spark, data_dir, "fact_alerts", "rule_key", "account_key", "geo_key").drop("disposition")
+    return _stored_with_ids(spark, data_dir, "fact_alerts", "rule_key", "account_key", "geo_key").drop("disposition")
 
 
 def fact_customer_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end risk snapshots of the customers alerted on that day, with their filed reports so far."""
-    return _stored_fact(spark, data_dir, "fact_customer_risk_snapshot", "customer_key")
+    return _stored_with_ids(spark, data_dir, "fact_customer_risk_snapshot", "customer_key")
 
 
 def excluded_watchlist_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +91,6 @@ def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_alerts(*first_build(spark, data_dir).fetch("alerts", "dim_account", "dim_date").values())
 
 
-def _stored_fact(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
+def _stored_with_ids(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
     build = first_build(spark, data_dir)
     return with_business_keys(build.store(name)[name], build, *keys).drop(*AUDIT_COLUMNS)

@@ -3,22 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundsieve.jobs.live import live_job
 from fundsieve.queries.context import first_build
-from fundsieve.sources.backlog import deliver_backlog
-from fundsieve.sources.scratch import scratch_folder
 from fundsieve.streaming import alerts, monitors
 from fundsieve.streaming.ingest import ingest_transactions
-from fundsieve.streaming.replay import WAVES, replay
+from fundsieve.streaming.replay import replay_files, replay_loads
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the transaction files as they land, and total the typed rows per file and channel."""
     build = first_build(spark, data_dir)
-    landing_dir = scratch_folder(spark, "landing")
     lines = build["landed_lines"].where("startswith(file_path, 'raw_transactions/')")
-    for wave in range(WAVES):
-        deliver_backlog(lines.where(f"pmod(hash(file_path), {WAVES}) = {wave}"), landing_dir)
-        ingest_transactions(build.warehouse, landing_dir)
+    replay_files(lines, lambda landing_dir: ingest_transactions(build.warehouse, landing_dir))
     return (
         build.warehouse["transactions_typed"]
         .groupBy("file_path", "channel")
@@ -32,39 +28,30 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report-limit and high-risk-country alerts raised on arrival, once each, with the owner's base risk."""
-    build = first_build(spark, data_dir)
-    countries, owners = build.store("high_risk_countries", "owner_risk").values()
-    replay(
-        build["raw_transactions"],
-        lambda stream: alerts.raise_threshold_alerts(stream, build.warehouse, build.rules, countries, owners),
-    )
-    return build.warehouse[alerts.THRESHOLD_ALERTS]
+    return _after_replay(spark, data_dir, alerts.THRESHOLD_ALERTS)
 
 
 def stream_structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structuring alerts kept current as rows arrive, with the load that first made each detectable."""
-    build = first_build(spark, data_dir)
-    replay(build["raw_transactions"], lambda stream: alerts.track_structuring(stream, build.warehouse, build.rules))
-    return build.warehouse[alerts.STRUCTURING_ALERTS]
+    return _after_replay(spark, data_dir, alerts.STRUCTURING_ALERTS)
 
 
 def stream_rapid_movement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per rapid outflow, raised once both its debit and a credit have arrived."""
-    build = first_build(spark, data_dir)
-    replay(build["raw_transactions"], lambda stream: alerts.track_rapid_movement(stream, build.warehouse, build.rules))
-    return build.warehouse[alerts.RAPID_MOVEMENT_ALERTS]
+    return _after_replay(spark, data_dir, alerts.RAPID_MOVEMENT_ALERTS)
 
 
 def stream_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest seven-day sum and count, maintained batch by batch."""
-    build = first_build(spark, data_dir)
-    replay(build["raw_transactions"], lambda stream: monitors.track_account_velocity(stream, build.warehouse))
-    return build.warehouse[monitors.ACCOUNT_VELOCITY]
+    return _after_replay(spark, data_dir, monitors.ACCOUNT_VELOCITY)
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each day's transaction load, judged as it streams in."""
+    return _after_replay(spark, data_dir, monitors.LOAD_QUALITY)
+
+
+def _after_replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     build = first_build(spark, data_dir)
-    accounts = build.store("silver_account")["silver_account"]
-    replay(build["raw_transactions"], lambda stream: monitors.watch_load_quality(stream, build.warehouse, accounts))
-    return build.warehouse[monitors.LOAD_QUALITY]
+    replay_loads(build["raw_transactions"], live_job(table, build))
+    return build.warehouse[table]

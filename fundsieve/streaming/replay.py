@@ -1,4 +1,7 @@
-"""Bronze transactions as a stream: watching an inbox, and replaying stored history through one."""
+"""Feeding streaming jobs: watching an inbox, and replaying stored history in waves.
+
+A replay starts its job anew for each wave, so the job resumes from its checkpoint as it would after a stop.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.literals import wall_clock
 from fundsieve.schemas import FEEDS, LOAD_TIMESTAMP
+from fundsieve.sources.backlog import deliver_backlog
 from fundsieve.sources.scratch import scratch_folder
 
 WAVES = 3
@@ -19,11 +23,8 @@ def watch_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
     return spark.readStream.schema(FEEDS["raw_transactions"].schema).parquet(inbox_dir)
 
 
-def replay(raw_transactions: DataFrame, job: Callable[[DataFrame], None], waves: int = WAVES) -> None:
-    """Feed stored transactions to a streaming job, in the order of their loads and in equal spans of time.
-
-    The job is started anew for each wave, and so resumes from its checkpoint as it would after a stop.
-    """
+def replay_loads(raw_transactions: DataFrame, job: Callable[[DataFrame], None], waves: int = WAVES) -> None:
+    """Feed stored transactions to a streaming job, in the order of their loads and in equal spans of time."""
     spark = raw_transactions.sparkSession
     loaded = F.col(LOAD_TIMESTAMP)
     first, last = raw_transactions.agg(F.min(loaded), F.max(loaded)).first()
@@ -33,3 +34,12 @@ def replay(raw_transactions: DataFrame, job: Callable[[DataFrame], None], waves:
         wave = raw_transactions.where((loaded >= wall_clock(start)) & (loaded < wall_clock(end)))
         wave.write.mode("append").parquet(inbox_dir)
         job(watch_inbox(spark, inbox_dir))
+
+
+def replay_files(landed_lines: DataFrame, job: Callable[[str], None], waves: int = WAVES) -> None:
+    """Deliver all files of a backlog, some in each wave, to a job that takes the landing folder."""
+    landing_dir = scratch_folder(landed_lines.sparkSession, "landing")
+    wave_of_file = F.expr(f"width_bucket(crc32(file_path), 0, {2**32}, {waves})")
+    for wave in range(1, waves + 1):
+        deliver_backlog(landed_lines.where(wave_of_file == wave), landing_dir)
+        job(landing_dir)

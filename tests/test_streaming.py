@@ -1,57 +1,45 @@
 """The streams give the batch results wherever the batches are cut, and after a crash in mid-batch."""
 
-from functools import partial
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundsieve.cli import main
+from fundsieve.jobs.live import live_job
 from fundsieve.queries.context import first_build
+from fundsieve.sources.tables import SourceTables
 from fundsieve.streaming import alerts, monitors
-from fundsieve.streaming.replay import replay, watch_inbox
+from fundsieve.streaming.replay import replay_loads
 from tests.agreement import assert_agrees
 from tests.helpers import failing_once
 
-# Each query's job, the table that it keeps, and the job's static inputs.
-JOBS = {
-    "stream_threshold_alerts": (
-        alerts.raise_threshold_alerts,
-        alerts.THRESHOLD_ALERTS,
-        lambda build: (build.rules, *build.store("high_risk_countries", "owner_risk").values()),
-    ),
-    "stream_structuring_alerts": (alerts.track_structuring, alerts.STRUCTURING_ALERTS, lambda build: [build.rules]),
-    "stream_rapid_movement_alerts": (
-        alerts.track_rapid_movement,
-        alerts.RAPID_MOVEMENT_ALERTS,
-        lambda build: [build.rules],
-    ),
-    "stream_account_velocity": (monitors.track_account_velocity, monitors.ACCOUNT_VELOCITY, lambda build: []),
-    "stream_load_quality": (
-        monitors.watch_load_quality,
-        monitors.LOAD_QUALITY,
-        lambda build: [build["silver_account"]],
-    ),
+TABLES = {
+    "stream_threshold_alerts": alerts.THRESHOLD_ALERTS,
+    "stream_structuring_alerts": alerts.STRUCTURING_ALERTS,
+    "stream_rapid_movement_alerts": alerts.RAPID_MOVEMENT_ALERTS,
+    "stream_account_velocity": monitors.ACCOUNT_VELOCITY,
+    "stream_load_quality": monitors.LOAD_QUALITY,
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_crash_in_mid_batch_loses_and_repeats_nothing(spark, awkward_dir, awkward_sql, name):
-    job, table, static_inputs = JOBS[name]
+@pytest.mark.parametrize(("name", "table"), TABLES.items())
+def test_a_crash_in_mid_batch_loses_and_repeats_nothing(spark, awkward_dir, awkward_sql, name, table):
     build = first_build(spark, awkward_dir)
+    job = live_job(table, build)
 
     def crash_and_resume(stream):
-        run = partial(job, stream, build.warehouse, *static_inputs(build))
         if build.warehouse.get(table) is not None:
             with pytest.raises(StreamingQueryException), failing_once(table):
-                run()
-        run()
+                job(stream)
+        job(stream)
 
-    replay(build["raw_transactions"], crash_and_resume, waves=2)
+    replay_loads(build["raw_transactions"], crash_and_resume, waves=2)
     assert_agrees(name, build.warehouse[table].toArrow(), awkward_sql)
 
 
-def test_structuring_alerts_do_not_depend_on_the_order_of_arrival(spark, awkward_dir, awkward_sql, tmp_path):
-    build, inbox = first_build(spark, awkward_dir), str(tmp_path / "inbox")
-    for wave in build["raw_transactions"].randomSplit([0.5, 0.4, 0.05, 0.05], seed=1):
+def test_structuring_alerts_ignore_the_order_of_arrival(spark, warehouse, awkward_dir, awkward_sql, tmp_path):
+    sources, inbox = SourceTables(spark, awkward_dir), str(tmp_path / "inbox")
+    warehouse.adopt("raw_rule", sources.path("raw_rule"))
+    for wave in sources["raw_transactions"].randomSplit([0.5, 0.4, 0.05, 0.05], seed=1):
         wave.write.mode("append").parquet(inbox)
-        alerts.track_structuring(watch_inbox(spark, inbox), build.warehouse, build.rules)
-    assert_agrees("stream_structuring_alerts", build.warehouse[alerts.STRUCTURING_ALERTS].toArrow(), awkward_sql)
+        main(["stream", "structuring_alerts", "--inbox", inbox, "--warehouse", warehouse.root, "--as-of", "2026-06-30"])
+    assert_agrees("stream_structuring_alerts", warehouse["structuring_alerts"].toArrow(), awkward_sql)
