@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.operators.joins import look_up
 from fundsieve.plans.silver.velocity import WINDOW_DAYS, add_velocity
 from fundsieve.sources.scratch import materialize
 from fundsieve.sources.warehouse import Warehouse
@@ -23,8 +24,8 @@ def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: str |
         F.expr("min(transaction_date) AS since"), F.expr("bool_or(transaction_date IS NULL) AS has_untimed")
     )
     reach = materialize(reach, "restated-accounts")
-    recomputed = materialize(_recompute(stored.join(reach, "account_id"), arrivals), "restated-transactions")
-    unaffected = stored.join(reach, "account_id", "left").where(f"NOT {_IS_AFFECTED}")
+    recomputed = materialize(_recompute(look_up(stored, reach, ["account_id"]), arrivals), "restated-transactions")
+    unaffected = look_up(stored, reach, ["account_id"], "left").where(f"NOT {_IS_AFFECTED}")
     warehouse.replace(_TABLE, unaffected.select(stored.columns).union(recomputed.select(stored.columns)), label)
     return recomputed
 

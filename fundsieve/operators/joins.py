@@ -30,14 +30,15 @@ def flag_members(rows: DataFrame, column: str, members: DataFrame, flag: str) ->
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose keys may be skewed to a `table` that was aggregated by those keys.
+    """An equi-join of rows whose keys may be skewed, in a form that lets Spark split the hot keys.
 
-    Spark splits a skewed partition only between two fresh shuffles, and it would join an aggregate in the
-    partitions that it already has. A further key, derived from the others, makes it shuffle both sides.
+    Spark splits a skewed partition only if both sides were shuffled for the join and nothing after it
+    relies on its partitioning. An aggregate on the same keys, before or after, would rule that out. So the
+    join gets a further key, derived from the first, which no such aggregate has.
     """
-    own, other = ([f"{side}.{name}" for name in on] for side in ("own", "other"))
-    pairs = zip([*own, f"hash({own[0]})"], [*other, f"hash({other[0]})"], strict=True)
-    joined = rows.alias("own").join(table.alias("other"), F.expr(" AND ".join(f"{a} = {b}" for a, b in pairs)), how)
+    derived = f"hash(string(own.{on[0]})) = hash(string(other.{on[0]}))"
+    same_keys = " AND ".join([*(f"own.{name} = other.{name}" for name in on), derived])
+    joined = rows.alias("own").join(table.alias("other"), F.expr(same_keys), how)
     added = [] if how in ("left_semi", "left_anti") else [name for name in table.columns if name not in on]
     return joined.selectExpr("own.*", *(f"other.{name}" for name in added))
 

@@ -53,9 +53,9 @@ BENCHMARK_DAYS = {(1, 30): 0.90, (31, 60): 0.97, (61, 90): 1.0}
 
 def add_base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
     """Add `customer_base_risk_score` to golden customers: 0 to 100, as a sum of points that an auditor can retrace."""
-    opened_lately = accounts.where("is_new_account_flag").select("customer_id_resolved")
-    flagged = flag_members(customers, "country_standardized", high_risk_countries, "in_high_risk_country")
-    flagged = flag_members(flagged, "customer_id_resolved", opened_lately, "has_new_account")
+    holders = accounts.groupBy("customer_id_resolved").agg(F.expr("bool_or(is_new_account_flag) AS has_new_account"))
+    with_accounts = customers.join(holders.where("has_new_account"), "customer_id_resolved", "left")
+    flagged = flag_members(with_accounts, "country_standardized", high_risk_countries, "in_high_risk_country")
     cash_patterns = sql_list(f"%{word}%" for word in CASH_BUSINESS_WORDS)
     points = {
         **{f"risk_rating = '{rating}'": value for rating, value in RATING_POINTS.items()},

@@ -17,13 +17,20 @@ WINDOW_DAYS = 7
 WINDOW = WINDOW_DAYS * DAY
 
 # An account with more rows than this is busy, and is spread over many tasks.
-BUSY_ACCOUNT_ROWS = 5_000
+BUSY_ACCOUNT_ROWS = 50_000
 # The most busy accounts whose ids are broadcast. Beyond that, all accounts are treated as busy.
 MAX_BROADCAST_ACCOUNTS = 1_000_000
 
 # The second of rows without a time, far from every real one.
 _NO_TIME = -(2**50)
 
+# What is totalled over a window, and the columns that follow from those totals.
+_MEASURES = {"rows": "count(*)", "amounts": "count(amount_usd)", "dollars": "sum(amount_usd)"}
+_WINDOW_COLUMNS = (
+    "CAST(if(window_amounts > 0, window_dollars, NULL) AS DECIMAL(28, 2)) AS rolling_7day_txn_sum",
+    "window_rows AS txn_count_velocity_7day",
+)
+
 
 def add_velocity(
     transactions: DataFrame, busy_rows: int = BUSY_ACCOUNT_ROWS, max_broadcast: int = MAX_BROADCAST_ACCOUNTS
@@ -79,20 +86,22 @@ def _instant(column: str) -> Column:
 
 
 def _velocity_by_window(transactions: DataFrame) -> DataFrame:
-    # RANGE frames allow one sort key, but Spark reuses the finer order that `lag` asks for first.
-    by_time = "PARTITION BY account_hash, account_id ORDER BY second"
-    previous_day = f"lag(transaction_date) OVER ({by_time}, transaction_id, load_timestamp)"
     # Ids tend to start alike, and a hash in front of them lets the sort decide by its first bytes.
     sort_keys = {"account_hash": F.xxhash64("account_id"), "second": _instant("transaction_timestamp")}
+    by_time = "PARTITION BY account_hash, account_id ORDER BY second"
+    # RANGE frames allow one sort key, but Spark reuses the finer order that `lag` asks for first.
+    previous_day = f"lag(transaction_date) OVER ({by_time}, transaction_id, load_timestamp)"
+
+    def last_week(aggregate: str) -> str:
+        """The difference of two running totals. Spark would add up a sliding frame anew for every row."""
+        before = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {WINDOW + 1} PRECEDING"
+        return f"{aggregate} OVER ({by_time}) - coalesce({aggregate} OVER ({by_time} {before}), 0)"
+
     return (
         transactions.withColumns(sort_keys)
         .selectExpr("*", f"datediff(transaction_date, {previous_day}) AS days_since_last_txn")
-        .selectExpr(
-            *transactions.columns,
-            f"sum(amount_usd) OVER ({by_time} RANGE {WINDOW} PRECEDING) AS rolling_7day_txn_sum",
-            f"count(*) OVER ({by_time} RANGE {WINDOW} PRECEDING) AS txn_count_velocity_7day",
-            "days_since_last_txn",
-        )
+        .selectExpr("*", *(f"{last_week(aggregate)} AS window_{name}" for name, aggregate in _MEASURES.items()))
+        .selectExpr(*transactions.columns, *_WINDOW_COLUMNS, "days_since_last_txn")
     )
 
 
@@ -115,21 +124,15 @@ def _velocity_by_instant(numbered: DataFrame) -> DataFrame:
     )
     instants = (
         rows.groupBy("account_id", "second")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(amount_usd) AS amount_count"),
-            F.expr("sum(amount_usd) AS amount"),
-        )
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in _MEASURES.items()))
         .join(openers, ["account_id", "second"], "left")
     )
-    totals = {"window_rows": "row_count", "window_amounts": "amount_count", "window_sum": "amount"}
-    figures = trailing_totals(instants, ["account_id"], WINDOW, totals)
+    figures = trailing_totals(instants, ["account_id"], WINDOW, {f"window_{name}": name for name in _MEASURES})
 
     # A flood of rows at one second is a skewed join partition, which Spark splits.
     return rows.join(figures, ["account_id", "second"], "left").selectExpr(
         *(name for name in numbered.columns if name != "row_id"),
-        "CAST(if(window_amounts > 0, window_sum, NULL) AS DECIMAL(28, 2)) AS rolling_7day_txn_sum",
-        "window_rows AS txn_count_velocity_7day",
+        *_WINDOW_COLUMNS,
         """CASE WHEN row_id = opener_id THEN idle_days
                 WHEN transaction_date IS NOT NULL THEN 0
            END AS days_since_last_txn""",

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.operators.joins import look_up
 from fundsieve.operators.merge import new_rows, upsert
 from fundsieve.operators.ranking import first_per_key
 from fundsieve.sources.tables import Tables
@@ -56,27 +57,26 @@ def keyed_alerts(alerts: DataFrame, dimensions: Tables) -> DataFrame:
     calendar = dimensions["dim_date"]
     decision_days = calendar.selectExpr("full_date AS disposition_date", "date_key AS disposition_date_key")
     days_taken = "datediff(disposition_date, alert_date)"
-    return (
+    dated = (
         alerts.join(dimensions["dim_rule"].selectExpr("rule_id", "rule_key"), "rule_id")
         .join(calendar.selectExpr("full_date AS alert_date", "date_key"), "alert_date")
         .join(decision_days, "disposition_date", "left")
         .where("disposition_date IS NULL OR disposition_date_key IS NOT NULL")
         .join(dimensions["dim_geography"].selectExpr("country", "geo_key"), "country", "left")
-        .join(dimensions["dim_account"].selectExpr("account_id", "account_key"), "account_id")
-        .selectExpr(
-            "alert_id AS alert_key",
-            "rule_key",
-            "account_key",
-            "transaction_id",
-            "date_key",
-            "disposition_date_key",
-            "geo_key",
-            "risk_score",
-            "disposition <=> 'sar_filed' AS alert_to_sar_flag",
-            f"{days_taken} > {SERVICE_LEVEL_DAYS} AS is_sla_overdue_flag",
-            f"{days_taken} AS time_to_disposition_days",
-            "disposition",
-        )
+    )
+    return look_up(dated, dimensions["dim_account"].selectExpr("account_id", "account_key"), ["account_id"]).selectExpr(
+        "alert_id AS alert_key",
+        "rule_key",
+        "account_key",
+        "transaction_id",
+        "date_key",
+        "disposition_date_key",
+        "geo_key",
+        "risk_score",
+        "disposition <=> 'sar_filed' AS alert_to_sar_flag",
+        f"{days_taken} > {SERVICE_LEVEL_DAYS} AS is_sla_overdue_flag",
+        f"{days_taken} AS time_to_disposition_days",
+        "disposition",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.ratios import mean, percent, ratio
 from fundsieve.functions.times import key_of_day, month_ends
+from fundsieve.operators.joins import look_up
 from fundsieve.plans.star.dimensions import HISTORY_MONTHS
 from fundsieve.plans.star.facts import SERVICE_LEVEL_DAYS
 from fundsieve.sources.tables import Tables
@@ -136,19 +137,15 @@ def segment_concentration(gold: Tables) -> DataFrame:
         .groupBy("risk_rating", "pep_flag")
         .agg(F.expr("count(*) AS customer_count"), *_sums("alert_count"))
     )
-    total = segments.selectExpr("struct(sum(customer_count) AS customers, sum(alert_count) AS alerts)").scalar()
-    return (
-        segments.withColumn("total", total)
-        .selectExpr(
-            "risk_rating",
-            "pep_flag",
-            "customer_count",
-            f"{percent('customer_count', 'total.customers')} AS pct_of_customers",
-            "alert_count",
-            f"{percent('alert_count', 'total.alerts')} AS pct_of_alerts",
-        )
-        .orderBy(F.desc("pct_of_alerts"), "risk_rating", "pep_flag")
-    )
+    # The windows see one row per segment. Totals from a subquery would read the facts a second time.
+    return segments.selectExpr(
+        "risk_rating",
+        "pep_flag",
+        "customer_count",
+        f"{percent('customer_count', 'sum(customer_count) OVER ()')} AS pct_of_customers",
+        "alert_count",
+        f"{percent('alert_count', 'sum(alert_count) OVER ()')} AS pct_of_alerts",
+    ).orderBy(F.desc("pct_of_alerts"), "risk_rating", "pep_flag")
 
 
 def new_account_alert_rate(gold: Tables) -> DataFrame:
@@ -181,7 +178,7 @@ def account_structuring_flag(gold: Tables) -> DataFrame:
 def alert_pep_flag(gold: Tables) -> DataFrame:
     """For each alert, whether the account's owner is politically exposed today; null if unknown."""
     exposure = gold["dim_customer"].where("is_current").selectExpr("customer_key", "pep_flag")
-    accounts = gold["dim_account"].join(exposure, "customer_key", "left")
+    accounts = look_up(gold["dim_account"], exposure, ["customer_key"], "left")
     return (
         gold["fact_alerts"]
         .join(gold["dim_rule"], "rule_key")

@@ -38,6 +38,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -47,7 +50,7 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
-        draft, final = self._child(f"_{uuid4().hex}"), self._child(name)
+        draft, final = self._child(f".{uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

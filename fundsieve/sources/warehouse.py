@@ -7,8 +7,10 @@ was read from. Nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from posixpath import basename
 from uuid import uuid4
 
@@ -20,6 +22,7 @@ from fundsieve.schemas import SOURCES, STORAGE_MONTH, layer_of
 from fundsieve.sources.files import Folder
 
 _MONTH = "storage_month"
+_COMMIT_FILE = "{:010d}.json"
 
 # Only the latest run or micro-batch is ever retried, so old labels can be forgotten.
 _REMEMBERED_LABELS = 100
@@ -114,12 +117,18 @@ class Warehouse:
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
 
     def _latest(self, name: str) -> _Commit:
+        """Commits are numbered without gaps, so the last is found without listing a stream's many."""
         commits = self._commits(name)
-        names = commits.names()
-        return _Commit(**json.loads(commits.read(names[-1]))) if names else _Commit()
+
+        def is_missing(number: int) -> bool:
+            return not commits.has(_COMMIT_FILE.format(number))
+
+        bound = next(2**power for power in count() if is_missing(2**power))
+        number = bisect_left(range(1, bound), True, key=is_missing)
+        return _Commit(**json.loads(commits.read(_COMMIT_FILE.format(number)))) if number else _Commit()
 
     def _publish(self, name: str, commit: _Commit) -> None:
-        self._commits(name).publish(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._commits(name).publish(_COMMIT_FILE.format(commit.number), json.dumps(asdict(commit)))
 
     def _commits(self, name: str) -> Folder:
         return Folder(self.spark, f"{self._table_path(name)}/commits")

@@ -49,14 +49,14 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):
 @pytest.mark.parametrize("flood", ["spread over a year", "exact copies", "without a time"])
 def test_velocity_splits_an_account_with_a_third_of_all_rows(spark, tmp_path, flood):
     def at(number: int) -> datetime:
-        return datetime(2025, 1, 1) + timedelta(seconds=1601 * number)
+        return datetime(2025, 1, 1) + timedelta(seconds=523 * number)
 
     hot = {
         "spread over a year": lambda n: posting(f"H{n}", at(n), n),
         "exact copies": lambda n: posting("H", at(0), 1),
         "without a time": lambda n: posting(f"H{n}", None, n),
     }[flood]
-    rows = [*map(hot, range(20_000)), *(posting(f"T{n}", at(n), n, account=f"A{n // 9}") for n in range(40_000))]
+    rows = [*map(hot, range(60_000)), *(posting(f"T{n}", at(n), n, account=f"A{n // 9}") for n in range(120_000))]
     build = first_build(spark, write_tables(tmp_path, {"raw_transactions": rows}))
     transactions = materialize(build["dated_transactions"].repartition(16), "test")
 
