@@ -28,15 +28,15 @@ def aggregate_covering_spans(
     block = [*keys, "_scale", "_block"]
     combined = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
 
-    # Most spans have no point anywhere near them, and need not be cut up.
+    # Only spans with a point somewhere near them are worth cutting up, and equal spans only once.
     period = f"shiftright(second, {scale_count})"
     wanted = points.selectExpr(*keys, f"explode(array({period}, {period} - 1)) AS _period").distinct()
     dated = spans.selectExpr("*", f"shiftright(first_second, {scale_count}) AS _period")
+    merged = look_up(dated, wanted, wanted.columns).groupBy(*keys, "first_second", "last_second", "size").agg(*combined)
 
     # Of the whole blocks inside a span, only an unpaired one at either end is not part of a longer block.
     pieces = (
-        look_up(dated, wanted, wanted.columns)
-        .selectExpr("*", scales)
+        merged.selectExpr("*", scales)
         .selectExpr(
             "*", "-shiftright(-first_second, _scale) AS _low", "shiftright(last_second + 1, _scale) AS _high"
         )

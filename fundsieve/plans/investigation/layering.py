@@ -33,52 +33,44 @@ def large_debits(transactions: DataFrame) -> DataFrame:
 def longest_chains(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
     """Each transfer that follows another, with the length and origin of the longest chain that ends in it.
 
-    Most transfers have one predecessor. Such stretches are skipped in logarithmically many passes, back to
-    an anchor: a transfer without predecessors, or a junction with several, where chains must be compared.
+    Every transfer first takes its latest predecessor as its parent, and the chains of parents are measured
+    in logarithmically many passes, however long they are. Transfers with several predecessors then move
+    to one with a better chain, until none can. This policy iteration usually ends after a step or two.
     """
     transfers = materialize(_internal_transfers(transactions, raw_account), "transfers")
-    offered = transfers.selectExpr("*", "1 AS predecessors", "transaction_id AS parent")
-    followers = _over_predecessors(transfers, offered, {"predecessors": "sum", "parent": "min"})
-    followers = materialize(followers, "followers")
-
-    stretches = follow_to_roots(followers.where("predecessors = 1").selectExpr("transaction_id AS node", "parent"))
-    anchored = transfers.join(stretches, F.expr("transaction_id = node"), "left").selectExpr(
-        *transfers.columns, "coalesce(root, transaction_id) AS anchor", "coalesce(hops, 0) AS hops"
+    offers = transfers.selectExpr("*", "1 AS predecessors", "struct(second, transaction_id) AS latest")
+    parents = _over_predecessors(transfers, offers, {"predecessors": "sum", "latest": "max"}).selectExpr(
+        "transaction_id AS node", "latest.transaction_id AS parent", "predecessors > 1 AS has_choice"
     )
-    return (
-        _with_chains(anchored, _best_chains_at_junctions(anchored, followers.where("predecessors > 1")))
-        .where("chain.rank < -1")
-        .selectExpr(
-            "transaction_id",
-            "account_id",
-            "counterparty_id",
-            "-chain.rank AS chain_length",
-            "chain.origin AS origin_transaction_id",
-        )
+    parents = materialize(parents, "parents")
+    chains = _measure_chains(transfers, parents)
+
+    has_moved = not parents.where("has_choice").isEmpty()
+    while has_moved:
+        parents = materialize(_choose_parents(chains, parents), "parents")
+        if has_moved := not parents.where("has_moved").isEmpty():
+            chains = _measure_chains(transfers, parents)
+
+    return chains.where("chain_length > 1").selectExpr(
+        "transaction_id", "account_id", "counterparty_id", "chain_length", "origin AS origin_transaction_id"
     )
 
 
-def _with_chains(anchored: DataFrame, at_junctions: DataFrame) -> DataFrame:
-    """Add each transfer's best `chain`. Its rank is minus its length, so the least chain is the best."""
-    chain = "struct(coalesce(best.rank, -1) - hops AS rank, coalesce(best.origin, anchor) AS origin) AS chain"
-    return anchored.join(at_junctions, "anchor", "left").selectExpr(*anchored.columns, chain)
+def _measure_chains(transfers: DataFrame, parents: DataFrame) -> DataFrame:
+    return transfers.join(follow_to_roots(parents), F.expr("transaction_id = node"), "left").selectExpr(
+        *transfers.columns, "coalesce(hops, 0) + 1 AS chain_length", "coalesce(root, transaction_id) AS origin"
+    )
 
 
-def _best_chains_at_junctions(anchored: DataFrame, junctions: DataFrame) -> DataFrame:
-    """Let all junctions pick their best predecessor until none improves: a pass per junction on a chain."""
-    choosing = anchored.join(junctions, "transaction_id", "left_semi")
-    known = junctions.selectExpr(
-        "transaction_id AS anchor", "struct(-2 AS rank, parent AS origin) AS best", "true AS has_improved"
+def _choose_parents(chains: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move each transfer to the predecessor with the longest chain and least origin, if that is a gain."""
+    current = parents.join(chains, F.expr("node = transaction_id"))
+    offers = chains.selectExpr("*", "struct(-chain_length - 1 AS rank, origin, -second, transaction_id) AS best")
+    choices = _over_predecessors(current.where("has_choice"), offers, {"best": "min"})
+    is_gain = "coalesce(best.rank < -chain_length OR (best.rank = -chain_length AND best.origin < origin), false)"
+    return current.join(choices, "transaction_id", "left").selectExpr(
+        "node", f"if({is_gain}, best.transaction_id, parent) AS parent", "has_choice", f"{is_gain} AS has_moved"
     )
-    while not known.where("has_improved").isEmpty():
-        picked = (
-            _over_predecessors(choosing, _with_chains(anchored, known), {"chain": "min"})
-            .selectExpr("transaction_id AS anchor", "struct(chain.rank - 1 AS rank, chain.origin) AS picked")
-            .join(known, "anchor")
-            .selectExpr("anchor", "picked AS best", "picked != best AS has_improved")
-        )
-        known = materialize(picked, "junctions")
-    return known
 
 
 def _internal_transfers(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
+from fundsieve.plans.investigation import layering
 from fundsieve.queries.investigation import layering_chains, watchlist_fuzzy_screening
 from tests.agreement import SqlTables, assert_agrees
 from tests.awkward_bank import write_tables
@@ -48,3 +50,19 @@ def test_long_chains_that_merge_and_revisit_accounts(spark, tmp_path):
     assert_agrees("layering_chains", chains, SqlTables(data_dir))
     last = max(chains.to_pylist(), key=lambda row: row["chain_length"])
     assert (last["chain_length"], last["origin_transaction_id"]) == (100, "an_equal_start")
+
+
+def test_money_that_bounces_between_two_accounts_takes_few_passes(spark, tmp_path):
+    start, hops = datetime(2026, 1, 1), 500
+    transfers = [
+        posting(f"T{n:03d}", start + timedelta(hours=n), 50_000 - n, account="AB"[n % 2], counterparty="BA"[n % 2])
+        for n in range(hops)
+    ]
+    accounts = [(name, None, None, None, None, None, start) for name in "AB"]
+    data_dir = write_tables(tmp_path, {"raw_transactions": transfers, "raw_account": accounts})
+
+    with patch.object(layering, "follow_to_roots", wraps=layering.follow_to_roots) as measuring:
+        chains = bag(layering_chains(spark, data_dir), "transaction_id", "chain_length", "origin_transaction_id")
+
+    assert chains == Counter((f"T{n:03d}", n + 1, "T000") for n in range(1, hops))
+    assert measuring.call_count == 1
