@@ -9,6 +9,7 @@ from fundsieve.jobs.build import Build
 from fundsieve.jobs.live import LIVE_TABLES, live_job
 from fundsieve.jobs.nightly import run_nightly
 from fundsieve.jobs.publishing import register_views
+from fundsieve.plans.detection.rules import MAX_RULES
 from fundsieve.plans.star.dimensions import FULL_HISTORY, RATING_HISTORY, RATING_HISTORY_CURRENT_DETAILS
 from fundsieve.quality.history import summary
 from fundsieve.queries.catalog import QUERIES
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _nightly(arguments: Namespace) -> None:
-    """Run or resume the nightly batch, and print the gates' verdicts."""
+    """Run or resume the nightly batch, and print the gates' verdicts and the rules that could not run."""
     spark = start_session(arguments.master)
     if arguments.decisions:
         decisions = spark.read.schema(SOURCES["case_reviews"].schema).parquet(arguments.decisions)
@@ -37,6 +38,7 @@ def _nightly(arguments: Namespace) -> None:
     history = _CUSTOMER_HISTORY[arguments.customer_history]
     warehouse = run_nightly(spark, arguments.landing, arguments.warehouse, arguments.as_of, history)
     summary(warehouse["dq_results"]).orderBy("stage", "check_result").show(truncate=100)
+    warehouse["unusable_rules"].show(MAX_RULES, truncate=False)
 
 
 def _load(arguments: Namespace) -> None:
@@ -70,8 +72,7 @@ def _query(arguments: Namespace) -> None:
 
 def _list(arguments: Namespace) -> None:
     """Name the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:32}{query.__doc__.splitlines()[0]}")
+    print("".join(f"{name:32}{query.__doc__.splitlines()[0]}\n" for name, query in QUERIES.items()), end="")
 
 
 def _parser() -> ArgumentParser:

@@ -37,6 +37,8 @@ _WIDEST_RADIUS = 24
 # Keeps floating-point error from ruling out a pair that is exactly on the threshold.
 _SLACK = 1e-6
 
+_TRAITS = ("name", "size", "bitmap", "initials")
+
 
 def similar_names(
     names: DataFrame,
@@ -50,42 +52,19 @@ def similar_names(
     `names` has distinct rows of the `block` columns and a non-empty `name` of upper-case ASCII letters.
     The result has the block columns, `name`, `other_name` and `similarity`. The threshold must exceed 2/3.
     """
-    crowded = names.groupBy(*block).agg(F.expr(f"count(*) > {small_block} AS is_crowded")).where("is_crowded")
-    bitmap = " + ".join(
-        f"if(length(replace(name, '{letter}')) <= length(name) - {times}, {1 << bit}L, 0)"
-        for bit, (letter, times) in enumerate(_BITS)
-    )
-    described = look_up(names, crowded, block, "left").selectExpr(
-        "*",
-        "length(name) AS size",
-        f"{bitmap} AS bitmap",
-        f"CAST(conv(hex(rpad(name, {PREFIX_LENGTH})), 16, 10) AS BIGINT) AS initials",
-    )
-    # Signatures multiply the rows, so even a short list of names is worth spreading over all cores.
-    cores = names.sparkSession.sparkContext.defaultParallelism
-    described = materialize(described.repartition(cores, *block, "name"), "described-names")
+    described = materialize(_describe(names, block, small_block), "described-names")
 
     # A name is indexed for its own length, and probes for all the longer lengths that could match it.
-    unaided = _required_overlap(threshold, prefix=0)
-    own_radius, widest_radius = (
-        f"CAST(least({2 - unaided}D * {size}, {_WIDEST_RADIUS}) AS INT)"
-        for size in ("size", f"floor(size / {unaided - 1}D)")
-    )
-    traits = ["name", "size", "bitmap", "initials"]
-    probes = _signatures(described, f"sequence({own_radius}, {widest_radius})").select(*block, "signature", *traits)
+    overlap = _required_overlap(threshold, prefix=0)
+    own_radius = _radius("size", overlap)
+    widest_radius = _radius(f"floor(size / {overlap - 1}D)", overlap)
+    probes = _signatures(described, f"sequence({own_radius}, {widest_radius})").select(*block, "signature", *_TRAITS)
     index = _signatures(described, f"array({own_radius})").selectExpr(
-        *block, "signature", *(f"{trait} AS other_{trait}" for trait in traits)
+        *block, "signature", *(f"{trait} AS other_{trait}" for trait in _TRAITS)
     )
-
-    by_prefix = " ".join(
-        f"WHEN initials ^ other_initials < {256 ** (PREFIX_LENGTH - prefix)} "
-        f"THEN {_required_overlap(threshold, prefix)}D"
-        for prefix in range(PREFIX_LENGTH, -1, -1)
-    )
-    most_matches = "least(size, (size + other_size - bit_count(bitmap ^ other_bitmap)) div 2)"
     return (
         join_in_tiles(probes, index, [*block, "signature"], tile_rows)
-        .where(f"{most_matches} / size + {most_matches} / other_size >= CASE {by_prefix} END")
+        .where(_bitmaps_allow(threshold))
         .where("size < other_size OR (size = other_size AND name < other_name)")
         .select(*block, "name", "other_name")
         .distinct()
@@ -117,13 +96,51 @@ def covering_masks(radius: int) -> list[int]:
     return masks
 
 
+def _describe(names: DataFrame, block: Sequence[str], small_block: int) -> DataFrame:
+    """Add each name's length, bitmap and first letters as a number, and whether its block is crowded."""
+    crowded = names.groupBy(*block).agg(F.expr(f"count(*) > {small_block} AS is_crowded")).where("is_crowded")
+    bitmap = " + ".join(
+        f"if(length(replace(name, '{letter}')) <= length(name) - {times}, {1 << bit}L, 0)"
+        for bit, (letter, times) in enumerate(_BITS)
+    )
+    # Signatures multiply the rows, so even a short list of names is worth spreading over all cores.
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    return (
+        look_up(names, crowded, block, "left")
+        .repartition(cores, *block, "name")
+        .selectExpr(
+            "*",
+            "length(name) AS size",
+            f"{bitmap} AS bitmap",
+            f"CAST(conv(hex(rpad(name, {PREFIX_LENGTH})), 16, 10) AS BIGINT) AS initials",
+        )
+    )
+
+
 def _required_overlap(threshold: float, prefix: int) -> float:
     """The least m/a + m/b with which names that share `prefix` first letters can reach the threshold."""
     bonus = prefix * PREFIX_WEIGHT
     return 3 * (threshold - bonus) / (1 - bonus) - 1 - _SLACK
 
 
+def _radius(longer_size: str, overlap: float) -> str:
+    """SQL text: the most bits in which a name can differ from one that is no longer and overlaps enough."""
+    return f"CAST(least({2 - overlap}D * {longer_size}, {_WIDEST_RADIUS}) AS INT)"
+
+
+def _bitmaps_allow(threshold: float) -> str:
+    """SQL condition: a name and a longer other one share enough letters for the prefix that they share."""
+    required = " ".join(
+        f"WHEN initials ^ other_initials < {256 ** (PREFIX_LENGTH - prefix)} "
+        f"THEN {_required_overlap(threshold, prefix)}D"
+        for prefix in range(PREFIX_LENGTH, -1, -1)
+    )
+    most_matches = "least(size, (size + other_size - bit_count(bitmap ^ other_bitmap)) div 2)"
+    return f"{most_matches} / size + {most_matches} / other_size >= CASE {required} END"
+
+
 def _signatures(described: DataFrame, radii: str) -> DataFrame:
+    """One row per name and signature. In a small block, all names have the same single one."""
     masks = json.dumps([covering_masks(radius) for radius in range(_WIDEST_RADIUS + 1)])
     masked = f"transform({radii}, radius -> transform(masks[radius], mask -> xxhash64(radius, mask, bitmap & mask)))"
     signatures = f"if(is_crowded, array_append(flatten({masked}), xxhash64(left(name, 1))), array(0L))"

@@ -100,34 +100,14 @@ def parse_rules(raw_rule: DataFrame) -> DataFrame:
     A parameter is a top-level JSON number, or a string that holds a plain number. All but
     `min_pct_outbound` are rounded half away from zero to whole numbers.
     """
-    fields = ", ".join(f"{name}: VARIANT" for name in _PARAMETER_LIMITS)
-    # Spark stops reading after the first JSON value. In a list with a last element to reach, it cannot.
-    listed = F.from_json(
-        F.expr("""concat('[', threshold_params, ', {"is_last": true}]')"""),
-        f"ARRAY<STRUCT<{fields}, is_last: STRING>>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
-    parsed = raw_rule.withColumn("listed", listed).selectExpr(
-        "rule_id",
-        "rule_type",
-        "if(size(listed) = 2 AND get(listed, 1).is_last = 'true', get(listed, 0), NULL) AS params",
-    )
-
-    def number(name: str) -> str:
-        value = f"params.{name}"
-        data_type = "DOUBLE" if name == "min_pct_outbound" else "DECIMAL(38, 0)"
-        is_number = f"""if(schema_of_variant({value}) = 'STRING',
-                           {has_form(f"CAST({value} AS STRING)", PLAIN_NUMBER)},
-                           to_json({value}) RLIKE '^-?[0-9]')"""
-        return f"if({is_number}, try_cast({value} AS {data_type}), NULL) AS {name}"
-
     severity = " ".join(f"WHEN '{rule_type}' THEN {points}" for rule_type, points in SEVERITY.items())
     is_complete = " ".join(
         f"WHEN '{rule_type}' THEN {' AND '.join(f'{name} IS NOT NULL' for name in names)}"
         for rule_type, names in REQUIRED_PARAMETERS.items()
     )
     return (
-        parsed.selectExpr("*", *map(number, _PARAMETER_LIMITS))
+        _with_json_object(raw_rule)
+        .selectExpr("*", *map(_number, _PARAMETER_LIMITS))
         .selectExpr("*", f"CASE rule_type {is_complete} END AS is_complete")
         .selectExpr(
             "rule_id",
@@ -187,6 +167,28 @@ def evidence_columns(transactions: DataFrame) -> list[str]:
     return [name for name in _EVIDENCE if name in transactions.columns]
 
 
+def _with_json_object(raw_rule: DataFrame) -> DataFrame:
+    """Add `params`: the JSON values of the parameters, or null if the thresholds are not one valid object."""
+    fields = ", ".join(f"{name}: VARIANT" for name in _PARAMETER_LIMITS)
+    # Spark stops reading after the first JSON value. In a list with a last element to reach, it cannot.
+    listed = F.from_json(
+        F.expr("""concat('[', threshold_params, ', {"is_last": true}]')"""),
+        f"ARRAY<STRUCT<{fields}, is_last: STRING>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    is_whole = "size(listed) = 2 AND get(listed, 1).is_last = 'true'"
+    return raw_rule.withColumn("listed", listed).selectExpr("*", f"if({is_whole}, get(listed, 0), NULL) AS params")
+
+
+def _number(name: str) -> str:
+    """SQL text: a parameter as a number, or null if its JSON value is anything else."""
+    value = f"params.{name}"
+    data_type = "DOUBLE" if name == "min_pct_outbound" else "DECIMAL(38, 0)"
+    holds_number = has_form(f"CAST({value} AS STRING)", PLAIN_NUMBER)
+    is_number = f"if(schema_of_variant({value}) = 'STRING', {holds_number}, to_json({value}) RLIKE '^-?[0-9]')"
+    return f"if({is_number}, try_cast({value} AS {data_type}), NULL) AS {name}"
+
+
 def _required_parameters(rule: Mapping[str, object]) -> dict[str, int | Decimal]:
     values = {}
     for name in REQUIRED_PARAMETERS[rule["rule_type"]]:

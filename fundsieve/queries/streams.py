@@ -9,6 +9,9 @@ from fundsieve.streaming import alerts, monitors
 from fundsieve.streaming.ingest import ingest_transactions
 from fundsieve.streaming.replay import replay_files, replay_loads
 
+# No streaming job reads these columns, so a replay need not copy them.
+_UNREAD_COLUMNS = ("counterparty_id", "counterparty_name", "currency", "channel", "source_system")
+
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the transaction files as they land, and total the typed rows per file and channel."""
@@ -53,5 +56,5 @@ def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     build = first_build(spark, data_dir)
-    replay_loads(build["raw_transactions"], live_job(table, build))
+    replay_loads(build["raw_transactions"].drop(*_UNREAD_COLUMNS), live_job(table, build))
     return build.warehouse[table]

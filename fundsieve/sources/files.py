@@ -1,5 +1,7 @@
 """Small bookkeeping files on whatever file system Spark can reach: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,13 +18,23 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a uniquely named folder in this one. It is removed when the application ends."""
         child = self._files.makeQualified(self._child(f"{prefix}-{uuid4().hex}"))
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a uniquely named folder in this one. It is removed when the block ends."""
+        child = self._child(uuid4().hex)
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
     def qualified_path(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()

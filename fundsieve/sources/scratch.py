@@ -1,6 +1,9 @@
 """Scratch space in the folder that the cluster shares through `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +13,23 @@ from fundsieve.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach. It lasts as long as the application."""
-    shared = _shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = Folder(spark, shared).create_temporary_child("fundsieve")
-    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
+    """An unused path that every executor can reach. By default it lasts as long as the application."""
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within the block as soon as the block ends."""
+    with Folder(spark, _application_folder(spark)).temporary_child() as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,6 +44,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, shared).child_until_exit("fundsieve")
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,10 +1,12 @@
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from fundsieve.sources.files import Folder
-from fundsieve.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from fundsieve.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, short_lived_scratch
 from fundsieve.sources.warehouse import Warehouse, storage_months
 from tests.helpers import bag
 
@@ -59,6 +61,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_short_lived_scratch_frees_only_what_was_made_within_it(spark):
+    def scratch_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path)
+
+    before = scratch_file()
+    with short_lived_scratch(spark):
+        within = scratch_file()
+        assert within.exists()
+    assert [file.exists() for file in (before, within, scratch_file())] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
