@@ -11,5 +11,5 @@ FROM counted
 UNION ALL SELECT 'high_risk_counterparty_country_flag_fires', if(risky > 0, 'PASS', 'FAIL'), risky FROM counted
 UNION ALL SELECT 'rolling_7day_txn_sum_unexpected_nulls', if(no_sum = 0, 'PASS', 'FAIL'), no_sum FROM counted
 UNION ALL SELECT 'txn_count_velocity_7day_unexpected_nulls', if(no_count = 0, 'PASS', 'FAIL'), no_count FROM counted
-UNION ALL SELECT 'days_since_last_txn_null_count_matches_distinct_accounts', if(no_gap = accounts, 'PASS', 'FAIL'), no_gap
-          FROM counted
+UNION ALL SELECT 'days_since_last_txn_null_count_matches_distinct_accounts',
+                 if(no_gap = accounts, 'PASS', 'FAIL'), no_gap FROM counted

@@ -5,7 +5,8 @@ WITH countries (party, country) AS (
     UNION ALL SELECT 'watchlist', country_standardized FROM silver_watchlist
 ), findings (check_name, offenders, otherwise) AS (
     SELECT party || '_country_standardization_leftover_variants',
-           count(*) FILTER (regexp_matches(lower(country), 'united states|u\.s\.a|britain|england|united kingdom')), 'FAIL'
+           count(*) FILTER (regexp_matches(lower(country), 'united states|u\.s\.a|britain|england|united kingdom')),
+           'FAIL'
     FROM countries GROUP BY party
     UNION ALL SELECT 'channel_unexpected_values', count(*), 'FAIL' FROM transactions_typed
               WHERE channel NOT SIMILAR TO 'ACH|CARD|CASH|WIRE'

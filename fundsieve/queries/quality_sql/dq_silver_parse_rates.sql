@@ -20,7 +20,8 @@ WITH shares (check_name, flagged, total, passes_to, warns_to) AS (
     SELECT 'customer_ssn_id_format_invalid_pct', count(*) FILTER (NOT is_id_format_valid), count(*), 1, 10
     FROM silver_customer
 )
-SELECT check_name, if(pct <= passes_to, 'PASS', if(warns_to IS NULL OR pct <= warns_to, 'WARN', 'FAIL')) AS check_result,
+SELECT check_name,
+       if(pct <= passes_to, 'PASS', if(warns_to IS NULL OR pct <= warns_to, 'WARN', 'FAIL')) AS check_result,
        pct AS actual_value
 FROM (SELECT *, (20000 * flagged + total) // nullif(2 * total, 0) / 100 AS pct FROM shares)
 UNION ALL
