@@ -46,10 +46,6 @@ BASE_RISK_WEIGHT = 0.2
 VELOCITY_WEIGHT = 2
 MAX_RISK_SCORE = 100
 
-# The industry's usual outcomes and handling times (first and last day), each with its cumulative share.
-BENCHMARK_OUTCOMES = {"sar_filed": 0.05, "true_positive": 0.12, "false_positive": 1.0}
-BENCHMARK_DAYS = {(1, 30): 0.90, (31, 60): 0.97, (61, 90): 1.0}
-
 
 def add_base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
     """Add `customer_base_risk_score` to golden customers: 0 to 100, as a sum of points that an auditor can retrace."""
@@ -122,23 +118,3 @@ def final_decisions(case_reviews: DataFrame) -> DataFrame:
 def with_decisions(rows: DataFrame, case_reviews: DataFrame) -> DataFrame:
     """Add the final decision on each row's transaction; null while the case is open."""
     return look_up(rows, final_decisions(case_reviews), ["transaction_id"], "left")
-
-
-def with_benchmark_decisions(candidates: DataFrame) -> DataFrame:
-    """Add stand-in decisions in the industry's usual mix, for planning before real decisions exist.
-
-    They are drawn from the digits of the alert id, so an alert gets the same one in every run.
-    """
-    outcome, pace, day = (f"CAST(conv(substr(alert_id, {at}, 8), 16, 10) AS BIGINT)" for at in (1, 9, 17))
-    outcomes = " ".join(
-        f"WHEN {outcome} < {share} * {2**32} THEN '{name}'" for name, share in BENCHMARK_OUTCOMES.items()
-    )
-    delays = " ".join(
-        f"WHEN {pace} < {share} * {2**32} THEN {first} + {day} * {last - first + 1} div {2**32}"
-        for (first, last), share in BENCHMARK_DAYS.items()
-    )
-    return candidates.selectExpr(
-        "*",
-        f"CASE {outcomes} END AS disposition",
-        f"date_add(alert_date, CAST(CASE {delays} END AS INT)) AS disposition_date",
-    )
