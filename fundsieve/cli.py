@@ -9,7 +9,6 @@ from fundsieve.jobs.build import Build
 from fundsieve.jobs.live import LIVE_TABLES, live_job
 from fundsieve.jobs.nightly import run_nightly
 from fundsieve.jobs.publishing import register_views
-from fundsieve.plans.detection.rules import MAX_RULES
 from fundsieve.plans.star.dimensions import FULL_HISTORY, RATING_HISTORY, RATING_HISTORY_CURRENT_DETAILS
 from fundsieve.quality.history import summary
 from fundsieve.queries.catalog import QUERIES
@@ -38,7 +37,8 @@ def _nightly(arguments: Namespace) -> None:
     history = _CUSTOMER_HISTORY[arguments.customer_history]
     warehouse = run_nightly(spark, arguments.landing, arguments.warehouse, arguments.as_of, history)
     summary(warehouse["dq_results"]).orderBy("stage", "check_result").show(truncate=100)
-    warehouse["unusable_rules"].show(MAX_RULES, truncate=False)
+    unusable = warehouse["unusable_rules"]
+    unusable.show(unusable.count(), truncate=False)
 
 
 def _load(arguments: Namespace) -> None:

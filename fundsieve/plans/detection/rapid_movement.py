@@ -10,41 +10,61 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.times import DAY, epoch_second
+from fundsieve.functions.times import epoch_second
 from fundsieve.operators.ranking import first_per_key
 from fundsieve.operators.spans import aggregate_covering_spans
 from fundsieve.operators.trailing import preceding_minimum
-from fundsieve.plans.detection.rules import RAPID_MOVEMENT, Rule, evidence_columns, in_scope, of_type, with_each
+from fundsieve.plans.detection.rules import (
+    RAPID_MOVEMENT,
+    Rule,
+    comparable,
+    evidence_columns,
+    in_scope,
+    of_type,
+    with_each,
+)
 
 _RULE_AND_ACCOUNT = ["rule_id", "window_seconds", "account_id"]
 _DEBIT = [*_RULE_AND_ACCOUNT, "second", "size", "transaction_id", "load_timestamp"]
 
-# A share of this many digits times an amount still fits a decimal exactly.
-_SHARE_DIGITS = 19
+# Each rule's share is a fraction of its own, so that it stays exact beside any other rule.
+_RULE_COLUMNS = {
+    "rule_id": "STRING",
+    "min_amt": "DECIMAL(28, 2)",
+    "window_seconds": "BIGINT",
+    "numerator": "DECIMAL(20, 0)",
+    "denominator": "DECIMAL(38, 0)",
+}
+
+# Cents times the numerator of a share below 1 stay under this, so that all larger denominators round alike.
+_LARGEST_DENOMINATOR = 10**36
 
 
 def movements(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The credits and debits that may pair under each rapid-movement rule.
 
-    A debit's `size` is its amount; a credit's is the least amount of a debit that pairs with it.
+    A debit's `size` is its amount in cents; a credit's is the least size of a debit that pairs with it.
     """
     rules = [rule for rule in of_type(rules, RAPID_MOVEMENT) if rule.window_days > 0]
-    settings = [(r.rule_id, r.min_amt, r.window_days * DAY, r.min_pct_outbound) for r in rules]
-    whole_digits = max([1, *(rule.min_pct_outbound.adjusted() + 1 for rule in rules)])
-    columns = {
-        "rule_id": "STRING",
-        "min_amt": "DECIMAL(28, 2)",
-        "window_seconds": "BIGINT",
-        "share": f"DECIMAL({_SHARE_DIGITS}, {_SHARE_DIGITS - whole_digits})",
-    }
+    settings = [
+        (
+            rule.rule_id,
+            comparable(rule.min_amt, "amount"),
+            rule.window_seconds,
+            rule.outbound_share.numerator,
+            min(rule.outbound_share.denominator, _LARGEST_DENOMINATOR),
+        )
+        for rule in rules
+    ]
+    # Where the quotient overflows, the product serves as well: both lie beyond every amount.
+    rounded_up = "CAST(try_divide(product + pmod(-product, denominator), denominator) AS DECIMAL(38, 0))"
     return (
-        with_each(in_scope(transactions, rules), settings, columns)
+        with_each(in_scope(transactions, rules), settings, _RULE_COLUMNS)
         .where("direction = 'debit' OR (direction = 'credit' AND amount_usd >= min_amt)")
         .where("transaction_timestamp IS NOT NULL")
         .withColumn("second", epoch_second("transaction_timestamp"))
-        .selectExpr("*", "if(direction = 'credit', share * amount_usd, amount_usd) AS exact_size")
-        .selectExpr("* EXCEPT (exact_size)", "try_cast(ceil(exact_size, 2) AS DECIMAL(36, 2)) AS size")
-        .where("size IS NOT NULL")
+        .selectExpr("*", "CAST(amount_usd * 100 AS DECIMAL(18, 0)) AS cents", "cents * numerator AS product")
+        .selectExpr("*", f"if(direction = 'credit', coalesce({rounded_up}, product), cents) AS size")
     )
 
 
@@ -142,5 +162,5 @@ def _spans_per_credit_id(credits: DataFrame) -> DataFrame:
 def _aggregate_credits(
     debits: DataFrame, spans: DataFrame, rules: Sequence[Rule], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    longest = max([1, *(rule.window_days * DAY for rule in of_type(rules, RAPID_MOVEMENT))])
+    longest = max([1, *(rule.window_seconds for rule in of_type(rules, RAPID_MOVEMENT))])
     return aggregate_covering_spans(debits.distinct(), spans, _RULE_AND_ACCOUNT, longest, aggregates)

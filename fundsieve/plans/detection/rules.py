@@ -4,13 +4,15 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from fractions import Fraction
 from math import floor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.parsing import PLAIN_NUMBER, has_form
-from fundsieve.operators.ranking import first_per_key
+from fundsieve.functions.times import DAY, HOUR
+from fundsieve.schemas import LANDING_ORDER
 from fundsieve.sources.scratch import materialize
 
 STRUCTURING = "structuring"
@@ -29,18 +31,10 @@ REQUIRED_PARAMETERS = {
     CTR_THRESHOLD: ("min_amt",),
 }
 
-# Each parameter's greatest useful size: no amount, count or span of time comes near it.
-_PARAMETER_LIMITS = {
-    "min_amt": 10**20,
-    "max_amt": 10**20,
-    "window_hrs": 10**8,
-    "min_count": 10**18,
-    "window_days": 10**7,
-    "min_pct_outbound": 10**18,
-}
+PARAMETERS = ("min_amt", "max_amt", "window_hrs", "min_count", "window_days", "min_pct_outbound")
 
-# Rules are written by hand and become part of the query plan. A longer table is a mistake, and is refused.
-MAX_RULES = 1_000
+# No amount, share of an amount, count or span of seconds in the data comes near these.
+_BEYOND_ANY = {"amount": 10**20, "share": 10**19, "count": 10**18, "seconds": 10**12}
 
 _RULE_INPUTS = (
     "transaction_id",
@@ -56,9 +50,14 @@ _RULE_INPUTS = (
 _EVIDENCE = ("counterparty_country_standardized", "txn_count_velocity_7day")
 
 
+def comparable(value: int | Decimal, unit: str) -> int | Decimal:
+    """A threshold that fits Spark's types, and compares with every value in the data just as `value` does."""
+    return max(-_BEYOND_ANY[unit], min(value, _BEYOND_ANY[unit]))
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A usable rule. Parameters that its type does not need are None."""
+    """A usable rule, with its thresholds as they were written. Those that its type does not need are None."""
 
     rule_id: str
     rule_type: str
@@ -69,29 +68,48 @@ class Rule:
     window_days: int | None = None
     min_pct_outbound: Decimal | None = None
 
+    @property
+    def window_seconds(self) -> int:
+        return comparable(self.window_hrs * HOUR if self.rule_type == STRUCTURING else self.window_days * DAY, "seconds")
+
+    @property
+    def outbound_share(self) -> Fraction:
+        return Fraction(comparable(self.min_pct_outbound, "share"))
+
     @property
     def smallest_amount(self) -> int:
         """No transaction below this amount matters to the rule."""
         if self.rule_type != RAPID_MOVEMENT:
-            return self.min_amt
+            return comparable(self.min_amt, "amount")
         if self.min_pct_outbound < 0 or self.min_amt < 0:
-            return -_PARAMETER_LIMITS["min_amt"]
-        return min(self.min_amt, floor(self.min_amt * self.min_pct_outbound))
-
-    @property
-    def scope(self) -> str:
-        """SQL condition that holds for every transaction that matters to the rule."""
-        large_enough = f"amount_usd >= {self.smallest_amount}"
-        if self.rule_type == STRUCTURING:
-            return f"{large_enough} AND amount_usd <= {self.max_amt}"
-        if self.rule_type == HIGH_RISK_COUNTRY:
-            return f"{large_enough} AND is_high_risk_counterparty_country"
-        return large_enough
+            return -_BEYOND_ANY["amount"]
+        return comparable(min(self.min_amt, floor(self.min_amt * self.outbound_share)), "amount")
 
 
 def one_row_per_rule(raw_rule: DataFrame) -> DataFrame:
-    """The rule table with unique ids. If a file lands again under a new name, a fixed order decides."""
-    return first_per_key(raw_rule, ["rule_id"], "effective_date DESC, threshold_params, rule_type, rule_name")
+    """The rules in force: each with the name and thresholds of its latest landed row, and the type of its first."""
+    landing_order = [name for name in LANDING_ORDER if name in raw_rule.columns]
+    edition = ", ".join([*landing_order, "threshold_params", "rule_type", "rule_name"])
+    return (
+        raw_rule.groupBy("rule_id")
+        .agg(F.expr(f"min(struct({edition})) AS first"), F.expr(f"max(struct({edition})) AS latest"))
+        .select("rule_id", "latest.rule_name", "first.rule_type", "latest.threshold_params")
+    )
+
+
+def read_parameters(raw_rule: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the parameters of these `names` as numbers, and `params`, which is null unless the JSON is one object."""
+    fields = ", ".join(f"{name}: VARIANT" for name in names)
+    # Spark stops reading after the first JSON value. In a list with a last element to reach, it cannot. That element
+    # holds a digest of the text, which the text itself cannot contain.
+    seal = "sha2(threshold_params, 256)"
+    listed = F.from_json(
+        F.expr(f"""concat('[', threshold_params, ', {{"seal": "', {seal}, '"}}]')"""),
+        f"ARRAY<STRUCT<{fields}, seal: STRING>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    params = f"if(size(listed) = 2 AND get(listed, 1).seal = {seal}, get(listed, 0), NULL) AS params"
+    return raw_rule.withColumn("listed", listed).selectExpr("*", params).selectExpr("*", *map(_number, names))
 
 
 def parse_rules(raw_rule: DataFrame) -> DataFrame:
@@ -106,14 +124,13 @@ def parse_rules(raw_rule: DataFrame) -> DataFrame:
         for rule_type, names in REQUIRED_PARAMETERS.items()
     )
     return (
-        _with_json_object(raw_rule)
-        .selectExpr("*", *map(_number, _PARAMETER_LIMITS))
+        read_parameters(raw_rule, PARAMETERS)
         .selectExpr("*", f"CASE rule_type {is_complete} END AS is_complete")
         .selectExpr(
             "rule_id",
             "rule_type",
             f"CASE rule_type {severity} ELSE {OTHER_SEVERITY} END AS severity",
-            *_PARAMETER_LIMITS,
+            *PARAMETERS,
             """CASE WHEN is_complete IS NULL THEN 'unknown_type'
                     WHEN params IS NULL THEN 'bad_json'
                     WHEN NOT is_complete THEN 'missing_parameter'
@@ -124,15 +141,13 @@ def parse_rules(raw_rule: DataFrame) -> DataFrame:
 
 
 def usable_rules(raw_rule: DataFrame) -> list[Rule]:
-    """The rules that can be evaluated, from a table with one row per rule."""
-    rows = parse_rules(raw_rule).coalesce(1).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"The rule table has more than {MAX_RULES} rules.")
-    return [
-        Rule(row.rule_id, row.rule_type, **_required_parameters(row.asDict()))
-        for row in sorted(rows, key=lambda row: row.rule_id)
-        if row.status == "usable"
-    ]
+    """The rules that can be evaluated, from a table with one row per rule.
+
+    Rules are settings, written by hand, and do not grow with the data. They become part of the query plan, since
+    joining them to the transactions would be a cross join.
+    """
+    rows = (row for row in parse_rules(raw_rule).collect() if row.status == "usable")
+    return [Rule(row.rule_id, row.rule_type, **_required_parameters(row.asDict())) for row in sorted(rows)]
 
 
 def of_type(rules: Iterable[Rule], *rule_types: str) -> list[Rule]:
@@ -145,7 +160,8 @@ def in_scope(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return transactions.where("false")
     # The single bound reaches a Parquet scan, and spares most rows the list of alternatives.
     smallest = min(rule.smallest_amount for rule in rules)
-    scopes = " OR ".join(sorted({rule.scope for rule in rules}))
+    types = sorted({rule.rule_type for rule in rules})
+    scopes = " OR ".join(_scope(rule_type, of_type(rules, rule_type)) for rule_type in types)
     return transactions.where(f"amount_usd >= {smallest} AND ({scopes})")
 
 
@@ -167,17 +183,14 @@ def evidence_columns(transactions: DataFrame) -> list[str]:
     return [name for name in _EVIDENCE if name in transactions.columns]
 
 
-def _with_json_object(raw_rule: DataFrame) -> DataFrame:
-    """Add `params`: the JSON values of the parameters, or null if the thresholds are not one valid object."""
-    fields = ", ".join(f"{name}: VARIANT" for name in _PARAMETER_LIMITS)
-    # Spark stops reading after the first JSON value. In a list with a last element to reach, it cannot.
-    listed = F.from_json(
-        F.expr("""concat('[', threshold_params, ', {"is_last": true}]')"""),
-        f"ARRAY<STRUCT<{fields}, is_last: STRING>>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
-    is_whole = "size(listed) = 2 AND get(listed, 1).is_last = 'true'"
-    return raw_rule.withColumn("listed", listed).selectExpr("*", f"if({is_whole}, get(listed, 0), NULL) AS params")
+def _scope(rule_type: str, rules: Sequence[Rule]) -> str:
+    """SQL condition that holds for every transaction that matters to some rules of one type."""
+    large_enough = f"amount_usd >= {min(rule.smallest_amount for rule in rules)}"
+    if rule_type == STRUCTURING:
+        return f"{large_enough} AND amount_usd <= {comparable(max(rule.max_amt for rule in rules), 'amount')}"
+    if rule_type == HIGH_RISK_COUNTRY:
+        return f"{large_enough} AND is_high_risk_counterparty_country"
+    return large_enough
 
 
 def _number(name: str) -> str:
@@ -190,8 +203,5 @@ def _number(name: str) -> str:
 
 
 def _required_parameters(rule: Mapping[str, object]) -> dict[str, int | Decimal]:
-    values = {}
-    for name in REQUIRED_PARAMETERS[rule["rule_type"]]:
-        value = max(-_PARAMETER_LIMITS[name], min(rule[name], _PARAMETER_LIMITS[name]))
-        values[name] = Decimal(str(value)) if name == "min_pct_outbound" else int(value)
-    return values
+    names = REQUIRED_PARAMETERS[rule["rule_type"]]
+    return {name: Decimal(str(rule[name])) if name == "min_pct_outbound" else int(rule[name]) for name in names}

@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.times import HOUR, epoch_second
+from fundsieve.functions.times import epoch_second
 from fundsieve.operators.ranking import first_per_key
 from fundsieve.operators.trailing import bucket_of, trailing_totals
-from fundsieve.plans.detection.rules import STRUCTURING, Rule, evidence_columns, in_scope, of_type, with_each
+from fundsieve.plans.detection.rules import (
+    STRUCTURING,
+    Rule,
+    comparable,
+    evidence_columns,
+    in_scope,
+    of_type,
+    with_each,
+)
 
 _RULE_COLUMNS = {
     "rule_id": "STRING",
@@ -29,7 +37,16 @@ def band_rows(transactions: DataFrame, rules: Sequence[Rule], direction: str | N
     `direction` None takes both directions.
     """
     rules = of_type(rules, STRUCTURING)
-    settings = [(r.rule_id, r.min_amt, r.max_amt, r.window_hrs * HOUR, r.min_count) for r in rules]
+    settings = [
+        (
+            rule.rule_id,
+            comparable(rule.min_amt, "amount"),
+            comparable(rule.max_amt, "amount"),
+            rule.window_seconds,
+            comparable(rule.min_count, "count"),
+        )
+        for rule in rules
+    ]
     directions = [direction] if direction else ["debit", "credit"]
     return (
         with_each(in_scope(transactions, rules), settings, _RULE_COLUMNS)

@@ -9,6 +9,7 @@ from fundsieve.plans.detection.rules import (
     CTR_THRESHOLD,
     HIGH_RISK_COUNTRY,
     Rule,
+    comparable,
     evidence_columns,
     in_scope,
     of_type,
@@ -24,7 +25,7 @@ def qualifying_rows(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame
     High-risk-country rules need the column `is_high_risk_counterparty_country`.
     """
     rules = of_type(rules, HIGH_RISK_COUNTRY, CTR_THRESHOLD)
-    settings = [(rule.rule_id, rule.min_amt, rule.rule_type == CTR_THRESHOLD) for rule in rules]
+    settings = [(rule.rule_id, comparable(rule.min_amt, "amount"), rule.rule_type == CTR_THRESHOLD) for rule in rules]
     rows = with_each(in_scope(transactions, rules), settings, _RULE_COLUMNS).where("amount_usd >= min_amt")
     if of_type(rules, HIGH_RISK_COUNTRY):
         return rows.where("in_any_country OR is_high_risk_counterparty_country")

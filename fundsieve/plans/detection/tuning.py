@@ -16,6 +16,7 @@ from fundsieve.plans.detection.rules import (
     HIGH_RISK_COUNTRY,
     STRUCTURING,
     Rule,
+    comparable,
     of_type,
     screen,
     with_each,
@@ -70,20 +71,24 @@ def threshold_matrix(
     case_reviews: DataFrame,
     percentages: Sequence[int] = THRESHOLD_PERCENTAGES,
 ) -> DataFrame:
-    """Hits, accounts and outcomes of each amount rule with its limit set to percentages of today's."""
+    """Hits, accounts and outcomes of each amount rule with its limit set to percentages of today's.
+
+    A `trial_amount` too large for its column shows as null, and is applied all the same.
+    """
     rules = of_type(rules, HIGH_RISK_COUNTRY, CTR_THRESHOLD)
+    amounts = [(rule.rule_id, pct, Decimal(f"{rule.min_amt * pct}e-2")) for rule, pct in product(rules, percentages)]
     trials = _settings_table(
         transactions.sparkSession,
-        [(rule.rule_id, pct, Decimal(rule.min_amt * pct) / 100) for rule, pct in product(rules, percentages)],
-        {"rule_id": "STRING", "threshold_pct": "INT", "trial_amount": "DECIMAL(28, 2)"},
-    )
+        [(rule_id, pct, amount, comparable(amount, "amount")) for rule_id, pct, amount in amounts],
+        {"rule_id": "STRING", "threshold_pct": "INT", "trial_amount": "STRING", "trial_limit": "DECIMAL(28, 2)"},
+    ).withColumn("trial_amount", F.col("trial_amount").try_cast("decimal(28, 2)"))
     loosest = [replace(rule, min_amt=min(rule.min_amt * pct // 100 for pct in percentages)) for rule in rules]
     # A re-sent transaction is a hit as long as the largest of its amounts meets the limit.
     largest = qualifying_rows(transactions, loosest).groupBy(*ALERT_KEY).agg(F.expr("max(amount_usd) AS amount_usd"))
     counts = (
         with_decisions(largest, case_reviews)
         .join(trials, "rule_id")
-        .where("amount_usd >= trial_amount")
+        .where("amount_usd >= trial_limit")
         .groupBy(*trials.columns)
         .agg(
             F.expr("count(*) AS hit_count"),
@@ -93,7 +98,7 @@ def threshold_matrix(
             F.expr("count_if(disposition = 'sar_filed') AS sar_count"),
         )
     )
-    return _counts_or_zero(trials, counts)
+    return _counts_or_zero(trials, counts).drop("trial_limit")
 
 
 def structuring_grid(

@@ -6,6 +6,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 LOAD_TIMESTAMP = "load_timestamp"
 
+# Rules have no load time of their own, so the load notes on each row where its file stands among all that landed.
+LANDING_ORDER = ("load_number", "landed_at", "file_path")
+
 # Source columns are text, so that bad values survive the load and can be flagged. These are the exceptions.
 _TYPED_COLUMNS = {
     LOAD_TIMESTAMP: TimestampNTZType(),

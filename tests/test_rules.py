@@ -9,7 +9,7 @@ import pytest
 
 from fundsieve.plans.detection.alerts import find_hits
 from fundsieve.plans.detection.rapid_movement import movements, rapid_outflows
-from fundsieve.plans.detection.rules import MAX_RULES, Rule, parse_rules, usable_rules
+from fundsieve.plans.detection.rules import Rule, parse_rules, usable_rules
 from fundsieve.plans.detection.structuring import structuring_hits
 from fundsieve.plans.silver.transactions import type_transactions
 from fundsieve.queries.context import first_build
@@ -50,14 +50,26 @@ def test_thresholds_are_read_strictly(spark):
             (None, "bad_json"),
         ),
         **dict.fromkeys(['{"min_amt": 5}]', '{"min_amt": 5,}', '{"min_amt": 5, "a": NaN}'], (None, "bad_json")),
+        '{"min_amt": 5}, {"seal": "true"}]': (None, "bad_json"),
     }
     parsed = parse_rules(rule_table(spark, *(("ctr_threshold", text) for text in outcomes))).collect()
     assert {text: (row.min_amt, row.status) for text, row in zip(outcomes, parsed, strict=True)} == outcomes
 
 
-def test_an_overlong_rule_table_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="more than"):
-        usable_rules(rule_table(spark, *[("ctr_threshold", "{}")] * (MAX_RULES + 1)))
+def test_any_number_of_rules_runs(spark):
+    rules = usable_rules(rule_table(spark, *(("ctr_threshold", f'{{"min_amt": {limit}}}') for limit in range(1500))))
+    hits = find_hits(typed(spark, posting("large", START, 5000), posting("small", START, 9)), rules)
+    assert bag(hits, "transaction_id") == {("large",): 1500, ("small",): 10}
+
+
+def test_a_share_stays_exact_beside_any_other_rule(spark):
+    shares = ["0.9", "1e18", "1e999", "1e-300", "0.9000000000000001"]
+    settings = [f'{{"min_amt": 1, "window_days": 1, "min_pct_outbound": {share}}}' for share in shares]
+    rules = usable_rules(rule_table(spark, *(("rapid_movement", text) for text in settings)))
+    debits = enumerate(["0", "0.01", "899.99", "900", "900.01"], 1)
+    rows = typed(spark, posting("in", START, 1000, "credit"), *(posting(size, START + n * HOUR, size) for n, size in debits))
+    hits = bag(find_hits(rows, rules), "rule_id", "transaction_id")
+    assert hits == Counter([("0", "900"), ("3", "0.01"), ("4", "900.01")])
 
 
 def test_absurd_thresholds_still_mean_what_they_say(spark):
@@ -75,6 +87,7 @@ def test_absurd_thresholds_still_mean_what_they_say(spark):
         posting("late", "9999-12-31 00:00:00", -5),
     )
     assert bag(find_hits(rows, rules), "rule_id", "transaction_id") == Counter([("0", "late"), ("2", "late")])
+    assert rules[-1].min_amt == 10**30
 
 
 def test_structuring_includes_both_ends_of_window_and_band(spark):
