@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.operators.joins import look_up
-from fundsieve.sources.scratch import materialize
+from fundsieve.sources.scratch import iterate
 
 
 def links_within_groups(members: DataFrame) -> DataFrame:
@@ -21,9 +21,7 @@ def connected_components(nodes: DataFrame, column: str, links: DataFrame) -> Dat
     links never multiply, and no step gathers a node's neighbours in one place.
     """
     edges = links.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
-    edges = materialize(edges.distinct(), "links")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+    edges = iterate(edges.distinct(), lambda stars: _small_star(_large_star(stars)), _is_star_forest, "links")
     labelled = nodes.join(edges.selectExpr(f"high AS {column}", "low"), column, "left")
     return labelled.selectExpr(*nodes.columns, f"coalesce(low, {column}) AS component")
 
@@ -33,17 +31,18 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
     Each pass doubles the distance that a node looks ahead, so a path of n nodes takes log2(n) passes.
     """
-    reach = materialize(parents.selectExpr("node", "parent AS root", "1 AS hops", "true AS has_moved"), "ancestors")
-    while not reach.where("has_moved").isEmpty():
+
+    def jump(reach: DataFrame) -> DataFrame:
         ahead = reach.selectExpr("node AS root", "root AS further_root", "hops AS further_hops")
-        jumped = reach.join(ahead, "root", "left").selectExpr(
+        return reach.join(ahead, "root", "left").selectExpr(
             "node",
             "coalesce(further_root, root) AS root",
             "hops + coalesce(further_hops, 0) AS hops",
             "further_root IS NOT NULL AS has_moved",
         )
-        reach = materialize(jumped, "ancestors")
-    return reach.drop("has_moved")
+
+    start = parents.selectExpr("node", "parent AS root", "1 AS hops", "true AS has_moved")
+    return iterate(start, jump, lambda reach: reach.where("has_moved").isEmpty(), "ancestors").drop("has_moved")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -35,6 +35,10 @@ class Folder:
         finally:
             self._files.delete(child, True)
 
+    def remove(self) -> None:
+        """Delete the folder and all in it. This is only for folders that the caller itself has made."""
+        self._files.delete(self._path, True)
+
     def qualified_path(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()

@@ -1,7 +1,7 @@
 """Scratch space in the folder that the cluster shares through `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -32,16 +32,33 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, into a Parquet table in scratch space.
 
     This cuts the lineage and survives the loss of executors. It also shows Spark the true size of the
     result, from which Spark chooses between a broadcast and a shuffle with skew splitting.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool], purpose: str
+) -> DataFrame:
+    """Apply `step` until `is_done`. Each pass is materialized, and frees what it and the pass before it took."""
+    spark = start.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    state = _written(start, path)
+    while not is_done(state):
+        previous, path = path, scratch_folder(spark, purpose)
+        with short_lived_scratch(spark):
+            state = _written(step(state), path)
+        Folder(spark, previous).remove()
+    return state
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> str:
