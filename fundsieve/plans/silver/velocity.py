@@ -50,7 +50,8 @@ def add_velocity(
         return _velocity_by_instant(with_row_ids(transactions))
     busy_ids, is_busy = F.broadcast(busy.toDF("busy_id")), F.expr("account_id = busy_id")
     ordinary = _velocity_by_window(transactions.join(busy_ids, is_busy, "left_anti"))
-    return ordinary.unionByName(_velocity_by_instant(with_row_ids(transactions).join(busy_ids, is_busy, "left_semi")))
+    of_busy_accounts = materialize(transactions.join(busy_ids, is_busy, "left_semi"), "busy-transactions")
+    return ordinary.unionByName(_velocity_by_instant(with_row_ids(of_busy_accounts)))
 
 
 def look_up_velocity(rows: DataFrame, time_column: str, transactions: DataFrame, sought: DataFrame) -> DataFrame:
@@ -108,25 +109,21 @@ def _velocity_by_window(transactions: DataFrame) -> DataFrame:
 def _velocity_by_instant(numbered: DataFrame) -> DataFrame:
     """Compute the figures once per account and second, and join them back to rows that have a `row_id`."""
     rows = numbered.withColumn("second", _instant("transaction_timestamp"))
+    instants = rows.groupBy("account_id", "transaction_date", "second").agg(
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _MEASURES.items()),
+        F.expr("min(struct(transaction_id, load_timestamp, row_id)).row_id AS first_id"),
+    )
+    instants = materialize(instants, "busy-instants")
 
     # Only the row that opens a day can be more than 0 days after the previous one.
     previous_day = "lag(transaction_date) OVER (PARTITION BY account_id ORDER BY transaction_date)"
     openers = (
-        rows.where("transaction_date IS NOT NULL")
+        instants.where("transaction_date IS NOT NULL")
         .groupBy("account_id", "transaction_date")
-        .agg(F.expr("min(struct(second, transaction_id, load_timestamp, row_id)) AS opener"))
-        .selectExpr(
-            "account_id",
-            "opener.second",
-            "opener.row_id AS opener_id",
-            f"datediff(transaction_date, {previous_day}) AS idle_days",
-        )
-    )
-    instants = (
-        rows.groupBy("account_id", "second")
-        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in _MEASURES.items()))
-        .join(openers, ["account_id", "second"], "left")
+        .agg(F.expr("min(second) AS second"), F.expr("min_by(first_id, second) AS opener_id"))
+        .selectExpr("account_id", "second", "opener_id", f"datediff(transaction_date, {previous_day}) AS idle_days")
     )
+    instants = instants.drop("transaction_date", "first_id").join(openers, ["account_id", "second"], "left")
     figures = trailing_totals(instants, ["account_id"], WINDOW, {f"window_{name}": name for name in _MEASURES})
 
     # A flood of rows at one second is a skewed join partition, which Spark splits.
