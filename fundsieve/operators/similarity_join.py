@@ -4,9 +4,11 @@ Two names of lengths a and b with m matching characters have a Jaro score of at
 To reach a threshold they can thus differ in only a few letters, whatever their order, and in fewer still
 if they start differently. That gives two filters, neither of which loses a pair:
 
-1. In a crowded block, names meet only if they share a signature: their first letter, or what is left of
-   their bitmap of letters under one of a family of masks. The family is such that one of its masks hides
-   all differences between any two bitmaps that are close enough (Pagh, "CoveringLSH", 2016).
+1. Names meet only if they share a signature. For each prefix length from 0 to 4 at which a name's prefix is
+   still crowded within its block, it signs that prefix together with what is left of its bitmap of letters
+   under each of a family of masks. The family is such that one of its masks hides all differences between any
+   two bitmaps that are close enough for that prefix (Pagh, "CoveringLSH", 2016). The first prefix that is not
+   crowded is a signature on its own.
 2. Names that meet are compared by their bitmaps, inside the join. Only the few that pass are scored.
 """
 
@@ -21,7 +23,7 @@ from fundsieve.functions.similarity import PREFIX_LENGTH, PREFIX_WEIGHT, jaro_wi
 from fundsieve.operators.joins import join_in_tiles, look_up
 from fundsieve.sources.scratch import materialize
 
-# Up to this many names, a block has fewer partners to offer than a name would have signatures.
+# Up to this many names, a prefix has fewer partners to offer than a name would have signatures.
 SMALL_BLOCK_NAMES = 128
 TILE_ROWS = 2_000
 
@@ -54,12 +56,8 @@ def similar_names(
     """
     described = materialize(_describe(names, block, small_block), "described-names")
 
-    # A name is indexed for its own length, and probes for all the longer lengths that could match it.
-    overlap = _required_overlap(threshold, prefix=0)
-    own_radius = _radius("size", overlap)
-    widest_radius = _radius(f"floor(size / {overlap - 1}D)", overlap)
-    probes = _signatures(described, f"sequence({own_radius}, {widest_radius})").select(*block, "signature", *_TRAITS)
-    index = _signatures(described, f"array({own_radius})").selectExpr(
+    probes = _signatures(described, threshold, for_longer=True).select(*block, "signature", *_TRAITS)
+    index = _signatures(described, threshold, for_longer=False).selectExpr(
         *block, "signature", *(f"{trait} AS other_{trait}" for trait in _TRAITS)
     )
     return (
@@ -97,8 +95,14 @@ def covering_masks(radius: int) -> list[int]:
 
 
 def _describe(names: DataFrame, block: Sequence[str], small_block: int) -> DataFrame:
-    """Add each name's length, bitmap and first letters as a number, and whether its block is crowded."""
-    crowded = names.groupBy(*block).agg(F.expr(f"count(*) > {small_block} AS is_crowded")).where("is_crowded")
+    """Add each name's length, bitmap and first letters as a number, and how many of its prefixes are crowded."""
+    names = names.withColumn("prefix", F.expr(f"left(name, {PREFIX_LENGTH})"))
+    crowded_prefixes = " + ".join(
+        f"int(sum(count) OVER (PARTITION BY {', '.join(block)}, left(prefix, {length})) > {small_block})"
+        for length in range(PREFIX_LENGTH + 1)
+    )
+    crowded = names.groupBy(*block, "prefix").count().repartition(*block)
+    crowded = crowded.selectExpr(*block, "prefix", f"{crowded_prefixes} AS crowded_prefixes").where("crowded_prefixes > 0")
     bitmap = " + ".join(
         f"if(length(replace(name, '{letter}')) <= length(name) - {times}, {1 << bit}L, 0)"
         for bit, (letter, times) in enumerate(_BITS)
@@ -106,7 +110,8 @@ def _describe(names: DataFrame, block: Sequence[str], small_block: int) -> DataF
     # Signatures multiply the rows, so even a short list of names is worth spreading over all cores.
     cores = names.sparkSession.sparkContext.defaultParallelism
     return (
-        look_up(names, crowded, block, "left")
+        look_up(names, crowded, [*block, "prefix"], "left")
+        .fillna({"crowded_prefixes": 0})
         .repartition(cores, *block, "name")
         .selectExpr(
             "*",
@@ -139,10 +144,21 @@ def _bitmaps_allow(threshold: float) -> str:
     return f"{most_matches} / size + {most_matches} / other_size >= CASE {required} END"
 
 
-def _signatures(described: DataFrame, radii: str) -> DataFrame:
-    """One row per name and signature. In a small block, all names have the same single one."""
+def _signatures(described: DataFrame, threshold: float, for_longer: bool) -> DataFrame:
+    """One row per name and signature: for its own length, or also for all longer ones that could match it."""
+
+    def of_prefix(length: int) -> str:
+        overlap = _required_overlap(threshold, length)
+        longest = f"floor(size / {max(overlap - 1, _SLACK)}D)" if for_longer else "size"
+        radii, prefix = f"sequence({_radius('size', overlap)}, {_radius(longest, overlap)})", f"left(name, {length})"
+        masked = f"radius -> transform(masks[radius], mask -> xxhash64({prefix}, radius, mask, bitmap & mask))"
+        return f"""
+            CASE WHEN {length} < crowded_prefixes THEN flatten(transform({radii}, {masked}))
+                 WHEN {length} = crowded_prefixes THEN array(xxhash64({prefix}))
+                 ELSE array()
+            END"""
+
     masks = json.dumps([covering_masks(radius) for radius in range(_WIDEST_RADIUS + 1)])
-    masked = f"transform({radii}, radius -> transform(masks[radius], mask -> xxhash64(radius, mask, bitmap & mask)))"
-    signatures = f"if(is_crowded, array_append(flatten({masked}), xxhash64(left(name, 1))), array(0L))"
+    signatures = ", ".join(map(of_prefix, range(PREFIX_LENGTH + 1)))
     with_masks = described.withColumn("masks", F.from_json(F.lit(masks), "ARRAY<ARRAY<BIGINT>>"))
-    return with_masks.selectExpr("*", f"explode({signatures}) AS signature")
+    return with_masks.selectExpr("*", f"explode(concat({signatures})) AS signature")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.parsing import is_tax_number
 from fundsieve.operators.graphs import connected_components, links_within_groups
-from fundsieve.operators.joins import look_up
-from fundsieve.operators.similarity_join import similar_names
+from fundsieve.operators.joins import join_in_tiles, look_up
+from fundsieve.operators.similarity_join import TILE_ROWS, similar_names
 from fundsieve.plans.silver.customers import identities
 from fundsieve.sources.scratch import materialize
 
@@ -22,11 +22,10 @@ def likely_duplicates(customers: DataFrame, min_similarity: float = MIN_SIMILARI
     bearers = materialize(bearers.distinct(), "name-bearers")
     names = bearers.groupBy("dob", "name").count()
     shared = names.where("count > 1").selectExpr("dob", "name", "name AS other_name", "1D AS similarity")
+    offers = similar_names(names.drop("count"), ["dob"], min_similarity).unionByName(shared).join(bearers, ["dob", "name"])
+    others = bearers.selectExpr("customer_id AS other_id", "dob", "name AS other_name")
     return (
-        similar_names(names.drop("count"), ["dob"], min_similarity)
-        .unionByName(shared)
-        .join(bearers, ["dob", "name"])
-        .join(bearers.selectExpr("customer_id AS other_id", "dob", "name AS other_name"), ["dob", "other_name"])
+        join_in_tiles(offers, others, ["dob", "other_name"], TILE_ROWS)
         .where("customer_id != other_id")
         .groupBy(
             F.expr("least(customer_id, other_id) AS customer_id_a"),
