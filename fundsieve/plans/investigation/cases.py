@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.operators.graphs import connected_components, links_within_groups
 from fundsieve.operators.joins import look_up
-from fundsieve.plans.investigation.layering import large_debits
+from fundsieve.plans.investigation.transfers import large_debits
 from fundsieve.sources.scratch import materialize
 
 

@@ -1,33 +1,11 @@
-"""Layering: large sums that hop from account to account, losing little on the way.
-
-One transfer follows another if it leaves the account that received the other, strictly later and within
-72 hours, and is 90% to 100% of its amount. A settlement account sends and receives so many transfers that
-the pairs cannot be listed, so each transfer only ever learns aggregates over its predecessors.
-"""
-
-from collections.abc import Mapping
+"""Layering: large sums that hop from account to account, losing little on the way."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.times import HOUR, epoch_second
 from fundsieve.operators.graphs import follow_to_roots
-from fundsieve.operators.joins import look_up
-from fundsieve.operators.ranking import first_per_key
-from fundsieve.operators.spans import aggregate_covering_spans
-from fundsieve.sources.scratch import materialize
-
-LARGE_TRANSFER = 10_000
-LONGEST_PAUSE = 72 * HOUR
-LEAST_PERCENT_PASSED_ON = 90
-
-_MAX_CENTS = 10**18
-
-
-def large_debits(transactions: DataFrame) -> DataFrame:
-    """Large payments from an account to another party."""
-    payments = transactions.where("direction = 'debit' AND counterparty_id != account_id")
-    return payments.where(f"amount_usd >= {LARGE_TRANSFER}")
+from fundsieve.plans.investigation.transfers import internal_transfers, over_predecessors
+from fundsieve.sources.scratch import iterate, materialize
 
 
 def longest_chains(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
@@ -37,93 +15,46 @@ def longest_chains(transactions: DataFrame, raw_account: DataFrame) -> DataFrame
     in logarithmically many passes, however long they are. Transfers with several predecessors then move
     to one with a better chain, until none can. This policy iteration usually ends after a step or two.
     """
-    transfers = materialize(_internal_transfers(transactions, raw_account), "transfers")
+    transfers = materialize(internal_transfers(transactions, raw_account), "transfers")
     offers = transfers.selectExpr("*", "1 AS predecessors", "struct(second, transaction_id) AS latest")
-    parents = _over_predecessors(transfers, offers, {"predecessors": "sum", "latest": "max"}).selectExpr(
-        "transaction_id AS node", "latest.transaction_id AS parent", "predecessors > 1 AS has_choice"
-    )
-    parents = materialize(parents, "parents")
-    chains = _measure_chains(transfers, parents)
-
-    has_moved = not parents.where("has_choice").isEmpty()
-    while has_moved:
-        parents = materialize(_choose_parents(chains, parents), "parents")
-        if has_moved := not parents.where("has_moved").isEmpty():
-            chains = _measure_chains(transfers, parents)
-
+    parents = over_predecessors(transfers, offers, {"predecessors": "sum", "latest": "max"})
+    unmeasured = transfers.join(parents, "transaction_id", "left").selectExpr(
+        *transfers.columns,
+        "latest.transaction_id AS parent",
+        "predecessors > 1 AS has_choice",
+        "0 AS chain_length",
+        "transaction_id AS origin",
+    )
+    chains = iterate(_measured(materialize(unmeasured, "parents")), _improved, _is_settled, "chains")
     return chains.where("chain_length > 1").selectExpr(
         "transaction_id", "account_id", "counterparty_id", "chain_length", "origin AS origin_transaction_id"
     )
 
 
-def _measure_chains(transfers: DataFrame, parents: DataFrame) -> DataFrame:
-    return transfers.join(follow_to_roots(parents), F.expr("transaction_id = node"), "left").selectExpr(
-        *transfers.columns, "coalesce(hops, 0) + 1 AS chain_length", "coalesce(root, transaction_id) AS origin"
-    )
-
-
-def _choose_parents(chains: DataFrame, parents: DataFrame) -> DataFrame:
-    """Move each transfer to the predecessor with the longest chain and least origin, if that is a gain."""
-    current = parents.join(chains, F.expr("node = transaction_id"))
-    offers = chains.selectExpr("*", "struct(-chain_length - 1 AS rank, origin, -second, transaction_id) AS best")
-    choices = _over_predecessors(current.where("has_choice"), offers, {"best": "min"})
-    is_gain = "coalesce(best.rank < -chain_length OR (best.rank = -chain_length AND best.origin < origin), false)"
-    return current.join(choices, "transaction_id", "left").selectExpr(
-        "node", f"if({is_gain}, best.transaction_id, parent) AS parent", "has_choice", f"{is_gain} AS has_moved"
-    )
-
-
-def _internal_transfers(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
-    own_accounts = raw_account.selectExpr("account_id AS counterparty_id").distinct()
-    timed = large_debits(transactions).where("transaction_timestamp IS NOT NULL")
-    internal = look_up(timed, own_accounts, ["counterparty_id"], "left_semi")
-    edges = ", ".join(f"{edge}L" for edge in _band_edges())
+def _measured(chains: DataFrame) -> DataFrame:
+    """Bring each chain's length and origin in line with the parents, and note whether it `has_changed`."""
+    roots = follow_to_roots(chains.where("parent IS NOT NULL").selectExpr("transaction_id AS node", "parent"))
+    length, origin = F.expr("coalesce(hops, 0) + 1"), F.expr("coalesce(root, transaction_id)")
+    has_changed = (length != F.col("chain_length")) | (origin != F.col("origin"))
     return (
-        first_per_key(internal, ["transaction_id"], "load_timestamp")
-        .withColumn("second", epoch_second("transaction_timestamp"))
-        .selectExpr("*", "CAST(amount_usd * 100 AS BIGINT) AS cents")
-        .selectExpr(
-            "transaction_id",
-            "account_id",
-            "counterparty_id",
-            "second",
-            "cents",
-            f"CAST(ceil(amount_usd * {LEAST_PERCENT_PASSED_ON}) AS BIGINT) AS least_cents_passed_on",
-            f"size(filter(array({edges}), edge -> edge <= cents)) AS band",
-        )
+        chains.join(roots, F.expr("transaction_id = node"), "left")
+        .withColumns({"chain_length": length, "origin": origin, "has_changed": has_changed})
+        .drop(*roots.columns)
     )
 
 
-def _band_edges() -> list[int]:
-    """Amounts in cents, each the least that the one before it cannot follow.
+def _improved(chains: DataFrame) -> DataFrame:
+    """Move each transfer to the predecessor with the longest chain and least origin, if that is a gain.
 
-    The amounts that can follow a transfer are then a lower part of its own band and an upper part of the
-    band below, so that each part has only one bound to test.
+    Chains only ever improve, so one that has not changed since it was last offered can win nobody over.
     """
-    edges = [LARGE_TRANSFER * 100]
-    while edges[-1] < _MAX_CENTS:
-        edges.append(edges[-1] * 100 // LEAST_PERCENT_PASSED_ON + 1)
-    return edges
+    offer = "struct(-chain_length - 1 AS rank, origin, -second, transaction_id) AS best"
+    choices = over_predecessors(chains.where("has_choice"), chains.where("has_changed").selectExpr("*", offer), {"best": "min"})
+    is_gain = "coalesce(best.rank < -chain_length OR (best.rank = -chain_length AND best.origin < origin), false)"
+    moves = {"parent": F.expr(f"if({is_gain}, best.transaction_id, parent)"), "has_changed": F.expr(is_gain)}
+    moved = materialize(chains.join(choices, "transaction_id", "left").withColumns(moves).drop("best"), "parents")
+    return moved if moved.where("has_changed").isEmpty() else _measured(moved)
 
 
-def _over_predecessors(later: DataFrame, earlier: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    """For each `later` transfer that follows any `earlier` ones, aggregates of their columns."""
-    arrivals = earlier.selectExpr(
-        "counterparty_id AS account_id",
-        "second + 1 AS first_second",
-        f"second + {LONGEST_PAUSE} AS last_second",
-        "stack(2, 'at most', band, -cents, 'at least', band - 1, least_cents_passed_on) AS (bound, band, size)",
-        *aggregates,
-    )
-    departures = later.selectExpr(
-        "transaction_id",
-        "account_id",
-        "band",
-        "second",
-        "stack(2, 'at most', -cents, 'at least', cents) AS (bound, size)",
-    )
-    return (
-        aggregate_covering_spans(departures, arrivals, ["account_id", "band", "bound"], LONGEST_PAUSE, aggregates)
-        .groupBy("transaction_id")
-        .agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()))
-    )
+def _is_settled(chains: DataFrame) -> bool:
+    return not chains.selectExpr("bool_or(has_changed) AND bool_or(has_choice)").first()[0]
