@@ -8,9 +8,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundsieve.functions.ratios import percent
 from fundsieve.functions.times import HOUR
 from fundsieve.operators.trailing import trailing_totals
-from fundsieve.plans.detection.alerts import ALERT_KEY, find_hits, with_decisions
+from fundsieve.plans.detection.alerts import ALERT_KEY, final_decisions, find_hits, with_decisions
 from fundsieve.plans.detection.rules import (
     CTR_THRESHOLD,
     HIGH_RISK_COUNTRY,
@@ -23,6 +24,7 @@ from fundsieve.plans.detection.rules import (
 )
 from fundsieve.plans.detection.structuring import band_rows
 from fundsieve.plans.detection.thresholds import qualifying_rows
+from fundsieve.sources.scratch import materialize
 
 # The settings that are tried unless the caller names others.
 THRESHOLD_PERCENTAGES = (50, 75, 100, 125, 150, 200)
@@ -127,6 +129,32 @@ def structuring_grid(
     return _counts_or_zero(grid, counts)
 
 
+def report_coverage(hits: DataFrame, rule_ids: DataFrame, transactions: DataFrame, case_reviews: DataFrame) -> DataFrame:
+    """For each of the `rule_ids` and for all rules: the transactions and filed reports caught, caught alone and missed."""
+    filed = final_decisions(case_reviews).where("disposition = 'sar_filed'").selectExpr("transaction_id", "true is_sar")
+    reported = materialize(transactions.select("transaction_id").join(filed, "transaction_id").distinct(), "reported")
+    caught = hits.groupBy("transaction_id").agg(F.expr("collect_set(rule_id) AS rules"))
+    counts = (
+        caught.join(reported, "transaction_id", "left")
+        .selectExpr("is_sar", "size(rules) = 1 AS is_sole", "explode(array_append(rules, NULL)) AS caught_by")
+        .groupBy("caught_by")
+        .agg(
+            F.expr("count(*) AS caught_transactions"),
+            F.expr("count_if(is_sar) AS caught_sars"),
+            F.expr("count_if(is_sole) AS sole_transactions"),
+            F.expr("count_if(is_sole AND is_sar) AS sole_sars"),
+        )
+    )
+    all_rules = _settings_table(hits.sparkSession, [("all", None)], {"scope": "STRING", "rule_id": "STRING"})
+    scopes, reports = all_rules.union(rule_ids.selectExpr("'rule'", "rule_id")), reported.count()
+    return (
+        scopes.join(counts, F.expr("rule_id <=> caught_by"), "left")
+        .drop("caught_by")
+        .fillna(0)
+        .selectExpr("*", f"{reports} - caught_sars AS missed_sars", f"{percent('caught_sars', str(reports))} sar_coverage_pct")
+    )
+
+
 def _settings_table(spark: SparkSession, settings: Sequence[tuple], columns: Mapping[str, str]) -> DataFrame:
     return with_each(spark.range(1, numPartitions=1), settings, columns).drop("id")
 

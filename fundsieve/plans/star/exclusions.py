@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.literals import wall_clock
 from fundsieve.operators.joins import flag_members, look_up
+from fundsieve.operators.ranking import with_row_ids
 from fundsieve.plans.silver.accounts import superseded_accounts
+from fundsieve.sources.scratch import materialize
 
 # Why a transaction of a known account cannot be keyed; null if it can.
 _UNKEYED_REASON = """
@@ -64,6 +66,46 @@ def orphan_alerts(alerts: DataFrame, dim_account: DataFrame, logged_at: datetime
     return _logged(rows, F.lit("the account is unknown or has no known customer"), logged_at)
 
 
+def repeated_transactions(
+    transactions: DataFrame, dim_account: DataFrame, dim_date: DataFrame, logged_at: datetime
+) -> DataFrame:
+    """Transaction rows that could be keyed but lose to an earlier row of their id, beside the row that was kept."""
+    repeated_ids = transactions.groupBy("transaction_id").count().where("count > 1").drop("count")
+    contested = transactions.join(materialize(repeated_ids, "repeated-ids"), "transaction_id", "left_semi")
+    eligible = _flag_calendar(contested, dim_date).where(f"{_UNKEYED_REASON} IS NULL")
+    eligible = eligible.join(dim_account, "account_id", "left_semi")
+    own_columns = ["transaction_id", "account_id", "amount_usd", "load_timestamp"]
+    numbered = with_row_ids(materialize(eligible.select(own_columns), "contested-rows"))
+    kept = numbered.groupBy("transaction_id").agg(F.expr("min(struct(load_timestamp, row_id, amount_usd)) AS kept"))
+    rows = (
+        look_up(numbered, kept, ["transaction_id"])
+        .where("row_id != kept.row_id")
+        .selectExpr(
+            *own_columns,
+            "kept.amount_usd AS kept_amount_usd",
+            "kept.load_timestamp AS kept_load_timestamp",
+            "amount_usd - kept.amount_usd AS amount_difference",
+        )
+    )
+    reason = """
+        CASE WHEN load_timestamp = kept_load_timestamp THEN 'exact_copy'
+             WHEN amount_usd IS DISTINCT FROM kept_amount_usd THEN 'amount_changed'
+             ELSE 'resent'
+        END"""
+    return _logged(rows, F.expr(reason), logged_at)
+
+
+def misdated_alerts(alerts: DataFrame, dim_account: DataFrame, dim_date: DataFrame, logged_at: datetime) -> DataFrame:
+    """Alerts of known accounts whose own date is missing, or whose date or decision lies outside the calendar."""
+    reason = F.expr("""
+        CASE WHEN alert_date IS NULL THEN 'no_alert_date'
+             WHEN NOT has_alert_date_key THEN 'alert_outside_calendar'
+             WHEN disposition_date IS NOT NULL AND NOT has_disposition_date_key THEN 'disposition_outside_calendar'
+        END""")
+    rows = _flag_alert_dates(alerts, dim_date).where(reason.isNotNull()).join(dim_account, "account_id", "left_semi")
+    return _logged(rows, reason, logged_at).select(*alerts.drop("country").columns, "exclusion_reason", "logged_at")
+
+
 def reconcile_transactions(transactions: DataFrame, dim_account: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Rows and dollars by outcome: loaded into the fact, or left out for the first reason that applies."""
     judged = (
@@ -94,9 +136,7 @@ def reconcile_transactions(transactions: DataFrame, dim_account: DataFrame, dim_
 
 def reconcile_alerts(alerts: DataFrame, dim_account: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Alerts and filed reports by outcome: loaded into the fact, or left out for the first reason that applies."""
-    flagged = alerts.join(dim_account.select("account_id", "account_key"), "account_id", "left")
-    for column in ("alert_date", "disposition_date"):
-        flagged = flag_members(flagged, column, dim_date.select("full_date"), f"has_{column}_key")
+    flagged = _flag_alert_dates(alerts, dim_date).join(dim_account, "account_id", "left")
     outcome = """
         CASE WHEN account_key IS NULL THEN 'orphan_account'
              WHEN alert_date IS NULL THEN 'no_timestamp'
@@ -113,5 +153,11 @@ def _flag_calendar(transactions: DataFrame, dim_date: DataFrame) -> DataFrame:
     return flag_members(transactions, "transaction_date", dim_date.select("full_date"), "is_in_calendar")
 
 
+def _flag_alert_dates(alerts: DataFrame, dim_date: DataFrame) -> DataFrame:
+    for column in ("alert_date", "disposition_date"):
+        alerts = flag_members(alerts, column, dim_date.select("full_date"), f"has_{column}_key")
+    return alerts
+
+
 def _logged(rows: DataFrame, reason: Column, logged_at: datetime) -> DataFrame:
     return rows.withColumns({"exclusion_reason": reason, "logged_at": wall_clock(logged_at)})
