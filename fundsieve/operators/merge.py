@@ -87,8 +87,8 @@ def add_versions(
 ) -> DataFrame:
     """All versions of a type 2 slowly changing dimension after a run with one `incoming` row per member.
 
-    A changed member's current version ends on `as_of` and its next one starts then. Members that are
-    missing from the run stay current.
+    A changed member's current version ends on `as_of` and its next one starts then; a version that started on
+    `as_of` itself is corrected in place. Members that are missing from the run stay current.
     """
     opened = incoming.selectExpr(
         f"CAST(NULL AS BIGINT) AS {key}",
@@ -107,6 +107,7 @@ def add_versions(
     unequal = "IS DISTINCT FROM" if policy.null_is_a_value else "!="
     has_changed = " OR ".join(f"old.{name} {unequal} new.{name}" for name in policy.tracked)
     closed = version("old", end_date="new.effective_date", is_current="false")
+    corrected = version("new", **{key: f"old.{key}"})
     refreshed = version("old", **{name: f"new.{name}" for name in policy.overwritten})
     latest = (
         stored.where("is_current")
@@ -116,6 +117,7 @@ def add_versions(
             inline(CASE
                 WHEN old.is_current IS NULL THEN array({version("new")})
                 WHEN new.is_current IS NULL THEN array({version("old")})
+                WHEN ({has_changed}) AND old.effective_date = new.effective_date THEN array({corrected})
                 WHEN {has_changed} THEN array({closed}, {version("new")})
                 ELSE array({refreshed})
             END)""")

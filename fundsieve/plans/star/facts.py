@@ -81,23 +81,28 @@ def keyed_alerts(alerts: DataFrame, dimensions: Tables) -> DataFrame:
 
 
 def new_risk_snapshots(stored: DataFrame | None, fact_alerts: DataFrame, dimensions: Tables, as_of: date) -> DataFrame:
-    """The snapshots not yet stored: one per customer and month end with an alert dated on that very day."""
+    """The snapshots not yet stored: one per customer and month end with an alert dated on that very day.
+
+    A snapshot counts as stored under any version of its customer.
+    """
     month_ends = dimensions["dim_date"].where("is_month_end")
-    scores = dimensions["dim_customer"].selectExpr("customer_key", "customer_base_risk_score AS customer_risk_score")
+    versions = dimensions["dim_customer"].select("customer_key", "customer_id", "customer_base_risk_score")
     snapshots = (
         fact_alerts.join(month_ends, "date_key", "left_semi")
         .join(dimensions["dim_account"], "account_key")
         .groupBy("customer_key", "date_key")
         .agg(F.expr("count_if(alert_to_sar_flag) AS sars"))
-        .join(scores, "customer_key")
+        .join(versions, "customer_key")
         .selectExpr(
             "customer_key",
+            "customer_id",
             "date_key",
-            "customer_risk_score",
+            "customer_base_risk_score AS customer_risk_score",
             "sum(sars) OVER (PARTITION BY customer_key ORDER BY date_key) AS cumulative_sar_count",
         )
     )
-    return new_rows(stored, snapshots, ["customer_key", "date_key"], as_of)
+    known = None if stored is None else stored.join(versions, "customer_key")
+    return new_rows(known, snapshots, ["customer_id", "date_key"], as_of).drop("customer_id")
 
 
 def with_business_keys(rows: DataFrame, dimensions: Tables, *keys: str) -> DataFrame:
