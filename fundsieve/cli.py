@@ -5,10 +5,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
+from fundsieve.jobs.alert_ranking import rank_open_alerts, train_outcome_model
 from fundsieve.jobs.build import Build
 from fundsieve.jobs.live import LIVE_TABLES, live_job
 from fundsieve.jobs.nightly import run_nightly
 from fundsieve.jobs.publishing import register_views
+from fundsieve.jobs.recipes import SILVER
 from fundsieve.plans.star.dimensions import FULL_HISTORY, RATING_HISTORY, RATING_HISTORY_CURRENT_DETAILS
 from fundsieve.quality.history import summary
 from fundsieve.queries.catalog import QUERIES
@@ -35,7 +37,8 @@ def _nightly(arguments: Namespace) -> None:
         decisions = spark.read.schema(SOURCES["case_reviews"].schema).parquet(arguments.decisions)
         Warehouse(spark, arguments.warehouse).replace("case_reviews", decisions)
     history = _CUSTOMER_HISTORY[arguments.customer_history]
-    warehouse = run_nightly(spark, arguments.landing, arguments.warehouse, arguments.as_of, history)
+    folders = arguments.landing, arguments.warehouse
+    warehouse = run_nightly(spark, *folders, arguments.as_of, history, database=arguments.database)
     summary(warehouse["dq_results"]).orderBy("stage", "check_result").show(truncate=100)
     unusable = warehouse["unusable_rules"]
     unusable.show(unusable.count(), truncate=False)
@@ -61,6 +64,23 @@ def _kpis(arguments: Namespace) -> None:
         view.show(25, truncate=False)
 
 
+def _train(arguments: Namespace) -> None:
+    """Learn to rank alerts from the decisions made before the as-of date, and save the model in the warehouse."""
+    scored = train_outcome_model(_last_night(arguments), arguments.as_of)
+    scored.groupBy("data_split", "is_confirmed").agg({"*": "count", "probability": "avg"}).show()
+
+
+def _rank(arguments: Namespace) -> None:
+    """Score the open alerts with the saved model into the table alert_priorities, and print the most urgent."""
+    rank_open_alerts(_last_night(arguments)).orderBy("probability", ascending=False).show(25, truncate=40)
+
+
+def _unused(arguments: Namespace) -> None:
+    """List the data folders that no table needs any more. While nothing runs, they can be removed."""
+    for folder in Warehouse(start_session(arguments.master), arguments.warehouse).unused_folders():
+        print(folder)
+
+
 def _query(arguments: Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
     result = QUERIES[arguments.name](start_session(arguments.master), arguments.data_dir)
@@ -75,6 +95,15 @@ def _list(arguments: Namespace) -> None:
     print("".join(f"{name:32}{query.__doc__.splitlines()[0]}\n" for name, query in QUERIES.items()), end="")
 
 
+def _last_night(arguments: Namespace) -> Build:
+    """A build that starts from the silver tables and the alerts which the last batch stored."""
+    warehouse = Warehouse(start_session(arguments.master), arguments.warehouse)
+    build = Build(warehouse, warehouse, arguments.as_of)
+    for name in (*SILVER, "customer_base_risk", "alerts"):
+        build.use(name, warehouse[name])
+    return build
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fundsieve", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, such as local[8]; by default spark-submit decides")
@@ -85,16 +114,18 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    nightly, load, stream, kpis, query, _ = map(add, (_nightly, _load, _stream, _kpis, _query, _list))
+    nightly, load, stream, kpis = map(add, (_nightly, _load, _stream, _kpis))
+    train, rank, unused, query, _ = map(add, (_train, _rank, _unused, _query, _list))
     for sub in (nightly, load):
         sub.add_argument("--landing", required=True, help="the folder where CSV extracts land, one folder per feed")
-    for sub in (nightly, load, stream, kpis):
+    for sub in (nightly, load, stream, kpis, train, rank, unused):
         sub.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    for sub in (nightly, stream, kpis):
+    for sub in (nightly, stream, kpis, train, rank):
         sub.add_argument("--as-of", required=True, type=date.fromisoformat, help="the reporting date, YYYY-MM-DD")
     for sub in (load, stream):
         sub.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
     nightly.add_argument("--decisions", help="a Parquet export of all the investigators' decisions")
+    nightly.add_argument("--database", help="the catalog database in which to name the gold tables and views")
     nightly.add_argument("--customer-history", choices=_CUSTOMER_HISTORY, default="rating")
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="the folder where the Parquet files arrive")

@@ -16,7 +16,7 @@ from fundsieve.plans.detection.rules import Rule, usable_rules
 from fundsieve.plans.star.dimensions import RATING_HISTORY
 from fundsieve.sources.scratch import materialize
 from fundsieve.sources.tables import Tables
-from fundsieve.sources.warehouse import Warehouse
+from fundsieve.sources.warehouse import Label, Warehouse
 
 
 class Build:
@@ -26,7 +26,7 @@ class Build:
     are written to the warehouse on the way. The others stay lazy DataFrames, so a question about one table
     costs only the columns and joins that it needs.
 
-    Writes carry the `run_id`, if there is one, and a resumed run does not repeat them.
+    Writes carry the run's `label`, if it has one, and a resumed run does not repeat them.
     """
 
     def __init__(
@@ -34,14 +34,14 @@ class Build:
         sources: Tables,
         warehouse: Warehouse,
         as_of: date,
-        run_id: str | None = None,
+        label: Label | None = None,
         customer_history: HistoryPolicy = RATING_HISTORY,
     ):
         self.spark = warehouse.spark
         self.sources = sources
         self.warehouse = warehouse
         self.as_of = as_of
-        self.run_id = run_id
+        self.label = label
         self.customer_history = customer_history
         self.run_time = utc_now()
         self._stored = {name for name, recipe in RECIPES.items() if recipe.always_stored}
@@ -89,7 +89,7 @@ class Build:
         recipe = RECIPES[name]
         rows = recipe.derive(self)
         if self.stores(name):
-            return recipe.write(self.warehouse, name, rows, self.run_id)
+            return recipe.write(self.warehouse, name, rows, self.label)
         return materialize(rows, name) if recipe.shared else rows
 
     def _once(self, name: str, make: Callable[[], Any]) -> Any:

@@ -32,5 +32,5 @@ def run_gold_gate(build: Build) -> DataFrame:
 def _record(build: Build, stage: str, checks: Sequence[Check]) -> DataFrame:
     run_time = utc_now()
     verdicts = as_audit_rows(measure(build, checks), stage, run_time)
-    history = build.warehouse.append("dq_results", verdicts, build.run_id and f"{build.run_id}/{stage}")
+    history = build.warehouse.append("dq_results", verdicts, build.label and build.label._replace(writer=stage))
     return history.where(F.col("run_timestamp") == wall_clock(run_time))

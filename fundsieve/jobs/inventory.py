@@ -1,7 +1,8 @@
 """Reports on what a build has stored."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ _KEY_TARGETS = {
     "disposition_date_key": ("dim_date", "date_key"),
 }
 
+_MEASURES = ("amount_usd", "risk_score", "customer_base_risk_score", "cumulative_sar_count")
+
 
 def silver_inventory(tables: Tables) -> DataFrame:
     """Each silver table's rows, distinct keys, and rows with an unreadable value."""
@@ -72,6 +75,64 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     )
 
 
+def sizes_and_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's name, its number of rows, and the total of its main measure if it has one."""
+
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        total = next((f"sum({measure})" for measure in _MEASURES if measure in rows.columns), "NULL")
+        return rows.selectExpr(
+            f"'{name}' AS table_name", "count(*) AS row_count", f"CAST({total} AS DECIMAL(38, 2)) AS measure_total"
+        )
+
+    return _stacked(starmap(measured, tables.items()))
+
+
+def compare_readings(first: Mapping[str, DataFrame], second: Tables, views: Collection[str]) -> DataFrame:
+    """The rows of each table or view in two readings, and for a view how many of the second are new."""
+
+    def compared(name: str) -> DataFrame:
+        before, after = first[name].drop("alert_key"), second[name].drop("alert_key")
+        sides = before.selectExpr("*", "true AS is_first").unionByName(after.selectExpr("*", "false AS is_first"))
+        copies = sides.groupBy(before.columns if name in views else []).agg(
+            F.expr("count_if(is_first) AS in_first"), F.expr("count_if(NOT is_first) AS in_second")
+        )
+        return copies.selectExpr(
+            f"'{name}' AS object_name",
+            f"if({name in views}, 'view', 'table') AS object_kind",
+            "coalesce(sum(in_first), 0) AS first_rows",
+            "coalesce(sum(in_second), 0) AS second_rows",
+            f"if({name in views}, coalesce(sum(in_second) FILTER (WHERE in_first = 0), 0), NULL) AS changed_rows",
+        )
+
+    return _stacked(map(compared, first))
+
+
+def compare_alerts(first: DataFrame, gold: Tables) -> DataFrame:
+    """The alerts of an earlier alert fact and today's, each 'dropped', 'added' or 'kept', with today's flags."""
+    flags = gold["fact_transactions"].withColumnRenamed("transaction_key", "transaction_id")
+    return (
+        first.selectExpr("*", "1 AS run")
+        .unionByName(gold["fact_alerts"].selectExpr("*", "2 AS run"))
+        .groupBy("rule_key", "account_key", "transaction_id")
+        .agg(F.expr("min(run) AS first_run"), F.expr("max(struct(run, date_key, risk_score, alert_to_sar_flag)) last"))
+        .join(gold["dim_rule"], "rule_key")
+        .join(gold["dim_account"], "account_key")
+        .join(flags, "transaction_id", "left")
+        .selectExpr(
+            "rule_id",
+            "account_id",
+            "transaction_id",
+            "CASE WHEN last.run = 1 THEN 'dropped' WHEN first_run = 2 THEN 'added' ELSE 'kept' END AS alert_change",
+            "rule_name",
+            "last.date_key",
+            "last.risk_score",
+            "last.alert_to_sar_flag",
+            "structuring_flag",
+            "rapid_movement_flag",
+        )
+    )
+
+
 def compare_versions(first: Mapping[str, DataFrame], second: Tables) -> DataFrame:
     """Each stored table's rows in two versions, and how many of the first are gone or differ in the second."""
 

@@ -17,8 +17,7 @@ from fundsieve.plans.silver.transactions import add_day, flag_country_risk, type
 from fundsieve.plans.silver.velocity import add_velocity, look_up_velocity
 from fundsieve.plans.silver.watchlist import listed_countries, standardize_watchlist
 from fundsieve.plans.star import dimensions, exclusions, facts
-from fundsieve.sources.scratch import materialize
-from fundsieve.sources.warehouse import Warehouse, storage_months
+from fundsieve.sources.warehouse import Label, Warehouse
 
 if TYPE_CHECKING:
     from fundsieve.jobs.build import Build
@@ -42,10 +41,15 @@ EXCLUSION_LOGS = (
     "excluded_orphan_transactions",
     "excluded_orphan_alerts",
 )
-FURTHER_LOGS = ("excluded_orphan_accounts", "excluded_unkeyed_transactions")
+FURTHER_LOGS = (
+    "excluded_orphan_accounts",
+    "excluded_unkeyed_transactions",
+    "excluded_repeated_transactions",
+    "excluded_misdated_alerts",
+)
 
 Derive = Callable[["Build"], DataFrame]
-Write = Callable[[Warehouse, str, DataFrame, str | None], DataFrame]
+Write = Callable[[Warehouse, str, DataFrame, Label | None], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -119,6 +123,13 @@ def transactions_typed(build: Build) -> DataFrame:
     return type_transactions(build["raw_transactions"])
 
 
+@table()
+def postings(build: Build) -> DataFrame:
+    """The typed transactions together with the postings made at branches."""
+    at_branches = build["branch_postings"].selectExpr("string(posting_id) AS transaction_id", "* EXCEPT (posting_id)")
+    return build["transactions_typed"].union(type_transactions(at_branches))
+
+
 @table()
 def dated_transactions(build: Build) -> DataFrame:
     return add_day(build["transactions_typed"])
@@ -177,10 +188,14 @@ def owner_risk(build: Build) -> DataFrame:
     return alerting.owner_risk(*build.fetch("settled_accounts", "customer_base_risk").values())
 
 
+@table()
+def all_hits(build: Build) -> DataFrame:
+    return alerting.combine_hits(dict(zip(HITS, build.fetch(*HITS.values()).values(), strict=True)))
+
+
 @table()
 def alert_candidates(build: Build) -> DataFrame:
-    build.fetch("owner_risk", *HITS.values())
-    hits = alerting.combine_hits({rule_type: build[name] for rule_type, name in HITS.items()})
+    hits = build.fetch("all_hits", "owner_risk")["all_hits"]
     if "txn_count_velocity_7day" not in hits.columns:
         hits = look_up_velocity(hits, "alert_date", build["transactions"], build["screened_transactions"])
     return alerting.score_alerts(hits, build["owner_risk"])
@@ -240,15 +255,9 @@ def dim_account(build: Build) -> DataFrame:
 # Facts
 
 
-def _merge_transactions(warehouse: Warehouse, name: str, changes: DataFrame, label: str | None) -> DataFrame:
-    """Append the new rows, and rewrite only the months in which a stored row changes."""
-    if warehouse.get(name) is None:
-        return warehouse.append(name, changes, label)
-    changes = materialize(changes, "fact-changes")
-    updates = changes.where("updated_on IS NOT NULL")
-    months = storage_months(name, updates)
-    unchanged = warehouse.read_months(name, months).join(updates, "transaction_key", "left_anti")
-    return warehouse.replace_months(name, months, unchanged.unionByName(changes), label)
+def _merge_transactions(warehouse: Warehouse, name: str, changes: DataFrame, label: Label | None) -> DataFrame:
+    """New rows are appended. The few whose flags moved are stored as revisions, in the same commit."""
+    return warehouse.revise(name, changes, ["transaction_key"], label, is_new="updated_on IS NULL")
 
 
 @table(write=_merge_transactions, stored_with="dim_account")
@@ -304,3 +313,14 @@ def excluded_unkeyed_transactions(build: Build) -> DataFrame:
 @table()
 def excluded_orphan_alerts(build: Build) -> DataFrame:
     return exclusions.orphan_alerts(*build.fetch("alert_candidates", "dim_account").values(), build.run_time)
+
+
+@table()
+def excluded_repeated_transactions(build: Build) -> DataFrame:
+    inputs = build.fetch("transactions", "dim_account", "dim_date")
+    return exclusions.repeated_transactions(*inputs.values(), build.run_time)
+
+
+@table()
+def excluded_misdated_alerts(build: Build) -> DataFrame:
+    return exclusions.misdated_alerts(*build.fetch("alerts", "dim_account", "dim_date").values(), build.run_time)

@@ -6,27 +6,48 @@ from pyspark.sql import functions as F
 from fundsieve.operators.joins import look_up
 from fundsieve.plans.silver.velocity import WINDOW_DAYS, add_velocity
 from fundsieve.sources.scratch import materialize
-from fundsieve.sources.warehouse import Warehouse
+from fundsieve.sources.warehouse import Label, Warehouse
 
 _TABLE = "silver_transactions"
-_IS_AFFECTED = "coalesce(if(transaction_date IS NULL, has_untimed, transaction_date >= since), false)"
+_MONTH = "coalesce(year(transaction_date) * 100 + month(transaction_date), 0)"
 
+# Rows without a time count as one day of their own, long after all others.
+_NO_DAY = 1 << 30
+_DAY = f"coalesce(unix_date(transaction_date), {_NO_DAY}) AS day"
+_ON_DAY = ["account_id", "day"]
 
-def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: str | None = None) -> DataFrame:
+_FORMER_FIGURES = {
+    "old_sum": "rolling_7day_txn_sum",
+    "old_count": "txn_count_velocity_7day",
+    "old_days": "days_since_last_txn",
+}
+
+
+def store_by_month(warehouse: Warehouse, silver_transactions: DataFrame) -> DataFrame:
+    """Store the silver transactions in the layout in which late rows can be folded in."""
+    return warehouse.replace(_TABLE, silver_transactions, partition_by=_MONTH)
+
+
+def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: Label | None = None) -> DataFrame:
     """Add `arrivals`, which lack only the velocity columns, and correct the stored rows that they affect.
 
-    Those are the rows of the arrivals' accounts from the day of the earliest arrival on; all others are
-    carried over as they are. Returns the added and the recomputed rows, the latter with their former
-    figures as `old_sum` and `old_count`.
+    Those are the rows of an arrival's account in the week from its day on, and on the next active day. Only the months
+    in which a stored figure really changes are rewritten. A table that a full rebuild left is first filed by month.
+    Returns the added and the recomputed rows, the latter with their former figures as `old_sum` and `old_count`.
     """
-    stored = warehouse[_TABLE]
-    reach = arrivals.groupBy("account_id").agg(
-        F.expr("min(transaction_date) AS since"), F.expr("bool_or(transaction_date IS NULL) AS has_untimed")
-    )
-    reach = materialize(reach, "restated-accounts")
-    recomputed = materialize(_recompute(look_up(stored, reach, ["account_id"]), arrivals), "restated-transactions")
-    unaffected = look_up(stored, reach, ["account_id"], "left").where(f"NOT {_IS_AFFECTED}")
-    warehouse.replace(_TABLE, unaffected.select(stored.columns).union(recomputed.select(stored.columns)), label)
+    if warehouse.version(_TABLE).partition_by != _MONTH:
+        store_by_month(warehouse, warehouse[_TABLE])
+    days = materialize(_needed_days(warehouse[_TABLE], arrivals), "restated-days")
+    nearby = look_up(warehouse.get(_TABLE, _months(days)).selectExpr("*", _DAY), days.drop("transaction_date"), _ON_DAY)
+    recomputed = materialize(_recompute(nearby, arrivals), "restated-transactions")
+
+    is_restated = " OR ".join(f"{old} IS DISTINCT FROM {new}" for old, new in _FORMER_FIGURES.items())
+    months = _months(recomputed.where(f"old_count IS NOT NULL AND ({is_restated})"))
+    rewritten = warehouse.get(_TABLE, months)
+    unaffected = look_up(rewritten.selectExpr("*", _DAY), days.where("is_affected"), _ON_DAY, "left_anti")
+    fresh = recomputed.where(F.isnull("old_count") | F.expr(f"string({_MONTH})").isin(months))
+    rows = unaffected.select(rewritten.columns).union(fresh.select(rewritten.columns))
+    warehouse.append_partitioned(_TABLE, rows, _MONTH, label, drop=months)
     return recomputed
 
 
@@ -46,20 +67,33 @@ def restated_windows(recomputed: DataFrame) -> DataFrame:
     )
 
 
-def _recompute(touched: DataFrame, arrivals: DataFrame) -> DataFrame:
-    # The week before the first arrival fills the windows. Of earlier rows, only the last active day matters.
-    is_long_before = f"transaction_date < since - {WINDOW_DAYS}"
-    nearby = touched.where(f"{_IS_AFFECTED} OR NOT {is_long_before}").selectExpr(
-        *arrivals.columns,
-        "rolling_7day_txn_sum AS old_sum",
-        "txn_count_velocity_7day AS old_count",
-        f"{_IS_AFFECTED} AS is_affected",
+def _months(rows: DataFrame) -> list[str]:
+    return [str(month) for (month,) in rows.selectExpr(_MONTH).distinct().collect()]
+
+
+def _needed_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The active days of each account that are affected by arrivals, or that the figures of such days depend on."""
+    arrival_days = arrivals.selectExpr("account_id", "transaction_date", "true AS has_arrival").distinct()
+    touched = look_up(stored, arrival_days.select("account_id").distinct(), ["account_id"], "left_semi")
+    by_day = "PARTITION BY account_id ORDER BY day"
+    week_before, week_after = f"{WINDOW_DAYS} PRECEDING AND CURRENT ROW", f"CURRENT ROW AND {WINDOW_DAYS} FOLLOWING"
+
+    def near(flag: str, week: str, neighbour: str) -> str:
+        return f"bool_or({flag}) OVER ({by_day} RANGE BETWEEN {week}) OR {neighbour}({flag}, 1, false) OVER ({by_day})"
+
+    return (
+        arrival_days.union(touched.selectExpr("account_id", "transaction_date", "false"))
+        .groupBy("account_id", "transaction_date", F.expr(_DAY))
+        .agg(F.expr("bool_or(has_arrival) AS has_arrival"))
+        .selectExpr("*", f"{near('has_arrival', week_before, 'lag')} AS is_affected")
+        .selectExpr("*", f"{near('is_affected', week_after, 'lead')} AS is_needed")
+        .where("is_needed")
     )
-    last_activity = (
-        touched.where(is_long_before)
-        .groupBy("account_id")
-        .agg(*(F.max(name).alias(name) for name in ("transaction_timestamp", "transaction_date")))
+
+
+def _recompute(nearby: DataFrame, arrivals: DataFrame) -> DataFrame:
+    former = (f"{new} AS {old}" for old, new in _FORMER_FIGURES.items())
+    history = nearby.selectExpr(*arrivals.columns, *former, "is_affected").unionByName(
+        arrivals.selectExpr("*", "true AS is_affected"), allowMissingColumns=True
     )
-    history = nearby.unionByName(arrivals.selectExpr("*", "true AS is_affected"), allowMissingColumns=True)
-    history = materialize(history.unionByName(last_activity, allowMissingColumns=True), "restated-history")
-    return add_velocity(history).where("is_affected").drop("is_affected")
+    return add_velocity(materialize(history, "restated-history")).where("is_affected").drop("is_affected")

@@ -90,10 +90,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def train_and_score(examples: DataFrame, model_dir: str) -> DataFrame:
-    """Learn from the 'train' rows, save the model to the new folder `model_dir`, and score all rows.
-
-    To score later alerts, pass `PipelineModel.load(model_dir)` and their `alert_features` to `score`.
-    """
+    """Learn from the 'train' rows, save the model to the new folder `model_dir`, and score all rows."""
     examples = materialize(examples, "alert-examples")
     model = train(examples)
     model.save(model_dir)

@@ -95,21 +95,22 @@ def named_tables(checks: Sequence[Check]) -> list[str]:
 def evaluate(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check: check_name, check_result, expected_value and actual_value.
 
-    All measures of one source share a single aggregation, and the whole set is a single Spark query.
+    All measures of one table, under whatever name, share a single aggregation, and the whole set is a single Spark query.
     """
     measures = dict.fromkeys(measure for check in checks for measure in check.measures.values())
     column_of = {measure: f"m{number}" for number, measure in enumerate(measures)}
+    sources = dict.fromkeys(measure.source for measure in measures)
+    table_of = {source: tables[source] if isinstance(source, str) else source(tables) for source in sources}
 
-    def measured(source: Source) -> DataFrame:
-        table = tables[source] if isinstance(source, str) else source(tables)
-        return table.selectExpr(*(f"{m.aggregate} AS {column_of[m]}" for m in measures if m.source == source))
+    def measured(table: DataFrame) -> DataFrame:
+        return table.selectExpr(*(f"{m.aggregate} AS {column_of[m]}" for m in measures if table_of[m.source] is table))
 
     def judged(check: Check) -> str:
         columns = {name: column_of[measure] for name, measure in check.measures.items()}
         passes, warns, actual = (sql.format(**columns) for sql in (check.passes, check.warns, check.actual))
         return f"'{check.name}', {verdict(passes, warns)}, '{check.expected}', CAST({actual} AS DOUBLE)"
 
-    per_source = map(measured, dict.fromkeys(measure.source for measure in measures))
+    per_source = map(measured, dict.fromkeys(table_of.values()))
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), per_source)
         .selectExpr(*(f"max({column}) AS {column}" for column in column_of.values()))

@@ -7,6 +7,7 @@ What matters there is whether their counts move; see `history.drift`.
 from pyspark.sql import DataFrame
 
 from fundsieve.functions.literals import sql_list
+from fundsieve.operators.joins import flag_members
 from fundsieve.quality.checks import (
     Check,
     Measure,
@@ -38,13 +39,13 @@ def _unknown_customers(tables: Tables) -> DataFrame:
     return named.join(tables["raw_customer"].select("customer_id").distinct(), "customer_id", "left_anti")
 
 
-def _unknown_accounts(tables: Tables) -> DataFrame:
-    named = tables["transactions"].groupBy("account_id").count()
-    return named.join(_rows_per_account(tables), "account_id", "left_anti")
+def _posting_accounts(tables: Tables) -> DataFrame:
+    named = tables["silver_transactions"].groupBy("account_id").count()
+    return flag_members(named, "account_id", tables["silver_account"].select("account_id"), "is_known")
 
 
 def _rows_per_transaction(tables: Tables) -> DataFrame:
-    return tables["transactions"].groupBy("transaction_id").count()
+    return tables["silver_transactions"].groupBy("transaction_id").count()
 
 
 def _rows_per_account(tables: Tables) -> DataFrame:
@@ -72,13 +73,13 @@ COUNTS = (
             "bronze_raw_rule": "raw_rule",
             "silver_customer": "silver_customer",
             "silver_account": "silver_account",
-            "silver_transactions": "transactions",
+            "silver_transactions": "silver_transactions",
             "silver_watchlist": "silver_watchlist",
             "silver_customer_entity_map": "customer_entity_map",
             "silver_tmp_high_risk_countries": "high_risk_countries",
         }
     ),
-    equal("transaction_row_count_match", rows("transactions"), rows("raw_transactions"), "the rows in bronze"),
+    equal("transaction_row_count_match", rows("silver_transactions"), rows("raw_transactions"), "the rows in bronze"),
     equal("watchlist_row_count_match", rows("silver_watchlist"), rows("raw_watchlist"), "the rows in bronze"),
     equal(
         "customer_entity_map_row_count_match", rows("customer_entity_map"), rows("raw_customer"), "the rows in bronze"
@@ -105,34 +106,34 @@ COUNTS = (
 
 INTEGRITY = (
     zero("accounts_orphaned_customers", _ORPHANED_ACCOUNTS),
-    zero("transactions_orphaned_accounts", Measure(_unknown_accounts, "coalesce(sum(count), 0)")),
+    zero("transactions_orphaned_accounts", Measure(_posting_accounts, "coalesce(sum(if(is_known, 0, count)), 0)")),
     zero("duplicate_transaction_ids", rows(_rows_per_transaction, "count > 1")),
     zero("duplicate_account_ids", rows(_rows_per_account, "count > 1")),
 )
 
 PARSE_RATES = (
-    _mostly_readable("transactions_amount_unparseable_pct", "transactions", "is_amount_unparseable"),
-    _mostly_readable("transactions_timestamp_unparseable_pct", "transactions", "is_txn_timestamp_unparseable"),
+    _mostly_readable("transactions_amount_unparseable_pct", "silver_transactions", "is_amount_unparseable"),
+    _mostly_readable("transactions_timestamp_unparseable_pct", "silver_transactions", "is_txn_timestamp_unparseable"),
     _mostly_readable("customer_dob_unparseable_pct", "silver_customer", "is_dob_unparseable"),
     _mostly_readable("customer_pep_flag_unparseable_pct", "silver_customer", "is_pep_flag_unparseable"),
     _mostly_readable("account_open_date_unparseable_pct", "silver_account", "is_open_date_unparseable"),
     at_most("customer_missing_business_type_pct", share("silver_customer", "is_business_type_missing"), 10),
     at_most("customer_ssn_id_format_invalid_pct", share("silver_customer", "NOT is_id_format_valid"), 1, 10),
     zero(
-        "transactions_amount_null_after_cast", rows("transactions", "amount_usd IS NULL AND NOT is_amount_unparseable")
+        "transactions_amount_null_after_cast", rows("silver_transactions", "amount_usd IS NULL AND NOT is_amount_unparseable")
     ),
 )
 
 DOMAINS = (
-    zero("channel_unexpected_values", rows("transactions", f"channel NOT IN {sql_list(CHANNELS)}")),
-    zero("direction_unexpected_values", rows("transactions", f"direction NOT IN {sql_list(DIRECTIONS)}")),
-    zero("transactions_negative_amounts", rows("transactions", "amount_usd < 0")),
+    zero("channel_unexpected_values", rows("silver_transactions", f"channel NOT IN {sql_list(CHANNELS)}")),
+    zero("direction_unexpected_values", rows("silver_transactions", f"direction NOT IN {sql_list(DIRECTIONS)}")),
+    zero("transactions_negative_amounts", rows("silver_transactions", "amount_usd < 0")),
     zero(
         "account_type_unexpected_values",
         rows("silver_account", f"account_type NOT IN {sql_list(ACCOUNT_TYPES)}"),
         only_warn=True,
     ),
-    _no_alias_left("counterparty", "transactions", "counterparty_country_standardized"),
+    _no_alias_left("counterparty", "silver_transactions", "counterparty_country_standardized"),
     _no_alias_left("customer", "silver_customer", "country_standardized"),
     _no_alias_left("watchlist", "silver_watchlist", "country_standardized"),
 )
@@ -143,7 +144,7 @@ DERIVED = (
     equal(
         "days_since_last_txn_null_count_matches_distinct_accounts",
         rows("silver_transactions", "days_since_last_txn IS NULL"),
-        distinct("silver_transactions", "account_id"),
+        rows(_posting_accounts),
         "one per account",
     ),
     above_zero(

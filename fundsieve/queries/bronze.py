@@ -11,7 +11,7 @@ from fundsieve.streaming.ingest import load_bronze
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all feeds twice, and list each file's accepted and rejected records. No file loads again."""
+    """Deliver and load all feeds twice, and list each file's accepted and rejected records. No file loads again."""
     return _loaded(SourceTables(spark, data_dir)["landed_lines"], times=2)["loaded_files"]
 
 
@@ -29,7 +29,7 @@ def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded(landed_lines: DataFrame, times: int = 1) -> Warehouse:
     spark = landed_lines.sparkSession
     landing_dir, warehouse = scratch_folder(spark, "landing"), scratch_warehouse(spark)
-    deliver_backlog(landed_lines, landing_dir)
     for _ in range(times):
+        deliver_backlog(landed_lines, landing_dir)
         load_bronze(warehouse, landing_dir)
     return warehouse

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.jobs.recipes import DETECTION
-from fundsieve.plans.detection import rapid_movement, structuring, tuning
+from fundsieve.plans.detection import across_accounts, dormancy, rapid_movement, structuring, tuning
 from fundsieve.plans.detection.alerts import DETECTORS
 from fundsieve.plans.detection.rules import (
     CTR_THRESHOLD,
@@ -84,6 +84,30 @@ def rapid_movement_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rapid_movement.rapid_outflows(moved, rules)
 
 
+def dormant_account_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizeable postings, at branches too, on accounts that had long been silent."""
+    build = first_build(spark, data_dir)
+    return dormancy.dormancy_hits(build["postings"], dormancy.dormancy_rules(build["rule_table"]))
+
+
+def ctr_daily_cash_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cash per day and direction across all accounts, marked where it must be reported."""
+    build = first_build(spark, data_dir)
+    return across_accounts.daily_cash_totals(build["postings"], build["settled_accounts"], build.rules)
+
+
+def customer_structuring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest cluster of debits that is spread over several accounts."""
+    build = first_build(spark, data_dir)
+    return across_accounts.customer_clusters(build["postings"], build["settled_accounts"], build.rules)
+
+
+def rule_sar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported transactions that each rule catches, catches alone and misses, and those that all rules miss."""
+    build = first_build(spark, data_dir)
+    return tuning.report_coverage(build["all_hits"], build["rule_table"], build["raw_transactions"], build["case_reviews"])
+
+
 def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts and filed reports that each rule would gain and lose under the revised rule file."""
     build = first_build(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.concurrency import in_parallel
 from fundsieve.jobs.build import Build
+from fundsieve.jobs.exclusion_history import archive_logs, record_lifetimes
 from fundsieve.operators.merge import AUDIT_COLUMNS, HistoryPolicy
 from fundsieve.plans.star.customer_history import ratings_at_alert_time, risk_trend
 from fundsieve.plans.star.dimensions import FULL_HISTORY, RATING_HISTORY, RATING_HISTORY_CURRENT_DETAILS
@@ -88,6 +89,14 @@ def alert_rating_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_at_alert_time(*today.fetch("alert_candidates", "settled_accounts", "dim_customer").values())
 
 
+def exclusion_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the exclusion logs of three quarterly runs, and show when each record was left out and when it cleared."""
+    builds = successive_builds(spark, data_dir, (TWO_QUARTERS_AGO, ONE_QUARTER_AGO))
+    for build in builds:
+        archive_logs(build)
+    return record_lifetimes(builds[-1].warehouse)
+
+
 def _after_three_quarters(spark: SparkSession, data_dir: str, policy: HistoryPolicy) -> Build:
     builds = successive_builds(spark, data_dir, (TWO_QUARTERS_AGO, ONE_QUARTER_AGO), policy)
     return _store_in_turn(builds, "dim_customer", ahead=["scored_customers"])

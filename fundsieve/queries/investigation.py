@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.plans.investigation.cases import group_into_cases
+from fundsieve.plans.investigation.dossiers import compile_dossiers
 from fundsieve.plans.investigation.identities import identity_clusters, likely_duplicates
 from fundsieve.plans.investigation.layering import longest_chains
+from fundsieve.plans.investigation.round_trips import round_trips
 from fundsieve.plans.investigation.screening import listed_counterparties, near_listed_names
+from fundsieve.plans.investigation.transfer_legs import match_legs
 from fundsieve.queries.context import first_build
 
 
@@ -37,6 +40,23 @@ def layering_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return longest_chains(build["transactions_typed"], build["raw_account"])
 
 
+def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large transfers, at branches too, whose money comes back to the sender through any number of accounts."""
+    build = first_build(spark, data_dir)
+    return round_trips(build["postings"], build["raw_account"])
+
+
+def transfer_leg_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg of a transfer inside the bank with its partner, which shows legs that are missing or disagree."""
+    build = first_build(spark, data_dir)
+    return match_legs(build["transactions_typed"], build["raw_account"])
+
+
+def alert_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with its customer's last 90 days across all accounts, and the earlier alerts and reports."""
+    return compile_dossiers(first_build(spark, data_dir))
+
+
 def alert_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerted accounts bundled into cases, through shared owners and large transfers between them."""
     build = first_build(spark, data_dir)

@@ -1,11 +1,15 @@
 """The KPI views over a first build, one by one and published together."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsieve.jobs.inventory import row_counts
-from fundsieve.jobs.publishing import VIEW_INPUTS, publish_views
+from fundsieve.jobs.build import Build
+from fundsieve.jobs.inventory import compare_readings, row_counts
+from fundsieve.jobs.publishing import STAR_SCHEMA, VIEW_INPUTS, VIEWS, publish_catalog, publish_views
 from fundsieve.plans.star import kpis
-from fundsieve.queries.context import AS_OF, first_build
+from fundsieve.queries.context import AS_OF, ONE_QUARTER_AGO, first_build, scratch_warehouse
+from fundsieve.sources.tables import SourceTables
 
 
 def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +19,25 @@ def kpi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(publish_views(build.warehouse, AS_OF), "view_name")
 
 
+def gold_catalog_publish(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish two builds under the same catalog names, and compare what another session reads by these names.
+
+    The first build knows the decisions up to last quarter, and the second all. Without `database`, a new one is made.
+    """
+    database, readings = database or f"fundsieve_{uuid4().hex}", []
+    sources, warehouse = SourceTables(spark, data_dir), scratch_warehouse(spark)
+    for is_known in (f"disposition_date <= DATE '{ONE_QUARTER_AGO}'", "true"):
+        build = Build(sources, warehouse, AS_OF)
+        build.use("case_reviews", sources["case_reviews"].where(is_known))
+        build.store("transactions", "alert_candidates", *STAR_SCHEMA)
+        publish_views(warehouse, AS_OF)
+        publish_catalog(warehouse, database)
+        reader = spark.newSession()
+        readings.append({name: reader.table(f"{database}.{name}") for name in (*STAR_SCHEMA, *VIEWS)})
+    # The comparison has one row per name. It is brought over from the reader's session into the caller's.
+    return spark.createDataFrame(compare_readings(*readings, VIEWS).toArrow())
+
+
 def kpi_alert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly funnel from transactions to alerts to filed reports."""
     return kpis.alert_funnel(_both_facts(spark, data_dir))

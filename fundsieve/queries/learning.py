@@ -4,27 +4,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundsieve.learning.alert_outcomes import alert_features, label_and_split, train_and_score
+from fundsieve.jobs.alert_ranking import train_outcome_model
+from fundsieve.jobs.build import Build
 from fundsieve.learning.anomalies import score_account_months
 from fundsieve.learning.peer_groups import assign_peer_groups
-from fundsieve.plans.detection.rules import in_scope
-from fundsieve.queries.context import AS_OF, first_build
-from fundsieve.sources.scratch import scratch_folder
+from fundsieve.queries.context import AS_OF, first_build, scratch_warehouse
+from fundsieve.sources.tables import SourceTables
+from fundsieve.sources.warehouse import Warehouse
 
 # The alerts of the reporting year are held out.
 TRAINING_CUTOFF = date(AS_OF.year, 1, 1)
 
 
-def alert_outcome_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def alert_outcome_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each alert's chance of being confirmed, learned from the decisions made before the reporting year.
 
-    The model is saved to `model_dir`, or else to scratch space.
+    The model is saved in the warehouse at `warehouse_dir`, or else in a scratch one, where `rank_open_alerts` finds it.
     """
-    build = first_build(spark, data_dir)
-    labelled = label_and_split(build["alerts"], TRAINING_CUTOFF)
-    transactions = in_scope(build["transactions"], build.rules)
-    examples = alert_features(labelled, transactions, build["owner_risk"], build["rule_table"])
-    return train_and_score(examples, model_dir or scratch_folder(spark, "alert-outcome-model"))
+    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else scratch_warehouse(spark)
+    return train_outcome_model(Build(SourceTables(spark, data_dir), warehouse, AS_OF), TRAINING_CUTOFF)
 
 
 def account_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Data quality: the two gates, their groups of checks, their history, and profiles of the data."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.jobs.gates import measure, run_gold_gate, run_silver_gate
-from fundsieve.jobs.recipes import DETECTION, DIMENSIONS, EXCLUSION_LOGS, FACTS, HITS, SILVER
+from fundsieve.jobs.recipes import DETECTION, DIMENSIONS, EXCLUSION_LOGS, FACTS, SILVER
 from fundsieve.quality import gold_checks, history, silver_checks
 from fundsieve.quality.checks import Check
 from fundsieve.queries.context import AS_OF, first_build, successive_builds
@@ -38,10 +38,10 @@ def dq_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver gate of last quarter's run beside today's, since known failures matter when they move."""
-    earlier, today = successive_builds(spark, data_dir)
-    run_silver_gate(earlier)
-    run_silver_gate(today)
-    return history.drift(today.warehouse["dq_results"], history.SILVER_GATE)
+    for build in successive_builds(spark, data_dir):
+        build.store(*SILVER)
+        run_silver_gate(build)
+    return history.drift(build.warehouse["dq_results"], history.SILVER_GATE)
 
 
 def dq_silver_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def dq_silver_derived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gold_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every silver source, gold table and hit table holds rows."""
-    return _verdicts(spark, data_dir, gold_checks.POPULATION, stored=HITS.values())
+    return _verdicts(spark, data_dir, gold_checks.POPULATION)
 
 
 def dq_gold_reference_dims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +81,21 @@ def dq_gold_reference_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gold_party_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the customer and account dimensions agree with silver and the log of duplicate accounts."""
-    return _verdicts(spark, data_dir, gold_checks.PARTY_DIMENSIONS, stored=["silver_account", "dim_account"])
+    return _verdicts(spark, data_dir, gold_checks.PARTY_DIMENSIONS)
 
 
 def dq_gold_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the facts and logs together account for all transactions and alerts."""
-    return _verdicts(spark, data_dir, gold_checks.FACTS, stored=HITS.values())
+    return _verdicts(spark, data_dir, gold_checks.FACTS)
 
 
 def dq_gold_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether alert outcomes lie in their usual bands, and scores, dates and flags within their bounds."""
-    return _verdicts(spark, data_dir, gold_checks.BUSINESS, stored=HITS.values())
+    return _verdicts(spark, data_dir, gold_checks.BUSINESS)
 
 
-def _verdicts(spark: SparkSession, data_dir: str, checks: Sequence[Check], stored: Iterable[str] = ()) -> DataFrame:
-    """Evaluate checks on a first build, writing only the `stored` tables, which several of them read."""
+def _verdicts(spark: SparkSession, data_dir: str, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate checks on a first build, which stores every table that they need just as the batch would."""
     build = first_build(spark, data_dir)
-    build.keep(*stored)
+    build.keep(*_ALL_TABLES)
     return measure(build, checks).drop("expected_value")

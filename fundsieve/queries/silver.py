@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundsieve.jobs.inventory import silver_inventory
 from fundsieve.jobs.recipes import SILVER
-from fundsieve.jobs.restatement import fold_in_transactions, restated_windows
+from fundsieve.jobs.restatement import fold_in_transactions, restated_windows, store_by_month
 from fundsieve.plans.silver.accounts import type_accounts
 from fundsieve.plans.silver.customers import resolve_entities
 from fundsieve.queries.context import AS_OF, first_build, successive_builds
@@ -59,6 +59,6 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def velocity_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold this quarter's loads into last quarter's silver transactions, and list the restated windows."""
     earlier, today = successive_builds(spark, data_dir)
-    earlier.store("silver_transactions")
+    store_by_month(today.warehouse, earlier["silver_transactions"])
     arrivals = today["transactions"].where(f"NOT {loaded_by(earlier.as_of)}")
     return restated_windows(fold_in_transactions(today.warehouse, arrivals))

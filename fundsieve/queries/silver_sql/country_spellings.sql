@@ -1,6 +1,7 @@
 -- Every spelling of a country in the sources, with its standard form.
 WITH spellings AS (
     SELECT counterparty_country AS spelling FROM raw_transactions
+    UNION SELECT counterparty_country FROM branch_postings
     UNION SELECT country FROM raw_customer
     UNION SELECT country FROM raw_watchlist
 ), trimmed AS (

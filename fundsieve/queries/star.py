@@ -80,6 +80,16 @@ def excluded_orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, data_dir, "excluded_orphan_alerts")
 
 
+def excluded_repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of repeated and re-sent transaction rows, with corrected amounts beside the loaded ones."""
+    return stored_table(spark, data_dir, "excluded_repeated_transactions")
+
+
+def excluded_misdated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of known accounts' alerts that miss the fact because of their date or that of their decision."""
+    return stored_table(spark, data_dir, "excluded_misdated_alerts")
+
+
 def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw transaction row and dollar accounted for: loaded, or left out for one named reason."""
     inputs = first_build(spark, data_dir).fetch("transactions", "dim_account", "dim_date")

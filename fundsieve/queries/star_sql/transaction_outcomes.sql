@@ -8,7 +8,7 @@ WITH judged AS (
            END AS obstacle
     FROM transactions_typed
 )
-SELECT transaction_id, account_id, amount_usd, transaction_date,
+SELECT transaction_id, account_id, amount_usd, transaction_date, load_timestamp,
        coalesce(obstacle,
                 if(row_number() OVER (PARTITION BY transaction_id, obstacle ORDER BY load_timestamp) = 1,
                    'loaded', 'repeated_id')) AS outcome

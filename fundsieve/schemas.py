@@ -15,6 +15,7 @@ _TYPED_COLUMNS = {
     "review_id": LongType(),
     "disposition_date": DateType(),
     "line_no": LongType(),
+    "posting_id": LongType(),
 }
 
 
@@ -88,11 +89,15 @@ FEEDS = {
     ),
 }
 
-# All source tables: the feeds, the next edition of the rule file, the investigators' decisions, and the
-# lines of extracts that are still to be loaded.
+# All source tables: the feeds, the next edition of the rule file, the postings made at branches, the
+# investigators' decisions, and the lines of extracts that are still to be loaded.
 SOURCES = {
     **FEEDS,
     "raw_rule_revision": FEEDS["raw_rule"],
+    "branch_postings": Source(
+        columns=("posting_id", *FEEDS["raw_transactions"].columns[1:]),
+        required=("posting_id", "account_id", LOAD_TIMESTAMP),
+    ),
     "case_reviews": Source(
         columns=("review_id", "transaction_id", "disposition", "disposition_date"),
         required=("review_id", "transaction_id", "disposition", "disposition_date"),
@@ -106,14 +111,11 @@ SOURCES = {
 # The layer of a table, by the start of its name. All other tables are gold.
 _LAYERS = {
     "bronze": ("raw_", "case_reviews"),
-    "silver": ("silver_", "customer_entity_map", "high_risk_countries", "transactions_typed"),
-    "audit": ("dq_", "excluded_", "loaded_files", "rejected_lines", "unusable_rules"),
+    "silver": ("silver_", "customer_entity_map", "high_risk_countries", "transactions"),
+    "audit": ("dq_", "excluded_", "loaded_", "rejected_lines", "unusable_rules"),
     "reports": ("kpi_",),
 }
 
-# Tables that are stored by month (YYYYMM), so that a merge rewrites only the months in which a row changes.
-STORAGE_MONTH = {"fact_transactions": "date_key div 100"}
-
 
 def layer_of(table: str) -> str:
     """The warehouse folder that holds `table`."""

@@ -3,59 +3,87 @@
 Every write goes to a new folder, `<root>/<layer>/<table>/data/<id>`. Only when Spark has finished it
 does a small numbered file in `<table>/commits` list the folders that now make up the table. So a failed
 write changes nothing, a table can be rebuilt from itself, and a DataFrame keeps showing the version it
-was read from. Nothing is ever deleted. A table takes one writer at a time.
+was read from. A table takes one writer at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timedelta
 from itertools import count
-from posixpath import basename
+from posixpath import basename, dirname
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundsieve.schemas import SOURCES, STORAGE_MONTH, layer_of
+from fundsieve.functions.times import utc_now
+from fundsieve.operators.ranking import first_per_key
+from fundsieve.schemas import SOURCES, layer_of
 from fundsieve.sources.files import Folder
 
-_MONTH = "storage_month"
+# The partition of the rows that revise earlier ones, and the column that tells which revision is the latest.
+REVISIONS = "revisions"
+REVISION_NUMBER = "revision_number"
+
+_PART = "part"
 _COMMIT_FILE = "{:010d}.json"
 
-# Only the latest run or micro-batch is ever retried, so old labels can be forgotten.
-_REMEMBERED_LABELS = 100
+# This many appended folders of one tier and partition are merged into one folder of the next tier.
+_MERGED_AT_ONCE = 8
+_ADOPTED_TIER = -1
+
+
+class Label(NamedTuple):
+    """Who writes, and in which of its runs or micro-batches. A writer's numbers only ever rise."""
+
+    writer: str
+    number: int
 
 
 @dataclass(frozen=True)
-class _Commit:
+class Version:
+    """A table after a commit: its folders with their tiers, and the last number under which each writer wrote."""
+
     number: int = 0
     schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    labels: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
+    writers: dict[str, int] = field(default_factory=dict)
+    partition_by: str | None = None
+    key: Sequence[str] = ()
 
+    def folders_in(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
 
-def storage_months(name: str, rows: DataFrame) -> set[str]:
-    """The months of the table `name` that `rows` belong to."""
-    return {f"{_MONTH}={month}" for (month,) in rows.selectExpr(STORAGE_MONTH[name]).distinct().collect()}
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self.folders))
 
 
 class Warehouse:
     """The stored tables under one folder.
 
-    Each write returns the table as it then stands. A write may carry a label, such as the id of a run or
-    a micro-batch; repeating a labelled write does nothing, which makes it safe to retry after a crash.
+    Each write returns the table as it then stands. Repeating a write that has a `Label` does nothing, which makes it
+    safe to retry after a crash. `partition_by` is SQL for a never-null value, such as a day, by which rows are filed.
+
+    A folder that this object wrote is removed by a later write, once it has been out of use for `grace`. Folders
+    of other runs are never removed; `unused_folders` lists them.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grace: timedelta = timedelta(hours=1)):
         self.spark = spark
         self.root = Folder(spark, root).qualified_path()
+        self._grace = grace
+        self._unused_since: dict[str, dict[str, datetime | None]] = defaultdict(dict)
 
-    def get(self, name: str) -> DataFrame | None:
-        """The current version of a table, or None if it was never written."""
-        commit = self._latest(name)
-        return self._read(commit.schema, commit.folders) if commit.number else None
+    def get(self, name: str, partitions: Collection[str] | None = None) -> DataFrame | None:
+        """The current version of a table, or of some of its partitions. None if it was never written."""
+        version = self.version(name)
+        return self._read(version, partitions) if version.number else None
 
     def __getitem__(self, name: str) -> DataFrame:
         """The current version of a table. A source table that has received nothing yet is empty."""
@@ -63,75 +91,136 @@ class Warehouse:
         if table is not None:
             return table
         if name in SOURCES:
-            return self._read(SOURCES[name].schema.jsonValue(), [])
+            return self._read(Version(schema=SOURCES[name].schema.jsonValue()))
         raise KeyError(f"{self.root} holds no table {name}")
 
+    def version(self, name: str) -> Version:
+        """The latest commit. They are numbered without gaps, so it is found without listing a stream's many."""
+        commits = self._folder(name, "commits")
+
+        def is_missing(number: int) -> bool:
+            return not commits.has(_COMMIT_FILE.format(number))
+
+        bound = next(2**power for power in count() if is_missing(2**power))
+        number = bisect_left(range(1, bound), True, key=is_missing)
+        return Version(**json.loads(commits.read(_COMMIT_FILE.format(number)))) if number else Version()
+
     def adopt(self, name: str, path: str) -> None:
         """Start a source table from existing Parquet data, in place. A table that exists stays as it is."""
-        if not self._latest(name).number:
+        if not self.version(name).number:
             folder = Folder(self.spark, path).qualified_path()
-            self._publish(name, _Commit(1, SOURCES[name].schema.jsonValue(), [folder]))
+            self._publish(name, Version(1, SOURCES[name].schema.jsonValue(), {folder: _ADOPTED_TIER}))
 
-    def replace(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, label: Label | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(name, rows, label, self._latest(name), kept=[])
+        return self._read(self._write(name, rows, label, None, partition_by=partition_by, key=()))
 
-    def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, label: Label | None = None) -> DataFrame:
         """Add `rows`, creating the table if it is missing."""
-        commit = self._latest(name)
-        return self._write(name, rows, label, commit, kept=commit.folders)
+        return self._read(self._write(name, rows, label, ()))
 
-    def read_months(self, name: str, months: Collection[str]) -> DataFrame:
-        """Some `storage_months` of a table that is stored by month."""
-        commit = self._latest(name)
-        return self._read(commit.schema, [folder for folder in commit.folders if basename(folder) in months])
+    def append_partitioned(
+        self, name: str, rows: DataFrame, partition_by: str, label: Label | None = None, drop: Collection[str] = ()
+    ) -> None:
+        """Add `rows` to their partitions, and in the same step `drop` what some partitions held before."""
+        self._write(name, rows, label, drop, partition_by=partition_by)
 
-    def replace_months(
-        self, name: str, months: Collection[str], rows: DataFrame, label: str | None = None
+    def revise(
+        self, name: str, rows: DataFrame, key: Sequence[str], label: Label | None = None, is_new: str = "false"
     ) -> DataFrame:
-        """Drop some `storage_months` of a table and add `rows`, which may belong to any month."""
-        commit = self._latest(name)
-        kept = [folder for folder in commit.folders if basename(folder) not in months]
-        return self._write(name, rows, label, commit, kept)
-
-    def _write(self, name: str, rows: DataFrame, label: str | None, base: _Commit, kept: list[str]) -> DataFrame:
-        """Commit `rows` beside the `kept` folders of `base`."""
-        if label in base.labels:
-            return self._read(base.schema, base.folders)
-        labels = [*base.labels, label][-_REMEMBERED_LABELS:] if label else base.labels
-        commit = _Commit(base.number + 1, rows.schema.jsonValue(), kept + self._write_files(name, rows), labels)
-        self._publish(name, commit)
-        return self._read(commit.schema, commit.folders)
-
-    def _write_files(self, name: str, rows: DataFrame) -> list[str]:
-        path = f"{self._table_path(name)}/data/{uuid4().hex}"
-        if name not in STORAGE_MONTH:
+        """Let `rows` take the place of stored rows with the same `key`, without rewriting any stored file.
+
+        Reading applies the revisions. Rows whose key is known not to be stored are spared that by meeting `is_new`.
+        """
+        numbered = rows.withColumn(REVISION_NUMBER, F.lit(self.version(name).number))
+        partition_by = f"if({is_new}, 'originals', '{REVISIONS}')"
+        return self._read(self._write(name, numbered, label, (), partition_by=partition_by, key=key))
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no current version needs. While nothing runs, they can be removed."""
+
+        def unused(name: str) -> list[str]:
+            data = self._folder(name, "data")
+            needed = {path for folder in self.version(name).folders for path in (folder, dirname(folder))}
+            return sorted({f"{data.qualified_path()}/{write}" for write in data.names()} - needed)
+
+        layers = Folder(self.spark, self.root).names()
+        names = {name for layer in layers for name in Folder(self.spark, f"{self.root}/{layer}").names()}
+        return [folder for name in sorted(names) for folder in unused(name)]
+
+    def _write(
+        self, name: str, rows: DataFrame, label: Label | None, drop: Collection[str] | None, **layout: object
+    ) -> Version:
+        """Commit `rows` in place of the partitions in `drop`, or of everything if that is None."""
+        base = self.version(name)
+        if label and label.writer in base.writers and label.number <= base.writers[label.writer]:
+            return base
+        writers = base.writers | dict([label] if label else [])
+        draft = replace(base, schema=rows.schema.jsonValue(), writers=writers, **layout)
+        version = self._commit(name, draft, rows, base.folders if drop is None else base.folders_in(drop), tier=0)
+        while crowded := _crowded_folders(version):
+            version = self._commit(name, version, self._scan(version, crowded), crowded, version.folders[crowded[0]] + 1)
+        self._expire(name, version)
+        return version
+
+    def _commit(self, name: str, base: Version, rows: DataFrame, dropped: Collection[str], tier: int) -> Version:
+        path = self._folder(name, f"data/{uuid4().hex}").qualified_path()
+        if base.partition_by:
+            filed = rows.withColumn(_PART, F.expr(base.partition_by))
+            # Rebalancing gives well-sized files, where each task would otherwise write a sliver of every partition.
+            (filed if base.key else filed.hint("rebalance", _PART)).write.partitionBy(_PART).parquet(path)
+            written = [f"{path}/{part}" for part in Folder(self.spark, path).names()]
+        else:
             rows.write.parquet(path)
-            return [path]
-        # Rebalancing gives well-sized files, where each task would otherwise write a sliver of every month.
-        by_month = rows.withColumn(_MONTH, F.expr(STORAGE_MONTH[name])).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(path)
-        return [f"{path}/{month}" for month in Folder(self.spark, path).names()]
-
-    def _read(self, schema: dict, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
-
-    def _latest(self, name: str) -> _Commit:
-        """Commits are numbered without gaps, so the last is found without listing a stream's many."""
-        commits = self._commits(name)
-
-        def is_missing(number: int) -> bool:
-            return not commits.has(_COMMIT_FILE.format(number))
-
-        bound = next(2**power for power in count() if is_missing(2**power))
-        number = bisect_left(range(1, bound), True, key=is_missing)
-        return _Commit(**json.loads(commits.read(_COMMIT_FILE.format(number)))) if number else _Commit()
-
-    def _publish(self, name: str, commit: _Commit) -> None:
-        self._commits(name).publish(_COMMIT_FILE.format(commit.number), json.dumps(asdict(commit)))
-
-    def _commits(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self._table_path(name)}/commits")
-
-    def _table_path(self, name: str) -> str:
-        return f"{self.root}/{layer_of(name)}/{name}"
+            written = [path]
+        kept = {folder: own_tier for folder, own_tier in base.folders.items() if folder not in dropped}
+        version = replace(base, number=base.number + 1, folders=kept | dict.fromkeys(written, tier))
+        self._unused_since[name] |= dict.fromkeys(written or [path])
+        self._publish(name, version)
+        return version
+
+    def _expire(self, name: str, version: Version) -> None:
+        now, own = utc_now(), self._unused_since[name]
+        for folder in own.keys() - version.folders.keys():
+            own[folder] = own[folder] or now
+            if now - own[folder] >= self._grace:
+                del own[folder]
+                is_last_part = _partition_of(folder) and dirname(folder) not in map(dirname, own)
+                Folder(self.spark, dirname(folder) if is_last_part else folder).remove()
+
+    def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        wanted = version.partitions if partitions is None else set(partitions)
+        rows = self._scan(version, version.folders_in(wanted - {REVISIONS}))
+        if REVISIONS in wanted:
+            revisions = self._scan(version, version.folders_in([REVISIONS]))
+            rows = revisions.unionByName(rows.join(revisions, list(version.key), "left_anti"))
+        return rows.drop(REVISION_NUMBER) if version.key else rows
+
+    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        are_revisions = REVISIONS in map(_partition_of, folders)
+        return first_per_key(rows, version.key, f"{REVISION_NUMBER} DESC") if are_revisions else rows
+
+    def _publish(self, name: str, version: Version) -> None:
+        self._folder(name, "commits").publish(_COMMIT_FILE.format(version.number), json.dumps(asdict(version)))
+
+    def _folder(self, name: str, child: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{layer_of(name)}/{name}/{child}")
+
+
+def _partition_of(folder: str) -> str:
+    column, _, value = basename(folder).partition("=")
+    return value if column == _PART else ""
+
+
+def _crowded_folders(version: Version) -> list[str]:
+    """The folders to merge next. A partition thus keeps logarithmically many, and rows are rewritten as often."""
+    groups = defaultdict(list)
+    for folder, tier in version.folders.items():
+        groups[tier, _partition_of(folder)].append(folder)
+    full = {group: folders for group, folders in groups.items() if len(folders) >= _MERGED_AT_ONCE}
+    if full and version.key:
+        return full[min(full)]
+    return [folder for (tier, _), folders in full.items() if tier == min(full)[0] for folder in folders]

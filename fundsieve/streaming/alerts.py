@@ -2,7 +2,8 @@
 
 Transactions load up to months late and none may be dropped, so there is no watermark. What a rule must
 remember is kept in warehouse tables rather than in the state store: the few rows in its scope, which any
-number of tasks can read for the same busy account. A batch evaluates only the history near its own rows.
+number of tasks can read for the same busy account. A batch reads only the days near its own rows, and writes
+only the alerts that it adds or changes.
 """
 
 from collections.abc import Sequence
@@ -19,13 +20,15 @@ from fundsieve.plans.detection.structuring import band_rows, first_detections, l
 from fundsieve.plans.detection.thresholds import qualifying_rows
 from fundsieve.plans.silver.transactions import flag_country_risk, type_transactions
 from fundsieve.sources.scratch import materialize
-from fundsieve.sources.warehouse import Warehouse
+from fundsieve.sources.warehouse import Label, Warehouse
+from fundsieve.streaming.history import recall, remember, within_range_of
 from fundsieve.streaming.running import run_stream
 
 THRESHOLD_ALERTS = "threshold_alerts"
 STRUCTURING_ALERTS = "structuring_alerts"
 RAPID_MOVEMENT_ALERTS = "rapid_movement_alerts"
 
+_RULE_AND_ACCOUNT = ["rule_id", "account_id"]
 _REMEMBERED = [*ALERT_KEY, "window_seconds", "second", "load_timestamp"]
 
 
@@ -39,7 +42,7 @@ def raise_threshold_alerts(
 ) -> None:
     """Append report-limit and high-risk-country alerts, once each, with the owner's base risk."""
 
-    def store_batch(batch: DataFrame, label: str) -> None:
+    def store_batch(batch: DataFrame, label: Label) -> None:
         alerts = look_up(_unseen(batch.distinct(), warehouse, THRESHOLD_ALERTS), owner_risk, ["account_id"], "left")
         warehouse.append(THRESHOLD_ALERTS, alerts.fillna({"customer_base_risk_score": 0}), label)
 
@@ -54,21 +57,12 @@ def track_structuring(stream: DataFrame, warehouse: Warehouse, rules: Sequence[R
     merges with the stored alerts by taking extremes.
     """
 
-    def store_batch(batch: DataFrame, label: str) -> None:
-        nearby = materialize(_remember(batch, warehouse, "structuring_history", label), "nearby-rows")
-        alerts = latest_clusters(nearby).join(first_detections(nearby, rules), ["rule_id", "account_id"])
+    def store_batch(batch: DataFrame, label: Label) -> None:
+        nearby = materialize(_with_nearby_history(batch, warehouse, "structuring_history", label), "nearby-rows")
+        alerts = latest_clusters(nearby).join(first_detections(nearby, rules), _RULE_AND_ACCOUNT)
         stored = warehouse.get(STRUCTURING_ALERTS)
-        merged = (
-            (alerts if stored is None else alerts.unionByName(stored))
-            .groupBy("rule_id", "account_id")
-            .agg(
-                F.expr("max(struct(alert_date, cluster_count, transaction_id)) AS latest"),
-                F.expr("min(first_detected_at) AS first_detected_at"),
-            )
-            .selectExpr("*", "latest.*")
-            .select(alerts.columns)
-        )
-        warehouse.replace(STRUCTURING_ALERTS, merged, label)
+        changes = alerts if stored is None else _improvements(materialize(alerts, "batch-alerts"), stored)
+        warehouse.revise(STRUCTURING_ALERTS, changes, _RULE_AND_ACCOUNT, label)
 
     band = band_rows(type_transactions(stream), rules).select(*_REMEMBERED, "min_count", "transaction_timestamp")
     run_stream(band, warehouse, STRUCTURING_ALERTS, store_batch, every)
@@ -79,15 +73,15 @@ def track_rapid_movement(
 ) -> None:
     """Append an alert for each debit as soon as it pairs with a credit, whichever of the two came first."""
 
-    def store_batch(batch: DataFrame, label: str) -> None:
-        paired = first_pairings(_remember(batch, warehouse, "movement_history", label), rules)
+    def store_batch(batch: DataFrame, label: Label) -> None:
+        paired = first_pairings(_with_nearby_history(batch, warehouse, "movement_history", label), rules)
         warehouse.append(RAPID_MOVEMENT_ALERTS, _unseen(paired, warehouse, RAPID_MOVEMENT_ALERTS), label)
 
     moved = movements(type_transactions(stream), rules).select(*_REMEMBERED, "direction", "size")
     run_stream(moved, warehouse, RAPID_MOVEMENT_ALERTS, store_batch, every)
 
 
-def _remember(batch: DataFrame, warehouse: Warehouse, table: str, label: str) -> DataFrame:
+def _with_nearby_history(batch: DataFrame, warehouse: Warehouse, table: str, label: Label) -> DataFrame:
     """Add a batch to a rule's history, and return the history within at least one window of its rows."""
     arrived = materialize(batch, "arrivals")
     length = "greatest(window_seconds, 1)"
@@ -95,10 +89,36 @@ def _remember(batch: DataFrame, warehouse: Warehouse, table: str, label: str) ->
     touched = arrived.selectExpr(
         "rule_id", "account_id", f"explode(array({bucket} - {length}, {bucket}, {bucket} + {length})) AS bucket"
     )
-    history = warehouse.append(table, arrived, label).selectExpr("*", f"{bucket} AS bucket")
+    remember(warehouse, table, arrived, label)
+    spans = arrived.selectExpr(f"second - {length} AS first_second", f"second + {length} AS last_second")
+    history = recall(warehouse, table, spans).selectExpr("*", f"{bucket} AS bucket")
     return look_up(history, touched.distinct(), touched.columns, "left_semi").drop("bucket")
 
 
+def _improvements(alerts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Merge a batch's structuring alerts with the stored ones of their accounts, and return those that then differ."""
+    known = within_range_of(stored, alerts, "account_id").join(alerts, _RULE_AND_ACCOUNT, "left_semi")
+    latest = "max(struct(alert_date, cluster_count, transaction_id))"
+    return (
+        alerts.unionByName(known.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*_RULE_AND_ACCOUNT)
+        .agg(
+            F.expr(f"{latest} AS latest"),
+            F.expr("min(first_detected_at) AS first_detected_at"),
+            F.expr(f"{latest} FILTER (WHERE is_stored) AS stored_latest"),
+            F.expr("min(first_detected_at) FILTER (WHERE is_stored) AS stored_detection"),
+        )
+        .where("NOT (latest <=> stored_latest AND first_detected_at <=> stored_detection)")
+        .selectExpr("*", "latest.*")
+        .select(alerts.columns)
+    )
+
+
 def _unseen(hits: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     stored = warehouse.get(table)
-    return hits if stored is None else hits.join(stored, ALERT_KEY, "left_anti")
+    if stored is None:
+        return hits
+    hits = materialize(hits, "batch-hits")
+    # Looking the few hits up among the stored alerts spares those the shuffle that an anti-join would cost them.
+    seen = within_range_of(stored, hits, "transaction_id").select(ALERT_KEY).join(hits, ALERT_KEY, "left_semi")
+    return hits.join(seen, ALERT_KEY, "left_anti")

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.ratios import percent
+from fundsieve.functions.times import epoch_second
 from fundsieve.operators.joins import flag_members, look_up
 from fundsieve.plans.silver.transactions import add_day, type_transactions
-from fundsieve.plans.silver.velocity import WINDOW_DAYS
+from fundsieve.plans.silver.velocity import WINDOW
 from fundsieve.quality.checks import verdict
 from fundsieve.quality.silver_checks import UNREADABLE_LIMITS
-from fundsieve.sources.warehouse import Warehouse
+from fundsieve.sources.scratch import materialize
+from fundsieve.sources.warehouse import Label, Warehouse
+from fundsieve.streaming.history import recall, remember, within_range_of
 from fundsieve.streaming.running import run_stream
 
 ACCOUNT_VELOCITY = "account_velocity"
@@ -18,42 +21,39 @@ LOAD_QUALITY = "dq_daily_loads"
 # A row is late if it is loaded more than this many days after its transaction's day.
 USUAL_DELAY_DAYS = 1
 
-_LAST_WEEKS = "account_last_weeks"
+_RECENT_ACTIVITY = "account_recent_activity"
 
 
 def track_account_velocity(stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Keep each account's latest time, its seven-day sum and count at that time, and its number of rows.
 
-    An account's latest time only moves forward, so rows that have left its window never return. The state
-    is one row per second of the window, and one that counts everything older.
+    An account's latest time only moves forward, so rows that have left its window never return. A batch remembers
+    its totals per second for the rows still inside, and revises the figures of its own accounts alone.
     """
+    is_in_window = f"second >= last_second - {WINDOW}"
 
-    def store_batch(batch: DataFrame, label: str) -> None:
-        stored = warehouse.get(_LAST_WEEKS)
-        known = batch if stored is None else batch.unionByName(stored)
-        latest = known.groupBy("account_id").agg(F.expr("max(at) AS latest"))
-        last_weeks = (
-            look_up(known, latest, ["account_id"])
-            .groupBy("account_id", F.expr(f"if(latest - at <= INTERVAL {WINDOW_DAYS} DAYS, at, NULL) AS at"))
-            .agg(F.expr("sum(row_count) AS row_count"), F.expr("CAST(sum(amount) AS DECIMAL(28, 2)) AS amount"))
-        )
+    def store_batch(batch: DataFrame, label: Label) -> None:
+        totals = F.expr("count(*) AS row_count"), F.expr("sum(amount_usd) AS amount")
+        instants = materialize(batch.groupBy("account_id", "transaction_timestamp", "second").agg(*totals), "arrivals")
+        accounts = materialize(_advanced(instants, warehouse.get(ACCOUNT_VELOCITY)), "batch-accounts")
+        recent = look_up(instants, accounts, ["account_id"]).where(is_in_window)
+        remember(warehouse, _RECENT_ACTIVITY, recent.select("account_id", "second", "row_count", "amount"), label)
+
+        windows = accounts.selectExpr(f"last_second - {WINDOW} AS first_second", "last_second")
         figures = (
-            warehouse.replace(_LAST_WEEKS, last_weeks, label)
-            .groupBy("account_id")
+            look_up(recall(warehouse, _RECENT_ACTIVITY, windows), accounts, ["account_id"])
+            .where(is_in_window)
+            .groupBy("account_id", "last_transaction_at")
             .agg(
-                F.expr("max(at) AS last_transaction_at"),
-                F.expr("CAST(sum(amount) FILTER (WHERE at IS NOT NULL) AS DECIMAL(28, 2)) AS rolling_7day_txn_sum"),
-                F.expr("sum(row_count) FILTER (WHERE at IS NOT NULL) AS txn_count_velocity_7day"),
-                F.expr("sum(row_count) AS total_rows"),
+                F.expr("CAST(sum(amount) AS DECIMAL(28, 2)) AS rolling_7day_txn_sum"),
+                F.expr("sum(row_count) AS txn_count_velocity_7day"),
+                F.expr("max(total_rows) AS total_rows"),
             )
         )
-        warehouse.replace(ACCOUNT_VELOCITY, figures, label)
+        warehouse.revise(ACCOUNT_VELOCITY, figures, ["account_id"], label)
 
-    timed = (
-        type_transactions(stream)
-        .selectExpr("account_id", "transaction_timestamp AS at", "1L AS row_count", "amount_usd AS amount")
-        .where("at IS NOT NULL")
-    )
+    timed = type_transactions(stream).select("account_id", "transaction_timestamp", "amount_usd")
+    timed = timed.withColumn("second", epoch_second("transaction_timestamp")).where("second IS NOT NULL")
     run_stream(timed, warehouse, ACCOUNT_VELOCITY, store_batch, every)
 
 
@@ -69,7 +69,7 @@ def watch_load_quality(stream: DataFrame, warehouse: Warehouse, accounts: DataFr
     unreadable = percent("greatest(bad_amount_rows, bad_timestamp_rows)", "row_count")
     check_result = verdict(*(f"{unreadable} <= {limit}" for limit in UNREADABLE_LIMITS))
 
-    def store_batch(batch: DataFrame, label: str) -> None:
+    def store_batch(batch: DataFrame, label: Label) -> None:
         days = (
             flag_members(batch, "account_id", accounts.select("account_id"), "is_known_account")
             .groupBy(F.expr("CAST(load_timestamp AS DATE) AS load_date"))
@@ -85,3 +85,16 @@ def watch_load_quality(stream: DataFrame, warehouse: Warehouse, accounts: DataFr
         "account_id", "load_timestamp", "transaction_date", "is_amount_unparseable", "is_txn_timestamp_unparseable"
     )
     run_stream(rows, warehouse, LOAD_QUALITY, store_batch, every)
+
+
+def _advanced(instants: DataFrame, figures: DataFrame | None) -> DataFrame:
+    """The latest time and the number of rows of each account in a batch, with its stored `figures` counted in."""
+    known = instants.selectExpr("account_id", "transaction_timestamp AS last_transaction_at", "row_count AS total_rows")
+    if figures is not None:
+        stored = within_range_of(figures, instants, "account_id").select(known.columns)
+        known = known.union(stored.join(instants.select("account_id").distinct(), "account_id", "left_semi"))
+    return (
+        known.groupBy("account_id")
+        .agg(F.expr("max(last_transaction_at) AS last_transaction_at"), F.expr("sum(total_rows) AS total_rows"))
+        .withColumn("last_second", epoch_second("last_transaction_at"))
+    )

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from fundsieve.functions.literals import wall_clock
 from fundsieve.schemas import FEEDS, LOAD_TIMESTAMP
 from fundsieve.sources.backlog import deliver_backlog
+from fundsieve.sources.landing import ANY_FILE_AGE
 from fundsieve.sources.scratch import scratch_folder
 
 WAVES = 3
 
 
 def watch_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """A stream of the raw transactions in the Parquet files that appear in a folder."""
-    return spark.readStream.schema(FEEDS["raw_transactions"].schema).parquet(inbox_dir)
+    """A stream of the raw transactions in the Parquet files that appear in a folder, however old they are."""
+    return spark.readStream.options(**ANY_FILE_AGE).schema(FEEDS["raw_transactions"].schema).parquet(inbox_dir)
 
 
 def replay_loads(raw_transactions: DataFrame, job: Callable[[DataFrame], None], waves: int = WAVES) -> None:
