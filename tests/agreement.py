@@ -1,13 +1,19 @@
-"""Comparing a query's rows with what its plain SQL gives in DuckDB."""
+"""Comparing a query's rows with what its plain SQL gives in DuckDB, and its columns with those that are pinned."""
 
 from collections import Counter
+from configparser import ConfigParser
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundsieve.queries.statements import STATEMENT_FILES, statement
 from fundsieve.schemas import SOURCES
 
+SHAPES = ConfigParser()
+SHAPES.read(Path(__file__).with_name("result_shapes.ini"))
+
 
 class SqlTables:
     """The source tables of one folder, in an in-memory DuckDB."""
@@ -37,6 +43,15 @@ def assert_agrees(name: str, actual: pa.Table, tables: SqlTables) -> None:
     assert got == wanted, f"unexpected: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
 
 
+def assert_has_shape(name: str, actual: pa.Table) -> None:
+    """The result has exactly the pinned columns and types, and its key is unique."""
+    fields = from_arrow_schema(actual.schema, prefer_timestamp_ntz=True)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
+    assert columns == SHAPES[name]["columns"].replace("\n", " ")
+    if key := SHAPES[name].get("key"):
+        assert len(_counted(actual.select(key.split(", ")))) == actual.num_rows
+
+
 def _counted(table: pa.Table) -> Counter:
     def comparable(column: pa.ChunkedArray) -> list:
         values = column.to_pylist()

@@ -58,6 +58,9 @@ RULES = [
     ("T3", "Broken", "ctr_threshold", '{"min_amt": 5} x'),
     ("X1", "Other", " ctr_threshold", '{"min_amt": 5}'),
     ("X2", "Blank", None, None),
+    ("D1", "Woken", "dormant_account", '{"idle_days": "3.5", "min_amt": 9000}'),
+    ("D2", "Awake", "dormant_account", '{"idle_days": 0, "min_amt": 20000}'),
+    ("D3", "Unset", "dormant_account", '{"min_amt": 1}'),
 ]
 REVISED_RULES = [
     ("S1", "Wider", "ctr_threshold", '{"min_amt": 8000, "max_amt": 9999, "window_hrs": 96, "min_count": 4}'),
@@ -105,6 +108,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_rule_revision": [(*rule, None) for rule in REVISED_RULES],
         "case_reviews": _reviews(draw, [row[0] for row in transactions]),
         "landed_lines": _landed_lines(draw),
+        "branch_postings": [(int(number), *rest) for number, *rest in _transactions(draw, "", 500)],
     }
 
 

@@ -2,13 +2,18 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from fundsieve.queries.catalog import QUERIES, Query
+from fundsieve.sources.scratch import materialize
 from fundsieve.sources.warehouse import Warehouse
+from tests.agreement import assert_has_shape
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
@@ -43,6 +48,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def results_in_parallel(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """For a fixture: the queries that its tests name, run several at a time, which also shows that they share no state."""
+    items = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+        for name in (item.callspec.params["name"] for item in items)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def edit_distance(first: str, second: str) -> int:
     above = list(range(len(second) + 1))
     for i, a in enumerate(first, 1):
@@ -66,3 +82,10 @@ def failing_once(table: str) -> Iterator[None]:
 
     with patch.object(Warehouse, "_publish", unreliable):
         yield
+
+
+def in_shape(query: Query, spark: SparkSession, data_dir: str) -> DataFrame:
+    """A query's result, once its columns and key have been checked."""
+    result = materialize(query(spark, data_dir), "test")
+    assert_has_shape(query.__name__, result.toArrow())
+    return result

@@ -1,10 +1,14 @@
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import patch
 
+from fundsieve.jobs import recipes
 from fundsieve.jobs.inventory import compare_versions
+from fundsieve.plans.silver.velocity import add_velocity
 from fundsieve.quality.checks import at_most, evaluate, rows, share, zero
 from fundsieve.quality.history import as_audit_rows, drift, summary
+from fundsieve.queries.quality import dq_silver_counts
 from tests.helpers import bag
 
 
@@ -38,3 +42,13 @@ def test_comparing_versions_notices_changed_and_lost_rows(spark, warehouse):
     warehouse.append("grown", numbers(3))
     warehouse.replace("edited", numbers(1, 5, None))
     assert bag(compare_versions(first, warehouse)) == Counter([("grown", 4, 5, 0), ("edited", 4, 3, 2)])
+
+
+def test_a_doubled_silver_row_fails_the_row_count(spark, awkward_dir):
+    def doubling(transactions):
+        enriched = add_velocity(transactions)
+        return enriched.union(enriched.limit(1))
+
+    with patch.object(recipes, "add_velocity", doubling):
+        failures = dq_silver_counts(spark, awkward_dir).where("check_result != 'PASS'")
+    assert bag(failures, "check_name") == {("transaction_row_count_match",): 1}

@@ -3,7 +3,12 @@ from datetime import datetime, timedelta
 from unittest.mock import patch
 
 from fundsieve.plans.investigation import layering
-from fundsieve.queries.investigation import layering_chains, watchlist_fuzzy_screening
+from fundsieve.queries.investigation import (
+    layering_chains,
+    round_trip_transfers,
+    transfer_leg_matching,
+    watchlist_fuzzy_screening,
+)
 from tests.agreement import SqlTables, assert_agrees
 from tests.awkward_bank import write_tables
 from tests.helpers import bag, edit_distance, posting
@@ -66,3 +71,33 @@ def test_money_that_bounces_between_two_accounts_takes_few_passes(spark, tmp_pat
 
     assert chains == Counter((f"T{n:03d}", n + 1, "T000") for n in range(1, hops))
     assert measuring.call_count == 1
+
+
+def test_round_trips_take_the_earliest_return_by_the_shortest_way(spark, tmp_path):
+    start = datetime(2026, 1, 1)
+    moves = [
+        *[("out", 0, "AB"), ("detour1", 1, "BC"), ("detour2", 2, "CD"), ("direct", 3, "BD")],
+        *[("back", 4, "DA"), ("back_later", 5, "BA"), ("too_late", 78, "AB")],
+        *((f"ring{hop:02d}", 100 + hop, f"{chr(97 + hop)}{chr(97 + (hop + 1) % 22)}") for hop in range(22)),
+    ]
+    transfers = [posting(name, start + timedelta(hours=at), 50_000, "debit", *parties) for name, at, parties in moves]
+    accounts = [(parties[0], None, None, None, None, None, start) for *_, parties in moves]
+    trips = round_trip_transfers(spark, write_tables(tmp_path, {"raw_transactions": transfers, "raw_account": accounts}))
+    assert bag(trips, "transaction_id", "return_transaction_id", "hop_count") == Counter(
+        [("out", "back", 3), ("ring00", "ring21", 22)]
+    )
+
+
+def test_legs_pair_by_amount_first_and_never_twice(spark, tmp_path):
+    noon = datetime(2026, 1, 1, 12)
+    debits = [("d1", noon, 7), ("d2", noon, 5), ("d2", noon, 5), ("d3", noon, 5), ("d4", None, 5)]
+    credits = [("c1", noon, "n/a"), ("c2", noon, 5), ("c4", None, 5)]
+    rows = [*(posting(*leg, "debit", "A", "B") for leg in debits), *(posting(*leg, "credit", "B", "A") for leg in credits)]
+    legs = transfer_leg_matching(spark, write_tables(tmp_path, {"raw_transactions": [*rows, posting("x", noon, 5, counterparty="shop")]}))
+    assert bag(legs, "transaction_id", "match_status", "partner_transaction_id") == Counter(
+        [
+            *[("d2", "matched", "c2"), ("c2", "matched", "d2")],
+            *[("d1", "amount_mismatch", "c1"), ("c1", "amount_mismatch", "d1")],
+            *((name, "unmatched", None) for name in ("d3", "d4", "c4")),
+        ]
+    )

@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from fundsieve.jobs.alert_ranking import rank_open_alerts, train_outcome_model
 from fundsieve.learning.alert_outcomes import FEATURES, score, train_and_score
 from fundsieve.learning.peer_groups import SHARES
+from fundsieve.plans.detection.alerts import ALERT_KEY
+from fundsieve.queries.context import successive_builds
 from fundsieve.queries.learning import account_month_anomalies, account_peer_groups, alert_outcome_model
 from fundsieve.queries.statements import statement
 from tests.awkward_bank import write_tables
@@ -55,6 +58,17 @@ def test_held_out_labels_change_nothing_and_the_saved_model_scores_alike(spark,
     assert chances(score(PipelineModel.load(str(tmp_path / "first")), honest)) == first
 
 
+def test_a_later_run_ranks_its_open_alerts_with_the_saved_model(spark, awkward_dir):
+    earlier, today = successive_builds(spark, awkward_dir)
+    with pytest.raises(FileNotFoundError):
+        rank_open_alerts(today)
+    known = set(bag(train_outcome_model(earlier, earlier.as_of), *ALERT_KEY))
+
+    ranked = rank_open_alerts(today)
+    assert bag(ranked, *ALERT_KEY) == bag(today["alerts"].where("disposition IS NULL"), *ALERT_KEY)
+    assert set(bag(ranked, *ALERT_KEY)) - known and len(bag(ranked.where("probability BETWEEN 0 AND 1"), "probability")) > 50
+
+
 def test_peer_groups_are_tight(spark, sample_dir):
     accounts = account_peer_groups(spark, sample_dir).toArrow().to_pandas()
     shares = accounts[list(SHARES)].to_numpy()

@@ -16,7 +16,7 @@ from fundsieve.queries.context import AS_OF
 from fundsieve.schemas import FEEDS
 from fundsieve.sources.warehouse import Warehouse
 from tests.agreement import SqlTables, assert_agrees
-from tests.helpers import bag, failing_once
+from tests.helpers import bag, failing_once, in_shape
 
 
 @pytest.fixture(scope="module")
@@ -33,21 +33,21 @@ def enlarged_sql(awkward_dir) -> SqlTables:
 
 
 def test_the_batch_publishes_all_views_over_the_enlarged_bronze(spark, awkward_dir, enlarged_sql):
-    assert_agrees("kpi_alert_funnel", nightly_batch(spark, awkward_dir).toArrow(), enlarged_sql)
+    assert_agrees("kpi_alert_funnel", in_shape(nightly_batch, spark, awkward_dir).toArrow(), enlarged_sql)
     for view in kpis.views(AS_OF):
         assert_agrees(view, spark.table(view).toArrow(), enlarged_sql)
     assert spark.table("kpi_rule_performance").where("rule_id = 'T9'").count() == 1
 
 
 def test_the_restart_drill_ends_with_the_facts_of_an_unbroken_run(spark, awkward_dir, enlarged_sql):
-    assert_agrees("fact_alerts", nightly_batch_restart(spark, awkward_dir).toArrow(), enlarged_sql)
+    assert_agrees("fact_alerts", in_shape(nightly_batch_restart, spark, awkward_dir).toArrow(), enlarged_sql)
 
 
 def test_a_second_run_changes_nothing_but_the_audit_trail(spark, awkward_dir, enlarged_sql):
     sizes = {row["table_name"]: row["row_count"] for row in enlarged_sql.result("star_schema_build").to_pylist()}
     sizes |= {feed: enlarged_sql.query(f"FROM {feed}").num_rows for feed in FEEDS}
     expected = [(name, size, size, 0) for name, size in sizes.items() if not name.startswith("excluded_")]
-    assert bag(nightly_batch_rerun(spark, awkward_dir)) == Counter([*expected, ("dq_results", 87, 174, 0)])
+    assert bag(in_shape(nightly_batch_rerun, spark, awkward_dir)) == Counter([*expected, ("dq_results", 87, 174, 0)])
 
 
 def test_resuming_in_mid_stage_rewrites_nothing_that_was_stored(spark, warehouse, tmp_path, awkward_dir, awkward_sql):
@@ -64,7 +64,7 @@ def test_resuming_in_mid_stage_rewrites_nothing_that_was_stored(spark, warehouse
     assert warehouse.get("fact_customer_risk_snapshot") is None
     run_nightly(*arguments, after_stage=resumed.append)
 
-    assert resumed == ["facts", "gold_gate", "kpi_views"]
+    assert resumed == ["facts", "gold_gate", "kpi_views", "catalog"]
     assert stored_files() == before
     for gate, stage in (("silver_gate", "bronze_to_silver"), ("gold_gate", "silver_to_gold")):
         assert_agrees(gate, warehouse["dq_results"].where(f"stage = '{stage}'").toArrow(), awkward_sql)
@@ -79,7 +79,7 @@ def test_only_an_unfinished_run_of_the_same_day_is_resumed(warehouse):
     assert len({first.run_id, second.run_id, Journal(warehouse, date(2026, 7, 1)).run_id}) == 3
 
 
-def test_the_command_line_takes_csv_files_to_kpis(spark, tmp_path: Path, capsys):
+def test_the_command_line_takes_csv_files_to_kpis_and_priorities(spark, tmp_path: Path, capsys):
     # One made-up record per feed.
     records = {
         "raw_customer": "C1,Kim Vale,1980-01-01,N/A,England,Baker,no,High,,,desk,2026-06-01 01:00:00",
@@ -93,9 +93,11 @@ def test_the_command_line_takes_csv_files_to_kpis(spark, tmp_path: Path, capsys)
         (tmp_path / "in" / feed / "night.csv").write_text(f"{','.join(FEEDS[feed].columns)}\n{record}\n")
     common = ["--warehouse", str(tmp_path / "out"), "--as-of", "2026-06-30"]
 
-    main(["nightly", "--landing", str(tmp_path / "in"), *common])
-    main(["kpis", *common])
+    main(["nightly", "--landing", str(tmp_path / "in"), "--database", "monitoring", *common])
+    for command in ("kpis", "train", "rank"):
+        main([command, *common])
 
-    alerts = Warehouse(spark, str(tmp_path / "out"))["fact_alerts"]
+    alerts = spark.newSession().table("monitoring.fact_alerts")
+    assert bag(Warehouse(spark, str(tmp_path / "out"))["alert_priorities"], "transaction_id") == {("T1",): 1}
     assert bag(alerts, "transaction_id", "date_key", "risk_score", "disposition") == {("T1", 20260531, 23, None): 1}
     assert "Report limit" in capsys.readouterr().out

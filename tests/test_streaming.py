@@ -1,16 +1,23 @@
 """The streams give the batch results wherever the batches are cut, and after a crash in mid-batch."""
 
+import os
+from datetime import date, datetime
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundsieve.cli import main
+from fundsieve.jobs.build import Build
 from fundsieve.jobs.live import live_job
-from fundsieve.queries.context import first_build
-from fundsieve.sources.tables import SourceTables
+from fundsieve.queries.context import AS_OF, first_build
+from fundsieve.schemas import FEEDS
+from fundsieve.sources.tables import SourceTables, loaded_by
 from fundsieve.streaming import alerts, monitors
-from fundsieve.streaming.replay import replay_loads
+from fundsieve.streaming.replay import watch_inbox
 from tests.agreement import assert_agrees
-from tests.helpers import failing_once
+from tests.helpers import bag, failing_once, posting
 
 TABLES = {
     "stream_threshold_alerts": alerts.THRESHOLD_ALERTS,
@@ -22,20 +29,48 @@ TABLES = {
 
 
 @pytest.mark.parametrize(("name", "table"), TABLES.items())
-def test_a_crash_in_mid_batch_loses_and_repeats_nothing(spark, awkward_dir, awkward_sql, name, table):
-    build = first_build(spark, awkward_dir)
-    job = live_job(table, build)
-
-    def crash_and_resume(stream):
-        if build.warehouse.get(table) is not None:
-            with pytest.raises(StreamingQueryException), failing_once(table):
-                job(stream)
-        job(stream)
+def test_old_files_and_a_crash_in_mid_batch_lose_and_repeat_nothing(spark, awkward_dir, awkward_sql, tmp_path, name, table):
+    build, inbox = first_build(spark, awkward_dir), tmp_path / "inbox"
+    job, is_early = live_job(table, build), loaded_by(date(2026, 3, 15))
+    build["raw_transactions"].where(is_early).write.parquet(str(inbox))
+    job(watch_inbox(spark, str(inbox)))
 
-    replay_loads(build["raw_transactions"], crash_and_resume, waves=2)
+    seen = set(inbox.iterdir())
+    build["raw_transactions"].where(f"NOT {is_early}").write.mode("append").parquet(str(inbox))
+    for file in set(inbox.iterdir()) - seen:
+        os.utime(file, (1e9, 1e9))
+    with pytest.raises(StreamingQueryException), failing_once(table):
+        job(watch_inbox(spark, str(inbox)))
+    job(watch_inbox(spark, str(inbox)))
     assert_agrees(name, build.warehouse[table].toArrow(), awkward_sql)
 
 
+@pytest.mark.parametrize("table", [alerts.STRUCTURING_ALERTS, alerts.RAPID_MOVEMENT_ALERTS, monitors.ACCOUNT_VELOCITY])
+def test_a_one_row_batch_reads_no_unrelated_day_and_writes_no_other_account(spark, warehouse, awkward_dir, tmp_path, table):
+    job, inbox = live_job(table, Build(SourceTables(spark, awkward_dir), warehouse, AS_OF)), str(tmp_path / "inbox")
+
+    def arrive(*rows: tuple) -> dict[Path, list[str]]:
+        spark.createDataFrame(rows, FEEDS["raw_transactions"].schema).write.mode("append").parquet(inbox)
+        known = set((tmp_path / "warehouse").rglob("*.parquet"))
+        job(watch_inbox(spark, inbox))
+        written = set((tmp_path / "warehouse").rglob("*.parquet")) - known
+        return {file: pq.ParquetFile(file).read()["account_id"].to_pylist() for file in written}
+
+    def episode(account: str, month: int) -> list[tuple]:
+        flows = enumerate([(12_000, "credit"), (11_000, "debit"), *[(9000, "debit")] * 3])
+        return [posting(f"{account}{hour}", datetime(2026, month, 5, hour), *flow, account) for hour, flow in flows]
+
+    history = {file: accounts for file, accounts in arrive(*episode("A", 1), *episode("B", 4)).items() if table not in file.parts}
+    unrelated = [file for file, accounts in history.items() if set(accounts) == {"A"}]
+    for file in unrelated:
+        file.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    written = arrive(posting("B9", datetime(2026, 4, 5, 9), 9500 if table == alerts.STRUCTURING_ALERTS else 11_500, account="B"))
+
+    assert unrelated and {account for accounts in written.values() for account in accounts} == {"B"}
+    assert sum(len(accounts) for file, accounts in written.items() if table in file.parts) == 1
+    assert set(bag(warehouse[table], "account_id")) == {("A",), ("B",)}
+
+
 def test_structuring_alerts_ignore_the_order_of_arrival(spark, warehouse, awkward_dir, awkward_sql, tmp_path):
     sources, inbox = SourceTables(spark, awkward_dir), str(tmp_path / "inbox")
     warehouse.adopt("raw_rule", sources.path("raw_rule"))

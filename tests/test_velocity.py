@@ -1,14 +1,17 @@
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from fundsieve.jobs.build import Build
-from fundsieve.jobs.restatement import fold_in_transactions
+from fundsieve.jobs.restatement import fold_in_transactions, store_by_month
 from fundsieve.plans.silver.transactions import flag_country_risk
 from fundsieve.plans.silver.velocity import add_velocity
 from fundsieve.queries.context import first_build
 from fundsieve.sources.tables import SourceTables, loaded_by
 from tests.agreement import assert_agrees
+from tests.awkward_bank import write_tables
+from tests.helpers import bag, posting
 
 
 @pytest.mark.parametrize(
@@ -31,3 +34,23 @@ def test_folding_in_loads_equals_a_full_rebuild(spark, warehouse, awkward_dir, a
     fold_in_transactions(warehouse, everything.where(f"NOT {loaded_by(second)}"))
 
     assert_agrees("silver_transactions", warehouse["silver_transactions"].toArrow(), awkward_sql)
+
+
+def test_a_late_row_rewrites_only_the_months_that_it_changes(spark, tmp_path):
+    stored = [posting(f"T{month}{day}", datetime(2026, month, day), 10) for month in (1, 2, 4, 5) for day in (10, 20)]
+    late = [posting("late", datetime(2026, 2, 25), 5), posting("other", datetime(2026, 5, 9), 5, account="B")]
+    build = first_build(spark, write_tables(tmp_path, {"raw_transactions": stored + late}))
+    is_late = "transaction_id IN ('late', 'other')"
+    before = store_by_month(build.warehouse, add_velocity(build["transactions"].where(f"NOT {is_late}")))
+
+    recomputed = fold_in_transactions(build.warehouse, build["transactions"].where(is_late))
+
+    after = build.warehouse["silver_transactions"]
+    assert set(bag(recomputed, "transaction_id")) == {("late",), ("other",), ("T410",)}
+    assert {Path(file).parent.name for file in set(before.inputFiles()) - set(after.inputFiles())} == {"part=202604"}
+    assert bag(after) == bag(build["silver_transactions"], *after.columns)
+
+
+def test_busy_accounts_are_read_from_the_source_only_once(spark, awkward_dir, capsys):
+    add_velocity(first_build(spark, awkward_dir)["dated_transactions"], busy_rows=55).explain("formatted")
+    assert capsys.readouterr().out.count("raw_transactions.parquet") == 1

@@ -1,13 +1,17 @@
 from collections import Counter
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from fundsieve.concurrency import in_parallel
+from fundsieve.sources.catalog import publish_names
 from fundsieve.sources.files import Folder
-from fundsieve.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, short_lived_scratch
-from fundsieve.sources.warehouse import Warehouse, storage_months
+from fundsieve.sources.scratch import CHECKPOINT_SETTING, iterate, materialize, scratch_folder, short_lived_scratch
+from fundsieve.sources.warehouse import Label, Warehouse
 from tests.helpers import bag
 
 
@@ -26,20 +30,66 @@ def test_a_table_can_be_rebuilt_from_itself_while_readers_keep_their_version(spa
     assert (bag(before), bag(after)) == (Counter([(0,), (1,)]), Counter([(10,), (11,)]))
 
 
-def test_a_labelled_write_happens_once(spark, warehouse):
-    for label in ("a", "b", "a", "b", None, None):
+def test_a_labelled_write_happens_once_however_late_it_is_retried(spark, warehouse):
+    for label in (Label("a", 1), Label("b", 1), Label("a", 1000), Label("a", 1), Label("b", 1), None, None):
         warehouse.append("t", spark.range(1), label)
-    assert warehouse["t"].count() == 4
+    assert warehouse["t"].count() == 5
 
 
-def test_replacing_months_leaves_the_files_of_other_months_alone(spark, warehouse):
-    name = "fact_transactions"
-    before = warehouse.replace(name, spark.createDataFrame([(20260105, 1), (20260207, 2)], "date_key long, v int"))
-    months = storage_months(name, before.where("v = 2"))
-    after = warehouse.replace_months(name, months, warehouse.read_months(name, months).selectExpr("date_key", "3 AS v"))
+def test_dropping_a_partition_leaves_the_files_of_the_others_alone(spark, warehouse):
+    before = warehouse.replace("t", spark.createDataFrame([(1, "kept"), (2, "old")], "k int, v string"), partition_by="k")
+    warehouse.append_partitioned("t", warehouse.get("t", ["2"]).selectExpr("k", "'new' AS v"), "k", drop=["2"])
 
-    assert bag(after) == Counter([(20260105, 1), (20260207, 3)])
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert bag(warehouse["t"]) == Counter([(1, "kept"), (2, "new")])
+    assert len(set(before.inputFiles()) & set(warehouse["t"].inputFiles())) == 1
+
+
+def test_revisions_rewrite_nothing_and_show_under_the_catalog_name(spark, warehouse):
+    def revise(*rows):
+        return warehouse.revise("t", spark.createDataFrame(rows, "k int, v int"), ["k"], is_new="v = 0")
+
+    first = revise((1, 0), (2, 0))
+    revise((2, 5), (3, 0))
+    last = revise((2, 4), (3, 7))
+    warehouse.replace("none", last.limit(0), partition_by="k")
+    publish_names(warehouse, "revised", ["t", "none"])
+
+    reader = spark.newSession()
+    assert bag(last) == bag(reader.table("revised.t")) == Counter([(1, 0), (2, 4), (3, 7)])
+    assert set(first.inputFiles()) <= set(last.inputFiles())
+    assert reader.table("revised.none").isEmpty() and reader.table("revised.none").dtypes == last.dtypes
+
+
+def test_fifty_micro_batches_leave_few_folders(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), grace=timedelta(0))
+    writes = {
+        "appended": warehouse.append,
+        "replaced": warehouse.replace,
+        "revised": partial(warehouse.revise, key=["k"]),
+        "filed": partial(warehouse.append_partitioned, partition_by="k"),
+    }
+
+    def fifty_times(name: str) -> list[int]:
+        for number in range(50):
+            writes[name](name, spark.range(number, number + 1, numPartitions=1).selectExpr("id", "id % 2 AS k"))
+        return sorted(row.id for row in warehouse[name].collect())
+
+    assert in_parallel(spark, fifty_times, writes) == [list(range(50)), [49], [48, 49], list(range(50))]
+    assert [len(list((tmp_path / "gold" / name / "data").iterdir())) for name in writes] == [8, 1, 8, 8]
+
+
+def test_folders_of_other_runs_are_listed_but_never_removed(spark, warehouse, tmp_path):
+    source = str(tmp_path / "source")
+    warehouse["raw_rule"].write.parquet(source)
+    warehouse.adopt("raw_rule", source)
+    warehouse.replace("t", spark.range(1))
+    (earlier,) = warehouse.version("t").folders
+
+    later_run = Warehouse(spark, warehouse.root, grace=timedelta(0))
+    for name in ("raw_rule", "t", "t"):
+        later_run.replace(name, later_run[name])
+    assert later_run.unused_folders() == [earlier]
+    assert Folder(spark, source).names() and Folder(spark, earlier).names()
 
 
 def test_only_source_tables_may_be_missing(warehouse):
@@ -72,6 +122,16 @@ def test_short_lived_scratch_frees_only_what_was_made_within_it(spark):
     assert [file.exists() for file in (before, within, scratch_file())] == [True, False, True]
 
 
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    def step(rows):
+        return materialize(rows, "within").selectExpr("id + 1 AS id")
+
+    with short_lived_scratch(spark):
+        result = iterate(spark.range(1), step, lambda rows: rows.first().id == 3, "test")
+        folder = Path(urlparse(result.inputFiles()[0]).path).parent
+        assert bag(result) == {(3,): 1} and list(folder.parent.iterdir()) == [folder]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
