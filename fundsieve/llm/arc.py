@@ -65,6 +65,7 @@ def as_warc_records(arc: DataFrame) -> DataFrame:
     """
     is_http, url = F.length("http_head") > 0, F.col("url")
     is_file_header = url.startswith(_FILE_HEADER)
+    has_address = ~is_file_header & ~F.col("ip_address").isin("-", "0", "0.0.0.0")
     record_type = F.when(is_file_header, "warcinfo").when(is_http | url.startswith("dns:"), "response")
     name = F.concat_ws(" ", F.substring_index("file", "/", -1), "offset", "date", "url", F.crc32("payload"))
     return arc.where("error IS NULL").select(
@@ -72,7 +73,7 @@ def as_warc_records(arc: DataFrame) -> DataFrame:
         record_type.otherwise("resource").alias("record_type"),
         F.when(~is_file_header, F.replace(url, F.lit(" "), F.lit("%20"))).alias("target_uri"),
         "date",
-        F.when(~is_file_header & ~F.col("ip_address").isin("-", "0", "0.0.0.0"), F.col("ip_address")).alias("ip_address"),
+        F.when(has_address, F.col("ip_address")).alias("ip_address"),
         F.when(is_http, "application/http; msgtype=response").otherwise(F.col("content_type")).alias("content_type"),
         "http_head",
         "payload",

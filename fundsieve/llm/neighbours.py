@@ -62,10 +62,8 @@ def nearest_neighbours(
 def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The rows that have a direction, as (id, vector)."""
     vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    is_finite = "array_max(vector) < double('inf') AND array_min(vector) > double('-inf')"
-    is_whole = "array_contains(vector, double('nan')) IS NOT NULL"
-    is_nonzero = "(array_max(vector) > 0 OR array_min(vector) < 0)"
-    return vectors.where(f"id IS NOT NULL AND {is_finite} AND {is_whole} AND {is_nonzero}")
+    is_finite, is_nonzero = "forall(vector, x -> abs(x) < double('inf'))", "exists(vector, x -> x != 0)"
+    return vectors.where(f"id IS NOT NULL AND {is_finite} AND {is_nonzero}")
 
 
 def build_index(

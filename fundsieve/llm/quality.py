@@ -108,7 +108,7 @@ class CoTraining:
                 lessons = self._confident(described.where("label IS NULL AND id IS NOT NULL"), models[::-1], taught)
                 if not any(map(len, lessons)):
                     break
-                taught = [pa.concat_tables(pair, promote_options="default") for pair in zip(taught, lessons, strict=True)]
+                taught = list(map(pa.concat_tables, zip(taught, lessons, strict=True)))
                 models = [_fit_view(view, known, _examples(own)) for view, own in zip(_VIEWS, taught, strict=True)]
         return QualityModel(*models, _prior_log_odds(known.labels), self.text_column, self.metadata_columns)
 
@@ -134,7 +134,7 @@ class CoTraining:
                     is_news = (np.abs(log_odds) >= least_log_odds) & ~np.isin(ids, handed_over[pupil])
                     yield pa.record_batch({"id": ids, "features": batch["features"], **verdicts}).filter(is_news)
 
-        proposals = map_batches(unlabelled, propose, "id long, features binary, label boolean, pupil long, sureness double")
+        proposals = map_batches(unlabelled, propose, f"{unlabelled.schema.toDDL()}, pupil long, sureness double")
         picked = first_per_key(proposals, ["pupil", "label"], "sureness DESC, id", self.picks).toArrow().sort_by("id")
         pupils = picked["pupil"].to_numpy()
         return [picked.filter(pupils == pupil).select(["id", "features", "label"]) for pupil in range(len(teachers))]

@@ -34,8 +34,13 @@ class SecretRule:
 
 
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
-    SecretRule("access", r"AKIA[A-Z0-9]+", 16),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        group=2,
+    ),
+    SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
 
@@ -131,7 +136,8 @@ def _rule_spans(text: Column, rank: int, rule: SecretRule, measure: Callable[[Co
     if not rule.min_length:
         return found
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    return F.array_compact(F.zip_with(found, values, lambda span, value: F.when(F.length(value) >= rule.min_length, span)))
+    long_enough = F.zip_with(found, values, lambda span, value: F.when(F.length(value) >= rule.min_length, span))
+    return F.array_compact(long_enough)
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

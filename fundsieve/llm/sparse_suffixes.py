@@ -86,7 +86,8 @@ class Anchoring:
         planes = [column.view(np.uint8).reshape(len(column), -1).T.tobytes() for column in numbers]
         covered = suffixes.context[self._covered(suffixes.least_shifts, suffixes.most_shifts)]
         stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, planes)) + len(covered))
-        blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in (*planes, covered)]
+        end_of_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        blocks = [stream.compress(part) + stream.flush(end_of_block) for part in (*planes, covered)]
         return b"".join([*blocks, stream.flush()])
 
     def unpack(self, payload: bytes, count: int) -> Suffixes:

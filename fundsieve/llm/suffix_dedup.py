@@ -141,7 +141,7 @@ def _suffixes(batches: Batches, anchoring: Anchoring) -> Iterator[Suffixes]:
 
 
 def _findings(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, windows: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"id": ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32), "window": windows})
+    return pa.record_batch([ids, np.int32(starts), np.int32(ends), windows], names=["id", "start", "end", "window"])
 
 
 def _passes(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int, passes: int) -> Iterator[_Ranges]:
@@ -182,7 +182,7 @@ def _maximal_runs(spans: pa.Array) -> pa.Array:
     starts, reaches = row_bases + (values >> 32), np.maximum.accumulate(row_bases + (values & 0xFFFFFFFF))
     firsts = np.flatnonzero(starts > np.append(-1, reaches[:-1]))
     lasts = np.append(firsts[1:], len(values)) - 1
-    runs = pa.StructArray.from_arrays([starts[firsts].astype(np.int32), reaches[lasts].astype(np.int32)], ["start", "end"])
+    runs = pa.StructArray.from_arrays([np.int32(starts[firsts]), np.int32(reaches[lasts])], ["start", "end"])
     return pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), runs)
 
 

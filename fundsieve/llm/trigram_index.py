@@ -18,9 +18,8 @@ def trigram_postings(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     texts = docs.select(F.col(id_column).alias("id"), F.lower(text_column).cast("binary").alias("bytes"))
     places = texts.selectExpr("*", "explode(sequence(1, greatest(length(bytes) - 2, 1))) AS place")
-    return places.selectExpr("string(substring(bytes, place, 3)) AS trigram", "id").distinct().where(
-        "octet_length(trigram) = 3"
-    )
+    postings = places.selectExpr("string(substring(bytes, place, 3)) AS trigram", "id").distinct()
+    return postings.where("octet_length(trigram) = 3")
 
 
 def candidates(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:

@@ -121,7 +121,7 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path):
     write_warc(mark_revisits(records), str(tmp_path / "odd"))
     stored = read_warc(spark, str(tmp_path / "odd")).where("record_type IS DISTINCT FROM 'warcinfo'")
     assert bag(stored.selectExpr("record_id", "refers_to", "length(payload)")) == Counter(
-        [(None, None, 0), ("a", None, 999), ("a", None, 999), ("b", None, 1000), ("c", "b", 0), ("d", None, len(PAGE) * 3000)]
+        [(None, None, 0), ("b", None, 1000), ("c", "b", 0), ("d", None, len(PAGE) * 3000)] + [("a", None, 999)] * 2
     )
 
 

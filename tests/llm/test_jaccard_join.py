@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pytest
@@ -66,7 +66,7 @@ def test_sets_at_the_threshold_share_a_signature_with_enough_reach(union, percen
     owners = draw.choices([0, 1], [draw.random(), 0.5], k=union - common) + [2] * common
 
     def signed(side: int) -> dict[int, int]:
-        levels, own = zip(*(token for token, owner in zip(tokens, owners, strict=True) if owner in (side, 2)), strict=True)
+        levels, own = zip(*compress(tokens, (owner in (side, 2) for owner in owners)), strict=True)
         return signatures(np.array(own, np.uint64), np.array(levels), len(own), threshold)
 
     first, second = signed(0), signed(1)
@@ -76,7 +76,8 @@ def test_sets_at_the_threshold_share_a_signature_with_enough_reach(union, percen
 @pytest.mark.parametrize(("width", "percent", "tile_tokens"), [(3, 90, 1 << 19), (3, 90, 1 << 14), (5, 80, 1 << 15)])
 def test_components_equal_those_of_comparing_all_pairs(spark, tangled_texts, width, percent, tile_tokens):
     join = JaccardJoin(width, percent / 100, tile_tokens=tile_tokens)
-    assert bag(join.components(documents(spark, tangled_texts.items()))) == expected_components(tangled_texts, width, percent)
+    components = join.components(documents(spark, tangled_texts.items()))
+    assert bag(components) == expected_components(tangled_texts, width, percent)
 
 
 def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark, tangled_texts):
@@ -97,7 +98,8 @@ def test_odd_rows(spark):
     long_text = " ".join(map(str, range(200_000)))
     rows = [
         *[(1, None), (2, None), (3, ""), (4, " \t\n"), (None, "one two"), (None, "one two")],
-        *[(5, "One\x0btwo"), (5, "One\x0btwo"), (6, " one two "), (7, "one\xa0two"), (-8, long_text), (9, long_text[9:])],
+        *[(5, "One\x0btwo"), (5, "One\x0btwo"), (6, " one two "), (7, "one\xa0two")],
+        *[(-8, long_text), (9, long_text[9:])],
     ]
     docs, join = with_clashing_columns(documents(spark, rows), "component_id"), JaccardJoin(3, 0.9)
     assert bag(join.components(docs)) == Counter(

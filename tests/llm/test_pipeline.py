@@ -44,7 +44,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     ((doc_id, text, n_chars),) = bag(redacted, "doc_id", "text", "n_chars") - bag(unique, "doc_id", "text", "n_chars")
     assert (doc_id, text[-9:], n_chars) == (104, " [SECRET]", len(text))
     assert bag(mixed).keys() <= bag(redacted).keys() and max(bag(mixed).values()) == MIXTURE.max_epochs
-    assert sum(len(text.split()) for (text,) in bag(mixed, "text")) >= 0.75 * (62 * 300 + 30_000)
+    assert sum(len(text.split()) for (text,) in bag(mixed, "text").elements()) >= 0.75 * (62 * 300 + 30_000)
 
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     expected = {doc_id: (library.encode(text).ids, True) for doc_id, text in bag(mixed, "doc_id", "text")}
