@@ -102,7 +102,7 @@ def _describe(names: DataFrame, block: Sequence[str], small_block: int) -> DataF
         for length in range(PREFIX_LENGTH + 1)
     )
     crowded = names.groupBy(*block, "prefix").count().repartition(*block)
-    crowded = crowded.selectExpr(*block, "prefix", f"{crowded_prefixes} AS crowded_prefixes").where("crowded_prefixes > 0")
+    crowded = crowded.withColumn("crowded_prefixes", F.expr(crowded_prefixes)).where("crowded_prefixes > 0")
     bitmap = " + ".join(
         f"if(length(replace(name, '{letter}')) <= length(name) - {times}, {1 << bit}L, 0)"
         for bit, (letter, times) in enumerate(_BITS)
@@ -110,7 +110,7 @@ def _describe(names: DataFrame, block: Sequence[str], small_block: int) -> DataF
     # Signatures multiply the rows, so even a short list of names is worth spreading over all cores.
     cores = names.sparkSession.sparkContext.defaultParallelism
     return (
-        look_up(names, crowded, [*block, "prefix"], "left")
+        look_up(names, crowded.drop("count"), [*block, "prefix"], "left")
         .fillna({"crowded_prefixes": 0})
         .repartition(cores, *block, "name")
         .selectExpr(

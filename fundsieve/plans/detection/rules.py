@@ -70,7 +70,8 @@ class Rule:
 
     @property
     def window_seconds(self) -> int:
-        return comparable(self.window_hrs * HOUR if self.rule_type == STRUCTURING else self.window_days * DAY, "seconds")
+        seconds = self.window_hrs * HOUR if self.rule_type == STRUCTURING else self.window_days * DAY
+        return comparable(seconds, "seconds")
 
     @property
     def outbound_share(self) -> Fraction:

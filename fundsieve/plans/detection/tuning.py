@@ -129,8 +129,8 @@ def structuring_grid(
     return _counts_or_zero(grid, counts)
 
 
-def report_coverage(hits: DataFrame, rule_ids: DataFrame, transactions: DataFrame, case_reviews: DataFrame) -> DataFrame:
-    """For each of the `rule_ids` and for all rules: the transactions and filed reports caught, caught alone and missed."""
+def report_coverage(hits: DataFrame, rules: DataFrame, transactions: DataFrame, case_reviews: DataFrame) -> DataFrame:
+    """For each rule and for all together: the transactions and filed reports caught, caught alone and missed."""
     filed = final_decisions(case_reviews).where("disposition = 'sar_filed'").selectExpr("transaction_id", "true is_sar")
     reported = materialize(transactions.select("transaction_id").join(filed, "transaction_id").distinct(), "reported")
     caught = hits.groupBy("transaction_id").agg(F.expr("collect_set(rule_id) AS rules"))
@@ -146,12 +146,13 @@ def report_coverage(hits: DataFrame, rule_ids: DataFrame, transactions: DataFram
         )
     )
     all_rules = _settings_table(hits.sparkSession, [("all", None)], {"scope": "STRING", "rule_id": "STRING"})
-    scopes, reports = all_rules.union(rule_ids.selectExpr("'rule'", "rule_id")), reported.count()
+    scopes, reports = all_rules.union(rules.selectExpr("'rule'", "rule_id")), reported.count()
     return (
         scopes.join(counts, F.expr("rule_id <=> caught_by"), "left")
         .drop("caught_by")
         .fillna(0)
-        .selectExpr("*", f"{reports} - caught_sars AS missed_sars", f"{percent('caught_sars', str(reports))} sar_coverage_pct")
+        .selectExpr("*", f"{reports} - caught_sars AS missed_sars")
+        .selectExpr("*", f"{percent('caught_sars', 'caught_sars + missed_sars')} AS sar_coverage_pct")
     )
 
 

@@ -28,8 +28,9 @@ def compile_dossiers(gold: Tables) -> DataFrame:
     starts to count and another on the day it stops, and one running total over each customer's days does the rest.
     """
     days = gold["dim_date"].selectExpr("date_key", "full_date AS day")
-    owners = gold["dim_account"].select("account_key", "account_id", "customer_key")
-    owners = materialize(owners.join(gold["dim_customer"].select("customer_key", "customer_id"), "customer_key"), "owners")
+    accounts = gold["dim_account"].select("account_key", "account_id", "customer_key")
+    customers = gold["dim_customer"].select("customer_key", "customer_id")
+    owners = materialize(look_up(accounts, customers, ["customer_key"]), "owners")
     alerts = (
         look_up(gold["fact_alerts"], owners, ["account_key"])
         .join(gold["dim_rule"].select("rule_key", "rule_id"), "rule_key")

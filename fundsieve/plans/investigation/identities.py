@@ -22,7 +22,8 @@ def likely_duplicates(customers: DataFrame, min_similarity: float = MIN_SIMILARI
     bearers = materialize(bearers.distinct(), "name-bearers")
     names = bearers.groupBy("dob", "name").count()
     shared = names.where("count > 1").selectExpr("dob", "name", "name AS other_name", "1D AS similarity")
-    offers = similar_names(names.drop("count"), ["dob"], min_similarity).unionByName(shared).join(bearers, ["dob", "name"])
+    alike = similar_names(names.drop("count"), ["dob"], min_similarity).unionByName(shared)
+    offers = alike.join(bearers, ["dob", "name"])
     others = bearers.selectExpr("customer_id AS other_id", "dob", "name AS other_name")
     return (
         join_in_tiles(offers, others, ["dob", "other_name"], TILE_ROWS)

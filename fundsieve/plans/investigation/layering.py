@@ -49,7 +49,8 @@ def _improved(chains: DataFrame) -> DataFrame:
     Chains only ever improve, so one that has not changed since it was last offered can win nobody over.
     """
     offer = "struct(-chain_length - 1 AS rank, origin, -second, transaction_id) AS best"
-    choices = over_predecessors(chains.where("has_choice"), chains.where("has_changed").selectExpr("*", offer), {"best": "min"})
+    offers = chains.where("has_changed").selectExpr("*", offer)
+    choices = over_predecessors(chains.where("has_choice"), offers, {"best": "min"})
     is_gain = "coalesce(best.rank < -chain_length OR (best.rank = -chain_length AND best.origin < origin), false)"
     moves = {"parent": F.expr(f"if({is_gain}, best.transaction_id, parent)"), "has_changed": F.expr(is_gain)}
     moved = materialize(chains.join(choices, "transaction_id", "left").withColumns(moves).drop("best"), "parents")

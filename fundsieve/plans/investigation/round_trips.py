@@ -15,7 +15,8 @@ def round_trips(postings: DataFrame, raw_account: DataFrame) -> DataFrame:
     to every `home` account that it leads to, one hop per pass. Only such transfers are ever paired: the first of a
     chain asks just for the way to its own account, which is an aggregate over its successors.
     """
-    transfers = materialize(_with_neighbours(materialize(internal_transfers(postings, raw_account), "transfers")), "links")
+    transfers = materialize(internal_transfers(postings, raw_account), "transfers")
+    transfers = materialize(_with_neighbours(transfers), "chained-transfers")
     starts = transfers.where("is_followed").withColumn("home", F.col("account_id"))
     homes = starts.groupBy("home").agg(F.expr("min(second) AS first_sent"), F.expr("max(cents) AS most_sent"))
     ending = "struct(transaction_timestamp, transaction_id, amount_usd) AS ending"

@@ -98,9 +98,11 @@ def hops(earlier: DataFrame, later: DataFrame, tile_rows: int = 2_000) -> DataFr
 def _over_the_last_pause(
     points: DataFrame, events: DataFrame, aggregates: Mapping[str, str], on: Sequence[str]
 ) -> DataFrame:
-    spans = events.selectExpr("* EXCEPT (second)", "second + 1 AS first_second", f"second + {LONGEST_PAUSE} last_second")
+    pause = "second + 1 AS first_second", f"second + {LONGEST_PAUSE} AS last_second"
+    spans = events.selectExpr("* EXCEPT (second)", *pause)
     covered = aggregate_covering_spans(points, spans, [*_JUNCTION, *on], LONGEST_PAUSE, aggregates)
-    return covered.groupBy("transaction_id").agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in aggregates.items()))
+    of_both_bounds = (F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items())
+    return covered.groupBy("transaction_id").agg(*of_both_bounds)
 
 
 def _band_edges() -> list[int]:

@@ -95,7 +95,7 @@ def named_tables(checks: Sequence[Check]) -> list[str]:
 def evaluate(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check: check_name, check_result, expected_value and actual_value.
 
-    All measures of one table, under whatever name, share a single aggregation, and the whole set is a single Spark query.
+    All measures of one table, under whatever name, share one aggregation, and the whole set is one Spark query.
     """
     measures = dict.fromkeys(measure for check in checks for measure in check.measures.values())
     column_of = {measure: f"m{number}" for number, measure in enumerate(measures)}

@@ -120,7 +120,8 @@ PARSE_RATES = (
     at_most("customer_missing_business_type_pct", share("silver_customer", "is_business_type_missing"), 10),
     at_most("customer_ssn_id_format_invalid_pct", share("silver_customer", "NOT is_id_format_valid"), 1, 10),
     zero(
-        "transactions_amount_null_after_cast", rows("silver_transactions", "amount_usd IS NULL AND NOT is_amount_unparseable")
+        "transactions_amount_null_after_cast",
+        rows("silver_transactions", "amount_usd IS NULL AND NOT is_amount_unparseable"),
     ),
 )
 

@@ -105,7 +105,7 @@ def customer_structuring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_sar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported transactions that each rule catches, catches alone and misses, and those that all rules miss."""
     build = first_build(spark, data_dir)
-    return tuning.report_coverage(build["all_hits"], build["rule_table"], build["raw_transactions"], build["case_reviews"])
+    return tuning.report_coverage(*build.fetch("all_hits", "rule_table", "raw_transactions", "case_reviews").values())
 
 
 def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,8 @@ class Warehouse:
         draft = replace(base, schema=rows.schema.jsonValue(), writers=writers, **layout)
         version = self._commit(name, draft, rows, base.folders if drop is None else base.folders_in(drop), tier=0)
         while crowded := _crowded_folders(version):
-            version = self._commit(name, version, self._scan(version, crowded), crowded, version.folders[crowded[0]] + 1)
+            next_tier = version.folders[crowded[0]] + 1
+            version = self._commit(name, version, self._scan(version, crowded), crowded, next_tier)
         self._expire(name, version)
         return version
 

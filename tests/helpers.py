@@ -48,8 +48,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
-def results_in_parallel(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
-    """For a fixture: the queries that its tests name, run several at a time, which also shows that they share no state."""
+def results_in_parallel(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """The queries that a fixture's tests name, run several at a time, which also shows that they share no state."""
     items = (item for item in request.session.items if request.fixturename in item.fixturenames)
     pool = ThreadPoolExecutor(max_workers=4)
     yield {

@@ -82,7 +82,8 @@ def test_round_trips_take_the_earliest_return_by_the_shortest_way(spark, tmp_pat
     ]
     transfers = [posting(name, start + timedelta(hours=at), 50_000, "debit", *parties) for name, at, parties in moves]
     accounts = [(parties[0], None, None, None, None, None, start) for *_, parties in moves]
-    trips = round_trip_transfers(spark, write_tables(tmp_path, {"raw_transactions": transfers, "raw_account": accounts}))
+    data_dir = write_tables(tmp_path, {"raw_transactions": transfers, "raw_account": accounts})
+    trips = round_trip_transfers(spark, data_dir)
     assert bag(trips, "transaction_id", "return_transaction_id", "hop_count") == Counter(
         [("out", "back", 3), ("ring00", "ring21", 22)]
     )
@@ -92,8 +93,12 @@ def test_legs_pair_by_amount_first_and_never_twice(spark, tmp_path):
     noon = datetime(2026, 1, 1, 12)
     debits = [("d1", noon, 7), ("d2", noon, 5), ("d2", noon, 5), ("d3", noon, 5), ("d4", None, 5)]
     credits = [("c1", noon, "n/a"), ("c2", noon, 5), ("c4", None, 5)]
-    rows = [*(posting(*leg, "debit", "A", "B") for leg in debits), *(posting(*leg, "credit", "B", "A") for leg in credits)]
-    legs = transfer_leg_matching(spark, write_tables(tmp_path, {"raw_transactions": [*rows, posting("x", noon, 5, counterparty="shop")]}))
+    rows = [
+        *(posting(*leg, "debit", "A", "B") for leg in debits),
+        *(posting(*leg, "credit", "B", "A") for leg in credits),
+        posting("to_another_bank", noon, 5, counterparty="shop"),
+    ]
+    legs = transfer_leg_matching(spark, write_tables(tmp_path, {"raw_transactions": rows}))
     assert bag(legs, "transaction_id", "match_status", "partner_transaction_id") == Counter(
         [
             *[("d2", "matched", "c2"), ("c2", "matched", "d2")],

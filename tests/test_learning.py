@@ -66,7 +66,8 @@ def test_a_later_run_ranks_its_open_alerts_with_the_saved_model(spark, awkward_d
 
     ranked = rank_open_alerts(today)
     assert bag(ranked, *ALERT_KEY) == bag(today["alerts"].where("disposition IS NULL"), *ALERT_KEY)
-    assert set(bag(ranked, *ALERT_KEY)) - known and len(bag(ranked.where("probability BETWEEN 0 AND 1"), "probability")) > 50
+    assert set(bag(ranked, *ALERT_KEY)) - known
+    assert len(bag(ranked.where("probability BETWEEN 0 AND 1"), "probability")) > 50
 
 
 def test_peer_groups_are_tight(spark, sample_dir):

@@ -100,7 +100,7 @@ def test_some_mask_hides_any_set_of_differences(bits, spare):
     assert any(mask & differences == 0 for mask in covering_masks(len(bits) + spare))
 
 
-@pytest.mark.parametrize(("small_block", "tile_rows"), [(10_000, 10_000), (12, 50), (0, 5)], ids=["few", "some", "many"])
+@pytest.mark.parametrize(("small_block", "tile_rows"), [(10_000, 10_000), (12, 50), (0, 5)])
 def test_similar_names_misses_no_pair(spark, small_block, tile_rows):
     draw = random.Random(5)
 

@@ -67,7 +67,8 @@ def test_a_share_stays_exact_beside_any_other_rule(spark):
     settings = [f'{{"min_amt": 1, "window_days": 1, "min_pct_outbound": {share}}}' for share in shares]
     rules = usable_rules(rule_table(spark, *(("rapid_movement", text) for text in settings)))
     debits = enumerate(["0", "0.01", "899.99", "900", "900.01"], 1)
-    rows = typed(spark, posting("in", START, 1000, "credit"), *(posting(size, START + n * HOUR, size) for n, size in debits))
+    payments = (posting(size, START + hours * HOUR, size) for hours, size in debits)
+    rows = typed(spark, posting("in", START, 1000, "credit"), *payments)
     hits = bag(find_hits(rows, rules), "rule_id", "transaction_id")
     assert hits == Counter([("0", "900"), ("3", "0.01"), ("4", "900.01")])
 

@@ -29,7 +29,7 @@ TABLES = {
 
 
 @pytest.mark.parametrize(("name", "table"), TABLES.items())
-def test_old_files_and_a_crash_in_mid_batch_lose_and_repeat_nothing(spark, awkward_dir, awkward_sql, tmp_path, name, table):
+def test_old_files_and_a_crash_lose_and_repeat_nothing(spark, awkward_dir, awkward_sql, tmp_path, name, table):
     build, inbox = first_build(spark, awkward_dir), tmp_path / "inbox"
     job, is_early = live_job(table, build), loaded_by(date(2026, 3, 15))
     build["raw_transactions"].where(is_early).write.parquet(str(inbox))
@@ -46,7 +46,7 @@ def test_old_files_and_a_crash_in_mid_batch_lose_and_repeat_nothing(spark, awkwa
 
 
 @pytest.mark.parametrize("table", [alerts.STRUCTURING_ALERTS, alerts.RAPID_MOVEMENT_ALERTS, monitors.ACCOUNT_VELOCITY])
-def test_a_one_row_batch_reads_no_unrelated_day_and_writes_no_other_account(spark, warehouse, awkward_dir, tmp_path, table):
+def test_a_small_batch_touches_no_other_day_or_account(spark, warehouse, awkward_dir, tmp_path, table):
     job, inbox = live_job(table, Build(SourceTables(spark, awkward_dir), warehouse, AS_OF)), str(tmp_path / "inbox")
 
     def arrive(*rows: tuple) -> dict[Path, list[str]]:
@@ -60,11 +60,12 @@ def test_a_one_row_batch_reads_no_unrelated_day_and_writes_no_other_account(spar
         flows = enumerate([(12_000, "credit"), (11_000, "debit"), *[(9000, "debit")] * 3])
         return [posting(f"{account}{hour}", datetime(2026, month, 5, hour), *flow, account) for hour, flow in flows]
 
-    history = {file: accounts for file, accounts in arrive(*episode("A", 1), *episode("B", 4)).items() if table not in file.parts}
-    unrelated = [file for file, accounts in history.items() if set(accounts) == {"A"}]
+    history = arrive(*episode("A", 1), *episode("B", 4))
+    unrelated = [file for file, accounts in history.items() if set(accounts) == {"A"} and table not in file.parts]
     for file in unrelated:
         file.write_bytes(b"deliberately corrupted, so that reading it would fail")
-    written = arrive(posting("B9", datetime(2026, 4, 5, 9), 9500 if table == alerts.STRUCTURING_ALERTS else 11_500, account="B"))
+    amount = 9500 if table == alerts.STRUCTURING_ALERTS else 11_500
+    written = arrive(posting("B9", datetime(2026, 4, 5, 9), amount, account="B"))
 
     assert unrelated and {account for accounts in written.values() for account in accounts} == {"B"}
     assert sum(len(accounts) for file, accounts in written.items() if table in file.parts) == 1

@@ -37,7 +37,8 @@ def test_a_labelled_write_happens_once_however_late_it_is_retried(spark, warehou
 
 
 def test_dropping_a_partition_leaves_the_files_of_the_others_alone(spark, warehouse):
-    before = warehouse.replace("t", spark.createDataFrame([(1, "kept"), (2, "old")], "k int, v string"), partition_by="k")
+    rows = spark.createDataFrame([(1, "kept"), (2, "old")], "k int, v string")
+    before = warehouse.replace("t", rows, partition_by="k")
     warehouse.append_partitioned("t", warehouse.get("t", ["2"]).selectExpr("k", "'new' AS v"), "k", drop=["2"])
 
     assert bag(warehouse["t"]) == Counter([(1, "kept"), (2, "new")])

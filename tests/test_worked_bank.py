@@ -32,7 +32,11 @@ BANK = {
     ],
     "raw_account": [
         (account_id, owner, "checking", opened, "active", None, LOADED)
-        for account_id, owner, opened in (("A1", "C1", "2020-01-01"), ("A2", "C2", "2026-06-01"), ("A3", "C1", "2020-01-01"))
+        for account_id, owner, opened in (
+            ("A1", "C1", "2020-01-01"),
+            ("A2", "C2", "2026-06-01"),
+            ("A3", "C1", "2020-01-01"),
+        )
     ],
     "raw_watchlist": [("W", "Oren Vail", None, "Iran", None, None)],
     "raw_rule": [
@@ -83,7 +87,9 @@ ANSWERS = {
         ("T", "A2", "huge", 20260610, None, "US", 15 + 2 + 2, False, None, None),
     ],
     "fact_customer_risk_snapshot": [("C1", 20260331, 55, 1)],
-    "excluded_repeated_transactions": [("big", "A1", 13_000, datetime(2026, 6, 2), 12_000, LOADED, 1000, "amount_changed")],
+    "excluded_repeated_transactions": [
+        ("big", "A1", 13_000, datetime(2026, 6, 2), 12_000, LOADED, 1000, "amount_changed")
+    ],
     "kpi_alert_funnel": [(2026, 3, 2, 1, 1, 100, 2), (2026, 4, 1, 2, 0, 0, 1), (2026, 6, 2, 1, 0, 0, 2)],
     "kpi_sla_compliance": [(2026, 4, 1, 0, 100, 10), (2026, 5, 2, 2, 0, 40)],
     "kpi_disposition_breakdown": [("Split", 1, 1), ("Limit", 2, 0), ("Listed", 1, 0)],
