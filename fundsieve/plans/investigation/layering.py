@@ -1,19 +1,27 @@
 """Layering: large sums that hop from account to account, losing little on the way."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.operators.graphs import follow_to_roots
-from fundsieve.plans.investigation.transfers import internal_transfers, over_predecessors
+from fundsieve.operators.graphs import connected_components, follow_to_roots
+from fundsieve.operators.joins import look_up
+from fundsieve.plans.investigation.transfers import LONGEST_PAUSE, internal_transfers, over_predecessors
 from fundsieve.sources.scratch import iterate, materialize
 
+_MOVES = "transaction_id string, better_parent string"
+
 
 def longest_chains(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
     """Each transfer that follows another, with the length and origin of the longest chain that ends in it.
 
     Every transfer first takes its latest predecessor as its parent, and the chains of parents are measured
     in logarithmically many passes, however long they are. Transfers with several predecessors then move
-    to one with a better chain, until none can. This policy iteration usually ends after a step or two.
+    to one with a better chain, until none can. Within a dense web of accounts, a sweep through time passes
+    gains on at once, so this policy iteration ends after a few steps there too.
     """
     transfers = materialize(internal_transfers(transactions, raw_account), "transfers")
     offers = transfers.selectExpr("*", "1 AS predecessors", "struct(second, transaction_id) AS latest")
@@ -53,8 +61,46 @@ def _improved(chains: DataFrame) -> DataFrame:
     choices = over_predecessors(chains.where("has_choice"), offers, {"best": "min"})
     is_gain = "coalesce(best.rank < -chain_length OR (best.rank = -chain_length AND best.origin < origin), false)"
     moves = {"parent": F.expr(f"if({is_gain}, best.transaction_id, parent)"), "has_changed": F.expr(is_gain)}
+    moves["reach"] = F.expr(f"if({is_gain}, -best.rank, chain_length)")
+    moves["reached_from"] = F.expr(f"if({is_gain}, best.origin, origin)")
     moved = materialize(chains.join(choices, "transaction_id", "left").withColumns(moves).drop("best"), "parents")
-    return moved if moved.where("has_changed").isEmpty() else _measured(moved)
+    improved = moved if moved.where("has_changed").isEmpty() else _measured(_swept(moved))
+    return improved.select(chains.columns)
+
+
+def _swept(chains: DataFrame) -> DataFrame:
+    """Among the accounts between which transfers have just moved, let each transfer in turn take its best parent.
+
+    A task sweeps one Arrow batch of a web at a time. What spans batches is left to the next step.
+    """
+
+    # Defined in here, these travel with the task, and executors need not have this package installed.
+    def sweep(web: pd.DataFrame) -> pd.DataFrame:
+        senders, receivers = np.split(pd.factorize(pd.concat([web.account_id, web.counterparty_id]))[0], 2)
+        seconds, cents, least = (web[name].to_numpy() for name in ("second", "cents", "least_cents_passed_on"))
+        # One number that orders chains by their length first and by their origin second.
+        one_hop = len(web)
+        merit = web.reach.to_numpy(np.int64) * one_hop - pd.factorize(web.reached_from, sort=True)[0]
+        windows = zip(seconds.searchsorted(seconds - LONGEST_PAUSE), seconds.searchsorted(seconds), strict=True)
+        ids, parents = web.transaction_id.to_numpy(), {}
+        for row, (start, end) in enumerate(windows):
+            fits = (least[start:end] <= cents[row]) & (cents[row] <= cents[start:end])
+            before = start + np.flatnonzero(fits & (receivers[start:end] == senders[row]))
+            if len(before) and merit[before].max() + one_hop > merit[row]:
+                parents[row] = before[merit[before].argmax()]
+                merit[row] = merit[parents[row]] + one_hop
+        return pd.DataFrame({"transaction_id": ids[list(parents)], "better_parent": ids[list(parents.values())]})
+
+    def each_web(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (sweep(web) for batch in batches for _, web in batch.groupby("component"))
+
+    links = chains.where("has_changed").selectExpr("account_id AS node", "counterparty_id AS other")
+    accounts = links.selectExpr("explode(array(node, other)) AS account_id").distinct()
+    webs = look_up(chains, connected_components(accounts, "account_id", links), ["account_id"])
+    in_order = webs.repartitionByRange("component", "second", "transaction_id")
+    moves = in_order.sortWithinPartitions("component", "second").mapInPandas(each_web, _MOVES)
+    moved = chains.join(moves, "transaction_id", "left").withColumn("parent", F.coalesce("better_parent", "parent"))
+    return materialize(moved, "parents")
 
 
 def _is_settled(chains: DataFrame) -> bool:

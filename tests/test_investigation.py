@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 from unittest.mock import patch
@@ -73,6 +74,21 @@ def test_money_that_bounces_between_two_accounts_takes_few_passes(spark, tmp_pat
     assert measuring.call_count == 1
 
 
+def test_a_dense_random_web_settles_in_few_steps(spark, tmp_path):
+    start, draw = datetime(2026, 1, 1), random.Random(1)
+
+    def transfer(number: int) -> tuple:
+        moment, amount = start + timedelta(minutes=draw.randrange(60 * 24 * 60)), draw.randrange(47_000, 54_000, 1000)
+        return posting(f"T{number}", moment, amount, "debit", *draw.sample("ABC", 2))
+
+    accounts = [(name, None, None, None, None, None, start) for name in "ABC"]
+    data_dir = write_tables(tmp_path, {"raw_transactions": list(map(transfer, range(1500))), "raw_account": accounts})
+
+    with patch.object(layering, "follow_to_roots", wraps=layering.follow_to_roots) as measuring:
+        assert_agrees("layering_chains", layering_chains(spark, data_dir).toArrow(), SqlTables(data_dir))
+    assert measuring.call_count <= 3
+
+
 def test_round_trips_take_the_earliest_return_by_the_shortest_way(spark, tmp_path):
     start = datetime(2026, 1, 1)
     moves = [
