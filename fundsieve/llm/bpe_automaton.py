@@ -13,66 +13,69 @@ then merely splits a range of columns, the second blanks one range in one row, a
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 START = 0
-_NOT_A_TOKEN = -1
+_NO_TOKEN = -1
 
 
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """The transition table. `columns` and `targets` are indexed by token id.
+    """The transition table. `columns`, `targets`, `lengths` and `shorter` are indexed by token id.
 
     The row of a state, `gaps[rows[state]:rows[state + 1]]`, holds the first and the end column of each range of arcs
-    that the state lacks. `spellings` holds the labels of all arcs, and the prefixes of these labels.
+    that the state lacks. `longest` maps each prefix of a label to the longest token that it begins with, and
+    `shorter` leads on from there to the next shorter one.
     """
 
-    spellings: dict[bytes, int]
-    columns: array
-    targets: array
-    rows: array
+    longest: dict[bytes, int]
+    shorter: list[int]
+    lengths: list[int]
+    columns: list[int]
+    targets: list[int]
+    rows: list[int]
     gaps: array
 
-    def step(self, state: int, token: int) -> int | None:
-        """The state after `token`, or None if there is no such arc."""
-        edges_passed = bisect_right(self.gaps, self.columns[token], self.rows[state], self.rows[state + 1])
-        return None if edges_passed % 2 else self.targets[token]
+    def has_arc(self, state: int, token: int) -> bool:
+        return not bisect_right(self.gaps, self.columns[token], self.rows[state], self.rows[state + 1]) & 1
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens of the one path from `START` whose labels spell `word`.
 
-        Each prefix of the word is spelt by exactly one path, so no position is reached twice.
+        Longer labels are tried first, and a dead end is backed out of. Each prefix of the word is spelt by exactly
+        one path, so no position is entered twice and the time is linear.
         """
-        arrivals: dict[int, tuple[int, int]] = {}
-        pending = [(0, START)]
-        while (reached := pending.pop())[0] < len(word):
-            start, state = reached
-            for end in range(start + 1, len(word) + 1):
-                token = self.spellings.get(word[start:end])
-                if token is None:
-                    break
-                if token != _NOT_A_TOKEN and (target := self.step(state, token)) is not None:
-                    arrivals[end] = start, token
-                    pending.append((end, target))
-        tokens, position = [], len(word)
-        while position:
-            position, token = arrivals[position]
-            tokens.append(token)
-        return tokens[::-1]
+        longest, size = self.longest, len(word)
+        path, position, state = [], 0, START
+        while position < size:
+            end = position + 2
+            while end <= size and word[position:end] in longest:
+                end += 1
+            token = longest[word[position : end - 1]]
+            while token == _NO_TOKEN or not self.has_arc(state, token):
+                if token == _NO_TOKEN:
+                    token = path.pop()
+                    position -= self.lengths[token]
+                    state = self.targets[path[-1]] if path else START
+                token = self.shorter[token]
+            path.append(token)
+            position += self.lengths[token]
+            state = self.targets[token]
+        return path
 
 
 def compile_merges(vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> TokenAutomaton:
     """Build the automaton for a vocabulary that holds all 256 bytes and the result of each merge."""
     alphabet = [bytes([byte]) for byte in range(256)]
     widths = _column_widths(alphabet, merges)
-    number_type = "H" if len(widths) < 1 << 16 else "I"
     first_column, end_column, next_free = {}, {}, 0
     for label in alphabet:
         first_column[label], end_column[label] = next_free, next_free + widths[label]
         next_free += widths[label]
 
-    gaps, targets = [array(number_type)], dict.fromkeys(alphabet, START)
+    gaps, targets = [array("I")], dict.fromkeys(alphabet, START)
     for left, right in merges:
         if left not in targets or right not in targets or bisect_right(gaps[targets[left]], first_column[right]) % 2:
             continue  # Earlier merges never leave these two side by side.
@@ -101,7 +104,7 @@ def _with_gap(row: array, first: int, end: int) -> array:
     """A copy of `row` that also lacks the columns from `first` up to `end`."""
     before, after = bisect_left(row, first), bisect_right(row, end)
     edges = [edge for edge, place in ((first, before), (end, after)) if place % 2 == 0]
-    return row[:before] + array(row.typecode, edges) + row[after:]
+    return row[:before] + array("I", edges) + row[after:]
 
 
 def _table(
@@ -109,13 +112,20 @@ def _table(
 ) -> TokenAutomaton:
     """Keep the states that can still be reached, and index everything by token id."""
     states = {state: number for number, state in enumerate(sorted({START, *targets.values()}))}
-    unused = [0] * (max(vocabulary.values()) + 1)
-    prefixes = {label[:end]: _NOT_A_TOKEN for label in targets for end in range(1, len(label))}
-    table = TokenAutomaton(prefixes, array("i", unused), array("i", unused), array("q", [0]), gaps[START][:])
-    for state in states:
-        table.gaps.extend(gaps[state])
-        table.rows.append(len(table.gaps))
-    for label, target in targets.items():
-        token = table.spellings[label] = vocabulary[label]
-        table.columns[token], table.targets[token] = columns[label], states[target]
-    return table
+    labels = {vocabulary[label]: label for label in targets}
+    longest = {b"": _NO_TOKEN}
+    for prefix in sorted({label[:end] for label in targets for end in range(1, len(label) + 1)}):
+        longest[prefix] = vocabulary[prefix] if prefix in targets else longest[prefix[:-1]]
+
+    def by_id(value_of: Callable[[bytes], int]) -> list[int]:
+        return [value_of(labels[token]) if token in labels else 0 for token in range(max(labels) + 1)]
+
+    return TokenAutomaton(
+        longest=longest,
+        shorter=by_id(lambda label: longest[label[:-1]]),
+        lengths=by_id(len),
+        columns=by_id(columns.get),
+        targets=by_id(lambda label: states[targets[label]]),
+        rows=list(accumulate((len(gaps[state]) for state in states), initial=0)),
+        gaps=array("I", chain.from_iterable(gaps[state] for state in states)),
+    )
