@@ -7,19 +7,21 @@ column, so repeated rows, other columns and empty tables need no care.
 
 import json
 import os
-from array import array
-from collections.abc import Mapping
+import struct
+from collections.abc import Callable, Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from fundsieve.llm.batches import batch_function, offsets_of, packed
 from fundsieve.llm.bpe_automaton import TokenAutomaton, compile_merges
+from fundsieve.llm.frames import utf8
 
 # How byte-level tokenizers cut a text into words, across which nothing is merged.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,11 +40,12 @@ class BytePairTokenizer:
         merges: list[tuple[bytes, bytes]],
         special_tokens: Mapping[str, int] | None = None,
     ):
-        self._special_tokens = dict(special_tokens or {})
-        self._table = spark.sparkContext.broadcast(vars(compile_merges(vocabulary, merges)))
+        special_tokens = dict(special_tokens or {})
         labels = {token: label for label, token in vocabulary.items()}
-        labels |= {token: text.encode() for text, token in self._special_tokens.items()}
-        self._labels = spark.sparkContext.broadcast([labels.get(token, b"") for token in range(max(labels) + 2)])
+        labels |= {token: text.encode() for text, token in special_tokens.items()}
+        by_id = pa.array([labels.get(token, b"") for token in range(max(labels) + 2)])
+        tables = {"automaton": vars(compile_merges(vocabulary, merges)), "special": special_tokens, "labels": by_id}
+        self._tables = spark.sparkContext.broadcast(tables)
 
     @classmethod
     def from_file(cls, spark: SparkSession, name: str, folder: str | None = None) -> "BytePairTokenizer":
@@ -61,55 +64,76 @@ class BytePairTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text, as an array of integers."""
-        table, special_tokens, remembered = self._table, self._special_tokens, {}
+        return self._function(lambda coder, texts: _as_lists(*coder.encode(texts)), "array<int>")(utf8(text))
 
-        def encode_batch(texts: pa.Array) -> pa.Array:
-            if not remembered:
-                remembered["encoder"] = _Encoder(TokenAutomaton(**table.value), special_tokens)
-            encoded = [remembered["encoder"].encode(raw.decode(errors="replace")) for raw in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(encoded), np.int32)
-            return pa.ListArray.from_arrays(offsets_of([len(row) for row in encoded]) // ids.itemsize, ids)
+    def decode(self, ids: Column | str) -> Column:
+        """The text that an array of token ids spells."""
 
-        return batch_function(encode_batch, "array<int>")(F.coalesce(text, F.lit("")).cast("binary"))
+        def spell(coder: _Coder, lists: pa.Array) -> pa.Array:
+            tokens = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
+            return coder.decode(tokens, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text that an array of token ids spells: the labels of their arcs, end to end."""
-        shared_labels = self._labels
+        return self._function(spell, "string")(ids)
+
+    def round_trip(self, text: Column | str, *, pack: bool = False) -> Column:
+        """A struct of a text's `ids` and the text `decoded` from them, for the price of one Python worker.
+
+        With `pack`, the ids are one binary value of little-endian unsigned 32-bit integers, as loaders read them.
+        """
+
+        def both_ways(coder: _Coder, texts: pa.Array) -> pa.Array:
+            tokens, offsets = coder.encode(texts)
+            ids = packed(tokens, offsets) if pack else _as_lists(tokens, offsets)
+            return pa.StructArray.from_arrays([ids, coder.decode(tokens, offsets)], ["ids", "decoded"])
+
+        id_type = "binary" if pack else "array<int>"
+        return self._function(both_ways, f"struct<ids {id_type}, decoded string>")(utf8(text))
+
+    def _function(self, work: Callable[["_Coder", pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+        coder = _Coder(self._tables)
+        return batch_function(lambda values: work(coder, values), returns)
 
-        def decode_batch(lists: pa.Array) -> pa.Array:
-            labels = pa.array(shared_labels.value, pa.binary())
-            tokens, offsets = _flat_ids(lists)
-            # Null and negative ids count as very large ones, and the last label is empty.
-            spelt = labels.take(np.minimum(tokens, len(labels) - 1))
-            texts = pc.binary_join(pa.ListArray.from_arrays(offsets, spelt), b"")
-            return pa.array([raw.decode(errors="replace") for raw in texts.to_pylist()], pa.string())
 
-        return batch_function(decode_batch, "string")(ids)
+class _Coder:
+    """One task's encoder and decoder. The tokens of a batch lie end to end, with the offsets of its texts."""
 
+    def __init__(self, tables: Broadcast):
+        self._tables = tables
 
-def pack_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form in which training loaders read them."""
-    return batch_function(lambda lists: packed(*_flat_ids(lists)), "binary")(ids)
+    @cached_property
+    def _words(self) -> "_EncodedWords":
+        return _EncodedWords(TokenAutomaton(**self._tables.value["automaton"]))
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        special_tokens, word_pattern = self._tables.value["special"], regex.compile(WORD_PATTERN)
+        longest_first = map(regex.escape, sorted(special_tokens, key=len, reverse=True))
+        special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-class _Encoder(dict):
+        def encoded(text: bytes) -> bytes:
+            pieces = special_pattern.split(text.decode(errors="replace"))
+            pieces[1::2] = [_pack([special_tokens[token]]) for token in pieces[1::2]]
+            pieces[::2] = [b"".join(map(self._words.__getitem__, word_pattern.findall(plain))) for plain in pieces[::2]]
+            return b"".join(pieces)
+
+        rows = list(map(encoded, texts.to_pylist()))
+        tokens = np.frombuffer(b"".join(rows), "<u4")
+        return tokens, offsets_of(list(map(len, rows))) // tokens.itemsize
+
+    def decode(self, tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Emit the labels of the tokens' arcs. Ids beyond the vocabulary get its last label, which is empty."""
+        labels = self._tables.value["labels"]
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, labels.take(np.minimum(tokens, len(labels) - 1))), b"")
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
+class _EncodedWords(dict):
     """Maps words to their packed ids. Each is run through the automaton once, and a bounded number remembered."""
 
-    def __init__(self, automaton: TokenAutomaton, special_tokens: dict[str, int]):
+    def __init__(self, automaton: TokenAutomaton):
         self._automaton = automaton
-        self._special_tokens = special_tokens
-        self._words = regex.compile(WORD_PATTERN)
-        longest_first = sorted(special_tokens, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-    def encode(self, text: str) -> bytes:
-        pieces = self._special.split(text)
-        pieces[1::2] = [array("i", [self._special_tokens[token]]).tobytes() for token in pieces[1::2]]
-        pieces[::2] = [b"".join(map(self.__getitem__, self._words.findall(plain))) for plain in pieces[::2]]
-        return b"".join(pieces)
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._automaton.encode(word.encode())).tobytes()
+        ids = _pack(self._automaton.encode(word.encode()))
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _REMEMBERED_LENGTH:
@@ -117,9 +141,12 @@ class _Encoder(dict):
         return ids
 
 
-def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
-    return ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+def _pack(tokens: list[int]) -> bytes:
+    return struct.pack(f"<{len(tokens)}I", *tokens)
+
+
+def _as_lists(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets, tokens.astype(np.int32))
 
 
 def _byte_of_character() -> dict[str, int]:

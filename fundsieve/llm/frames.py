@@ -17,9 +17,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 
-def utf8(text: str) -> Column:
+def utf8(text: Column | str) -> Column:
     """The bytes of a text column, with none for null."""
-    return F.coalesce(F.col(text), F.lit("")).cast("binary")
+    return F.coalesce(text, F.lit("")).cast("binary")
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:

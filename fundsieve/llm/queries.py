@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsieve.llm.bpe import BytePairTokenizer, pack_ids
+from fundsieve.llm.bpe import BytePairTokenizer
 from fundsieve.llm.frames import store, utf8
 from fundsieve.llm.jaccard_join import JaccardJoin
 from fundsieve.llm.mixing import mix
@@ -36,12 +36,12 @@ def training_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = BytePairTokenizer.from_file(spark, TOKENIZER_FILE)
-    encoded = corpus_table(spark, sf_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = corpus_table(spark, sf_dir, "documents").withColumn("tokens", tokenizer.round_trip("text", pack=True))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "length(tokens.ids) div 4 AS n_tokens",
+        "sha2(tokens.ids, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 
