@@ -39,9 +39,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
     tokenizer = BytePairTokenizer.from_file(spark, TOKENIZER_FILE)
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    round_trips = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("text")
+    return docs.withColumn("tokens", tokenizer.round_trip("text")).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "tokens.ids AS token_ids",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.decoded = coalesce(text, '') AS round_trips",
+    )
 
 
 STAGES = [
