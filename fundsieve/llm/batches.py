@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PIECES_PER_BATCH = 1024
 
@@ -113,7 +113,7 @@ def _combined(pieces: Batches) -> Batches:
     for piece in pieces:
         pending.append(piece)
         size += piece.get_total_buffer_size()
-        if size >= BATCH_BYTES // 8 or len(pending) == _PIECES_PER_BATCH:
+        if size >= BATCH_BYTES // 4 or len(pending) == _PIECES_PER_BATCH:
             yield whole(pending)
             pending, size = [], 0
     if pending:

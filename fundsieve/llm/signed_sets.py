@@ -3,9 +3,11 @@
 Counting shingles row by row would shuffle many times the corpus. Instead, documents are packed into blocks. A block
 sends each counting bucket one row with its distinct shingles and their counts, and gets back one frequency level
 for each. A shingle that is in every document thus costs its bucket one entry per block.
+
+A block is one Arrow batch, and a bucket counts about as many shingles as a block holds. Executors with more memory
+should be given larger batches, which makes for fewer and fuller rows.
 """
 
-import math
 from fractions import Fraction
 
 import numpy as np
@@ -14,17 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.llm.batches import (
-    BATCH_BYTES,
-    Batches,
-    flat_bytes,
-    map_batches,
-    map_groups,
-    packed,
-    run_starts,
-    unpacked,
-    whole,
-)
+from fundsieve.llm.batches import Batches, flat_bytes, map_batches, map_groups, packed, run_starts, unpacked, whole
 from fundsieve.llm.frames import store, workspace
 from fundsieve.llm.prefixes import allowed_misses, frequency_levels, signatures
 from fundsieve.llm.shingles import shingle_sets
@@ -44,7 +36,7 @@ _SETS_DDL = "id long, size long, shared long, digest binary, tokens binary, sign
 _TEXTS_BUCKET = -1
 
 
-def signed_sets(texts: DataFrame, words: int, threshold: Fraction, bucket_bytes: int = BATCH_BYTES) -> DataFrame:
+def signed_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """A stored table with the `size` of the set of each (id, text).
 
     A set that other documents cover well enough to link with it also has a `digest`, the number of its `shared`
@@ -53,7 +45,7 @@ def signed_sets(texts: DataFrame, words: int, threshold: Fraction, bucket_bytes:
     with workspace(texts.sparkSession, "shingle-sets") as keep:
         blocks = map_batches(texts, _compress, "text_bytes long, payload binary")
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
-        buckets = math.ceil((blocks.agg(F.sum("text_bytes")).first()[0] or 1) / bucket_bytes)
+        (buckets,) = blocks.selectExpr("coalesce(ceil(sum(text_bytes) / max(text_bytes)), 1)").first()
 
         def ask(batches: Batches) -> Batches:
             for batch in batches:
