@@ -19,8 +19,6 @@ from fundsieve.operators.joins import look_up
 LEVELS = ("domain", "lang", "source")
 UNKNOWN = "unknown"
 
-_BUCKET_ROWS = 4096
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -47,9 +45,7 @@ class Mixture:
             raise ValueError("Weights cannot be negative.")
 
 
-def mix(
-    docs: DataFrame, mixture: Mixture, *, tokens: Column | None = None, bucket_rows: int = _BUCKET_ROWS
-) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture, *, tokens: Column | None = None) -> DataFrame:
     """The selected documents, once per reading, with their `domain`, `epoch` (from 0) and `n_tokens`.
 
     `docs` has doc_id, lang and source. `tokens` counts a document's tokens; by default they are the words of
@@ -59,12 +55,12 @@ def mix(
     budget and are never selected. Rows that share an id, or have none, are selected together. Other columns pass
     through, unless they are named like a result. An empty table gives an empty result.
     """
-    return restore(_readings(docs, mixture, tokens, bucket_rows), "domain", "epoch", "n_tokens")
+    return restore(_readings(docs, mixture, tokens), "domain", "epoch", "n_tokens")
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture, *, tokens: Column | None = None) -> DataFrame:
     """The rows of `mix`, with exactly the columns of `docs`."""
-    return restore(_readings(docs, mixture, tokens, _BUCKET_ROWS))
+    return restore(_readings(docs, mixture, tokens))
 
 
 def leaf_budgets(docs: DataFrame, mixture: Mixture, *, tokens: Column | None = None) -> DataFrame:
@@ -72,13 +68,13 @@ def leaf_budgets(docs: DataFrame, mixture: Mixture, *, tokens: Column | None = N
     return _budgets(_described(docs, mixture, tokens).drop(GIVEN), mixture)
 
 
-def _readings(docs: DataFrame, mixture: Mixture, tokens: Column | None, bucket_rows: int) -> DataFrame:
+def _readings(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
     """The plan has one row per leaf, so texts are joined to it without a shuffle while leaves are few."""
     described = _described(docs, mixture, tokens)
     with workspace(docs.sparkSession, "mixture") as keep:
         slim = store(described.drop(GIVEN), "token-counts")
         leaves = store(_budgets(slim, mixture), "leaf-budgets")
-        cuts = _last_draws(slim, leaves, mixture.seed, bucket_rows)
+        cuts = _last_draws(slim, leaves, mixture.seed)
         plan = keep(leaves.join(cuts, list(LEVELS), "left").select(*LEVELS, "full_epochs", "last_draw"))
     is_in_prefix = F.coalesce(_draw(mixture.seed) <= F.col("last_draw"), F.lit(False))
     readings = F.when(F.col("n_tokens") > 0, F.col("full_epochs") + is_in_prefix.cast("int"))
@@ -148,11 +144,15 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full_epochs", "id"), 1)
 
 
-def _last_draws(slim: DataFrame, leaves: DataFrame, seed: int, bucket_rows: int) -> DataFrame:
-    """The draw at which each leaf's last epoch ends. Only the bucket of draws in which that happens is sorted."""
+def _last_draws(slim: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
+    """The draw at which each leaf's last epoch ends.
+
+    The draws of a leaf's n documents are cut into sqrt(n) buckets. Only the buckets' totals are sorted, and then the
+    one bucket in which the budget runs out.
+    """
     open_leaves = leaves.selectExpr("*", "budget - full_epochs * tokens AS rest").where("rest > 0")
     drawn = look_up(slim, open_leaves, LEVELS).withColumn("draw", _draw(seed))
-    drawn = drawn.withColumn("bucket", F.floor(F.col("draw") / 2.0**63 * F.ceil(F.col("documents") / bucket_rows)))
+    drawn = drawn.withColumn("bucket", F.floor(F.col("draw") / 2.0**63 * F.ceil(F.sqrt("documents"))))
     last_buckets = bucket_offsets(drawn, [*LEVELS, "rest"], F.col("n_tokens"))
     last_buckets = last_buckets.where("bucket_offset < rest AND rest <= bucket_offset + bucket_total").drop("rest")
     read = F.col("bucket_offset") + F.sum("n_tokens").over(Window.partitionBy(*LEVELS).orderBy("draw"))

@@ -52,7 +52,7 @@ def test_each_leaf_takes_whole_epochs_and_then_a_prefix_of_a_seeded_order(spark)
         expected.update(reading for reading, start in zip(stream, starts, strict=False) if start < 9_500)
 
     assert {epoch for _, epoch, _ in expected} == {0, 1, 2}
-    assert bag(mix(docs.repartition(5), mixture, bucket_rows=16), "doc_id", "epoch", "n_tokens") == expected
+    assert bag(mix(docs.repartition(5), mixture), "doc_id", "epoch", "n_tokens") == expected
 
 
 def test_odd_rows(spark):
