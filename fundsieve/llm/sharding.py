@@ -9,6 +9,7 @@ from bisect import bisect_right
 from collections import Counter
 from heapq import heapify, heapreplace
 from itertools import accumulate
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,13 +51,12 @@ class ShardLoads:
         return taken
 
 
-def assign_shards(
-    rows: DataFrame, shards: int, *, size: Column, group: Column, order: Column, bucket_rows: int = 1024
-) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, *, size: Column, group: Column, order: Column) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in its shard without gaps from 0.
 
     Rows with equal `group` share a shard, and the shards' totals of `size` differ by no more than the largest group.
-    Slots follow a hash of `order`, which shuffles a shard repeatably; rows that tie in it get successive slots.
+    Slots follow a hash of `order`, which shuffles a shard repeatably; rows that tie in it get successive slots. A
+    shard's n rows are numbered in sqrt(n) buckets, so that a group of any size spreads over many tasks.
 
     Null is a group like any other, and a null or negative size counts as 0. Repeated rows are placed like any
     others. Input columns named like a result are replaced. An empty table gives an empty result.
@@ -68,9 +68,9 @@ def assign_shards(
     )
     with workspace(rows.sparkSession, "shards-of-groups") as keep:
         groups = described.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-        placed = keep(_place_groups(store(groups, "groups"), shards, bucket_rows))
+        placed = keep(_place_groups(store(groups, "groups"), shards))
     shard_rows = dict(placed.groupBy("shard").agg(F.sum("rows")).collect())
-    buckets = F.lit([shard_rows.get(shard, 0) // bucket_rows + 1 for shard in range(shards)])[F.col("shard")]
+    buckets = F.lit([isqrt(shard_rows.get(shard, 0)) + 1 for shard in range(shards)])[F.col("shard")]
     assigned = look_up(described, placed.drop("rows"), ["group"]).withColumn("bucket", F.pmod("draw", buckets))
     return restore(numbered_by_bucket(assigned, ["shard"], ["draw", "group"], "slot"), "shard", "slot")
 
@@ -81,11 +81,11 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _place_groups(groups: DataFrame, shards: int, bucket_rows: int) -> DataFrame:
+def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     """The `shard` of each group. The groups of one size line up, and each shard takes its quota in turn."""
     quotas = store(_quotas(groups.groupBy("size").agg(F.count("*").alias("peers")), shards), "shard-quotas")
     lined_up = look_up(groups, quotas.select("size", "peers"), ["size"])
-    lined_up = lined_up.withColumn("bucket", F.pmod(F.xxhash64("group"), F.ceil(F.col("peers") / bucket_rows)))
+    lined_up = lined_up.withColumn("bucket", F.pmod(F.xxhash64("group"), F.ceil(F.sqrt("peers"))))
     claims = look_up(numbered_by_bucket(lined_up, ["size"], ["group"], "turn"), quotas.drop("peers"), ["size"])
     return claims.selectExpr("group", "rows", "takers[size(filter(quota_ends, last -> last <= turn))] AS shard")
 

@@ -19,8 +19,8 @@ def one_by_one(sizes: list[int], shards: int) -> list[int]:
     return loads
 
 
-def by_text(docs, shards: int, **options):
-    return assign_shards(docs, shards, size=F.length("text"), group=F.col("text"), order=F.col("doc_id"), **options)
+def by_text(docs, shards: int):
+    return assign_shards(docs, shards, size=F.length("text"), group=F.col("text"), order=F.col("doc_id"))
 
 
 @settings(deadline=None, database=None)
@@ -39,7 +39,7 @@ def test_loads_groups_and_slots(spark):
     texts = [f"{draw.randrange(900):0{draw.choice([4, 4, 4, 9, draw.randrange(4, 99)])}d}" for _ in range(1500)]
     texts += ["hot"] * 750
     docs = documents(spark, enumerate(texts))
-    assigned = by_text(docs, 5, bucket_rows=16)
+    assigned = by_text(docs, 5)
 
     loads, slots = [0] * 5, defaultdict(list)
     for row in assigned.collect():
@@ -48,7 +48,7 @@ def test_loads_groups_and_slots(spark):
     assert loads == one_by_one([len(text) * copies for text, copies in Counter(texts).items()], 5)
     assert len(bag(assigned, "text", "shard")) == len(set(texts))
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
-    assert bag(by_text(docs.repartition(7), 5, bucket_rows=16)) == bag(assigned)
+    assert bag(by_text(docs.repartition(7), 5)) == bag(assigned)
 
 
 def test_odd_rows(spark):
