@@ -25,7 +25,7 @@ _FORMER_FIGURES = {
 
 def store_by_month(warehouse: Warehouse, silver_transactions: DataFrame) -> DataFrame:
     """Store the silver transactions in the layout in which late rows can be folded in."""
-    return warehouse.replace(_TABLE, silver_transactions, partition_by=_MONTH)
+    return warehouse.replace(_TABLE, _clustered(silver_transactions), partition_by=_MONTH)
 
 
 def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: Label | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: Label
     unaffected = look_up(rewritten.selectExpr("*", _DAY), days.where("is_affected"), _ON_DAY, "left_anti")
     fresh = recomputed.where(F.isnull("old_count") | F.expr(f"string({_MONTH})").isin(months))
     rows = unaffected.select(rewritten.columns).union(fresh.select(rewritten.columns))
-    warehouse.append_partitioned(_TABLE, rows, _MONTH, label, drop=months)
+    warehouse.append_partitioned(_TABLE, _clustered(rows), _MONTH, label, drop=months)
     return recomputed
 
 
@@ -67,6 +67,10 @@ def restated_windows(recomputed: DataFrame) -> DataFrame:
     )
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{_MONTH} AS month").hint("rebalance", "month").drop("month")
+
+
 def _months(rows: DataFrame) -> list[str]:
     return [str(month) for (month,) in rows.selectExpr(_MONTH).distinct().collect()]
 

@@ -69,6 +69,7 @@ class Warehouse:
 
     Each write returns the table as it then stands. Repeating a write that has a `Label` does nothing, which makes it
     safe to retry after a crash. `partition_by` is SQL for a never-null value, such as a day, by which rows are filed.
+    Cluster the rows by it first, or each task writes a sliver of every partition.
 
     A folder that this object wrote is removed by a later write, once it has been out of use for `grace`. Folders
     of other runs are never removed; `unused_folders` lists them.
@@ -169,9 +170,7 @@ class Warehouse:
     def _commit(self, name: str, base: Version, rows: DataFrame, dropped: Collection[str], tier: int) -> Version:
         path = self._folder(name, f"data/{uuid4().hex}").qualified_path()
         if base.partition_by:
-            filed = rows.withColumn(_PART, F.expr(base.partition_by))
-            # Rebalancing gives well-sized files, where each task would otherwise write a sliver of every partition.
-            (filed if base.key else filed.hint("rebalance", _PART)).write.partitionBy(_PART).parquet(path)
+            rows.withColumn(_PART, F.expr(base.partition_by)).write.partitionBy(_PART).parquet(path)
             written = [f"{path}/{part}" for part in Folder(self.spark, path).names()]
         else:
             rows.write.parquet(path)

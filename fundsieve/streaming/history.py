@@ -9,8 +9,10 @@ from fundsieve.sources.warehouse import Label, Warehouse
 
 
 def remember(warehouse: Warehouse, table: str, events: DataFrame, label: Label) -> None:
-    """Append events that have a `second`."""
-    warehouse.append_partitioned(table, events, _day_of("second"), label)
+    """Append events that have a `second` and an `account_id`. Each core writes an equal stretch of them."""
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    stretches = events.repartitionByRange(cores, "second", "account_id")
+    warehouse.append_partitioned(table, stretches, _day_of("second"), label)
 
 
 def recall(warehouse: Warehouse, table: str, spans: DataFrame) -> DataFrame:
