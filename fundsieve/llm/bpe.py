@@ -2,7 +2,7 @@
 
 A null text encodes like an empty one, to no tokens. Texts are never truncated. A special token's string in a text
 encodes to that token. Decoding skips null and unknown ids and writes U+FFFD for broken UTF-8. Both work on one row's
-column, so repeated rows, other columns and empty tables need no care.
+column: repeated rows get equal results, other columns stay as they are, and an empty table stays empty.
 """
 
 import json

@@ -6,8 +6,9 @@ and a paragraph is inserted or deleted by adding or subtracting its vector. As t
 a fingerprint is also a random projection of the paragraph counts, from which `likeness` estimates overlap.
 It is not meant to withstand collisions that someone constructs on purpose.
 
-A paragraph is a non-empty line. Null and empty texts have no paragraphs and a fingerprint of zeros. All functions
-but `group_fingerprints` work on one row's columns, so repeated rows, other columns and empty tables need no care.
+A paragraph is a non-empty line. Null and empty texts have no paragraphs and a fingerprint of zeros, and long ones
+are hashed whole. All functions but `group_fingerprints` work on one row's columns: repeated rows get equal results,
+other columns stay as they are, and an empty table stays empty.
 """
 
 from collections.abc import Sequence

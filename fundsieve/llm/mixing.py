@@ -52,8 +52,8 @@ def mix(docs: DataFrame, mixture: Mixture, *, tokens: Column | None = None) -> D
     `text`. A leaf's last document is the one that meets its budget, so it overshoots by less than one document.
 
     A null language or source is called "unknown". Documents without tokens, such as null or empty texts, fill no
-    budget and are never selected. Rows that share an id, or have none, are selected together. Other columns pass
-    through, unless they are named like a result. An empty table gives an empty result.
+    budget and are never selected. Rows that share an id, or have none, are selected together. No text is cut,
+    however long. Other columns pass through, unless they are named like a result. An empty table gives an empty result.
     """
     return restore(_readings(docs, mixture, tokens), "domain", "epoch", "n_tokens")
 

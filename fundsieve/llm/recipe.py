@@ -8,12 +8,12 @@ SHARDS = 24
 # Curated sources and the smaller languages are raised above their natural shares, at the cost of the web crawl.
 MIXTURE = Mixture(
     domains={
-        **{f"src{number}": "reference" for number in range(1, 4)},
+        **{f"src{number}": "encyclopedias" for number in range(1, 4)},
         **{f"src{number}": "books" for number in range(4, 8)},
         **{f"src{number}": "news" for number in range(8, 13)},
     },
     weights={
-        "domain": {"web": 40, "reference": 25, "books": 20, "news": 15},
+        "domain": {"web": 40, "encyclopedias": 25, "books": 20, "news": 15},
         "lang": {"en": 46, "de": 18, "fr": 18, "es": 18},
     },
     corpus_share=0.75,

@@ -58,8 +58,9 @@ def assign_shards(rows: DataFrame, shards: int, *, size: Column, group: Column,
     Slots follow a hash of `order`, which shuffles a shard repeatably; rows that tie in it get successive slots. A
     shard's n rows are numbered in sqrt(n) buckets, so that a group of any size spreads over many tasks.
 
-    Null is a group like any other, and a null or negative size counts as 0. Repeated rows are placed like any
-    others. Input columns named like a result are replaced. An empty table gives an empty result.
+    Null is a group like any other, and a null or negative size counts as 0. A group is never cut, however large.
+    Repeated rows are placed like any others. Input columns named like a result are replaced. An empty table gives an
+    empty result.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed.")
