@@ -1,6 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
 Each stage's result is written as Parquet and read back for the next, so a lost executor costs one stage at most.
+
+Every stage reads texts whole and takes nulls in any column. Of repeated rows, one passes the second stage. Extra
+columns of any name are carried up to the last stage, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
