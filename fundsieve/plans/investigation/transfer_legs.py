@@ -12,7 +12,7 @@ _MOMENT = ["payer_id", "payee_id", "transaction_timestamp", "untimed_id"]
 def match_legs(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
     """Each leg with its one partner: 'matched' in amount too, an 'amount_mismatch', or 'unmatched'.
 
-    Legs of equal amounts pair first, and the rest of that second then pair with each other. Both rounds share one
+    Legs of equal amounts pair first, and the rest of that second then pair with each other. Both steps share one
     shuffle, whose groups are one second of one pair of accounts.
     """
     known = raw_account.select("account_id").union(transactions.select("account_id")).distinct().toDF("counterparty_id")
@@ -26,9 +26,9 @@ def match_legs(transactions: DataFrame, raw_account: DataFrame) -> DataFrame:
         "amount_usd",
         "if(transaction_timestamp IS NULL, transaction_id, NULL) AS untimed_id",
     )
-    first_round = _paired(legs.repartition(*_MOMENT), "amount_usd")
-    first_round = first_round.selectExpr(*legs.columns, "if(amount_usd IS NULL, NULL, partner) AS twin")
-    return _paired(first_round, "twin IS NULL").selectExpr(
+    by_amount = _paired(legs.repartition(*_MOMENT), "amount_usd")
+    by_amount = by_amount.selectExpr(*legs.columns, "if(amount_usd IS NULL, NULL, partner) AS twin")
+    return _paired(by_amount, "twin IS NULL").selectExpr(
         *legs.columns[:-1],
         "nvl2(twin, 'matched', nvl2(partner, 'amount_mismatch', 'unmatched')) AS match_status",
         "coalesce(twin, partner).transaction_id AS partner_transaction_id",
