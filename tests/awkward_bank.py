@@ -108,7 +108,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_rule_revision": [(*rule, None) for rule in REVISED_RULES],
         "case_reviews": _reviews(draw, [row[0] for row in transactions]),
         "landed_lines": _landed_lines(draw),
-        "branch_postings": [(int(number), *rest) for number, *rest in _transactions(draw, "", 500)],
+        "branch_postings": _branch_postings(draw),
     }
 
 
@@ -145,6 +145,19 @@ def _transactions(draw: random.Random, prefix: str, count: int) -> list[tuple]:
     return _with_repeats(draw, list(rows.values()))
 
 
+def _branch_postings(draw: random.Random) -> list[tuple]:
+    """Ordinary postings, and a web of large transfers among eight accounts that forks, merges and comes back."""
+
+    def transfer(number: int) -> tuple:
+        moment = datetime(2026, 5, 20) + timedelta(hours=12 * draw.randrange(60), seconds=draw.choice([0, 0, 1]))
+        amount = draw.choice(["13333.33", "13333.34", "12000", "12000", "10800"])
+        parties = draw.sample(ACCOUNT_IDS[:8], 2)
+        return number, *parties, None, "US", amount, "USD", "WIRE", "debit", str(moment), "branch", LOADS[-1]
+
+    ordinary = [(int(number), *rest) for number, *rest in _transactions(draw, "", 500)]
+    return ordinary + _with_repeats(draw, [transfer(number) for number in range(5000, 5200)])
+
+
 def _customers(draw: random.Random) -> list[tuple]:
     numbers = [*(f"900-00-{number:04d}" for number in range(150)), *["000-00-0000", "900-00-000X", "", None] * 10]
     rows = []

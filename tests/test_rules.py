@@ -5,8 +5,6 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-import pytest
-
 from fundsieve.plans.detection.alerts import find_hits
 from fundsieve.plans.detection.rapid_movement import movements, rapid_outflows
 from fundsieve.plans.detection.rules import Rule, parse_rules, usable_rules
