@@ -54,8 +54,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._child(name))
+    def last_name(self) -> str | None:
+        """The last of the names that begin with a digit, without fetching the others into Python."""
+        numbered = self._files.globStatus(self._child("[0-9]*"))
+        return numbered[-1].getPath().getName() if numbered else None
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -7,12 +7,10 @@ was read from. A table takes one writer at a time.
 """
 
 import json
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
-from itertools import count
 from posixpath import basename, dirname
 from typing import NamedTuple
 from uuid import uuid4
@@ -67,12 +65,12 @@ class Version:
 class Warehouse:
     """The stored tables under one folder.
 
-    Each write returns the table as it then stands. Repeating a write that has a `Label` does nothing, which makes it
-    safe to retry after a crash. `partition_by` is SQL for a never-null value, such as a day, by which rows are filed.
-    Cluster the rows by it first, or each task writes a sliver of every partition.
+    Repeating a write that has a `Label` does nothing, which makes it safe to retry after a crash. `partition_by` is
+    SQL for a never-null value, such as a day, by which rows are filed. Cluster the rows by it first, or each task
+    writes a sliver of every partition.
 
-    A folder that this object wrote is removed by a later write, once it has been out of use for `grace`. Folders
-    of other runs are never removed; `unused_folders` lists them.
+    A folder or commit that this object wrote is removed by a later write, once it has been out of use for `grace`.
+    Those of other runs are never removed; `unused_folders` lists their data.
     """
 
     def __init__(self, spark: SparkSession, root: str, grace: timedelta = timedelta(hours=1)):
@@ -96,15 +94,10 @@ class Warehouse:
         raise KeyError(f"{self.root} holds no table {name}")
 
     def version(self, name: str) -> Version:
-        """The latest commit. They are numbered without gaps, so it is found without listing a stream's many."""
+        """The latest commit."""
         commits = self._folder(name, "commits")
-
-        def is_missing(number: int) -> bool:
-            return not commits.has(_COMMIT_FILE.format(number))
-
-        bound = next(2**power for power in count() if is_missing(2**power))
-        number = bisect_left(range(1, bound), True, key=is_missing)
-        return Version(**json.loads(commits.read(_COMMIT_FILE.format(number)))) if number else Version()
+        latest = commits.last_name()
+        return Version(**json.loads(commits.read(latest))) if latest else Version()
 
     def adopt(self, name: str, path: str) -> None:
         """Start a source table from existing Parquet data, in place. A table that exists stays as it is."""
@@ -179,11 +172,12 @@ class Warehouse:
         version = replace(base, number=base.number + 1, folders=kept | dict.fromkeys(written, tier))
         self._unused_since[name] |= dict.fromkeys(written or [path])
         self._publish(name, version)
+        self._unused_since[name][self._commit_path(name, version)] = None
         return version
 
     def _expire(self, name: str, version: Version) -> None:
         now, own = utc_now(), self._unused_since[name]
-        for folder in own.keys() - version.folders.keys():
+        for folder in own.keys() - {*version.folders, self._commit_path(name, version)}:
             own[folder] = own[folder] or now
             if now - own[folder] >= self._grace:
                 del own[folder]
@@ -206,6 +200,9 @@ class Warehouse:
     def _publish(self, name: str, version: Version) -> None:
         self._folder(name, "commits").publish(_COMMIT_FILE.format(version.number), json.dumps(asdict(version)))
 
+    def _commit_path(self, name: str, version: Version) -> str:
+        return self._folder(name, f"commits/{_COMMIT_FILE.format(version.number)}").qualified_path()
+
     def _folder(self, name: str, child: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{layer_of(name)}/{name}/{child}")
 
@@ -221,6 +218,7 @@ def _crowded_folders(version: Version) -> list[str]:
     for folder, tier in version.folders.items():
         groups[tier, _partition_of(folder)].append(folder)
     full = {group: folders for group, folders in groups.items() if len(folders) >= _MERGED_AT_ONCE}
+    # Revisions are read in another way than originals, so the two are never merged in one step.
     if full and version.key:
         return full[min(full)]
     return [folder for (tier, _), folders in full.items() if tier == min(full)[0] for folder in folders]

@@ -77,6 +77,7 @@ def test_fifty_micro_batches_leave_few_folders(spark, tmp_path):
 
     assert in_parallel(spark, fifty_times, writes) == [list(range(50)), [49], [48, 49], list(range(50))]
     assert [len(list((tmp_path / "gold" / name / "data").iterdir())) for name in writes] == [8, 1, 8, 8]
+    assert len(list(tmp_path.glob("gold/*/commits/*.json"))) == len(writes)
 
 
 def test_folders_of_other_runs_are_listed_but_never_removed(spark, warehouse, tmp_path):
