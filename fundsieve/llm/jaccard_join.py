@@ -28,6 +28,7 @@ from fundsieve.operators.joins import look_up
 _CELL = ["pool", "tile", "other_tile"]
 _LINKS = "node long, other long, similarity double"
 _MATRIX_CELLS = 1 << 22
+_CROWD = 128
 
 # Short sets count as this many tokens, which bounds the number of sets in a tile.
 _LEAST_WEIGHT = 1024
@@ -117,16 +118,19 @@ class JaccardJoin:
         hopeful = hopeful.where(f"reach * {part + of} >= {part} * (size + least_size)")
         members = hopeful.groupBy("pool", "id").agg(F.expr(f"greatest(max(shared), {_LEAST_WEIGHT}) AS weight"))
         members = store(members, "pool-members")
-        pools = members.groupBy("pool").agg(F.count("*").alias("sets"), self._tiles("weight").alias("tiles"))
+        pools = members.groupBy("pool").agg(F.count("*").alias("sets"), self._tiles().alias("tiles"))
         return look_up(members, pools.where("sets > 1").drop("sets"), ["pool"])
 
-    def _tiles(self, weight: str) -> Column:
-        return F.expr(f"ceil(sum({weight}) / {self.tile_tokens})")
+    def _tiles(self, is_counted: str = "true") -> Column:
+        """Enough tiles for each to fit a task. A crowd of n sets gets at least sqrt(n) / 2, to keep many tasks busy."""
+        sets = f"count_if({is_counted})"
+        to_fit = f"ceil(sum(if({is_counted}, weight, 0)) / {self.tile_tokens})"
+        return F.expr(f"greatest({to_fit}, if({sets} > {_CROWD}, ceil(sqrt({sets}) / 2), 0))")
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
         """Cells in which each stray meets every other set of its pool. The other sets need not meet each other."""
-        tiles = self._tiles("if(is_stray, weight, 0)"), self._tiles("if(is_stray, 0, weight)")
-        pools = members.groupBy("pool").agg(tiles[0].alias("stray_tiles"), tiles[1].alias("core_tiles"))
+        tiles = self._tiles("is_stray").alias("stray_tiles"), self._tiles("NOT is_stray").alias("core_tiles")
+        pools = members.groupBy("pool").agg(*tiles)
         dealt = look_up(members, pools.where("stray_tiles > 0"), ["pool"]).selectExpr(
             "pool",
             "id",
