@@ -7,6 +7,7 @@ column: repeated rows get equal results, other columns stay as they are, and an
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -15,17 +16,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from fundsieve.llm.batches import batch_function, offsets_of, packed
 from fundsieve.llm.bpe_automaton import TokenAutomaton, compile_merges
+from fundsieve.llm.bpe_words import word_pattern
 from fundsieve.llm.frames import utf8
 
-# How byte-level tokenizers cut a text into words, across which nothing is merged.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _REMEMBERED_WORDS = 1 << 18
 _REMEMBERED_LENGTH = 64
 
@@ -44,7 +42,8 @@ class BytePairTokenizer:
         labels = {token: label for label, token in vocabulary.items()}
         labels |= {token: text.encode() for text, token in special_tokens.items()}
         by_id = pa.array([labels.get(token, b"") for token in range(max(labels) + 2)])
-        tables = {"automaton": vars(compile_merges(vocabulary, merges)), "special": special_tokens, "labels": by_id}
+        automaton = compile_merges(vocabulary, merges)
+        tables = {"automaton": vars(automaton), "words": word_pattern(), "special": special_tokens, "labels": by_id}
         self._tables = spark.sparkContext.broadcast(tables)
 
     @classmethod
@@ -105,14 +104,14 @@ class _Coder:
         return _EncodedWords(TokenAutomaton(**self._tables.value["automaton"]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        special_tokens, word_pattern = self._tables.value["special"], regex.compile(WORD_PATTERN)
-        longest_first = map(regex.escape, sorted(special_tokens, key=len, reverse=True))
-        special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        special_tokens, words_of = self._tables.value["special"], self._tables.value["words"].findall
+        longest_first = map(re.escape, sorted(special_tokens, key=len, reverse=True))
+        special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
         def encoded(text: bytes) -> bytes:
             pieces = special_pattern.split(text.decode(errors="replace"))
             pieces[1::2] = [_pack([special_tokens[token]]) for token in pieces[1::2]]
-            pieces[::2] = [b"".join(map(self._words.__getitem__, word_pattern.findall(plain))) for plain in pieces[::2]]
+            pieces[::2] = [b"".join(map(self._words.__getitem__, words_of(plain))) for plain in pieces[::2]]
             return b"".join(pieces)
 
         rows = list(map(encoded, texts.to_pylist()))

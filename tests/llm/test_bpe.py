@@ -2,7 +2,7 @@ import hashlib
 import os
 import random
 import struct
-from itertools import product
+from itertools import batched, chain, product
 from pathlib import Path
 
 import pytest
@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from fundsieve.llm.bpe import BytePairTokenizer
 from fundsieve.llm.bpe_automaton import compile_merges
+from fundsieve.llm.bpe_words import word_pattern
 from fundsieve.llm.queries import corpus_table, token_digests
 from fundsieve.llm.recipe import TOKENIZER_FILE
 from tests.helpers import bag
@@ -58,12 +59,21 @@ def test_the_automaton_accepts_exactly_what_merging_produces(picks, words):
         assert is_accepted == (merged_one_by_one(b"".join(pair), merges) == list(pair))
 
 
+def test_words_are_cut_as_in_the_library_whatever_the_script(library):
+    code_points = chain(range(0xD800), range(0xE000, 0x40000), range(0x40000, 0x110000, 17))
+    for characters in batched(map(chr, code_points), 4096):
+        text = "".join(f"a{character}1{character}!" for character in characters)
+        expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert [word.span() for word in word_pattern().finditer(text)] == expected
+
+
 def test_odd_texts_encode_and_decode_as_in_the_library(spark, tokenizer, library):
     draw = random.Random(5)
     pieces = [*" \t\n\r\x00\x1c\x85\xa0 'sStrevmld019²é中😀.!-", "<|endoftext|>", "<|endof", "  ", "the"]
     texts = [
         *(None, "", " ", "a" * 50_001, " " * 5000 + "x", "=" * 3000, prose(draw, 40_000), "same", "same"),
         *("".join(draw.choices(pieces, k=40)) for _ in range(400)),
+        *("".join(f"{chr(draw.randrange(0x10000, 0x34000))}'s " for _ in range(40)) for _ in range(50)),
         *(library.decode(draw.choices(range(50_256), k=30)) for _ in range(2000)),
     ]
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
