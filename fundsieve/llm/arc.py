@@ -1,8 +1,8 @@
 """Converting legacy ARC web archives, versions 1 and 2, to WARC.
 
 Damage costs only what it touches. Unreadable lines become one row with an `error`, and reading resumes at the next
-header line; so does a record that is shorter than it declares. Empty payloads and repeated records are kept. A
-folder without archives gives an empty result.
+header line. So does a record that does not end where it declares, and the records that its length covered are still
+read. Empty payloads and repeated records are kept. A folder without archives gives an empty result.
 """
 
 import re
@@ -14,17 +14,17 @@ from uuid import NAMESPACE_URL
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsieve.llm.archive_files import Record, read_archives, read_block, split_http
+from fundsieve.llm.archive_files import Record, RecordStream, read_archives, split_http
 from fundsieve.llm.warc import mark_revisits, write_warc
 
 # The fields of a header line. Version 2 puts five more between the content type and the length.
 _COMMON_FIELDS = r"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip_address>\S+) (?P<date>\d{8,17}) (?P<content_type>.*?)"
+_LENGTH = r"(?P<length>\d{1,18})"
 _HEADER_LINES = {
-    1: re.compile(rf"{_COMMON_FIELDS} (?P<length>\d+)"),
-    2: re.compile(rf"{_COMMON_FIELDS} (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) \S+ \S+ (?P<length>\d+)"),
+    1: re.compile(rf"{_COMMON_FIELDS} {_LENGTH}"),
+    2: re.compile(rf"{_COMMON_FIELDS} (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) \S+ \S+ {_LENGTH}"),
 }
 _FILE_HEADER = "filedesc:"
-_LONGEST_HEADER_LINE = 1 << 20
 _COLUMNS = (
     "offset long, version int, url string, ip_address string, date timestamp_ntz, content_type string, status string, "
     "checksum string, location string, http_head binary, payload binary"
@@ -38,23 +38,29 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_arc(stream: BinaryIO) -> Iterator[Record]:
     """A file's records. The version block that opens a file, or an appended one, decides how header lines read."""
-    version, offset, is_lost = 1, 0, False
-    while line := stream.readline(_LONGEST_HEADER_LINE):
+    source, version, offset, is_lost = RecordStream(stream), 1, 0, False
+    while line := source.line():
         start, offset = offset, offset + len(line)
-        header = _header(line.decode(errors="replace").rstrip(), version)
+        header = _header(line, version)
         if header is None:
             if line.strip() and not is_lost:
                 is_lost = True
                 yield {"offset": start, "error": "unreadable header line"}
             continue
-        is_lost, length = False, int(header.pop("length"))
-        block = read_block(stream, length)
-        offset += len(block)
+        length = int(header.pop("length"))
+        block, following = source.block(length), source.line()
         if header["url"].startswith(_FILE_HEADER):
             version = 2 if block.startswith(b"2 ") else 1
             header["content_type"] = "text/plain"
-        error = "shorter than declared" if len(block) < length else None
-        yield {"offset": start, "version": version, **header, **split_http(block), "error": error}
+        is_lost = len(block) < length or (bool(following.strip()) and _header(following, version) is None)
+        record = {"offset": start, "version": version, **header}
+        if is_lost:
+            source.put_back(block + following)
+            yield record | {"error": "shorter than declared" if len(block) < length else "wrong length"}
+        else:
+            source.put_back(following)
+            offset += length
+            yield record | split_http(block) | {"error": None}
 
 
 def as_warc_records(arc: DataFrame) -> DataFrame:
@@ -91,7 +97,8 @@ def convert_arc(
     return write_warc(mark_revisits(records, revisit_bytes, precedence), target)
 
 
-def _header(line: str, version: int) -> Record | None:
+def _header(encoded: bytes, version: int) -> Record | None:
+    line = encoded.decode(errors="replace").rstrip()
     # The version is not known until after a file header, whose line the shorter layout fits either way.
     fields = _HEADER_LINES[1 if line.startswith(_FILE_HEADER) else version].fullmatch(line)
     if not fields:

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -24,6 +25,33 @@ Record = dict[str, object]
 _GZIP_MAGIC = b"\x1f\x8b"
 _OUTPUT_BYTES = 1 << 20
 _READ_BYTES = 1 << 24
+_LONGEST_LINE = 1 << 20
+
+
+class RecordStream:
+    """Lines and blocks of a stream. What a wrong length took from later records can be put back and read again."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._put_back = stream, io.BytesIO()
+
+    def line(self) -> bytes:
+        """The next line, or the next piece of an overlong one. It is empty only at the end."""
+        return self._put_back.readline(_LONGEST_LINE) or self._stream.readline(_LONGEST_LINE)
+
+    def block(self, length: int) -> bytes:
+        """The next `length` bytes, or fewer at the end. A length that is wildly wrong reserves no memory."""
+        pieces = [self._put_back.read(min(length, sys.maxsize))]
+        while (length := length - len(pieces[-1])) and (piece := self._stream.read(min(length, _READ_BYTES))):
+            pieces.append(piece)
+        return b"".join(pieces)
+
+    def put_back(self, lines: bytes) -> None:
+        """Undo the last reads, which must have ended with a `line`."""
+        position = self._put_back.tell()
+        if self._put_back.read(1):
+            self._put_back.seek(position - len(lines))
+        else:
+            self._put_back = io.BytesIO(lines)
 
 
 def read_archives(
@@ -95,15 +123,6 @@ def write_archives(
     return store(map_batches(rows, write, "path string, records long, bytes long"), "archive-list")
 
 
-def read_block(stream: BinaryIO, length: int) -> bytes:
-    """The next `length` bytes, or fewer at the end. A length that is wildly wrong reserves no memory."""
-    pieces = []
-    while length and (piece := stream.read(min(length, _READ_BYTES))):
-        pieces.append(piece)
-        length -= len(piece)
-    return b"".join(pieces)
-
-
 def split_http(block: bytes) -> Record:
     """A block's `http_head`, with its blank line, and the `payload` after it. Other blocks are all payload."""
     if not block.startswith(b"HTTP/"):

@@ -16,7 +16,7 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsieve.llm.archive_files import Record, read_archives, read_block, split_http, write_archives
+from fundsieve.llm.archive_files import Record, RecordStream, read_archives, split_http, write_archives
 from fundsieve.llm.frames import restore, set_aside, store
 from fundsieve.operators.joins import look_up
 
@@ -65,17 +65,17 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the *.warc and *.warc.gz files under `folder`.
 
     They also have `file`, `payload_digest` (SHA-1 in hex), `refers_to` and `error`, which marks a record that is
-    unreadable, cut short, or at odds with its block digest.
+    unreadable, or at odds with its length or its block digest. Such a record has no payload.
     """
     return read_archives(spark, folder, "*.{warc,warc.gz}", parse_warc, _COLUMNS)
 
 
 def parse_warc(stream: BinaryIO) -> Iterator[Record]:
     """A file's records. After damage, reading resumes at the next version line."""
-    is_lost = False
-    for line in stream:
+    source, is_lost = RecordStream(stream), False
+    while line := source.line():
         if line.startswith(b"WARC/"):
-            record = _parse_record(stream)
+            record = _parse_record(source)
             is_lost = record["error"] is not None
             yield record
         elif line.strip() and not is_lost:
@@ -119,19 +119,21 @@ def _serialized(record: Record) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
 
-def _parse_record(stream: BinaryIO) -> Record:
-    fields = _read_fields(stream)
+def _parse_record(source: RecordStream) -> Record:
+    fields = _read_fields(source)
     try:
         length = int(fields["content-length"])
         date = datetime.fromisoformat(fields["warc-date"]) if "warc-date" in fields else None
         block_digest, payload_digest = (_sha1_hex(fields.get(f"warc-{of}-digest", "")) for of in ("block", "payload"))
     except (KeyError, ValueError):
         return {"error": "unreadable header"}
-    block, error = read_block(stream, max(length, 0)), None
-    if len(block) != length:
-        error = "shorter than declared"
+    block, following, error = source.block(max(length, 0)), source.line(), None
+    if len(block) != length or (following.strip() and not following.startswith(b"WARC/")):
+        error = "shorter than declared" if len(block) < length else "wrong length"
     elif block_digest and block_digest != hashlib.sha1(block).hexdigest():
         error = "wrong block digest"
+    source.put_back(block + following if error else following)
+    block = b"" if error else block
     is_http = fields.get("content-type", "").startswith("application/http")
     return {
         "record_id": fields.get("warc-record-id", "").strip("<>") or None,
@@ -147,10 +149,10 @@ def _parse_record(stream: BinaryIO) -> Record:
     }
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str]:
+def _read_fields(source: RecordStream) -> dict[str, str]:
     """The header fields up to the blank line, by lower-case name. An indented line continues the field before it."""
     fields, name = {}, ""
-    while line := stream.readline().decode(errors="replace").rstrip():
+    while line := source.line().decode(errors="replace").rstrip():
         if line[0] in " \t" and name:
             fields[name] += f" {line.lstrip()}"
         else:

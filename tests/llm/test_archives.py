@@ -112,6 +112,32 @@ def test_damage_costs_only_what_it_touches(spark, tmp_path):
     assert bag(read_arc(spark, str(tmp_path)), "error") == {(None,): 2, ("broken compression",): 1}
 
 
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("length", [b"2", b"30", b"100", b"9" * 15, b"9" * 5000], ids=len)
+def test_a_wrong_arc_length_swallows_no_later_record(version, length):
+    captures = [(f"http://{name}.example/", "20010101000000", "text/plain", b"hello") for name in "abcd"]
+    header, first, *later = arc(version, *captures)
+    damaged = b"".join([header, first.replace(b" 5\n", b" %b\n" % length), *later])
+    _, failed, *sound = parse_arc(io.BytesIO(damaged))
+    assert failed["error"] and failed["offset"] == len(header)
+    assert [(record["offset"], record["payload"], record["error"]) for record in sound] == [
+        (damaged.index(record), b"hello", None) for record in later
+    ]
+
+
+def test_an_arc_length_may_include_the_line_break_before_the_next_record():
+    header, record = arc(1, ("http://a.example/", "20010101000000", "text/plain", b"hello"))
+    records = parse_arc(io.BytesIO(header + record.replace(b" 5\n", b" 6\n") * 2))
+    assert [(record["payload"], record["error"]) for record in records][1:] == [(b"hello\n", None)] * 2
+
+
+@pytest.mark.parametrize("length", [-1, 2, 25, 10**15])
+def test_a_wrong_warc_length_swallows_no_later_record(length):
+    record = b"WARC/1.1\r\nContent-Length: %d\r\n\r\nhello\r\n\r\n"
+    failed, *sound = parse_warc(io.BytesIO(record % length + record % 5 * 3))
+    assert failed["error"] and [(record["payload"], record["error"]) for record in sound] == [(b"hello", None)] * 3
+
+
 def test_odd_rows_make_the_round_trip(spark, tmp_path):
     def response(record_id, payload):
         return record_id, "response", "http://a.example/", datetime(2001, 1, 1), None, "application/http", HEAD, payload
