@@ -22,9 +22,13 @@ _SALT_BYTES = 4
 
 
 class Suffixes(NamedTuple):
-    """Anchors, each with the range of shifts of its windows, and a row of `context` that holds these windows."""
+    """Anchors, each with the range of shifts of its windows, and a row of `context` that holds these windows.
+
+    `variants` tell apart the texts that share an id.
+    """
 
     ids: np.ndarray
+    variants: np.ndarray
     positions: np.ndarray
     least_shifts: np.ndarray
     most_shifts: np.ndarray
@@ -35,7 +39,8 @@ class Suffixes(NamedTuple):
 
     def draws(self) -> np.ndarray:
         """A hash of where each suffix begins."""
-        return scrambled(scrambled(self.ids.view(np.uint64)) + self.positions.astype(np.uint64))
+        places = self.variants.astype(np.uint64) << 32 | self.positions.astype(np.uint64)
+        return scrambled(scrambled(self.ids.view(np.uint64)) + places)
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,9 @@ class Anchoring:
     def max_shift(self) -> int:
         return min(self.length * 3 // 5, 100)
 
-    def suffixes(self, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[Suffixes]:
+    def suffixes(
+        self, ids: np.ndarray, variants: np.ndarray, data: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[Suffixes]:
         """The anchored suffixes of texts that lie end to end in `data`, a bounded number at a time."""
         for start in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
             piece = data[start : start + _WINDOWS_AT_ONCE + self.length - 1]
@@ -67,7 +74,7 @@ class Anchoring:
             rows = np.flatnonzero(least <= most)
             context = sliding_window_view(np.pad(piece, self.max_shift), self.max_shift + self.length)[anchors[rows]]
             shifts = least[rows].astype(np.uint8), most[rows].astype(np.uint8)
-            yield Suffixes(ids[texts[rows]], positions[rows].astype(np.int32), *shifts, context)
+            yield Suffixes(ids[texts[rows]], variants[texts[rows]], positions[rows].astype(np.int32), *shifts, context)
 
     def range_keys(self, suffixes: Suffixes) -> np.ndarray:
         """Each suffix's leading bytes, followed by a salt that lets very frequent ones spread over buckets."""
@@ -92,13 +99,13 @@ class Anchoring:
 
     def unpack(self, payload: bytes, count: int) -> Suffixes:
         data, numbers = np.frombuffer(zstandard.decompress(payload), np.uint8), []
-        for kind in (np.int64, np.int32, np.uint8, np.uint8):
+        for kind in (np.int64, np.int32, np.int32, np.uint8, np.uint8):
             planes, data = np.split(data, [count * np.dtype(kind).itemsize])
             numbers.append(planes.reshape(-1, count).T.ravel().view(kind))
-        steps, positions, least_shifts, most_shifts = numbers
+        steps, variants, positions, least_shifts, most_shifts = numbers
         context = np.zeros((count, self.max_shift + self.length), np.uint8)
         context[self._covered(least_shifts, most_shifts)] = data
-        return Suffixes(np.cumsum(steps), positions, least_shifts, most_shifts, context)
+        return Suffixes(np.cumsum(steps), variants, positions, least_shifts, most_shifts, context)
 
     def repeated_windows(self, suffixes: Suffixes) -> np.ndarray:
         """For each shift and suffix, whether that window also occurs under a smaller id.

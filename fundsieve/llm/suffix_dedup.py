@@ -35,7 +35,8 @@ from fundsieve.operators.joins import look_up
 
 _SAMPLES_PER_BUCKET = 32
 _MOST_BUCKETS_PER_PASS = 1 << 20
-_FINDINGS = "id long, start int, end int, window binary"
+_TEXT = ["id", "variant"]
+_FINDINGS = "id long, variant int, start int, end int, window binary"
 
 
 def remove_repeats(
@@ -54,24 +55,29 @@ def remove_repeats(
     one document stay. More `passes` need less disk and read the texts more often.
 
     A null text counts as empty. A row without an id is kept whole and removes nothing. Rows that share an id, such
-    as repeated rows, do not remove from each other, and each loses the runs found for that id. Other columns pass
-    through, unless they are named like a result. An empty table gives an empty result.
+    as repeated rows, do not remove from each other, and each is judged on its own text. Other columns pass through,
+    unless they are named like a result. An empty table gives an empty result.
     """
     if length < 1:
         raise ValueError("Repeats are at least one byte long.")
-    anchoring, doc_id = Anchoring(length), F.col(id_column).cast("long")
-    texts = docs.select(doc_id.alias("id"), utf8(text_column).alias("bytes")).where("id IS NOT NULL")
+    anchoring, doc_id, text = Anchoring(length), F.col(id_column).cast("long"), utf8(text_column)
+    texts = docs.select(doc_id.alias("id"), text.alias("bytes")).where("id IS NOT NULL")
+    shared_ids = store(texts.groupBy("id").count().where("count > 1").selectExpr("id", "true is_shared"), "shared-ids")
     with workspace(docs.sparkSession, "repeated-runs") as keep:
+        texts = _distinct_texts(texts, shared_ids)
         findings = [
             store(ranges.findings(texts), "repeated-windows")
             for ranges in _passes(texts, anchoring, bucket_suffixes, passes)
         ]
-        spans = _with_boundaries_settled(reduce(DataFrame.union, findings))
-        spans = spans.groupBy("id").agg(F.expr("sort_array(collect_list(shiftleft(bigint(start), 32) | end)) AS spans"))
-        runs = keep(spans.select("id", batch_function(_maximal_runs, "array<struct<start int, end int>>")("spans")))
-    rows = set_aside(docs, id=doc_id).join(runs.toDF("id", "removed"), "id", "left")
-    rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
-    kept = batch_function(_without_runs, "binary")(utf8(f"{GIVEN}.`{text_column}`"), "removed")
+        spans = _with_boundaries_settled(reduce(DataFrame.union, findings)).groupBy(*_TEXT)
+        spans = spans.agg(F.expr("sort_array(collect_list(shiftleft(bigint(start), 32) | end)) AS spans"))
+        removed = batch_function(_maximal_runs, "array<struct<start int, end int>>")("spans")
+        runs = keep(spans.select(*_TEXT, removed.alias("removed")))
+    own_text = utf8(f"{GIVEN}.`{text_column}`")
+    rows = look_up(set_aside(docs, id=doc_id), shared_ids, ["id"], "left")
+    rows = rows.withColumn("variant", F.when(F.col("is_shared"), F.hash(own_text)).otherwise(0))
+    rows = look_up(rows, runs, _TEXT, "left").withColumn("removed", F.coalesce("removed", F.array()))
+    kept = batch_function(_without_runs, "binary")(own_text, "removed")
     return restore(rows.withColumn("kept", kept), "removed", "kept")
 
 
@@ -119,14 +125,14 @@ class _Ranges:
         shifts = is_repeated[:, rows]
         starts = suffixes.positions[rows] - anchoring.max_shift + shifts[::-1].argmax(axis=0)
         ends = suffixes.positions[rows] - shifts.argmax(axis=0) + anchoring.length
-        yield _findings(suffixes.ids[rows], starts, ends, pa.nulls(len(rows), pa.binary()))
+        yield _findings(suffixes.take(rows), starts, ends, pa.nulls(len(rows), pa.binary()))
 
         rows = np.flatnonzero(self._is_cut_by(bucket, suffixes) | self._is_cut_by(bucket + 1, suffixes))
         cut, is_repeated = suffixes.take(rows), is_repeated[:, rows]
         for shift in range(anchoring.max_shift + 1 if len(rows) else 0):
             left = cut.take((cut.least_shifts <= shift) & (shift <= cut.most_shifts) & ~is_repeated[shift])
             windows = packed(anchoring.windows(left, shift), np.arange(len(left.ids) + 1) * anchoring.length)
-            yield _findings(left.ids, left.positions - shift, left.positions - shift + anchoring.length, windows)
+            yield _findings(left, left.positions - shift, left.positions - shift + anchoring.length, windows)
 
     def _is_cut_by(self, boundary: int, suffixes: Suffixes) -> np.ndarray:
         """Whether each suffix's leading bytes occur on both sides of a boundary, as they do if it has a salt."""
@@ -135,13 +141,21 @@ class _Ranges:
         return (self.anchoring.leads(suffixes) == lead).all(axis=1) if salt.any() else np.zeros(len(suffixes.ids), bool)
 
 
+def _distinct_texts(texts: DataFrame, shared_ids: DataFrame) -> DataFrame:
+    """Each (id, bytes) once, with its `variant`: a hash where rows share the id, else 0. Only those are shuffled."""
+    shared = store(look_up(texts, shared_ids, ["id"]).select("id", "bytes").distinct(), "texts-of-shared-ids")
+    single = look_up(texts, shared_ids, ["id"], "left_anti")
+    return single.withColumn("variant", F.lit(0)).union(shared.withColumn("variant", F.hash("bytes")))
+
+
 def _suffixes(batches: Batches, anchoring: Anchoring) -> Iterator[Suffixes]:
     for batch in batches:
-        yield from anchoring.suffixes(batch["id"].to_numpy(), *flat_bytes(batch["bytes"]))
+        yield from anchoring.suffixes(batch["id"].to_numpy(), batch["variant"].to_numpy(), *flat_bytes(batch["bytes"]))
 
 
-def _findings(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, windows: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([ids, np.int32(starts), np.int32(ends), windows], names=["id", "start", "end", "window"])
+def _findings(suffixes: Suffixes, starts: np.ndarray, ends: np.ndarray, windows: pa.Array) -> pa.RecordBatch:
+    spans = {"start": np.int32(starts), "end": np.int32(ends), "window": windows}
+    return pa.record_batch({"id": suffixes.ids, "variant": suffixes.variants, **spans})
 
 
 def _passes(texts: DataFrame, anchoring: Anchoring, bucket_suffixes: int, passes: int) -> Iterator[_Ranges]:

@@ -69,6 +69,14 @@ def test_the_sample_documents(spark, sample_dir):
     assert bag(repeated_passages(spark, sample_dir)) == expected
 
 
+def test_each_text_of_a_shared_id_is_judged_on_its_own(spark):
+    draw = random.Random(3)
+    early, late, own = (prose(draw, 40) for _ in range(3))
+    rows = [(1, early), (2, f"<{early}>"), (2, own), *[(2, late)] * 500, (2, f"({late})"), (3, f"[{late}]")]
+    result = remove_repeats(documents(spark, rows), bucket_suffixes=200).selectExpr("doc_id", "string(kept)")
+    assert bag(result) == Counter([(1, early), (2, "<>"), *rows[2:-1], (3, "[]")])
+
+
 def test_odd_rows(spark):
     long_text = " ".join(map(str, range(100_000)))
     halves = [(1, long_text[:30]), (2, long_text[30:60])]
