@@ -2,8 +2,8 @@
 
 Sets that share a prefix signature are candidates. Candidates are never listed in pairs: each signature sends its
 sets to the pool of its most typical set, and a task verifies a whole pool by counting overlaps. A pool too large
-for a task is dealt into tiles. Equal sets take part once, through the smallest id among them. Shingles are compared
-by their 64-bit hashes.
+for a task is dealt into tiles. Equal sets take part once, through one row with the smallest id among them. Sets go
+by a serial number, as any number of them may share an id. Shingles are compared by their 64-bit hashes.
 
 A null or wordless text has an empty set and links with nothing, and so does a row without an id. A similarity
 exactly at the threshold links. Rows that share an id are one document, which has the links of all of them. Texts
@@ -64,7 +64,8 @@ class JaccardJoin:
             labels = store(connected_components(copies.select("id").distinct(), "id", links), "components")
             large_pools = members.where("tiles > 1")
             if not large_pools.isEmpty():
-                cells = self._tile_pairs(_with_strays(large_pools.join(labels, "id")))
+                large_pools = large_pools.join(sets.select("serial", "id"), "serial")
+                cells = self._tile_pairs(_with_strays(look_up(large_pools, labels, ["id"])))
                 labels = _merged(labels, self._verified(cells, sets, _spanning_links))
             labelled = sets.select("id", "size").join(labels, "id", "left")
             return keep(labelled.selectExpr("id doc_id", "size n_shingles", "coalesce(component, id) component_id"))
@@ -99,16 +100,18 @@ class JaccardJoin:
         texts = docs.select(F.col(self.id_column).cast("long").alias("id"), text.alias("text"))
         sets = signed_sets(texts, self.words, self._exact_threshold)
         signed = sets.where("id IS NOT NULL AND digest IS NOT NULL")
-        representatives = signed.groupBy("digest").agg(F.min("id").alias("representative"))
+        firsts = signed.groupBy("digest").agg(F.expr("min(struct(id, serial)) AS first"))
+        representatives = firsts.selectExpr("digest", "first.id AS representative", "first.serial")
         copies = store(look_up(signed.select("digest", "id"), representatives, ["digest"]), "equal-sets")
-        distinct = signed.join(copies.where("id = representative"), ["id", "digest"], "left_semi")
+        distinct = signed.join(copies.select("serial").distinct(), "serial", "left_semi")
         return sets, copies, store(self._pools(distinct), "candidate-pools")
 
     def _pools(self, sets: DataFrame) -> DataFrame:
-        """(pool, id, weight, tiles): any two sets that may link are together in some pool."""
-        postings = sets.selectExpr("id", "size", "shared", "inline(arrays_zip(signatures, reaches)) (signature, reach)")
+        """(pool, serial, weight, tiles): any two sets that may link are together in some pool."""
+        each_signature = "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
+        postings = sets.selectExpr("serial", "size", "shared", each_signature)
         lists = postings.groupBy("signature").agg(
-            F.expr("min(struct(size - shared, id)).id AS pool"),
+            F.expr("min(struct(size - shared, serial)).serial AS pool"),
             F.expr("min(size) AS least_size"),
             F.expr("count(*) AS sets"),
         )
@@ -116,7 +119,7 @@ class JaccardJoin:
         # Linked sets overlap in at least t / (1 + t) of their sizes together.
         hopeful = look_up(postings, lists.where("sets > 1"), ["signature"])
         hopeful = hopeful.where(f"reach * {part + of} >= {part} * (size + least_size)")
-        members = hopeful.groupBy("pool", "id").agg(F.expr(f"greatest(max(shared), {_LEAST_WEIGHT}) AS weight"))
+        members = hopeful.groupBy("pool", "serial").agg(F.expr(f"greatest(max(shared), {_LEAST_WEIGHT}) AS weight"))
         members = store(members, "pool-members")
         pools = members.groupBy("pool").agg(F.count("*").alias("sets"), self._tiles().alias("tiles"))
         return look_up(members, pools.where("sets > 1").drop("sets"), ["pool"])
@@ -133,11 +136,11 @@ class JaccardJoin:
         pools = members.groupBy("pool").agg(*tiles)
         dealt = look_up(members, pools.where("stray_tiles > 0"), ["pool"]).selectExpr(
             "pool",
-            "id",
-            "if(is_stray, pmod(xxhash64(id), stray_tiles), stray_tiles + pmod(xxhash64(id), core_tiles)) AS own",
+            "serial",
+            "pmod(xxhash64(serial), if(is_stray, stray_tiles, core_tiles)) + if(is_stray, 0, stray_tiles) AS own",
             "explode(sequence(0, stray_tiles + if(is_stray, core_tiles, 0) - 1)) AS met",
         )
-        return dealt.selectExpr("pool", "least(own, met) AS tile", "greatest(own, met) AS other_tile", "id")
+        return dealt.selectExpr("pool", "least(own, met) AS tile", "greatest(own, met) AS other_tile", "serial")
 
     def _verified(
         self, cells: DataFrame, sets: DataFrame, pick: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -154,15 +157,15 @@ class JaccardJoin:
             similarities = overlaps[first, second] / unions[first, second]
             yield pa.record_batch({"node": ids[first], "other": ids[second], "similarity": similarities})
 
-        payloads = sets.where("digest IS NOT NULL").select("id", "size", "shared", "tokens")
-        return map_groups(cells.join(payloads, "id"), _CELL, verify, _LINKS, order_by=["id"])
+        payloads = sets.where("digest IS NOT NULL").select("serial", "id", "size", "shared", "tokens")
+        return map_groups(cells.join(payloads, "serial"), _CELL, verify, _LINKS, order_by=["id"])
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
     """Each set joins two tiles, and the pool's own set all, so that links found in one tile carry over to others."""
-    two_tiles = "array_distinct(transform(array(0, 1), draw -> pmod(xxhash64(draw, pool, id), tiles)))"
-    tile = f"explode(if(id = pool, sequence(0, tiles - 1), {two_tiles})) AS tile"
-    return members.selectExpr("pool", tile, "0 AS other_tile", "id")
+    two_tiles = "array_distinct(transform(array(0, 1), draw -> pmod(xxhash64(draw, pool, serial), tiles)))"
+    tile = f"explode(if(serial = pool, sequence(0, tiles - 1), {two_tiles})) AS tile"
+    return members.selectExpr("pool", tile, "0 AS other_tile", "serial")
 
 
 def _with_strays(members: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ _TEXTS_BUCKET = -1
 
 
 def signed_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """A stored table with the `size` of the set of each (id, text).
+    """A stored table with the `size` of the set of each (id, text), and a `serial` that no other row has.
 
     A set that other documents cover well enough to link with it also has a `digest`, the number of its `shared`
     tokens, these `tokens` packed, and its `signatures` with their `reaches`. For the other sets they are null.
@@ -67,7 +67,8 @@ def signed_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
         requests = map_batches(blocks, ask, "bucket long, block long, keys binary, counts binary")
         answers = map_groups(requests, ["bucket"], _answer, "block long, bucket long, payload binary")
         both = answers.unionByName(blocks.select("block", F.lit(_TEXTS_BUCKET).alias("bucket"), "payload"))
-        return keep(map_groups(both, ["block"], sign, _SETS_DDL, order_by=["bucket"]))
+        sets = map_groups(both, ["block"], sign, _SETS_DDL, order_by=["bucket"])
+        return keep(sets.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def _compress(batches: Batches) -> Batches:

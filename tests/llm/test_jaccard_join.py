@@ -112,6 +112,15 @@ def test_odd_rows(spark):
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in (1, 2, 3, 4, None, None, 5, 7, -8))
 
 
+def test_one_id_may_hold_most_rows(spark):
+    draw = random.Random(9)
+    first, second = prose(draw, 40), prose(draw, 40)
+    repeats = spark.range(150_000).selectExpr("7L AS doc_id", f"if(id % 2 = 0, '{first}', concat('w ', id)) AS text")
+    docs = repeats.union(documents(spark, [(3, f"{first} end"), (7, second), (9, f"{second} end"), (11, "alone")]))
+    components = JaccardJoin(3, 0.9).components(docs).groupBy("doc_id", "component_id").count()
+    assert set(bag(components)) == {(3, 3, 1), (7, 3, 150_001), (9, 3, 1), (11, 11, 1)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     assert bag(JaccardJoin().components(documents(spark, rows))) == Counter((doc_id, 0, doc_id) for doc_id, _ in rows)
