@@ -52,8 +52,9 @@ def mix(docs: DataFrame, mixture: Mixture, *, tokens: Column | None = None) -> D
     `text`. A leaf's last document is the one that meets its budget, so it overshoots by less than one document.
 
     A null language or source is called "unknown". Documents without tokens, such as null or empty texts, fill no
-    budget and are never selected. Rows that share an id, or have none, are selected together. No text is cut,
-    however long. Other columns pass through, unless they are named like a result. An empty table gives an empty result.
+    budget and are never selected. Rows of a leaf that share an id, or have none, count as one document and are selected
+    together. No text is cut, however long. Other columns pass through, unless they are named like a result. An empty
+    table gives an empty result.
     """
     return restore(_readings(docs, mixture, tokens), "domain", "epoch", "n_tokens")
 
@@ -148,7 +149,7 @@ def _last_draws(slim: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     """The draw at which each leaf's last epoch ends.
 
     The draws of a leaf's n documents are cut into sqrt(n) buckets. Only the buckets' totals are sorted, and then the
-    one bucket in which the budget runs out.
+    one bucket in which the budget runs out. Rows that share a draw are added up first, however many they are.
     """
     open_leaves = leaves.selectExpr("*", "budget - full_epochs * tokens AS rest").where("rest > 0")
     drawn = look_up(slim, open_leaves, LEVELS).withColumn("draw", _draw(seed))
@@ -156,5 +157,6 @@ def _last_draws(slim: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     last_buckets = bucket_offsets(drawn, [*LEVELS, "rest"], F.col("n_tokens"))
     last_buckets = last_buckets.where("bucket_offset < rest AND rest <= bucket_offset + bucket_total").drop("rest")
     read = F.col("bucket_offset") + F.sum("n_tokens").over(Window.partitionBy(*LEVELS).orderBy("draw"))
-    finishing = look_up(drawn, last_buckets, [*LEVELS, "bucket"]).withColumn("read", read).where("read >= rest")
+    draws = look_up(drawn, last_buckets, [*LEVELS, "bucket"]).groupBy(*LEVELS, "rest", "bucket_offset", "draw")
+    finishing = draws.agg(F.sum("n_tokens").alias("n_tokens")).withColumn("read", read).where("read >= rest")
     return finishing.groupBy(*LEVELS).agg(F.min("draw").alias("last_draw"))

@@ -63,6 +63,11 @@ def test_odd_rows(spark):
     assert mix(docs.limit(0), Mixture()).isEmpty()
 
 
+def test_rows_that_share_an_id_are_selected_together(spark):
+    docs = spark.createDataFrame([(n % 10, "w", "en", "a") for n in range(1000)], SCHEMA)
+    assert list(bag(mix(docs, Mixture(tokens=250)), "doc_id").values()) == [100] * 3
+
+
 def test_unknown_levels_and_negative_weights_are_refused():
     for weights in ({"planet": {}}, {"lang": {"en": -1}}):
         with pytest.raises(ValueError):
