@@ -55,8 +55,8 @@ def assign_shards(rows: DataFrame, shards: int, *, size: Column, group: Column,
     """Add `shard`, from 0, and `slot`, the row's place in its shard without gaps from 0.
 
     Rows with equal `group` share a shard, and the shards' totals of `size` differ by no more than the largest group.
-    Slots follow a hash of `order`, which shuffles a shard repeatably; rows that tie in it get successive slots. A
-    shard's n rows are numbered in sqrt(n) buckets, so that a group of any size spreads over many tasks.
+    Slots follow a hash of `order` and `group`, which shuffles a shard repeatably; rows that tie in both get successive
+    slots. A shard's n rows are numbered in sqrt(n) buckets, so that a group of any size spreads over many tasks.
 
     Null is a group like any other, and a null or negative size counts as 0. A group is never cut, however large.
     Repeated rows are placed like any others. Input columns named like a result are replaced. An empty table gives an
@@ -64,9 +64,8 @@ def assign_shards(rows: DataFrame, shards: int, *, size: Column, group: Column,
     """
     if shards < 1:
         raise ValueError("At least one shard is needed.")
-    described = set_aside(
-        rows, size=F.greatest(size, F.lit(0)).cast("long"), group=F.struct(group.alias("key")), draw=F.xxhash64(order)
-    )
+    size = F.greatest(size, F.lit(0)).cast("long")
+    described = set_aside(rows, size=size, group=F.struct(group.alias("key")), draw=F.xxhash64(order, group))
     with workspace(rows.sparkSession, "shards-of-groups") as keep:
         groups = described.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         placed = keep(_place_groups(store(groups, "groups"), shards))
