@@ -9,6 +9,7 @@ adds up the whole frame again for every row.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def bucket_of(second: str, length: str | int) -> str:
@@ -43,12 +44,18 @@ def trailing_totals(
 
 
 def preceding_minimum(
-    probes: DataFrame, values: DataFrame, keys: Sequence[str], window: str | int, value: str
+    probes: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    window: str | int,
+    value: str,
+    slice_seconds: int | None = None,
 ) -> DataFrame:
     """Add to each probe the least `value` of its key from `window` seconds to one second before it.
 
     The result is null where there is none. `window` must be positive; if it is an expression, it may use
-    the keys only.
+    the keys only. A long window makes long buckets. With `slice_seconds`, these are cut into slices of that
+    length, which are sorted on their own, for the price of one more aggregate.
     """
     # A value is in force from its opening second to the end of that bucket, and from the start of the
     # bucket of its closing second up to that second.
@@ -60,6 +67,24 @@ def preceding_minimum(
         .unionByName(edges, allowMissingColumns=True)
         .selectExpr("*", f"{bucket_of('second', window)} AS _bucket")
     )
-    bucket = f"PARTITION BY {', '.join(keys)}, _bucket ORDER BY second"
+    group = [*keys, "_bucket"]
+    if slice_seconds:
+        events, group = _in_slices(events, group, slice_seconds), [*group, "_slice"]
+    bucket = f"PARTITION BY {', '.join(group)} ORDER BY second"
     least = f"least(min(_opens) OVER ({bucket} ASC), min(_closes) OVER ({bucket} DESC))"
     return events.selectExpr("*", f"{least} AS {value}").where("_is_probe").selectExpr(*probes.columns, value)
+
+
+def _in_slices(events: DataFrame, bucket: Sequence[str], seconds: int) -> DataFrame:
+    """Add `_slice`, and an edge at either end of each slice that stands for all edges of the bucket beyond it."""
+    sliced = events.selectExpr("*", f"{bucket_of('second', seconds)} AS _slice")
+    slices = sliced.groupBy(*bucket, "_slice").agg(F.min("_opens").alias("_opens"), F.min("_closes").alias("_closes"))
+    in_order = f"PARTITION BY {', '.join(bucket)} ORDER BY _slice"
+    beyond = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = slices.selectExpr(
+        "*",
+        f"min(_opens) OVER ({in_order} ASC {beyond}) AS _before",
+        f"min(_closes) OVER ({in_order} DESC {beyond}) AS _after",
+    )
+    ends = f"stack(2, _slice, _before, NULL, _slice + {seconds - 1}, NULL, _after) AS (second, _opens, _closes)"
+    return sliced.unionByName(carried.selectExpr(*bucket, "_slice", ends), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.functions.times import epoch_second
+from fundsieve.functions.times import DAY, epoch_second
 from fundsieve.operators.ranking import first_per_key
 from fundsieve.operators.spans import aggregate_covering_spans
 from fundsieve.operators.trailing import preceding_minimum
@@ -39,6 +39,9 @@ _RULE_COLUMNS = {
 # Cents times the numerator of a share below 1 stay under this, so that all larger denominators round alike.
 _LARGEST_DENOMINATOR = 10**36
 
+# A task sorts at most this much of an account's time, however long a rule's window is.
+_SORTED_SECONDS = 7 * DAY
+
 
 def movements(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The credits and debits that may pair under each rapid-movement rule.
@@ -79,8 +82,9 @@ def rapid_movement_hits(transactions: DataFrame, rules: Sequence[Rule]) -> DataF
     instant = [*_RULE_AND_ACCOUNT, "second"]
     credits = _credits(moved).groupBy(*instant).agg(F.expr("min(struct(size, amount_usd)) AS credit"))
     debits = _debits(moved).groupBy(*instant, "size").agg(F.expr(f"min(struct({own_row})) AS debit"))
+    slice_seconds = _SORTED_SECONDS if _longest_window(rules) > _SORTED_SECONDS else None
     return (
-        preceding_minimum(debits, credits, _RULE_AND_ACCOUNT, "window_seconds", "credit")
+        preceding_minimum(debits, credits, _RULE_AND_ACCOUNT, "window_seconds", "credit", slice_seconds)
         .where("size >= credit.size")
         .groupBy("rule_id", "account_id")
         .agg(F.expr("min(struct(debit, credit)) AS earliest"))
@@ -162,5 +166,8 @@ def _spans_per_credit_id(credits: DataFrame) -> DataFrame:
 def _aggregate_credits(
     debits: DataFrame, spans: DataFrame, rules: Sequence[Rule], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    longest = max([1, *(rule.window_seconds for rule in of_type(rules, RAPID_MOVEMENT))])
-    return aggregate_covering_spans(debits.distinct(), spans, _RULE_AND_ACCOUNT, longest, aggregates)
+    return aggregate_covering_spans(debits.distinct(), spans, _RULE_AND_ACCOUNT, _longest_window(rules), aggregates)
+
+
+def _longest_window(rules: Sequence[Rule]) -> int:
+    return max([1, *(rule.window_seconds for rule in of_type(rules, RAPID_MOVEMENT))])

@@ -33,7 +33,8 @@ def test_trailing_totals(spark):
     assert {(row.w, row.second): row.total for row in totals.collect()} == expected
 
 
-def test_preceding_minimum(spark):
+@pytest.mark.parametrize("slice_seconds", [None, 1, 3, 10])
+def test_preceding_minimum(spark, slice_seconds):
     draw = random.Random(2)
     values = [(w, draw.randrange(-30, 30), draw.randrange(100)) for w in WINDOWS for _ in range(20)]
     probes = [(w, second) for w in WINDOWS for second in range(-32, 40)]
@@ -43,7 +44,7 @@ def test_preceding_minimum(spark):
     )
     probe_rows = spark.createDataFrame(probes, "w long, second long")
     value_rows = spark.createDataFrame(values, "w long, second long, v int")
-    assert bag(preceding_minimum(probe_rows, value_rows, ["w"], "w", "v")) == expected
+    assert bag(preceding_minimum(probe_rows, value_rows, ["w"], "w", "v", slice_seconds)) == expected
 
 
 @pytest.mark.parametrize("longest", [1, 16, 21])
