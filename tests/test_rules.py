@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from fundsieve.plans.detection.alerts import find_hits
-from fundsieve.plans.detection.rapid_movement import movements, rapid_outflows
+from fundsieve.plans.detection.rapid_movement import movements, rapid_movement_hits, rapid_outflows
 from fundsieve.plans.detection.rules import Rule, parse_rules, usable_rules
 from fundsieve.plans.detection.structuring import structuring_hits
 from fundsieve.plans.silver.transactions import type_transactions
@@ -71,6 +71,13 @@ def test_a_share_stays_exact_beside_any_other_rule(spark):
     assert hits == Counter([("0", "900"), ("3", "0.01"), ("4", "900.01")])
 
 
+def test_sorting_in_slices_for_a_long_window_changes_no_hit(spark, sample_dir):
+    transactions = type_transactions(spark.read.parquet(f"{sample_dir}/raw_transactions.parquet"))
+    yearly = Rule("Y", "rapid_movement", min_amt=10_000, window_days=365, min_pct_outbound=Decimal("0.85"))
+    unsliced = bag(rapid_movement_hits(transactions, [RAPID]))
+    assert unsliced and bag(rapid_movement_hits(transactions, [RAPID, yearly]).where("rule_id = 'M'")) == unsliced
+
+
 def test_absurd_thresholds_still_mean_what_they_say(spark):
     settings = [
         ("structuring", {"min_amt": -1e30, "max_amt": 1e30, "window_hrs": 1e30, "min_count": 2}),
