@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.operators.joins import look_up
+from fundsieve.operators.sieve import sift, without_keys
 from fundsieve.plans.silver.velocity import WINDOW_DAYS, add_velocity
 from fundsieve.sources.scratch import materialize
 from fundsieve.sources.warehouse import Label, Warehouse
@@ -24,8 +25,11 @@ _FORMER_FIGURES = {
 
 
 def store_by_month(warehouse: Warehouse, silver_transactions: DataFrame) -> DataFrame:
-    """Store the silver transactions in the layout in which late rows can be folded in."""
-    return warehouse.replace(_TABLE, _clustered(silver_transactions), partition_by=_MONTH)
+    """Store the silver transactions in the layout in which late rows can be folded in.
+
+    Each task files its own rows. That makes a file per task and month, but spares a second shuffle of whole rows.
+    """
+    return warehouse.replace(_TABLE, silver_transactions, partition_by=_MONTH)
 
 
 def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: Label | None = None) -> DataFrame:
@@ -38,16 +42,17 @@ def fold_in_transactions(warehouse: Warehouse, arrivals: DataFrame, label: Label
     if warehouse.version(_TABLE).partition_by != _MONTH:
         store_by_month(warehouse, warehouse[_TABLE])
     days = materialize(_needed_days(warehouse[_TABLE], arrivals), "restated-days")
-    nearby = look_up(warehouse.get(_TABLE, _months(days)).selectExpr("*", _DAY), days.drop("transaction_date"), _ON_DAY)
+    candidates, _ = sift(warehouse.get(_TABLE, _months(days)).selectExpr("*", _DAY), days.select(_ON_DAY))
+    nearby = look_up(candidates, days.drop("transaction_date"), _ON_DAY)
     recomputed = materialize(_recompute(nearby, arrivals), "restated-transactions")
 
     is_restated = " OR ".join(f"{old} IS DISTINCT FROM {new}" for old, new in _FORMER_FIGURES.items())
     months = _months(recomputed.where(f"old_count IS NOT NULL AND ({is_restated})"))
     rewritten = warehouse.get(_TABLE, months)
-    unaffected = look_up(rewritten.selectExpr("*", _DAY), days.where("is_affected"), _ON_DAY, "left_anti")
+    unaffected = without_keys(rewritten.selectExpr("*", _DAY), days.where("is_affected").select(_ON_DAY))
     fresh = recomputed.where(F.isnull("old_count") | F.expr(f"string({_MONTH})").isin(months))
     rows = unaffected.select(rewritten.columns).union(fresh.select(rewritten.columns))
-    warehouse.append_partitioned(_TABLE, _clustered(rows), _MONTH, label, drop=months)
+    warehouse.append_partitioned(_TABLE, rows, _MONTH, label, drop=months)
     return recomputed
 
 
@@ -67,18 +72,20 @@ def restated_windows(recomputed: DataFrame) -> DataFrame:
     )
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{_MONTH} AS month").hint("rebalance", "month").drop("month")
-
-
 def _months(rows: DataFrame) -> list[str]:
     return [str(month) for (month,) in rows.selectExpr(_MONTH).distinct().collect()]
 
 
 def _needed_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The active days of each account that are affected by arrivals, or that the figures of such days depend on."""
-    arrival_days = arrivals.selectExpr("account_id", "transaction_date", "true AS has_arrival").distinct()
-    touched = look_up(stored, arrival_days.select("account_id").distinct(), ["account_id"], "left_semi")
+    """The stored days of each account that are affected by arrivals, or that the figures of such days depend on."""
+    sides = stored.selectExpr("account_id", _DAY, "true AS is_stored").union(
+        arrivals.selectExpr("account_id", _DAY, "false")
+    )
+    # An account's days travel as the bits of a word per 64 days, and become rows only after the shuffles.
+    bit = "shiftleft(1L, day & 63)"
+    words = sides.groupBy("account_id", F.expr("day & ~63 AS first_day")).agg(
+        F.expr(f"bit_or(if(is_stored, {bit}, 0L)) AS stored"), F.expr(f"bit_or(if(is_stored, 0L, {bit})) AS arrived")
+    )
     by_day = "PARTITION BY account_id ORDER BY day"
     week_before, week_after = f"{WINDOW_DAYS} PRECEDING AND CURRENT ROW", f"CURRENT ROW AND {WINDOW_DAYS} FOLLOWING"
 
@@ -86,12 +93,20 @@ def _needed_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         return f"bool_or({flag}) OVER ({by_day} RANGE BETWEEN {week}) OR {neighbour}({flag}, 1, false) OVER ({by_day})"
 
     return (
-        arrival_days.union(touched.selectExpr("account_id", "transaction_date", "false"))
-        .groupBy("account_id", "transaction_date", F.expr(_DAY))
-        .agg(F.expr("bool_or(has_arrival) AS has_arrival"))
+        words.selectExpr("*", "bool_or(arrived != 0) OVER (PARTITION BY account_id) AS is_touched")
+        .where("is_touched AND account_id IS NOT NULL")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("getbit(stored | arrived, place) = 1")
+        .selectExpr(
+            "account_id",
+            "first_day + place AS day",
+            "getbit(stored, place) = 1 AS is_stored",
+            "getbit(arrived, place) = 1 AS has_arrival",
+        )
         .selectExpr("*", f"{near('has_arrival', week_before, 'lag')} AS is_affected")
         .selectExpr("*", f"{near('is_affected', week_after, 'lead')} AS is_needed")
-        .where("is_needed")
+        .where("is_needed AND is_stored")
+        .selectExpr(*_ON_DAY, f"date_from_unix_date(nullif(day, {_NO_DAY})) AS transaction_date", "is_affected")
     )
 
 
