@@ -8,6 +8,9 @@ from fundsieve.functions.parsing import is_unparseable, parse_amount, parse_time
 from fundsieve.functions.standardize import standard_country
 from fundsieve.operators.joins import flag_members
 
+# The texts that describe a typed transaction without identifying it.
+DESCRIPTIONS = ("counterparty_id", "counterparty_name", "counterparty_country_standardized", "channel", "direction")
+
 
 def type_transactions(raw_transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per raw row, plus the columns in `keep`. Amounts are taken to be US dollars."""

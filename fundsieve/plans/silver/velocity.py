@@ -98,8 +98,10 @@ def _velocity_by_window(transactions: DataFrame) -> DataFrame:
         before = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {WINDOW + 1} PRECEDING"
         return f"{aggregate} OVER ({by_time}) - coalesce({aggregate} OVER ({by_time} {before}), 0)"
 
+    # The sort keys are derived after the shuffle, in which they would hardly compress.
     return (
-        transactions.withColumns(sort_keys)
+        transactions.repartition("account_id")
+        .withColumns(sort_keys)
         .selectExpr("*", f"datediff(transaction_date, {previous_day}) AS days_since_last_txn")
         .selectExpr("*", *(f"{last_week(aggregate)} AS window_{name}" for name, aggregate in _MEASURES.items()))
         .selectExpr(*transactions.columns, *_WINDOW_COLUMNS, "days_since_last_txn")

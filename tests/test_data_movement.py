@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fundsieve.jobs.restatement import fold_in_transactions, store_by_month
+from fundsieve.operators.packing import with_texts_packed
 from fundsieve.operators.sieve import WORDS, sift, with_keys, without_keys
 from fundsieve.plans.silver.velocity import add_velocity
+from fundsieve.plans.star.facts import rows_to_merge
 from fundsieve.queries.context import first_build
 from fundsieve.sources.scratch import materialize
 from tests.awkward_bank import write_tables
@@ -44,3 +46,32 @@ def test_filing_rows_by_month_does_not_shuffle_them(spark, tmp_path, capsys):
 
     assert [exchanges(call.args[2], "transaction_id", capsys) for call in commit.call_args_list] == [0, 0]
     assert bag(build.warehouse["silver_transactions"]) == bag(build["silver_transactions"], *earlier.columns)
+
+
+def test_velocity_shuffles_no_sort_keys(spark, awkward_dir, capsys):
+    enriched = add_velocity(first_build(spark, awkward_dir)["dated_transactions"])
+    assert [exchanges(enriched, name, capsys) for name in ("account_id", "account_hash", "second")] == [1, 0, 0]
+
+
+def test_packed_texts_come_back_byte_for_byte(spark, capsys):
+    # Made up for the test: the packing's own marks, and bytes that are deliberately not UTF-8.
+    values = [None, b"", b"plain", "Zoë".encode(), b"\x1e", b"a\x1eb", b"\x1f", b"a\x1fb", b"\xff\xc3"]
+    source = spark.createDataFrame([(a, b) for a in values for b in values], "a BINARY, b BINARY")
+    rows = source.selectExpr("string(a) AS a", "string(b) AS b")
+    moved = with_texts_packed(rows, ["a", "b"], lambda packed: packed.repartition(2))
+    assert exchanges(moved, "a", capsys) == 0
+    assert bag(moved.selectExpr("hex(a)", "hex(b)")) == bag(source.selectExpr("hex(a)", "hex(b)"))
+
+
+def test_a_later_run_merges_only_new_ids_and_moved_flags(spark):
+    def ids(*values: str) -> DataFrame:
+        return spark.createDataFrame([(value,) for value in values], "transaction_id STRING")
+
+    facts = [("quiet", False, False), ("still", True, True), ("cleared", True, False), ("raised", False, False)]
+    stored = spark.createDataFrame(facts, ["transaction_key", "structuring_flag", "rapid_movement_flag"])
+    transactions = ids("quiet", "still", "cleared", "raised", "new", "new")
+
+    outdated, offered = rows_to_merge(stored, transactions, ids("still"), ids("still", "raised", "raised"))
+
+    assert bag(outdated) == {("cleared", True, False): 1, ("raised", False, False): 1}
+    assert bag(offered) == {("cleared",): 1, ("raised",): 1, ("new",): 2}
