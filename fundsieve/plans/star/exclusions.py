@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundsieve.functions.literals import wall_clock
 from fundsieve.operators.joins import flag_members, look_up
 from fundsieve.operators.ranking import with_row_ids
+from fundsieve.operators.sieve import with_keys
 from fundsieve.plans.silver.accounts import superseded_accounts
 from fundsieve.sources.scratch import materialize
 
@@ -41,7 +42,10 @@ def orphan_accounts(raw_account: DataFrame, raw_customer: DataFrame, logged_at:
 
 def orphan_transactions(transactions: DataFrame, dim_account: DataFrame, logged_at: datetime) -> DataFrame:
     """Transaction rows whose account is not in the account dimension."""
-    rows = transactions.join(dim_account, "account_id", "left_anti")
+    # Stored first, or Spark would move the join in front of the aggregate and shuffle an id for every row.
+    accounts = materialize(transactions.select("account_id").distinct(), "posting-accounts")
+    unknown = accounts.join(dim_account, "account_id", "left_anti")
+    rows = with_keys(transactions, materialize(unknown, "unknown-accounts"))
     rows = rows.selectExpr("transaction_id", "account_id", "amount_usd", "transaction_date")
     return _logged(rows, F.lit("the account is unknown or has no known customer"), logged_at)
 
@@ -71,7 +75,7 @@ def repeated_transactions(
 ) -> DataFrame:
     """Transaction rows that could be keyed but lose to an earlier row of their id, beside the row that was kept."""
     repeated_ids = transactions.groupBy("transaction_id").count().where("count > 1").drop("count")
-    contested = transactions.join(materialize(repeated_ids, "repeated-ids"), "transaction_id", "left_semi")
+    contested = with_keys(transactions, materialize(repeated_ids, "repeated-ids"))
     eligible = _flag_calendar(contested, dim_date).where(f"{_UNKEYED_REASON} IS NULL")
     eligible = eligible.join(dim_account, "account_id", "left_semi")
     own_columns = ["transaction_id", "account_id", "amount_usd", "load_timestamp"]

@@ -11,6 +11,7 @@ from fundsieve.jobs.restatement import fold_in_transactions, store_by_month
 from fundsieve.operators.packing import with_texts_packed
 from fundsieve.operators.sieve import WORDS, sift, with_keys, without_keys
 from fundsieve.plans.silver.velocity import add_velocity
+from fundsieve.plans.star.exclusions import orphan_transactions
 from fundsieve.plans.star.facts import rows_to_merge
 from fundsieve.queries.context import first_build
 from fundsieve.sources.scratch import materialize
@@ -75,3 +76,19 @@ def test_a_later_run_merges_only_new_ids_and_moved_flags(spark):
 
     assert bag(outdated) == {("cleared", True, False): 1, ("raised", False, False): 1}
     assert bag(offered) == {("cleared",): 1, ("raised",): 1, ("new",): 2}
+
+
+def test_the_orphan_log_does_not_join_whole_rows_with_all_accounts(spark, awkward_dir):
+    build = first_build(spark, awkward_dir)
+    transactions, accounts = build["transactions"], materialize(build["dim_account"], "test")
+    orphans = orphan_transactions(transactions, accounts, build.run_time)
+    assert not set(accounts.inputFiles()) & set(orphans.inputFiles())
+    expected = bag(transactions.join(accounts, "account_id", "left_anti"), "transaction_id", "account_id")
+    assert expected and bag(orphans, "transaction_id", "account_id") == expected
+
+
+def test_stored_and_scratch_tables_are_compressed_with_zstd(spark, warehouse):
+    rows = spark.range(10)
+    tables = warehouse.replace("plain", rows), warehouse.replace("filed", rows, partition_by="id % 2")
+    files = [file for table in (*tables, materialize(rows, "test")) for file in table.inputFiles()]
+    assert {file.split(".")[-2] for file in files} == {"zstd"}
