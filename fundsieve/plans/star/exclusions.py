@@ -71,11 +71,10 @@ def orphan_alerts(alerts: DataFrame, dim_account: DataFrame, logged_at: datetime
 
 
 def repeated_transactions(
-    transactions: DataFrame, dim_account: DataFrame, dim_date: DataFrame, logged_at: datetime
+    transactions: DataFrame, repeated_ids: DataFrame, dim_account: DataFrame, dim_date: DataFrame, logged_at: datetime
 ) -> DataFrame:
     """Transaction rows that could be keyed but lose to an earlier row of their id, beside the row that was kept."""
-    repeated_ids = transactions.groupBy("transaction_id").count().where("count > 1").drop("count")
-    contested = with_keys(transactions, materialize(repeated_ids, "repeated-ids"))
+    contested = with_keys(transactions, repeated_ids)
     eligible = _flag_calendar(contested, dim_date).where(f"{_UNKEYED_REASON} IS NULL")
     eligible = eligible.join(dim_account, "account_id", "left_semi")
     own_columns = ["transaction_id", "account_id", "amount_usd", "load_timestamp"]

@@ -12,7 +12,7 @@ from fundsieve.operators.packing import with_texts_packed
 from fundsieve.operators.sieve import WORDS, sift, with_keys, without_keys
 from fundsieve.plans.silver.velocity import add_velocity
 from fundsieve.plans.star.exclusions import orphan_transactions
-from fundsieve.plans.star.facts import rows_to_merge
+from fundsieve.plans.star.facts import keyed_in_bulk, keyed_transactions, rows_to_merge
 from fundsieve.queries.context import first_build
 from fundsieve.sources.scratch import materialize
 from tests.awkward_bank import write_tables
@@ -92,3 +92,11 @@ def test_stored_and_scratch_tables_are_compressed_with_zstd(spark, warehouse):
     tables = warehouse.replace("plain", rows), warehouse.replace("filed", rows, partition_by="id % 2")
     files = [file for table in (*tables, materialize(rows, "test")) for file in table.inputFiles()]
     assert {file.split(".")[-2] for file in files} == {"zstd"}
+
+
+def test_keying_in_bulk_gives_the_same_facts(spark, awkward_dir):
+    build = first_build(spark, awkward_dir)
+    transactions, *hits = build.store("transactions", "structuring_hits", "rapid_movement_hits").values()
+    assert not any(table.isEmpty() for table in (build["repeated_ids"], *hits))
+    in_bulk = keyed_in_bulk(transactions, build["repeated_ids"], build, *hits)
+    assert bag(in_bulk) == bag(keyed_transactions(transactions, build, *hits))
