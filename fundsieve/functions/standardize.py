@@ -34,9 +34,16 @@ def standard_country(column: str) -> Column:
         f"WHEN upper({text}) IN {sql_list(spellings)} THEN '{country}'"
         for country, spellings in COUNTRY_ALIASES.items()
     )
+    # Capitalizing is slow, so the usual spellings of the reported countries are looked up instead.
+    usual = " ".join(
+        f"WHEN {text} IN {sql_list((name, name.upper(), name.lower()))} THEN '{name}'"
+        for names in REGIONS.values()
+        for name in names
+        if name not in COUNTRY_ALIASES
+    )
     # initcap starts words only after spaces, so each word end borrows one.
     spaced = f"regexp_replace({text}, r'{_WORD_END}', '$1 ')"
-    return F.expr(f"CASE {aliases} ELSE regexp_replace(initcap({spaced}), r'{_WORD_END} ', '$1') END")
+    return F.expr(f"CASE {aliases} {usual} ELSE regexp_replace(initcap({spaced}), r'{_WORD_END} ', '$1') END")
 
 
 def region_of(country: str) -> Column:

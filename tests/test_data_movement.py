@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
+from fundsieve.functions import standardize
 from fundsieve.jobs.restatement import fold_in_transactions, store_by_month
 from fundsieve.operators.packing import with_texts_packed
 from fundsieve.operators.sieve import WORDS, sift, with_keys, without_keys
@@ -100,3 +101,11 @@ def test_keying_in_bulk_gives_the_same_facts(spark, awkward_dir):
     assert not any(table.isEmpty() for table in (build["repeated_ids"], *hits))
     in_bulk = keyed_in_bulk(transactions, build["repeated_ids"], build, *hits)
     assert bag(in_bulk) == bag(keyed_transactions(transactions, build, *hits))
+
+
+def test_usual_country_spellings_need_no_pattern(spark):
+    rows = spark.createDataFrame([(" GERMANY ",), ("north korea",), ("Uae",)], "country STRING")
+    # A deliberately broken pattern, which fails every row that reaches it.
+    with patch.object(standardize, "_WORD_END", "("):
+        countries = rows.select(standardize.standard_country("country").alias("country"))
+    assert bag(countries) == {("Germany",): 1, ("North Korea",): 1, ("Uae",): 1}
