@@ -1,7 +1,5 @@
 """What an investigator needs beside an alert: the customer's recent activity, and earlier alerts and reports."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,9 @@ _TOTALS = {
 }
 _FIGURES = ["transaction_count", "country_count", *_TOTALS, "prior_alerts", "prior_sars"]
 
+# Transactions are matched roughly with look-backs, by periods of 2 ** _PERIOD_BITS days.
+_PERIOD_BITS = 4
+
 
 def compile_dossiers(gold: Tables) -> DataFrame:
     """Each alert with its owner's figures for the `LOOK_BACK_DAYS` days that end with the alert's day.
@@ -37,13 +38,16 @@ def compile_dossiers(gold: Tables) -> DataFrame:
         .join(days, "date_key")
     )
     alerts = materialize(alerts, "owned-alerts")
-    changes = [_activity_changes(gold, owners, days), *_alert_changes(alerts)]
+    events = _daily_activity(gold, owners, days, alerts).unionByName(_daily_alerts(alerts), allowMissingColumns=True)
     so_far = "PARTITION BY customer_id ORDER BY day"
+    totals = (f"coalesce(sum({name}) OVER ({so_far}), 0) AS {name}" for name in _FIGURES)
+    # A customer has at most a row per day and country here. All further steps share this one shuffle.
     figures = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), changes)
+        _as_changes(events.repartition("customer_id"))
         .groupBy("customer_id", "day")
-        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
-        .selectExpr("customer_id", "day", *(f"coalesce(sum({name}) OVER ({so_far}), 0) AS {name}" for name in _FIGURES))
+        .agg(*(F.sum(name).alias(name) for name in ("alerts", *_FIGURES)))
+        .selectExpr("customer_id", "day", "alerts", *totals)
+        .where("alerts > 0")
     )
     return look_up(alerts, figures, ["customer_id", "day"]).selectExpr(
         "rule_id",
@@ -56,29 +60,47 @@ def compile_dossiers(gold: Tables) -> DataFrame:
     )
 
 
-def _activity_changes(gold: Tables, owners: DataFrame, days: DataFrame) -> DataFrame:
-    daily = (
-        look_up(gold["fact_transactions"], owners, ["account_key"])
+def _daily_activity(gold: Tables, owners: DataFrame, days: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Totals per customer, day and country, in the periods that a look-back of that customer touches."""
+
+    def period_bit(days_before: int) -> str:
+        """Periods that lie 64 apart share a bit, which only lets more transactions through."""
+        return f"shiftleft(1L, shiftright(unix_date(day) - {days_before}, {_PERIOD_BITS}) & 63)"
+
+    look_back = " | ".join(map(period_bit, (*range(0, LOOK_BACK_DAYS, 1 << _PERIOD_BITS), LOOK_BACK_DAYS - 1)))
+    periods = alerts.groupBy("customer_id").agg(F.expr(f"bit_or({look_back}) AS periods"))
+    return (
+        look_up(gold["fact_transactions"], look_up(owners, periods, ["customer_id"]), ["account_key"])
+        .join(days, "date_key")
+        .where(f"(periods & {period_bit(0)}) != 0")
         .join(gold["dim_geography"].select("geo_key", "is_high_risk_country"), "geo_key")
-        .groupBy("customer_id", "date_key", "geo_key")
+        .groupBy("customer_id", "day", "geo_key")
         .agg(
             F.expr("count(*) AS transaction_count"),
             *(F.expr(f"sum(amount_usd) FILTER (WHERE {condition}) AS {name}") for name, condition in _TOTALS.items()),
         )
     )
-    # A country counts from each of its days until its next one, or until that day leaves the look-back.
-    leaving = f"day + {LOOK_BACK_DAYS}"
-    next_visit = "lead(day) OVER (PARTITION BY customer_id, geo_key ORDER BY day)"
-    visits = daily.join(days, "date_key").selectExpr("*", f"least({next_visit}, {leaving}) AS country_end")
-    steps = f"stack(3, day, 1, 1, {leaving}, -1, 0, country_end, 0, -1) AS (changed_on, sign, country_count)"
-    signed = (f"sign * {name} AS {name}" for name in ("transaction_count", *_TOTALS))
-    return visits.selectExpr("*", steps).selectExpr("customer_id", "changed_on AS day", "country_count", *signed)
 
 
-def _alert_changes(alerts: DataFrame) -> list[DataFrame]:
+def _daily_alerts(alerts: DataFrame) -> DataFrame:
     """An alert counts from the day after it, and a report from the day after both the alert and the decision."""
-    filed = alerts.where("alert_to_sar_flag")
-    return [
-        alerts.selectExpr("customer_id", "stack(2, day, 0, day + 1, 1) AS (day, prior_alerts)"),
-        filed.selectExpr("customer_id", "day + greatest(time_to_disposition_days, 0) + 1 AS day", "1 AS prior_sars"),
-    ]
+    reported = "if(alert_to_sar_flag, day + greatest(time_to_disposition_days, 0) + 1, NULL)"
+    counts = "alerts", "prior_alerts", "prior_sars"
+    steps = f"stack(3, day, 1, 0, 0, day + 1, 0, 1, 0, {reported}, 0, 0, 1) AS (day, {', '.join(counts)})"
+    daily = alerts.selectExpr("customer_id", steps).where("day IS NOT NULL").groupBy("customer_id", "day")
+    return daily.agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _as_changes(events: DataFrame) -> DataFrame:
+    """Activity enters and leaves the look-back. The rows of alerts, which have no country, only enter."""
+    # A country counts from each of its days until its next one, or until that day leaves the look-back.
+    leaving = f"day + {LOOK_BACK_DAYS}"
+    next_visit = "lead(day) OVER (PARTITION BY customer_id, geo_key ORDER BY day)"
+    steps = f"stack(3, day, 1, nvl2(geo_key, 1, 0), {leaving}, -1, 0, country_end, 0, -1)"
+    signed = (f"sign * {name} AS {name}" for name in ("alerts", *_FIGURES) if name != "country_count")
+    return (
+        events.selectExpr("*", f"least({next_visit}, {leaving}) AS country_end")
+        .selectExpr("*", f"{steps} AS (changed_on, sign, country_count)")
+        .where("sign = 1 OR geo_key IS NOT NULL")
+        .selectExpr("customer_id", "changed_on AS day", "country_count", *signed)
+    )

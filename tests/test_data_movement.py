@@ -11,13 +11,15 @@ from fundsieve.functions import standardize
 from fundsieve.jobs.restatement import fold_in_transactions, store_by_month
 from fundsieve.operators.packing import with_texts_packed
 from fundsieve.operators.sieve import WORDS, sift, with_keys, without_keys
+from fundsieve.plans.investigation.dossiers import compile_dossiers
 from fundsieve.plans.silver.velocity import add_velocity
 from fundsieve.plans.star.exclusions import orphan_transactions
 from fundsieve.plans.star.facts import keyed_in_bulk, keyed_transactions, rows_to_merge
 from fundsieve.queries.context import first_build
 from fundsieve.sources.scratch import materialize
+from tests.agreement import assert_agrees
 from tests.awkward_bank import write_tables
-from tests.helpers import bag, posting
+from tests.helpers import bag, posting, session_settings
 
 
 def exchanges(rows: DataFrame, column: str, capsys, kind: str = "Exchange") -> int:
@@ -109,3 +111,10 @@ def test_usual_country_spellings_need_no_pattern(spark):
     with patch.object(standardize, "_WORD_END", "("):
         countries = rows.select(standardize.standard_country("country").alias("country"))
     assert bag(countries) == {("Germany",): 1, ("North Korea",): 1, ("Uae",): 1}
+
+
+def test_dossier_figures_are_shuffled_only_to_meet_their_alerts(spark, awkward_dir, awkward_sql, capsys):
+    dossiers = compile_dossiers(first_build(spark, awkward_dir))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert exchanges(dossiers, "country_count", capsys) == 1
+        assert_agrees("alert_dossiers", dossiers.toArrow(), awkward_sql)
