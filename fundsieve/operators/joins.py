@@ -17,6 +17,15 @@ def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in columns))
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep the next join of `table` from broadcasting either side.
+
+    For sides that grow alike, such as accounts and their owners, a broadcast saves little and passes a whole table
+    through the driver.
+    """
+    return table.hint("merge")
+
+
 def without_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that equal no row of `others` in the columns `on`, with null equal to null."""
     return rows.alias("own").join(others.select(*on).alias("other"), same_values("own", "other", on), "left_anti")

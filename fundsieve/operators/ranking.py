@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsieve.operators.joins import shuffled
 from fundsieve.sources.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def all_but_first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -
     """
     numbered = with_row_ids(rows)
     winners = first_per_key(numbered, keys, f"{order_by}, row_id").select("row_id")
-    return numbered.join(winners, "row_id", "left_anti").drop("row_id")
+    return numbered.join(shuffled(winners), "row_id", "left_anti").drop("row_id")
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:

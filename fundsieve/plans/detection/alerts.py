@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.literals import sql_list
-from fundsieve.operators.joins import flag_members, look_up
+from fundsieve.operators.joins import flag_members, look_up, shuffled
 from fundsieve.plans.detection.rapid_movement import rapid_movement_hits
 from fundsieve.plans.detection.rules import (
     CTR_THRESHOLD,
@@ -50,7 +50,7 @@ MAX_RISK_SCORE = 100
 def add_base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
     """Add `customer_base_risk_score` to golden customers: 0 to 100, as a sum of points that an auditor can retrace."""
     holders = accounts.groupBy("customer_id_resolved").agg(F.expr("bool_or(is_new_account_flag) AS has_new_account"))
-    with_accounts = customers.join(holders.where("has_new_account"), "customer_id_resolved", "left")
+    with_accounts = customers.join(shuffled(holders.where("has_new_account")), "customer_id_resolved", "left")
     flagged = flag_members(with_accounts, "country_standardized", high_risk_countries, "in_high_risk_country")
     cash_patterns = sql_list(f"%{word}%" for word in CASH_BUSINESS_WORDS)
     points = {
@@ -67,7 +67,7 @@ def add_base_risk(customers: DataFrame, accounts: DataFrame, high_risk_countries
 def owner_risk(settled_accounts: DataFrame, customer_risk: DataFrame) -> DataFrame:
     """Each known account's owner and the owner's base risk score."""
     scores = customer_risk.withColumnRenamed("customer_id_resolved", "customer_id")
-    owned = look_up(settled_accounts, scores, ["customer_id"])
+    owned = look_up(settled_accounts, shuffled(scores), ["customer_id"])
     # The aggregate shows Spark that accounts are unique, so it can drop a lookup that nobody reads.
     return owned.groupBy("account_id").agg(
         F.expr("min(customer_id) AS customer_id"), F.expr("min(customer_base_risk_score) AS customer_base_risk_score")

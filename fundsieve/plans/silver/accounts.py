@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.parsing import is_unparseable, parse_date
-from fundsieve.operators.joins import look_up
+from fundsieve.operators.joins import look_up, shuffled
 from fundsieve.operators.ranking import all_but_first_per_key, first_per_key
 
 NEW_ACCOUNT_DAYS = 90
@@ -23,7 +23,7 @@ def type_accounts(raw_account: DataFrame, entity_map: DataFrame, as_of: date) ->
     owners = entity_map.groupBy("customer_id").agg(F.expr("min(customer_id_resolved) AS customer_id_resolved"))
     age = f"datediff(DATE '{as_of}', parsed_open_date)"
     return (
-        look_up(raw_account, owners, ["customer_id"])
+        look_up(raw_account, shuffled(owners), ["customer_id"])
         .withColumn("parsed_open_date", parse_date("open_date"))
         .selectExpr(
             "account_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.parsing import is_tax_number, is_unparseable, parse_date, parse_yes_no
 from fundsieve.functions.standardize import name_key, standard_country
-from fundsieve.operators.joins import same_values
+from fundsieve.operators.joins import same_values, shuffled
 
 # How the records of one customer combine, each attribute on its own.
 _SURVIVORSHIP = {
@@ -70,7 +70,7 @@ def resolve_entities(customers: DataFrame) -> DataFrame:
     )
     return (
         records.alias("record")
-        .join(leaders.alias("leader"), same_values("record", "leader", ["name_key", "dob"]), "left")
+        .join(shuffled(leaders).alias("leader"), same_values("record", "leader", ["name_key", "dob"]), "left")
         .selectExpr("customer_id", "coalesce(leader_id, customer_id) AS customer_id_resolved")
     )
 
@@ -81,7 +81,7 @@ def golden_customers(customers: DataFrame, entity_map: DataFrame, as_of: date) -
     # Merging each id's records first keeps the join from multiplying an id that is sent very often.
     merged = (
         entity_map.distinct()
-        .join(customers.groupBy("customer_id").agg(*survivors), "customer_id")
+        .join(shuffled(customers.groupBy("customer_id").agg(*survivors)), "customer_id")
         .groupBy("customer_id_resolved")
         .agg(F.expr("array_join(sort_array(collect_list(customer_id)), ';') AS customer_id_raw_list"), *survivors)
     )

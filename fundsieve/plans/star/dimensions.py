@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.standardize import region_of
 from fundsieve.functions.times import add_months, date_key
-from fundsieve.operators.joins import flag_members
+from fundsieve.operators.joins import flag_members, shuffled
 from fundsieve.operators.merge import HistoryPolicy, add_versions, new_rows, upsert
 
 # The calendar reaches back over the monitored history, and forward past the slowest decisions.
@@ -108,7 +108,7 @@ def merge_accounts(
 ) -> DataFrame:
     """One row per account, pointing to its owner's current version. A known account keeps its type."""
     owners = dim_customer.where("is_current").selectExpr("customer_id", "customer_key")
-    incoming = settled_accounts.join(owners, "customer_id").selectExpr(
+    incoming = settled_accounts.join(shuffled(owners), "customer_id").selectExpr(
         "account_id", "customer_key", "account_type", "is_new_account_flag", "status"
     )
     refreshed = ["customer_key", "is_new_account_flag", "status"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundsieve.functions.literals import wall_clock
-from fundsieve.operators.joins import flag_members, look_up
+from fundsieve.operators.joins import flag_members, look_up, shuffled
 from fundsieve.operators.ranking import with_row_ids
 from fundsieve.operators.sieve import with_keys
 from fundsieve.plans.silver.accounts import superseded_accounts
@@ -44,7 +44,7 @@ def orphan_transactions(transactions: DataFrame, dim_account: DataFrame, logged_
     """Transaction rows whose account is not in the account dimension."""
     # Stored first, or Spark would move the join in front of the aggregate and shuffle an id for every row.
     accounts = materialize(transactions.select("account_id").distinct(), "posting-accounts")
-    unknown = accounts.join(dim_account, "account_id", "left_anti")
+    unknown = accounts.join(shuffled(dim_account), "account_id", "left_anti")
     rows = with_keys(transactions, materialize(unknown, "unknown-accounts"))
     rows = rows.selectExpr("transaction_id", "account_id", "amount_usd", "transaction_date")
     return _logged(rows, F.lit("the account is unknown or has no known customer"), logged_at)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsieve.operators.joins import look_up
+from fundsieve.operators.joins import look_up, shuffled
 from fundsieve.operators.merge import new_rows, upsert
 from fundsieve.operators.ranking import first_per_key
 from fundsieve.operators.sieve import sift, with_keys
@@ -81,7 +81,7 @@ def rows_to_merge(
     )
     outdated = materialize(outdated.select(stored.columns), "outdated-facts")
     stored_ids = stored.selectExpr("transaction_key AS transaction_id")
-    new_ids = transactions.select("transaction_id").join(stored_ids, "transaction_id", "left_anti")
+    new_ids = transactions.select("transaction_id").join(shuffled(stored_ids), "transaction_id", "left_anti")
     return outdated, with_keys(transactions, materialize(new_ids.union(outdated.select("transaction_key")), "open-ids"))
 
 
@@ -128,10 +128,10 @@ def new_risk_snapshots(stored: DataFrame | None, fact_alerts: DataFrame, dimensi
     A snapshot counts as stored under any version of its customer.
     """
     month_ends = dimensions["dim_date"].where("is_month_end")
-    versions = dimensions["dim_customer"].select("customer_key", "customer_id", "customer_base_risk_score")
+    versions = shuffled(dimensions["dim_customer"].select("customer_key", "customer_id", "customer_base_risk_score"))
     snapshots = (
         fact_alerts.join(month_ends, "date_key", "left_semi")
-        .join(dimensions["dim_account"], "account_key")
+        .join(shuffled(dimensions["dim_account"]), "account_key")
         .groupBy("customer_key", "date_key")
         .agg(F.expr("count_if(alert_to_sar_flag) AS sars"))
         .join(versions, "customer_key")

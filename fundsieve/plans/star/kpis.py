@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundsieve.functions.ratios import mean, percent, ratio
 from fundsieve.functions.times import key_of_day, month_ends
-from fundsieve.operators.joins import look_up
+from fundsieve.operators.joins import look_up, shuffled
 from fundsieve.plans.star.dimensions import HISTORY_MONTHS
 from fundsieve.plans.star.facts import SERVICE_LEVEL_DAYS
 from fundsieve.sources.tables import Tables
@@ -126,14 +126,14 @@ def segment_concentration(gold: Tables) -> DataFrame:
     """Each rating and political-exposure segment's share of current customers beside its share of alerts."""
     per_customer = (
         _alerts_per(gold, "account_key")
-        .join(gold["dim_account"], "account_key")
+        .join(shuffled(gold["dim_account"]), "account_key")
         .groupBy("customer_key")
         .agg(*_sums("alert_count"))
     )
     segments = (
         gold["dim_customer"]
         .where("is_current")
-        .join(per_customer, "customer_key", "left")
+        .join(shuffled(per_customer), "customer_key", "left")
         .groupBy("risk_rating", "pep_flag")
         .agg(F.expr("count(*) AS customer_count"), *_sums("alert_count"))
     )
@@ -172,13 +172,13 @@ def account_alert_rate(gold: Tables) -> DataFrame:
 def account_structuring_flag(gold: Tables) -> DataFrame:
     """For each account with transactions, whether any of them carries the structuring flag."""
     accounts = gold["dim_account"].selectExpr("account_key", "account_id")
-    return accounts.join(_structuring_per_account(gold), "account_key")
+    return accounts.join(shuffled(_structuring_per_account(gold)), "account_key")
 
 
 def alert_pep_flag(gold: Tables) -> DataFrame:
     """For each alert, whether the account's owner is politically exposed today; null if unknown."""
     exposure = gold["dim_customer"].where("is_current").selectExpr("customer_key", "pep_flag")
-    accounts = look_up(gold["dim_account"], exposure, ["customer_key"], "left")
+    accounts = look_up(gold["dim_account"], shuffled(exposure), ["customer_key"], "left")
     return (
         gold["fact_alerts"]
         .join(gold["dim_rule"], "rule_key")
@@ -252,7 +252,7 @@ def _structuring_per_account(gold: Tables) -> DataFrame:
 def _by_account_age(gold: Tables) -> DataFrame:
     return (
         gold["dim_account"]
-        .join(_alerts_per(gold, "account_key"), "account_key", "left")
+        .join(shuffled(_alerts_per(gold, "account_key")), "account_key", "left")
         .groupBy("is_new_account_flag")
         .agg(
             F.expr("count(*) AS account_count"),

@@ -13,6 +13,7 @@ from fundsieve.operators.packing import with_texts_packed
 from fundsieve.operators.sieve import WORDS, sift, with_keys, without_keys
 from fundsieve.plans.investigation.dossiers import compile_dossiers
 from fundsieve.plans.silver.velocity import add_velocity
+from fundsieve.plans.star import kpis
 from fundsieve.plans.star.exclusions import orphan_transactions
 from fundsieve.plans.star.facts import keyed_in_bulk, keyed_transactions, rows_to_merge
 from fundsieve.queries.context import first_build
@@ -118,3 +119,9 @@ def test_dossier_figures_are_shuffled_only_to_meet_their_alerts(spark, awkward_d
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert exchanges(dossiers, "country_count", capsys) == 1
         assert_agrees("alert_dossiers", dossiers.toArrow(), awkward_sql)
+
+
+def test_views_per_account_broadcast_no_accounts_or_customers(spark, awkward_dir, capsys):
+    gold = first_build(spark, awkward_dir).store("dim_account", "dim_customer", "fact_transactions", "fact_alerts")
+    for view in (kpis.segment_concentration, kpis.account_alert_rate, kpis.account_structuring_flag):
+        assert exchanges(view(gold), "_key", capsys, "BroadcastExchange") == 0
