@@ -43,6 +43,11 @@ def add_day(typed: DataFrame) -> DataFrame:
     return typed.selectExpr("*", "CAST(transaction_timestamp AS DATE) AS transaction_date")
 
 
+def find_repeated_ids(typed: DataFrame) -> DataFrame:
+    """Each `transaction_id` that several rows have."""
+    return typed.groupBy("transaction_id").count().where("count > 1").drop("count")
+
+
 def flag_country_risk(typed: DataFrame, high_risk_countries: DataFrame) -> DataFrame:
     """Add `is_high_risk_counterparty_country`, which is false without a country."""
     return flag_members(

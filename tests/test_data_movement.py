@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fundsieve.functions import standardize
+from fundsieve.jobs import recipes
 from fundsieve.jobs.restatement import fold_in_transactions, store_by_month
 from fundsieve.operators.packing import with_texts_packed
 from fundsieve.operators.sieve import WORDS, sift, with_keys, without_keys
@@ -16,6 +17,7 @@ from fundsieve.plans.silver.velocity import add_velocity
 from fundsieve.plans.star import kpis
 from fundsieve.plans.star.exclusions import orphan_transactions
 from fundsieve.plans.star.facts import keyed_in_bulk, keyed_transactions, rows_to_merge
+from fundsieve.queries.batch import nightly_batch_restart
 from fundsieve.queries.context import first_build
 from fundsieve.sources.scratch import materialize
 from tests.agreement import assert_agrees
@@ -125,3 +127,9 @@ def test_views_per_account_broadcast_no_accounts_or_customers(spark, awkward_dir
     gold = first_build(spark, awkward_dir).store("dim_account", "dim_customer", "fact_transactions", "fact_alerts")
     for view in (kpis.segment_concentration, kpis.account_alert_rate, kpis.account_structuring_flag):
         assert exchanges(view(gold), "_key", capsys, "BroadcastExchange") == 0
+
+
+def test_a_restarted_batch_searches_for_repeated_ids_once(spark, awkward_dir):
+    with patch.object(recipes, "find_repeated_ids", wraps=recipes.find_repeated_ids) as search:
+        nightly_batch_restart(spark, awkward_dir)
+    assert search.call_count == 1
